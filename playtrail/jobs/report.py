@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +11,9 @@ from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_today
 from playtrail.jobs.refresh import FACT, read_fact
 from playtrail.operators.joins import lookup
 from playtrail.plans import report
+from playtrail.plans.fact import newest_first
 from playtrail.plans.periods import Period
 from playtrail.schemas import history_columns
-from playtrail.session import run_together
 from playtrail.sources.scratch import Scratch
 from playtrail.sources.warehouse import Warehouse
 
@@ -58,15 +57,9 @@ def write_report(
             TOP_ARTISTS: report.top_artists(totals, by, top).sortWithinPartitions(*by, "rank_no"),
             LEADING_ARTISTS: report.leading_artists(totals, by),
             HEATMAP: cells.orderBy(*by, "played_dayofweek", "played_hour"),
-            PLAYS: report.play_history(fact, period, by).orderBy(*by, F.desc("played_at")),
+            PLAYS: newest_first(report.play_history(fact, period, by)),
         }
-        writes = {name: partial(output.table(name).stage, rows) for name, rows in results.items()}
-        written = {name: write.result() for name, write in run_together(warehouse.spark, writes).items()}
-
-    for name, staged in written.items():
-        table = output.table(name)
-        table.publish(staged, table.current())
-    return {name: staged.row_count for name, staged in written.items()}
+        return output.replace_tables(results)
 
 
 def read_overview(output: Warehouse) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.functions.measures import total
 from playtrail.operators.joins import lookup
 from playtrail.sources.scratch import Scratch, materialize
 
@@ -100,3 +101,39 @@ def _settled_change(node_count: int, damping: float, tolerance: float) -> float:
     """
     mean_steps = math.log(node_count / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
     return tolerance / (2 * (1 + tolerance) * mean_steps)
+
+
+def two_mode_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
+    """The ``community`` of every ``node`` in a graph of distinct ``node, peer, weight`` edges.
+
+    Nodes are linked only through peers. The two sides take turns to join the neighbouring community
+    in which they have the most weight beyond chance, as in Barber, "Modularity and community
+    detection in bipartite networks" (2007). No turn lowers the modularity, and the search ends when
+    the nodes' turn raises it by less than ``min_gain``. Whole-number weights make it repeatable.
+    """
+    with Scratch(edges.sparkSession) as scratch:
+        edges, graph = scratch.keep_and_measure(edges, weight=F.coalesce(F.sum("weight"), F.lit(1)))
+        strengths = {
+            side: edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_strength")) for side in ("node", "peer")
+        }
+        edges = scratch.keep(lookup(lookup(edges, strengths["node"], ["node"]), strengths["peer"], ["peer"]))
+
+        def take_turn(side: str, other: str, settled: DataFrame) -> tuple[DataFrame, float]:
+            volumes = settled.groupBy("community").agg(F.sum(f"{other}_strength").alias("volume"))
+            ties = (
+                lookup(edges, settled.select(other, "community"), [other])
+                .groupBy(side, f"{side}_strength", "community")
+                .agg(F.sum("weight").alias("weight"))
+            )
+            gain = F.expr(f"(weight - {side}_strength * (volume / {graph['weight']})) / {graph['weight']}")
+            choices = lookup(ties, volumes, ["community"]).groupBy(side, f"{side}_strength")
+            best = choices.agg(F.max(F.struct(gain.alias("gain"), "community")).alias("best"))
+            chosen, outcome = scratch.keep_and_measure(best.select("*", "best.*").drop("best"), modularity=total("gain"))
+            return chosen, outcome["modularity"]
+
+        nodes = strengths["node"].withColumn("community", F.col("node"))
+        while True:
+            peers, before = take_turn("peer", "node", nodes)
+            nodes, after = take_turn("node", "peer", peers)
+            if after - before < min_gain:
+                return materialize(nodes.select("node", "community"))

@@ -6,28 +6,29 @@ union of at most two blocks per level, so a total over it needs only those block
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def enclosing_blocks(position: str, top_level: int) -> Column:
-    """Generate the ``level, block`` of every level up to ``top_level`` that holds a position."""
-    return F.expr(f"inline(transform(sequence(0, {top_level}), k -> struct(k AS level, `{position}` >> k AS block)))")
+def with_enclosing_blocks(rows: DataFrame, position: str, top_level: int) -> DataFrame:
+    """Repeat each row for the ``level, block`` that holds its position on every level."""
+    levels = rows.selectExpr("*", f"explode(sequence(0, {top_level})) AS level")
+    return levels.selectExpr("*", f"shiftright({position}, level) AS block")
 
 
-def covering_blocks(first: str, last: str, top_level: int) -> Column:
-    """Generate the ``level, block`` pairs that make up the range from ``first`` to ``last``, if any.
+def with_covering_blocks(rows: DataFrame, first: str, last: str, top_level: int) -> DataFrame:
+    """Repeat each row for the ``level, block`` pairs that make up its range from ``first`` to ``last``.
 
-    These are the blocks inside the range whose parent is not, or that have no parent.
+    These are the blocks that lie inside the range and have no parent that does. Below the top level
+    only the outermost two can qualify.
     """
 
-    def inside(block: str, level: str) -> str:
-        return f"({block} << {level}) >= `{first}` AND (({block} + 1) << {level}) <= `{last}` + 1"
+    def is_inside(block: str, level: str) -> str:
+        return f"shiftleft({block}, {level}) >= {first} AND shiftleft({block} + 1, {level}) <= {last} + 1"
 
-    lowest, highest = f"-(-`{first}` >> k)", f"((`{last}` + 1) >> k) - 1"
-    return F.expr(
-        f"""inline(flatten(transform(sequence(0, {top_level}), k -> transform(
-                filter(if(k = {top_level}, sequence({lowest}, {highest}), array_distinct(array({lowest}, {highest}))),
-                       n -> {inside("n", "k")} AND (k = {top_level} OR NOT ({inside("(n >> 1)", "(k + 1)")}))),
-                n -> struct(k AS level, n AS block)))))"""
+    ends = f"-shiftright(-{first}, level), shiftright({last} + 1, level) - 1"
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, {top_level})) AS level")
+        .selectExpr("*", f"explode(if(level = {top_level}, sequence({ends}), array_distinct(array({ends})))) AS block")
+        .where(is_inside("block", "level"))
+        .where(f"level = {top_level} OR NOT ({is_inside('shiftright(block, 1)', 'level + 1')})")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_date, local_month
-from playtrail.operators.ranges import covering_blocks, enclosing_blocks
+from playtrail.operators.ranges import with_covering_blocks, with_enclosing_blocks
 from playtrail.plans.catalog import Catalog
 from playtrail.plans.cursors import PLAY_KEY
 from playtrail.sources.scratch import materialize
@@ -40,14 +40,12 @@ def estimate_distincts(ranges: DataFrame, sketches: DataFrame) -> DataFrame:
     dates = ["start_date", "end_date"]
     wanted = ranges.where("start_date <= end_date").select(*dates).distinct()
     blocks = (
-        sketches.withColumn("day", F.unix_date("played_date"))
-        .select("plays", *_SKETCHED, enclosing_blocks("day", _LONGEST_BLOCK_LEVEL))
+        with_enclosing_blocks(sketches, "unix_date(played_date)", _LONGEST_BLOCK_LEVEL)
         .groupBy("level", "block")
         .agg(F.sum("plays").alias("plays"), *(F.hll_union_agg(name).alias(name) for name in _SKETCHED))
     )
     estimates = (
-        wanted.withColumns({"first": F.unix_date("start_date"), "last": F.unix_date("end_date")})
-        .select(*dates, covering_blocks("first", "last", _LONGEST_BLOCK_LEVEL))
+        with_covering_blocks(wanted, "unix_date(start_date)", "unix_date(end_date)", _LONGEST_BLOCK_LEVEL)
         .join(blocks, ["level", "block"])
         .groupBy(*dates)
         .agg(

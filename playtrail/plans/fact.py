@@ -21,6 +21,11 @@ def build_fact(plays: DataFrame, catalog: Catalog, offset_hours: float = LOCAL_O
     return local.withColumns(calendar_columns("played_at"))
 
 
+def newest_first(fact: DataFrame) -> DataFrame:
+    """Fact rows in the order of a history page: by listener, and from the latest play back."""
+    return fact.orderBy(*history_columns(fact), F.desc("played_at"))
+
+
 def fact_changes(
     old_plays: DataFrame,
     new_plays: DataFrame,

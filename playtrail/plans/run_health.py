@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from playtrail.sources.scratch import materialize
 OPENS_RUN = "table_name = 'ALL' AND status = 'START'"
 CLOSES_RUN = "table_name = 'ALL' AND status IN ('SUCCESS', 'FAILURE')"
 
+RUN_DEADLINE = timedelta(minutes=10)
+
 _FAILED_WRITE = "table_name != 'ALL' AND status = 'FAILURE'"
 _STORED_PLAYS = "table_name = 'plays' AND status = 'SUCCESS'"
 
@@ -77,3 +81,25 @@ def failing_listeners(audit_lines: DataFrame, plays: DataFrame, min_failures: in
     their_plays = lookup(plays, failing.select("listener_id"), PER_LISTENER, "left_semi")
     with_plays = failing.join(latest_plays(their_plays), "listener_id", "left")
     return with_plays.withColumn("last_played_at", utc_clock("last_played_at"))
+
+
+def stalled_runs(audit_lines: DataFrame, deadline: timedelta = RUN_DEADLINE) -> DataFrame:
+    """The starts whose listener has no closing line from then to ``deadline`` later, with times in UTC.
+
+    Time is cut into slots as long as the deadline. Only the last closing line of a start's own slot
+    and the first of the next can matter, so starts are never paired with all closing lines.
+    """
+    lines = audit_lines.withColumns({"at": utc_clock("created_at"), "slot": time_slot("created_at", deadline)})
+    closings = (
+        lines.where(CLOSES_RUN)
+        .selectExpr("listener_id", "stack(2, slot, at, NULL, slot - 1, NULL, at) AS (slot, own, next)")
+        .groupBy("listener_id", "slot")
+        .agg(F.max("own").alias("last_in_slot"), F.min("next").alias("first_after_slot"))
+    )
+    starts = lines.where(OPENS_RUN).select("listener_id", "slot", F.col("at").alias("started_at")).distinct()
+    return (
+        lookup(starts, closings, ["listener_id", "slot"])
+        .withColumn("deadline_at", F.col("started_at") + F.lit(deadline))
+        .where("(last_in_slot >= started_at OR first_after_slot <= deadline_at) IS NOT TRUE")
+        .select("listener_id", "started_at", "deadline_at")
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.plans import affinity, credits
-from playtrail.queries.common import FACT_SQL, FEED_ITEMS_SQL, read_catalog, read_items
+from playtrail.queries.common import read_catalog, read_items
+from playtrail.queries.sql import FACT_SQL, FEED_ITEMS_SQL
 from playtrail.sources.warehouse import read_table
 
 

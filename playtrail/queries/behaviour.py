@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.plans import audience, sessions
-from playtrail.queries.common import LOCAL_PLAYS_SQL
+from playtrail.queries.sql import LOCAL_PLAYS_SQL
 from playtrail.sources.warehouse import read_table
 
 

@@ -11,10 +11,11 @@ from playtrail.jobs.audit import REFRESH_LOG
 from playtrail.jobs.ingest import ingest
 from playtrail.jobs.refresh import FACT_CHANGES, read_fact, refresh_fact, refresh_table, update_fact
 from playtrail.plans.catalog import Catalog
-from playtrail.plans.fact import in_listener_zones
+from playtrail.plans.fact import build_fact, in_listener_zones, newest_first
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.plans.rollups import daily_artist_totals
-from playtrail.queries.common import FACT_SQL, INGESTED_SQL, NOW, fact_sql, trial_warehouse
+from playtrail.queries.common import NOW, read_catalog, trial_warehouse
+from playtrail.queries.sql import FACT_SQL, INGESTED_SQL, fact_sql
 from playtrail.sources.warehouse import Warehouse, read_table
 
 
@@ -28,6 +29,14 @@ def fact_refresh(spark: SparkSession, data_dir: str, offset_hours: float = LOCAL
 FACT_REFRESH_SQL = f"WITH {FACT_SQL} SELECT * FROM fact"
 
 
+def full_play_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listener's whole detailed history, newest play first."""
+    return newest_first(build_fact(read_table(spark, data_dir, "plays"), read_catalog(spark, data_dir)))
+
+
+FULL_PLAY_HISTORY_SQL = f"{FACT_REFRESH_SQL} ORDER BY listener_id, played_at DESC"
+
+
 def fact_incremental_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Build the fact, ingest the feed and merge the effects into the fact; return the rows that changed."""
     warehouse = trial_warehouse(spark, data_dir, *LOAD_ORDER)

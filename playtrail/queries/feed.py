@@ -10,14 +10,8 @@ from playtrail.functions.clock import utc_clock
 from playtrail.jobs.ingest import check_pages
 from playtrail.plans import cursors, feed_quality, track_history
 from playtrail.plans.feed import FEED_ORDER, ITEM_COLUMNS, Feed, parse_feed
-from playtrail.queries.common import (
-    FEED_ITEMS_SQL,
-    ITEM_CURSORS_SQL,
-    NOW,
-    PAGE_CURSORS_SQL,
-    read_items,
-    trial_warehouse,
-)
+from playtrail.queries.common import NOW, read_items, trial_warehouse
+from playtrail.queries.sql import FEED_ITEMS_SQL, ITEM_CURSORS_SQL, PAGE_CURSORS_SQL
 from playtrail.sources.scratch import Scratch, materialize
 from playtrail.sources.warehouse import read_table
 

@@ -15,15 +15,8 @@ from playtrail.operators.merge import merge_action
 from playtrail.plans.catalog import Catalog
 from playtrail.plans.cursors import PLAY_KEY, passes_cursor, with_cursor
 from playtrail.plans.normalize import LOAD_ORDER
-from playtrail.queries.common import (
-    BACKFILLED_SQL,
-    FEED_ITEMS_SQL,
-    INGESTED_SQL,
-    ITEM_CURSORS_SQL,
-    NOW,
-    land_feed,
-    trial_warehouse,
-)
+from playtrail.queries.common import NOW, land_feed, trial_warehouse
+from playtrail.queries.sql import BACKFILLED_SQL, FEED_ITEMS_SQL, INGESTED_SQL, ITEM_CURSORS_SQL
 from playtrail.schemas import ONE_HISTORY
 from playtrail.sources.scratch import Scratch
 from playtrail.sources.table import Table, Version

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.plans import requested, rollups
 from playtrail.plans.periods import Period, check_requests
-from playtrail.queries.common import FACT_SQL, IN_PERIOD_SQL, LOCAL_PLAYS_SQL, MEASURES_SQL, PERIOD, read_catalog
+from playtrail.queries.common import PERIOD, read_catalog
+from playtrail.queries.sql import FACT_SQL, IN_PERIOD_SQL, LOCAL_PLAYS_SQL, MEASURES_SQL
 from playtrail.sources.warehouse import read_table
 
 _RESOLVED_SQL = """

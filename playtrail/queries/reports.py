@@ -3,30 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrail.functions.clock import calendar_columns, local_clock
+from playtrail.functions.clock import calendar_columns, local_clock, local_today
 from playtrail.jobs.full_run import full_run
 from playtrail.jobs.refresh import refresh_fact
 from playtrail.jobs.report import read_overview, write_report
 from playtrail.plans import report
 from playtrail.plans.catalog import follow
+from playtrail.plans.cursors import CursorRule
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.plans.periods import Period
-from playtrail.queries.common import (
+from playtrail.queries.common import NOW, PERIOD, land_feed, read_catalog, trial_warehouse
+from playtrail.queries.sql import (
     FACT_SQL,
+    FEED_ITEMS_SQL,
     IN_BOTH_PERIODS_SQL,
     IN_PERIOD_SQL,
     INGESTED_SQL,
     MEASURES_SQL,
-    NOW,
-    PERIOD,
     fact_sql,
-    land_feed,
-    read_catalog,
-    trial_warehouse,
 )
 from playtrail.schemas import ONE_HISTORY, PER_LISTENER
 from playtrail.sources.warehouse import read_table
@@ -105,6 +103,30 @@ LEFT JOIN {_ranked_sql("track", rows="marked WHERE is_current")} t ON t.listener
 """
 
 
+def single_account_report(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Load the whole feed as one history, without a listener column, and report on its last seven days."""
+    warehouse, today = trial_warehouse(spark, data_dir), local_today(now=now)
+    pages, whole_feed = read_table(spark, data_dir, "feed_pages"), CursorRule(lookback=None)
+    full_run(warehouse, pages, now=now, start=today - timedelta(days=6), end=today, rule=whole_feed, by=ONE_HISTORY)
+    return read_overview(warehouse).select(*report.SUMMARY_COLUMNS, "top_track_id", "top_track_name", "top_track_plays")
+
+
+SINGLE_ACCOUNT_REPORT_SQL = f"""
+WITH {FEED_ITEMS_SQL},
+marked AS (
+    SELECT t.track_id, newest.track_name, t.duration_ms, b.artist_id,
+           (p.played_at + INTERVAL 7 HOUR)::DATE AS played_date, played_date >= DATE '2024-03-25' AS is_current
+    FROM (SELECT DISTINCT ON (played_at) * FROM items ORDER BY seq) p
+    JOIN (SELECT DISTINCT ON (track_id) * FROM items ORDER BY seq) t ON t.track_id = p.track_id
+    JOIN (SELECT DISTINCT ON (track_id) * FROM items ORDER BY seq DESC) newest ON newest.track_id = p.track_id
+    JOIN (SELECT DISTINCT ON (album_id) * FROM items ORDER BY seq) b ON b.album_id = t.album_id
+    WHERE played_date BETWEEN DATE '2024-03-18' AND DATE '2024-03-31')
+SELECT s.*, {_TOP_TRACK_SQL}
+FROM (SELECT {MEASURES_SQL} FROM marked HAVING bool_or(is_current)) s
+LEFT JOIN {_ranked_sql("track", _ALL_LISTENERS, "marked WHERE is_current")} t ON rank_no = 1
+"""
+
+
 def period_history(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """Each listener's detailed plays of the period and the one before, numbered newest first."""
     numbered = report.play_history(_local_plays(spark, data_dir, period.with_previous), period)

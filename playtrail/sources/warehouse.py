@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,15 @@ class Warehouse:
         """The current rows of a table, with its stored schema. A missing table is an error."""
         return self.table(name).read()
 
+    def replace_tables(self, contents: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Write several tables side by side and return their row counts. None is published unless all are written."""
+        writes = {name: partial(self.table(name).stage, rows) for name, rows in contents.items()}
+        written = {name: write.result() for name, write in run_together(self.spark, writes).items()}
+        for name, staged in written.items():
+            table = self.table(name)
+            table.publish(staged, table.current())
+        return {name: staged.row_count for name, staged in written.items()}
+
     def import_tables(self, folder: str, names: Iterable[str]) -> None:
         """Create tables as copies of the ``<name>.parquet`` exports in a folder."""
         imports = {name: partial(self.table(name).create_from, f"{folder}/{name}.parquet") for name in names}
