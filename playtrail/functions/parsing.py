@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also accept other layouts, year 0000 and trailing text, so a pattern guards each one.
-_ZONE = r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)"
-_PLAY_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?{_ZONE}?\z"
+_CLOCK = r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_ZONE = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_PLAY_TIME = rf"\A({_CLOCK})(?:{_ZONE})?\z"
 _RELEASE_DATE = r"\A(?!0000)\d{4}(-\d\d){0,2}\z"
 
 
@@ -16,12 +17,11 @@ def parse_play_time(text: Column) -> Column:
 
     No zone means UTC. The offset is applied here because Spark's cast stops at 18 hours.
     """
+    as_if_utc = F.concat(F.regexp_extract(text, _PLAY_TIME, 1), F.lit("Z")).try_cast("timestamp_ltz")
     sign = F.substring(text, -6, 1)
-    has_offset = sign.isin("+", "-")
-    clock = F.when(has_offset, F.left(text, F.length(text) - 6)).otherwise(F.rtrim(text, F.lit("Z")))
-    offset = F.when(has_offset, F.right(text, F.lit(6))).otherwise("00:00").cast("interval hour to minute")
-    as_if_utc = F.unix_micros(F.concat(clock, F.lit("Z")).try_cast("timestamp_ltz"))
-    return F.when(text.rlike(_PLAY_TIME), F.timestamp_micros(as_if_utc - offset.cast("long") * 60_000_000))
+    minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
+    offset_minutes = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    return F.timestamp_micros(F.unix_micros(as_if_utc) - offset_minutes * 60_000_000)
 
 
 def parse_release_date(text: Column) -> Column:
@@ -29,28 +29,15 @@ def parse_release_date(text: Column) -> Column:
     return F.when(text.rlike(_RELEASE_DATE), text.try_cast("date"))
 
 
-def is_json_text(value: Column) -> Column:
-    """Whether a ``VARIANT`` is a JSON string, JSON null or absent."""
-    return F.coalesce(F.schema_of_variant(value), F.lit("VOID")).isin("STRING", "VOID")
-
-
-def is_json_whole_number(value: Column, integer_type: str) -> Column:
-    """Whether a ``VARIANT`` is a whole JSON number that fits ``integer_type``, JSON null or absent."""
-    kind = F.coalesce(F.substring_index(F.schema_of_variant(value), "(", 1), F.lit("VOID"))
-    unchanged = F.coalesce(value.try_cast(integer_type) == value.try_cast("decimal(38,18)"), F.lit(False))
-    return (kind == "VOID") | (kind.isin("BIGINT", "DECIMAL", "DOUBLE") & unchanged)
-
-
 def json_seal(text: Column | str) -> Column:
     """A marker derived from a text, which the text therefore cannot contain."""
     return F.hex(F.xxhash64(text))
 
 
-def sealed_json(text: Column | str) -> Column:
-    """Put a text between two ``{"seal": ...}`` objects in a JSON array.
+def sealed_json(text: str, seal: str) -> Column:
+    """The JSON ``{"parts": [seal, text, seal]}``, where each seal is ``{"seal": ...}``.
 
     Spark's JSON functions stop after the first value and ignore the rest. The text is exactly one
-    value if this array parses to three elements and both seals are in place.
+    value if this document parses to three parts and both seals are in place.
     """
-    seal = F.concat(F.lit('{"seal":"'), json_seal(text), F.lit('"}'))
-    return F.concat(F.lit("["), seal, F.lit(","), text, F.lit(","), seal, F.lit("]"))
+    return F.expr(f"""concat('{{"parts":[{{"seal":"', {seal}, '"}},', {text}, ',{{"seal":"', {seal}, '"}}]}}')""")

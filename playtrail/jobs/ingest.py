@@ -84,7 +84,8 @@ class IngestRun:
         """Create the tables that are missing, and fix the versions that this run builds on."""
         for name in sorted(names, key=LOAD_ORDER.index):
             table = self._warehouse.table(name)
-            table.create_if_missing(declared_schema(name, self._by))
+            with self._logging_failure(name):
+                table.create_if_missing(declared_schema(name, self._by))
             self._bases[name] = table.current()
         if "plays" in self._bases and ("listener_id" in self._bases["plays"].schema.names) != bool(self._by):
             raise ValueError("the stored plays and this run differ in whether there is a history per listener")
@@ -114,13 +115,10 @@ class IngestRun:
         writes = {name: partial(self._stage, name, items, rows) for name, rows in stored.items()}
         for name, write in run_together(self._warehouse.spark, writes).items():
             base = self._bases[name]
-            try:
+            with self._logging_failure(name):
                 staged, row_count = write.result()
                 kept_parts = () if self._rules[name].overwritten else base.parts
                 self._warehouse.table(name).publish(staged, base, kept_parts, notes)
-            except Exception as error:
-                self._record(name, FAILURE, 0, describe_error(error))
-                raise
             self._record(name, SUCCESS, row_count, "rows written" if row_count else "every key was stored already")
 
     def _plays_between(self, first: int, last: int) -> DataFrame:
@@ -139,6 +137,14 @@ class IngestRun:
         counted = merged.observe(touched, F.expr("count_if(merge_action != 'untouched') AS keys"))
         return table.stage(conform(counted, schema)), touched.get["keys"]
 
+    @contextmanager
+    def _logging_failure(self, name: str) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            self._record(name, FAILURE, 0, describe_error(error))
+            raise
+
     def _record(self, name: str, status: str, row_count: int, message: str) -> None:
         self.row_counts[name] = row_count
         self._audit.note(name, status, row_count, message)

@@ -8,14 +8,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from playtrail.functions.clock import LOCAL_OFFSET_HOURS, month_start
+from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_month, month_start
 from playtrail.jobs.audit import audited_refresh
+from playtrail.operators.joins import is_small
 from playtrail.operators.merge import overwrite_rows
 from playtrail.plans.catalog import Catalog
 from playtrail.plans.fact import build_fact, fact_changes
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.plans.periods import Period
 from playtrail.schemas import history_columns
+from playtrail.session import shuffle_partitions
 from playtrail.sources.table import Version, month_name
 from playtrail.sources.warehouse import Warehouse
 
@@ -44,7 +46,11 @@ def refresh_fact(warehouse: Warehouse, offset_hours: float = LOCAL_OFFSET_HOURS)
 
     def write() -> int:
         sources = _Sources(warehouse)
-        fact = build_fact(sources.read("plays"), Catalog.read(sources.read), offset_hours)
+        plays = sources.read("plays")
+        if is_small(plays):
+            # A small file is read by one task, which would otherwise write all the months in turn.
+            plays = plays.repartition(shuffle_partitions(warehouse.spark), local_month("played_at", offset_hours))
+        fact = build_fact(plays, Catalog.read(sources.read), offset_hours)
         return warehouse.table(FACT).replace(fact, month_start("played_at"), sources.notes(offset_hours))
 
     return audited_refresh(warehouse, FACT, write)

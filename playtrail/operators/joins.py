@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark knows before running anything that these rows are within its broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def lookup(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a side that has at most one row per key. A null key matches a null key.
 
@@ -25,6 +31,16 @@ def lookup(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left
     return rows.join(side.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def follow(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Replace the id column ``key`` by the columns of the row it points to, that row's own id included.
+
+    All of them are null where the id is null or nothing is stored under it. The join has the same
+    form as that of ``lookup``.
+    """
+    pointing = rows.withColumnRenamed(key, "_target")
+    return pointing.join(target, F.expr(f"_target <=> {key}"), "left").drop("_target")
+
+
 def _attach_single_row(rows: DataFrame, side: DataFrame, how: str) -> DataFrame:
     if how not in ("left", "inner", "left_semi"):
         raise ValueError(f"a lookup without keys cannot be a {how} join")

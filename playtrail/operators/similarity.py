@@ -142,7 +142,7 @@ def _with_wide_elements(
     return (
         lookup(hopeful, overlaps, kinds)
         .select(*_PAIR, "shared", "wide_shared")
-        .unionByName(offered.select(*_PAIR, "wide_shared"), allowMissingColumns=True)
+        .unionByName(offered.where("set_id != other_id").select(*_PAIR, "wide_shared"), allowMissingColumns=True)
         .groupBy(*_PAIR)
         .agg(F.expr("zeroifnull(max(shared)) + zeroifnull(max(wide_shared)) AS shared"))
     )

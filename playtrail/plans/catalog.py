@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from playtrail.operators.joins import lookup
+from playtrail.operators.joins import follow, is_small, lookup
+from playtrail.schemas import SCHEMAS
 
 DETAIL_COLUMNS = (
     "track_id",
@@ -23,13 +24,8 @@ DETAIL_COLUMNS = (
 )
 
 
-def follow(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Replace the id column ``key`` by the columns of the row it points to, that row's own id included.
-
-    All of them are null where the id is null or nothing is stored under it.
-    """
-    pointing = rows.withColumnRenamed(key, "_target")
-    return lookup(pointing, target.selectExpr(f"{key} AS _target", "*"), ["_target"]).drop("_target")
+def _attach(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    return lookup(rows, target, [key])
 
 
 @dataclass(frozen=True)
@@ -47,21 +43,26 @@ class Catalog:
 
     def details(self) -> DataFrame:
         """One row per stored track with its album and artist, null from where the chain breaks."""
-        return self._chain(follow)
+        return self._add_album_and_artist(self._needed("tracks"), follow).select(*DETAIL_COLUMNS)
 
-    def as_stored(self) -> DataFrame:
-        """Like ``details``, but an album or artist id is kept even if nothing is stored under it."""
-        return self._chain(lambda rows, target, key: lookup(rows, target, [key]))
+    def describe(self, rows: DataFrame, keep_unknown_ids: bool = False) -> DataFrame:
+        """Replace the rows' ``track_id`` by the details of that track, null from where the chain breaks.
 
-    def describe(self, rows: DataFrame) -> DataFrame:
-        """Replace the rows' ``track_id`` by the details of that track, all null if it is not stored.
+        With ``keep_unknown_ids``, the id at which it breaks is kept.
 
-        The catalog is joined up first, so the much larger rows take part in one join instead of three.
+        Tables that Spark will broadcast are joined to the rows one by one, with no shuffle at all.
+        Larger ones are joined to each other first, so that the rows are shuffled once instead of thrice.
         """
-        return follow(rows, self.details(), "track_id")
-
-    def _chain(self, step: Callable[[DataFrame, DataFrame, str], DataFrame]) -> DataFrame:
-        artists = self.artists.select("artist_id", "artist_name")
-        albums = self.albums.select("album_id", "album_name", "album_type", "album_release_date", "artist_id")
-        tracks = self.tracks.select("track_id", "track_name", "duration_ms", "popularity", "album_id")
-        return step(step(tracks, albums, "album_id"), artists, "artist_id").select(*DETAIL_COLUMNS)
+        step = _attach if keep_unknown_ids else follow
+        tracks = self._needed("tracks")
+        if all(map(is_small, (self.tracks, self.albums, self.artists))):
+            described = self._add_album_and_artist(step(rows, tracks, "track_id"), step)
+        else:
+            described = step(rows, self._add_album_and_artist(tracks, step), "track_id")
+        return described.selectExpr(*(name for name in rows.columns if name != "track_id"), *DETAIL_COLUMNS)
+
+    def _add_album_and_artist(self, rows: DataFrame, step: Callable[[DataFrame, DataFrame, str], DataFrame]) -> DataFrame:
+        return step(step(rows, self._needed("albums"), "album_id"), self._needed("artists"), "artist_id")
+
+    def _needed(self, name: str) -> DataFrame:
+        return getattr(self, name).selectExpr(*(column for column in SCHEMAS[name].names if column in DETAIL_COLUMNS))

@@ -2,59 +2,56 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.parsing import (
-    is_json_text,
-    is_json_whole_number,
-    json_seal,
-    parse_play_time,
-    parse_release_date,
-    sealed_json,
-)
+from playtrail.functions.parsing import json_seal, parse_play_time, parse_release_date, sealed_json
 
 # The order in which the feed delivered its items.
 FEED_ORDER = ("page_id", "item_pos")
 
-ITEM_COLUMNS = (
-    "played_at",
-    "track_id",
-    "track_name",
-    "artist_id",
-    "artist_name",
-    "album_id",
-    "album_name",
-    "album_type",
-    "album_release_date",
-    "album_release_date_precision",
-    "duration_ms",
-    "popularity",
-)
-
-GOOD_STATUSES = ("ok", "empty")
-
-# Values are read as VARIANT and checked afterwards, because a STRING field would accept any JSON type.
+_ITEM_SOURCES = {
+    "played_at": "item.played_at",
+    "track_id": "item.track.id",
+    "track_name": "item.track.name",
+    "artist_id": "get(item.track.artists, 0).id",
+    "artist_name": "get(item.track.artists, 0).name",
+    "album_id": "item.track.album.id",
+    "album_name": "item.track.album.name",
+    "album_type": "item.track.album.album_type",
+    "album_release_date": "item.track.album.release_date",
+    "album_release_date_precision": "item.track.album.release_date_precision",
+    "duration_ms": "item.track.duration_ms",
+    "popularity": "item.track.popularity",
+}
+ITEM_COLUMNS = tuple(_ITEM_SOURCES)
+
 FEED_SCHEMA = """
     items: ARRAY<STRUCT<
-        played_at: VARIANT,
+        played_at: STRING,
         track: STRUCT<
-            id: VARIANT, name: VARIANT, duration_ms: VARIANT, popularity: VARIANT,
-            artists: ARRAY<STRUCT<id: VARIANT, name: VARIANT>>,
-            album: STRUCT<id: VARIANT, name: VARIANT, album_type: VARIANT,
-                          release_date: VARIANT, release_date_precision: VARIANT>>>>
+            id: STRING, name: STRING, duration_ms: BIGINT, popularity: INT,
+            artists: ARRAY<STRUCT<id: STRING, name: STRING>>,
+            album: STRUCT<id: STRING, name: STRING, album_type: STRING,
+                          release_date: STRING, release_date_precision: STRING>>>>
 """
 
+_TYPED_PARTS = f"ARRAY<STRUCT<seal: STRING, {FEED_SCHEMA}>>"
+_UNTYPED_PARTS = re.sub(r"\b(STRING|BIGINT|INT)\b", "VARIANT", _TYPED_PARTS)
+
+# Finds a text field of the schema that holds neither text nor null, or an escape that could hide its name.
+_DOUBTFUL_TEXT = r'"(?:id|name|played_at|album_type|release_date\w*+)"\s*+:\s*+[^"n]|\\u00[5-7]'
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+_IS_GOOD = "status IN ('ok', 'empty')"
 _PAGE_COLUMNS = ("page_id", "listener_id", "fetched_at")
 _VERDICT_COLUMNS = ("copies", "status", "item_count", "newest_played_at", "body")
 
@@ -90,7 +87,7 @@ class Feed:
 
 def is_bad_page() -> Column:
     """Whether a row of a ``Feed`` stands for a rejected page."""
-    return ~F.col("status").isin(*GOOD_STATUSES)
+    return F.expr(f"NOT {_IS_GOOD}")
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -111,80 +108,82 @@ def parse_feed(pages: DataFrame) -> Feed:
     * ``ok``.
     """
     parsed = _parse_bodies(distinct_pages(pages))
-    timed = parsed.withColumn("times", F.transform("items", lambda item: parse_play_time(_text(item["played_at"]))))
-    status = (
-        F.when(~F.col("is_object") | F.exists("items", lambda item: ~_has_fitting_values(item)), "malformed")
-        .when(F.expr("coalesce(array_size(items), 0) = 0"), "empty")
-        .when(F.exists("times", F.isnull), "bad_time")
-        .when(F.exists("items", _lacks_an_id), "missing_id")
-        .otherwise("ok")
+    status = """
+        CASE WHEN NOT is_object THEN 'malformed'
+             WHEN coalesce(array_size(items), 0) = 0 THEN 'empty'
+             WHEN exists(times, instant -> instant IS NULL) THEN 'bad_time'
+             WHEN exists(items.track, t -> t.id IS NULL OR t.album.id IS NULL OR get(t.artists, 0).id IS NULL)
+                  THEN 'missing_id'
+             ELSE 'ok' END"""
+    judged = parsed.withColumn("times", F.transform("items.played_at", parse_play_time)).withColumn(
+        "status", F.expr(status)
+    )
+    verdicts = judged.selectExpr(
+        *_PAGE_COLUMNS,
+        "copies",
+        "status",
+        "if(status = 'malformed', NULL, coalesce(array_size(items), 0)) AS item_count",
+        "if(status = 'ok', array_max(times), NULL) AS newest_played_at",
+        f"if({_IS_GOOD}, NULL, body) AS body",
+        "if(status = 'ok', zip_with(times, items.track, (played_at, track) -> struct(played_at, track)), NULL) usable",
     )
-    judged = timed.withColumn("status", status).withColumns(
-        {
-            "item_count": F.expr("if(status = 'malformed', NULL, coalesce(array_size(items), 0))"),
-            "newest_played_at": F.expr("if(status = 'ok', array_max(times), NULL)"),
-            "body": F.when(is_bad_page(), F.col("body")),
-            "usable": F.expr("if(status = 'ok', arrays_zip(times, items), NULL)"),
-        }
+    flat = verdicts.selectExpr("*", "posexplode_outer(usable) AS (item_pos, item)").selectExpr(
+        *_PAGE_COLUMNS,
+        *_VERDICT_COLUMNS,
+        "item_pos",
+        *(f"{source} AS {name}" for name, source in _ITEM_SOURCES.items()),
+        "array_distinct(array_compact(item.track.artists.id)) AS credited_artist_ids",
     )
-    exploded = judged.select(*_PAGE_COLUMNS, *_VERDICT_COLUMNS, F.posexplode_outer("usable").alias("item_pos", "item"))
-    flat = {"played_at": F.col("item.times"), **_track_columns(F.col("item.items.track"))}
-    return Feed(exploded.withColumns(flat).drop("item"))
+    return Feed(flat.withColumn("album_release_date", parse_release_date(F.col("album_release_date"))))
 
 
 def _parse_bodies(pages: DataFrame) -> DataFrame:
-    """Add ``items`` as sent, and ``is_object``: whether the body is one object of the right shape."""
-    schema = f"parts ARRAY<STRUCT<seal: STRING, {FEED_SCHEMA}>>, unreadable STRING"
-    document = F.concat(F.lit('{"parts":'), sealed_json("body"), F.lit("}"))
-    is_object = F.expr(
-        """parsed.unreadable IS NULL AND array_size(parsed.parts) <=> 3 AND get(parsed.parts, 1) IS NOT NULL
-           AND get(parsed.parts, 0).seal <=> seal AND get(parsed.parts, 2).seal <=> seal"""
-    )
+    """Add ``items`` as sent, and ``is_object``: whether the body is one object that fits the feed schema.
+
+    Spark's typed reader turns any value into text and refuses a whole number written as ``1.0``. The
+    few bodies for which that can matter are read again with their JSON types kept, and checked.
+    """
+
+    def read_as(parts_type: str) -> Column:
+        return F.from_json(sealed_json("body", "seal"), f"parts {parts_type}, unreadable STRING", _STRICT_JSON)
+
+    is_doubtful = F.isnotnull("typed.unreadable") | F.col("body").rlike(_DOUBTFUL_TEXT)
+    parts = f"""
+        CASE WHEN untyped IS NULL THEN typed.parts
+             WHEN untyped.unreadable IS NULL AND {_values_fit("get(untyped.parts, 1).items")}
+                  THEN try_cast(untyped.parts AS {_TYPED_PARTS}) END"""
     return (
-        pages.withColumns({"parsed": F.from_json(document, schema, _STRICT_JSON), "seal": json_seal("body")})
-        .withColumns({"is_object": is_object, "items": F.expr("get(parsed.parts, 1).items")})
-        .drop("parsed", "seal")
+        pages.withColumn("seal", json_seal("body"))
+        .withColumn("typed", read_as(_TYPED_PARTS))
+        .withColumn("untyped", F.when(is_doubtful, read_as(_UNTYPED_PARTS)))
+        .withColumn("parts", F.expr(parts))
+        .selectExpr(
+            *pages.columns,
+            "get(parts, 1).items AS items",
+            """array_size(parts) <=> 3 AND get(parts, 1) IS NOT NULL
+               AND get(parts, 0).seal <=> seal AND get(parts, 2).seal <=> seal AS is_object""",
+        )
     )
 
 
-def _text(value: Column) -> Column:
-    return F.variant_get(value, "$", "string")
+def _values_fit(items: str) -> str:
+    """SQL for whether every known value of untyped items is null or of its field's JSON type."""
+
+    def kind(value: str) -> str:
+        return f"coalesce(substring_index(schema_of_variant({value}), '(', 1), 'VOID')"
+
+    def are_text(values: str) -> str:
+        return f"forall({values}, value -> {kind('value')} IN ('STRING', 'VOID')) IS NOT FALSE"
 
+    def is_whole(value: str, integer_type: str) -> str:
+        return f"""({kind(value)} = 'VOID' OR {kind(value)} IN ('BIGINT', 'DECIMAL', 'DOUBLE')
+            AND (try_cast({value} AS {integer_type}) = try_cast({value} AS DECIMAL(38, 18))) IS TRUE)"""
 
-def _has_fitting_values(item: Column) -> Column:
-    track = item["track"]
-    album = track["album"]
-    album_texts = (album[name] for name in ("id", "name", "album_type", "release_date", "release_date_precision"))
-    artists_fit = F.forall(track["artists"], lambda artist: is_json_text(artist["id"]) & is_json_text(artist["name"]))
     checks = [
-        F.forall(F.array(item["played_at"], track["id"], track["name"], *album_texts), is_json_text),
-        F.coalesce(artists_fit, F.lit(True)),
-        is_json_whole_number(track["duration_ms"], "bigint"),
-        is_json_whole_number(track["popularity"], "int"),
+        are_text("array(i.played_at, i.track.id, i.track.name, i.track.album.id, i.track.album.name)"),
+        are_text("array(i.track.album.album_type, i.track.album.release_date, i.track.album.release_date_precision)"),
+        are_text("concat(i.track.artists.id, i.track.artists.name)"),
+        is_whole("i.track.duration_ms", "BIGINT"),
+        is_whole("i.track.popularity", "INT"),
     ]
-    return reduce(and_, checks)
-
-
-def _lacks_an_id(item: Column) -> Column:
-    track = item["track"]
-    ids = F.array(track["id"], track["album"]["id"], F.get(track["artists"], 0)["id"])
-    return F.exists(ids, lambda value: F.isnull(_text(value)))
-
-
-def _track_columns(track: Column) -> dict[str, Column]:
-    album, artists = track["album"], track["artists"]
-    first_artist = F.get(artists, 0)
-    return {
-        "track_id": _text(track["id"]),
-        "track_name": _text(track["name"]),
-        "artist_id": _text(first_artist["id"]),
-        "artist_name": _text(first_artist["name"]),
-        "album_id": _text(album["id"]),
-        "album_name": _text(album["name"]),
-        "album_type": _text(album["album_type"]),
-        "album_release_date": parse_release_date(_text(album["release_date"])),
-        "album_release_date_precision": _text(album["release_date_precision"]),
-        "duration_ms": F.variant_get(track["duration_ms"], "$", "bigint"),
-        "popularity": F.variant_get(track["popularity"], "$", "int"),
-        "credited_artist_ids": F.array_distinct(F.array_compact(F.transform(artists["id"], _text))),
-    }
+    return f"forall({items}, i -> {' AND '.join(checks)}) IS NOT FALSE"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import utc_clock
@@ -73,31 +73,27 @@ def field_census(pages: DataFrame) -> DataFrame:
 def _objects(pages: DataFrame) -> DataFrame:
     """One row per JSON object on the five levels, with its ``fields`` as a map."""
 
-    def child(value: Column, name: str) -> Column:
-        return F.try_variant_get(value, f"$.{name}", "variant")
+    def elements(value: str, name: str) -> str:
+        return f"coalesce(try_variant_get({value}, '$.{name}', 'array<variant>'), array())"
 
-    def children(value: Column | str, name: str) -> Column:
-        return F.coalesce(F.try_variant_get(value, f"$.{name}", "array<variant>"), F.array())
-
-    parsed = distinct_pages(pages).select(
-        "fetched_at", json_seal("body").alias("seal"), F.try_parse_json(sealed_json("body")).alias("parts")
-    )
-    documents = (
-        parsed.selectExpr(
-            "fetched_at", "if(try_variant_get(parts, '$[2].seal', 'string') = seal, variant_get(parts, '$[1]'), NULL) page"
+    is_one_value = " AND ".join(f"try_variant_get(sealed, '$.parts[{end}].seal', 'string') = seal" for end in (0, 2))
+    return (
+        distinct_pages(pages)
+        .withColumn("seal", json_seal("body"))
+        .withColumn("sealed", F.try_parse_json(sealed_json("body", "seal")))
+        .selectExpr("fetched_at", f"if({is_one_value}, variant_get(sealed, '$.parts[1]'), NULL) AS page")
+        .selectExpr("*", f"{elements('page', 'items')} AS items")
+        .selectExpr("*", "transform(items, item -> variant_get(item, '$.track')) AS tracks")
+        .selectExpr(
+            "fetched_at",
+            f"""stack(5, 'page', array(page), 'item', items, 'track', tracks,
+                      'album', transform(tracks, track -> variant_get(track, '$.album')),
+                      'artist', flatten(transform(tracks, track -> {elements("track", "artists")}))
+                ) AS (object_level, values)""",
+        )
+        .selectExpr(
+            "fetched_at",
+            "object_level",
+            "explode(array_compact(transform(values, v -> try_variant_get(v, '$', 'map<string,variant>')))) AS fields",
         )
-        .withColumn("items", children("page", "items"))
-        .withColumn("tracks", F.transform("items", lambda item: child(item, "track")))
-    )
-    levels = {
-        "page": F.array("page"),
-        "item": F.col("items"),
-        "track": F.col("tracks"),
-        "album": F.transform("tracks", lambda track: child(track, "album")),
-        "artist": F.flatten(F.transform("tracks", lambda track: children(track, "artists"))),
-    }
-    by_level = F.array(*(F.struct(F.lit(name).alias("object_level"), values.alias("values")) for name, values in levels.items()))
-    as_objects = F.array_compact(F.transform("values", lambda value: F.try_variant_get(value, "$", "map<string,variant>")))
-    return documents.select("fetched_at", F.inline(by_level)).select(
-        "fetched_at", "object_level", F.explode(as_objects).alias("fields")
     )

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS, day_of_week, day_type, local_date, local_midnight
 from playtrail.functions.measures import floor_div, total, whole_minutes
-from playtrail.operators.joins import lookup
+from playtrail.operators.joins import follow, lookup
 from playtrail.operators.ordered import running_sum, with_running
-from playtrail.plans.catalog import Catalog, follow
+from playtrail.plans.catalog import Catalog
 from playtrail.plans.periods import Period
 from playtrail.plans.report import summarize, top_tracks
 from playtrail.sources.scratch import materialize

@@ -36,7 +36,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, now: datetime = NOW)
     before = warehouse.table("plays").current()
     ingest(warehouse, land_feed(spark, data_dir), now=now)
     plays = _with_is_new(warehouse.table("plays"), before)
-    return lookup(plays, Catalog.read(warehouse.read).as_stored(), ["track_id"]).select(
+    return Catalog.read(warehouse.read).describe(plays, keep_unknown_ids=True).select(
         "listener_id",
         utc_clock("played_at").alias("played_at"),
         "track_id",
@@ -66,7 +66,7 @@ def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     backfill(warehouse, land_feed(spark, data_dir))
     counts = warehouse.read("plays").groupBy("track_id").count()
-    return lookup(Catalog.read(warehouse.read).as_stored(), counts, ["track_id"]).select(
+    return lookup(Catalog.read(warehouse.read).details(), counts, ["track_id"]).select(
         "track_id",
         "track_name",
         "album_id",

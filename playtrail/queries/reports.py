@@ -11,8 +11,8 @@ from playtrail.functions.clock import calendar_columns, local_clock, local_today
 from playtrail.jobs.full_run import full_run
 from playtrail.jobs.refresh import refresh_fact
 from playtrail.jobs.report import read_overview, write_report
+from playtrail.operators.joins import follow
 from playtrail.plans import report
-from playtrail.plans.catalog import follow
 from playtrail.plans.cursors import CursorRule
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.plans.periods import Period

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from playtrail.session import PARQUET_SETTINGS, session_settings
 from playtrail.sources.files import Location
 
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -39,7 +41,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, *
     if metrics:
         rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     with session_settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+        rows.write.options(**_NO_SUCCESS_MARKER).parquet(path, mode="errorifexists", partitionBy=partition_by)
     return observation.get if metrics else {}
 
 

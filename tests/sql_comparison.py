@@ -21,10 +21,17 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
-    """Check that both have the same columns and types, and the same rows equally often."""
+def sql_rows(folder: str | Path, sql: str) -> list[tuple]:
+    """The rows of a statement over the tables of a folder."""
     with connect(folder) as connection:
-        connection.register("actual", result.toArrow())
+        return connection.execute(sql).fetchall()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
+    """Check that both have the same columns, types and rows, repeats included; return the number of rows."""
+    actual = result.toArrow()
+    with connect(folder) as connection:
+        connection.register("actual", actual)
         connection.execute(f"CREATE TEMP TABLE expected AS {sql}")
         columns = {
             side: [row[:2] for row in connection.execute(f"DESCRIBE {side}").fetchall()]
@@ -34,3 +41,4 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
         surplus = connection.execute("FROM actual EXCEPT ALL FROM expected ORDER BY ALL").fetchall()
         missing = connection.execute("FROM expected EXCEPT ALL FROM actual ORDER BY ALL").fetchall()
     assert not (surplus or missing), f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
+    return actual.num_rows
