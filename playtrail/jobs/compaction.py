@@ -32,7 +32,9 @@ def compact_plays(
     row_count = table.read(version, months).count()
     ranges = max(math.ceil(row_count / rows_per_file), min(len(months), shuffle_partitions(table.spark)))
     order = [*history_columns(appended), "played_at"]
-    return table.rewrite_months(months, lambda rows: rows.repartitionByRange(ranges, month, *order), month, sort_by=order)
+    return table.rewrite_months(
+        months, lambda rows: rows.repartitionByRange(ranges, month, *order), month, sort_by=order
+    )
 
 
 def compact_table(table: Table) -> int:

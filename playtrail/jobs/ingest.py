@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from playtrail.schemas import PER_LISTENER, declared_schema
 from playtrail.session import run_together
 from playtrail.sources.landing import read_pages
 from playtrail.sources.scratch import Scratch
-from playtrail.sources.table import Staged, Version, conform
+from playtrail.sources.table import Notes, Staged, Version, conform
 from playtrail.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantine"
@@ -94,7 +93,7 @@ class IngestRun:
         """The keys at the end of every stored history."""
         return stored_recent_plays(self._warehouse.table("plays"), self._bases["plays"], rule, self._by)
 
-    def load(self, items: DataFrame, known_plays: DataFrame | None = None, notes: Mapping[str, Any] | None = None) -> None:
+    def load(self, items: DataFrame, known_plays: DataFrame | None = None, notes: Notes | None = None) -> None:
         """Merge items into the open tables.
 
         The tables are written side by side and then published one after another, plays last. The

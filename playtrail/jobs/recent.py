@@ -12,7 +12,9 @@ from playtrail.schemas import PER_LISTENER
 from playtrail.sources.table import Table, Version
 
 
-def stored_recent_plays(plays: Table, version: Version, rule: CursorRule, by: Sequence[str] = PER_LISTENER) -> DataFrame:
+def stored_recent_plays(
+    plays: Table, version: Version, rule: CursorRule, by: Sequence[str] = PER_LISTENER
+) -> DataFrame:
     """The keys of ``recent_plays`` for one version of a table, reading as little of it as possible.
 
     The result is stored with the version it was derived from. If plays have only been appended

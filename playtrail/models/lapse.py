@@ -56,7 +56,8 @@ def train_lapse_model(activity: DataFrame, cutoff: date, lessons: int = 6) -> Lo
     """Fit a logistic regression on ``lessons`` earlier cutoffs whose outcomes were all known by ``cutoff``."""
     spark = activity.sparkSession
     earlier = [cutoff - timedelta(days=HORIZON_DAYS + lesson * HORIZON_DAYS // 2) for lesson in range(lessons)]
-    seen = _snapshots(activity.where(f"played_date < DATE '{cutoff}'"), earlier).selectExpr("inputs", "double(lapsed) label")
+    known = activity.where(f"played_date < DATE '{cutoff}'")
+    seen = _snapshots(known, earlier).selectExpr("inputs", "double(lapsed) AS label")
     # One blank example of each outcome keeps the fit defined for a history that is too short to show both.
     prior = spark.range(2, numPartitions=1).selectExpr(f"array_repeat(0D, {len(_FEATURES)})", "double(id)")
     with Scratch(spark) as scratch:

@@ -34,7 +34,9 @@ class Recommender:
     popularity: DataFrame
 
     @classmethod
-    def train(cls, plays: DataFrame, context: int = 3, min_listeners: int = 2, min_confidence: float = 0.05) -> Recommender:
+    def train(
+        cls, plays: DataFrame, context: int = 3, min_listeners: int = 2, min_confidence: float = 0.05
+    ) -> Recommender:
         """Learn the rules that enough listeners bear out within ``context`` plays of each other."""
         audiences = listener_tracks(plays).groupBy("track_id").agg(F.count("*").alias("listeners"))
         popularity = number_rows(audiences, [F.desc("listeners"), "track_id"], "place")
@@ -91,4 +93,5 @@ class Recommender:
             .selectExpr(*key, "-1 / listeners AS score")
         )
         offers = liked.unionByName(popular).groupBy(*key).agg(F.max("score").alias("score"))
-        return top_rows(offers, ["listener_id"], best_first, count).select("listener_id", "rank_no", "track_id", "score")
+        ranked = top_rows(offers, ["listener_id"], best_first, count)
+        return ranked.select("listener_id", "rank_no", "track_id", "score")

@@ -59,9 +59,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         if not graph["size"]:
             return materialize(nodes.withColumn("score", F.lit(0.0)))
 
-        leaving = nodes.selectExpr("node AS source", "out_weight")
-        shares = scratch.keep(lookup(edges, leaving, ["source"]).selectExpr("source", "target", "weight / out_weight share"))
-        ranks = nodes.withColumn("score", (1 - damping) / graph["size"] + F.col("in_weight") * damping / graph["weight"])
+        leaving = lookup(edges, nodes.selectExpr("node AS source", "out_weight"), ["source"])
+        shares = scratch.keep(leaving.selectExpr("source", "target", "weight / out_weight AS share"))
+        first_guess = (1 - damping) / graph["size"] + F.col("in_weight") * damping / graph["weight"]
+        ranks = nodes.withColumn("score", first_guess)
+        # The share of the score that sits on nodes without a way out, and so jumps.
         stranded = (1 - damping) * graph["dead_ends"] / graph["size"] + damping * graph["dead_weight"] / graph["weight"]
         while True:
             jump = (1 - damping + damping * stranded) / graph["size"]
@@ -127,8 +129,8 @@ def two_mode_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame
             )
             gain = F.expr(f"(weight - {side}_strength * (volume / {graph['weight']})) / {graph['weight']}")
             choices = lookup(ties, volumes, ["community"]).groupBy(side, f"{side}_strength")
-            best = choices.agg(F.max(F.struct(gain.alias("gain"), "community")).alias("best"))
-            chosen, outcome = scratch.keep_and_measure(best.select("*", "best.*").drop("best"), modularity=total("gain"))
+            best = choices.agg(F.max(F.struct(gain.alias("gain"), "community")).alias("best")).select("*", "best.*")
+            chosen, outcome = scratch.keep_and_measure(best.drop("best"), modularity=total("gain"))
             return chosen, outcome["modularity"]
 
         nodes = strengths["node"].withColumn("community", F.col("node"))

@@ -79,11 +79,9 @@ def with_running(
         .orderBy(*map(direction, order))
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
-    return (
-        sliced.withColumns({name: measure.aggregate(name).over(own_slice) for name, measure in measures.items()})
-        .join(carried, [*keys, "_slice"], "left")
-        .select(*rows.columns, *(measure.combine(name, f"_in_{name}").alias(name) for name, measure in measures.items()))
-    )
+    within = sliced.withColumns({name: measure.aggregate(name).over(own_slice) for name, measure in measures.items()})
+    combined = (measure.combine(name, f"_in_{name}").alias(name) for name, measure in measures.items())
+    return within.join(carried, [*keys, "_slice"], "left").select(*rows.columns, *combined)
 
 
 def with_even_slices(rows: DataFrame, column: str, name: str) -> DataFrame:

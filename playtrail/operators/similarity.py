@@ -80,7 +80,8 @@ def nearest_sets(members: DataFrame, count: int, min_shared: int = 2, max_reach:
         pairs = near.unionByName(_overlaps(lookup(narrow, floors, ["set_id"]), far_bands, narrow))
         if found["wide_rows"]:
             pairs = _with_wide_elements(pairs, tagged.where(is_wide), floors, count, min_shared, scratch)
-        return materialize(_best(pairs, count, min_shared).select("set_id", "rank_no", "other_id", "shared", "similarity"))
+        nearest = _best(pairs, count, min_shared)
+        return materialize(nearest.select("set_id", "rank_no", "other_id", "shared", "similarity"))
 
 
 def _band(size: Column) -> Column:
@@ -162,7 +163,8 @@ def similar_set_pairs(members: DataFrame, threshold: float, min_size: int, miss_
             sets=F.count("*"),
         )
         kind_members = _kind_members(members, sets)
-        buckets = scratch.keep(_min_hash_buckets(kind_members, *_banding(found["sets"], threshold, min_size, miss_rate)))
+        bands, key_length = _banding(found["sets"], threshold, min_size, miss_rate)
+        buckets = scratch.keep(_min_hash_buckets(kind_members, bands, key_length))
         candidates = (
             buckets.join(buckets.toDF("other_kind", "other_size", "bucket"), "bucket")
             .where(f"struct(size, kind) < struct(other_size, other_kind) AND size / other_size >= {threshold}D")
@@ -180,8 +182,9 @@ def similar_set_pairs(members: DataFrame, threshold: float, min_size: int, miss_
             similar.join(sets.selectExpr("kind", "set_id AS one"), "kind")
             .join(sets.selectExpr("kind AS other_kind", "set_id AS two"), "other_kind")
             .where("kind != other_kind OR one < two")
+            .selectExpr("least(one, two) AS set_id", "greatest(one, two) AS other_id", "shared", "similarity")
         )
-        return materialize(pairs.selectExpr("least(one, two) set_id", "greatest(one, two) other_id", "shared", "similarity"))
+        return materialize(pairs)
 
 
 def _banding(set_count: int, threshold: float, min_size: int, miss_rate: float) -> tuple[int, int]:
@@ -198,11 +201,12 @@ def _min_hash_buckets(kind_members: DataFrame, bands: int, key_length: int) -> D
     A band deals the elements into bins and keeps the smallest hash of each. Its key thus stands for
     several different elements, and one element that everybody has cannot fill a bucket.
     """
+    partitions = shuffle_partitions(kind_members.sparkSession)
     hashed = (
-        kind_members.repartition(shuffle_partitions(kind_members.sparkSession), "kind", F.pmod(F.xxhash64("element"), 4))
+        kind_members.repartition(partitions, "kind", F.pmod(F.xxhash64("element"), 4))
         .selectExpr("kind", "xxhash64(element) AS code", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr("kind", "band", "xxhash64(code, band) AS hash")
+        .selectExpr("kind", "band", "xxhash64(code, band) AS hash", f"pmod(hash, {key_length}) AS bin")
     )
-    smallest = (F.expr(f"zeroifnull(min(if(pmod(hash, {key_length}) = {place}, hash, NULL)))") for place in range(key_length))
+    smallest = (F.expr(f"zeroifnull(min(if(bin = {place}, hash, NULL)))") for place in range(key_length))
     keyed = hashed.groupBy("kind", "band").agg(F.count("*").alias("size"), F.xxhash64(*smallest).alias("bucket"))
     return keyed.select("kind", "size", "bucket")

@@ -61,7 +61,7 @@ class Catalog:
             described = step(rows, self._add_album_and_artist(tracks, step), "track_id")
         return described.selectExpr(*(name for name in rows.columns if name != "track_id"), *DETAIL_COLUMNS)
 
-    def _add_album_and_artist(self, rows: DataFrame, step: Callable[[DataFrame, DataFrame, str], DataFrame]) -> DataFrame:
+    def _add_album_and_artist(self, rows: DataFrame, step: Callable[..., DataFrame]) -> DataFrame:
         return step(step(rows, self._needed("albums"), "album_id"), self._needed("artists"), "artist_id")
 
     def _needed(self, name: str) -> DataFrame:

@@ -165,7 +165,8 @@ def poll_outcomes(feed: Feed, plays: DataFrame, rule: CursorRule = DEFAULT_RULE)
     recent = recent_plays(plays.select(*PLAY_KEY), rule)
     pages = page_cursors(feed.pages, recent, rule)
     passed = lookup(feed.items, pages.select("page_id", "cursor"), ["page_id"]).where(passes_cursor())
-    inserted = passed.groupBy(*PLAY_KEY).agg(F.min("page_id").alias("page_id")).join(recent, list(PLAY_KEY), "left_anti")
+    first_pages = passed.groupBy(*PLAY_KEY).agg(F.min("page_id").alias("page_id"))
+    inserted = first_pages.join(recent, list(PLAY_KEY), "left_anti")
     events = (
         pages.select("page_id", "listener_id", "cursor", is_bad_page().alias("is_bad"), "item_count")
         .unionByName(passed.selectExpr("page_id", "true AS passed"), allowMissingColumns=True)

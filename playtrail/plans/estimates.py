@@ -78,7 +78,7 @@ def heavy_tracks(plays: DataFrame, min_share: float = 0.001, offset_hours: float
     )
     # Each row of the sketch has at most 1 / min_share heavy counters per month, whatever the number of plays.
     for row in (0, 1):
-        side = heavy_counters.where(f"row = {row}").selectExpr("month_start", f"counter AS counter_{row}", "month_plays")
+        side = heavy_counters.where(f"row = {row}").drop("row", "count").withColumnRenamed("counter", f"counter_{row}")
         rows = rows.drop("month_plays").join(F.broadcast(side), ["month_start", f"counter_{row}"])
     counts = rows.groupBy("month_start", "track_id", "month_plays").count().where(is_heavy)
     return counts.selectExpr("month_start", "track_id", "count AS approx_plays", "month_plays")
@@ -92,7 +92,8 @@ def feed_delay_quantiles(items: DataFrame, accuracy: int = 2000) -> DataFrame:
     arrivals = items.groupBy(*PLAY_KEY).agg(F.min_by("fetched_at", "page_id").alias("fetched_at"))
     delay = F.expr("(unix_micros(fetched_at) - unix_micros(played_at)) / 1e6")
     days = arrivals.groupBy(local_date("fetched_at", 0).alias("fetched_date")).agg(
-        F.count("*").alias("plays"), F.percentile_approx(delay, list(_DELAY_QUANTILES.values()), accuracy).alias("values")
+        F.count("*").alias("plays"),
+        F.percentile_approx(delay, list(_DELAY_QUANTILES.values()), accuracy).alias("values"),
     )
     quantiles = (F.get("values", place).alias(name) for place, name in enumerate(_DELAY_QUANTILES))
     return days.select("fetched_date", "plays", *quantiles)

@@ -62,7 +62,9 @@ def duplicate_recordings(plays: DataFrame, tracks: DataFrame, albums: DataFrame,
     takes = with_island_numbers(comparable, recording[:2], F.col("duration_ms"), tolerance_ms, "take")
     counted = materialize(takes.join(_plays_per_track(plays), "track_id", "left").fillna({"plays": 0}))
     recordings = counted.groupBy(*recording).agg(
-        F.min("track_id").alias("recording_id"), F.count("*").alias("track_count"), F.sum("plays").alias("recording_plays")
+        F.min("track_id").alias("recording_id"),
+        F.count("*").alias("track_count"),
+        F.sum("plays").alias("recording_plays"),
     )
     return lookup(counted, recordings.where("track_count > 1"), recording, "inner").select(
         "track_id", "recording_id", "track_count", "plays", "recording_plays"

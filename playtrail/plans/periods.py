@@ -82,7 +82,8 @@ def check_requests(requests: DataFrame, plays: DataFrame, offset_hours: float =
 
     A listener can pick the dates from their first play to the day of the request.
     """
-    first_plays = plays.groupBy("listener_id").agg(local_date(F.min("played_at"), offset_hours).alias("first_play_date"))
+    first_date = local_date(F.min("played_at"), offset_hours)
+    first_plays = plays.groupBy("listener_id").agg(first_date.alias("first_play_date"))
     status = F.expr(
         """CASE WHEN (start_date IS NULL) != (end_date IS NULL) THEN 'incomplete'
                 WHEN start_date > end_date THEN 'reversed'

@@ -12,38 +12,43 @@ from pyspark.sql import functions as F
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_date
 from playtrail.functions.measures import floor_div, total, whole_minutes
 from playtrail.operators.joins import lookup
+from playtrail.operators.ranges import top_entries_of_ranges, with_covering_blocks, with_enclosing_blocks
 from playtrail.operators.ranking import top_rows
 from playtrail.plans.catalog import Catalog
 from playtrail.plans.periods import resolve_requests
 from playtrail.plans.report import SUMMARY_COLUMNS, TOP_LIST_LENGTH, with_changes
-from playtrail.sources.scratch import materialize
+from playtrail.sources.scratch import Scratch, materialize
 
 _PERIOD_KEY = ["listener_id", "period_start", "period_end"]
 _WEEK_KEY = ["listener_id", "week"]
+_LIST_KEY = [*_PERIOD_KEY, "list_name"]
+_LONGEST_BLOCK_LEVEL = 6
 
 
 def _week(day: Column | str) -> Column:
     return floor_div(F.unix_date(day), 7)
 
 
-def _period_weeks(resolved: DataFrame, dated: DataFrame, first_day: str) -> DataFrame:
-    """Each distinct period once for every week from ``first_day`` to its end, within the stored history."""
-    history = dated.agg(F.min("played_date").alias("history_start"), F.max("played_date").alias("history_end"))
+def _distinct_periods(resolved: DataFrame, dated: DataFrame, first_day: str) -> DataFrame:
+    """Each period once, with the ``first`` and ``last`` date from ``first_day`` on that the history can hold."""
+    history = dated.agg(F.min("played_date").alias("first"), F.max("played_date").alias("last"))
     periods = resolved.where("period_start IS NOT NULL").select(*_PERIOD_KEY, "prev_start").distinct()
-    overlapping = lookup(periods, history, []).where(f"{first_day} <= history_end AND period_end >= history_start")
-    weeks = F.sequence(_week(F.greatest(first_day, "history_start")), _week(F.least("period_end", "history_end")))
-    return materialize(overlapping.select(*periods.columns, F.explode(weeks).alias("week")))
-
-
-def _daily_entries(dated: DataFrame, catalog: Catalog, period_weeks: DataFrame) -> DataFrame:
-    """Each requested play twice: as an entry of the ``track`` list and of the ``artist`` list."""
-    wanted = lookup(dated, period_weeks.select(*_WEEK_KEY).distinct(), _WEEK_KEY, "left_semi")
-    return catalog.describe(wanted).selectExpr(
-        *_WEEK_KEY,
-        "played_date",
-        "duration_ms",
-        "stack(2, 'track', track_id, track_name, 'artist', artist_id, artist_name) AS (list_name, entry_id, entry_name)",
-    )
+    overlapping = lookup(periods, history, []).where(f"{first_day} <= last AND period_end >= first")
+    return overlapping.withColumns({"first": F.greatest(first_day, "first"), "last": F.least("period_end", "last")})
+
+
+def _by_week(periods: DataFrame) -> DataFrame:
+    return periods.withColumn("week", F.explode(F.sequence(_week("first"), _week("last"))))
+
+
+def _requested(dated: DataFrame, period_weeks: DataFrame) -> DataFrame:
+    return lookup(dated, period_weeks.select(*_WEEK_KEY).distinct(), _WEEK_KEY, "left_semi")
+
+
+def _as_entries(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each row twice: as an entry of the ``track`` list and of the ``artist`` list."""
+    both = "stack(2, 'track', track_id, track_name, 'artist', artist_id, artist_name)"
+    return catalog.describe(rows).selectExpr("*", f"{both} AS (list_name, entry_id, entry_name)")
 
 
 def _dated(plays: DataFrame, offset_hours: float) -> DataFrame:
@@ -61,9 +66,9 @@ def requested_summaries(
     which leaves a number of rows that the calendar bounds, however much a listener plays.
     """
     resolved, dated = resolve_requests(requests), _dated(plays, offset_hours)
-    period_weeks = _period_weeks(resolved, dated, "prev_start")
+    period_weeks = materialize(_by_week(_distinct_periods(resolved, dated, "prev_start")))
     heard = (
-        _daily_entries(dated, catalog, period_weeks)
+        _as_entries(_requested(dated, period_weeks), catalog)
         .groupBy(*_WEEK_KEY, "list_name", "entry_id", "played_date")
         .agg(F.sum("duration_ms").alias("ms"))
     )
@@ -104,20 +109,49 @@ def requested_top_lists(
     catalog: Catalog,
     length: int = TOP_LIST_LENGTH,
     offset_hours: float = LOCAL_OFFSET_HOURS,
+    many_periods: int = 32,
 ) -> DataFrame:
-    """The most played named tracks and artists of every request; ties go to the smaller id."""
+    """The most played named tracks and artists of every request; ties go to the smaller id.
+
+    Counting each period on its own reads a play once for every period that holds it. The periods of
+    listeners with more than ``many_periods`` share counts per block of days instead, with the same result.
+    """
     resolved, dated = resolve_requests(requests), _dated(plays, offset_hours)
-    period_weeks = _period_weeks(resolved, dated, "period_start")
-    entry = ["list_name", "entry_id", "entry_name"]
-    counts = (
-        _daily_entries(dated, catalog, period_weeks)
-        .where("entry_name IS NOT NULL")
-        .groupBy(*_WEEK_KEY, "played_date", *entry)
-        .count()
-        .join(period_weeks, _WEEK_KEY)
+    periods = _distinct_periods(resolved, dated, "period_start")
+    demand = periods.groupBy("listener_id").agg((F.count("*") > many_periods).alias("has_many"))
+    period_weeks, found = Scratch(plays.sparkSession).keep_and_measure(
+        _by_week(lookup(periods, demand, ["listener_id"])), has_many=F.bool_or("has_many")
+    )
+    lists = _lists_one_by_one(dated, catalog, period_weeks.where("NOT has_many"), length)
+    if found["has_many"]:
+        lists = lists.unionByName(_lists_from_blocks(dated, catalog, period_weeks.where("has_many"), length))
+    answered = resolved.join(lists, _PERIOD_KEY)
+    return answered.select("request_id", "list_name", "rank_no", "entry_id", "entry_name", "plays")
+
+
+def _lists_one_by_one(dated: DataFrame, catalog: Catalog, period_weeks: DataFrame, length: int) -> DataFrame:
+    per_track = (
+        dated.join(period_weeks, _WEEK_KEY)
         .where("played_date BETWEEN period_start AND period_end")
-        .groupBy(*_PERIOD_KEY, *entry)
+        .groupBy(*_PERIOD_KEY, "track_id")
+        .count()
+    )
+    entries = _as_entries(per_track, catalog).where("entry_name IS NOT NULL")
+    counts = entries.groupBy(*_LIST_KEY, "entry_id", "entry_name").agg(F.sum("count").alias("plays"))
+    return top_rows(counts, _LIST_KEY, [F.desc("plays"), "entry_id"], length)
+
+
+def _lists_from_blocks(dated: DataFrame, catalog: Catalog, period_weeks: DataFrame, length: int) -> DataFrame:
+    block = ["listener_id", "list_name", "level", "block"]
+    per_day = _requested(dated, period_weeks).groupBy("listener_id", "played_date", "track_id").count()
+    entries = _as_entries(per_day, catalog).where("entry_name IS NOT NULL")
+    counts = (
+        with_enclosing_blocks(entries, "unix_date(played_date)", _LONGEST_BLOCK_LEVEL)
+        .groupBy(*block, "entry_id", "entry_name")
         .agg(F.sum("count").alias("plays"))
     )
-    lists = top_rows(counts, [*_PERIOD_KEY, "list_name"], [F.desc("plays"), "entry_id"], length)
-    return resolved.join(lists, _PERIOD_KEY).select("request_id", "list_name", "rank_no", "entry_id", "entry_name", "plays")
+    periods = period_weeks.where(F.col("week") == _week("first"))
+    covers = with_covering_blocks(periods, "unix_date(first)", "unix_date(last)", _LONGEST_BLOCK_LEVEL).selectExpr(
+        *_PERIOD_KEY, "level", "block", "explode(array('track', 'artist')) AS list_name"
+    )
+    return top_entries_of_ranges(counts, covers, block, _LIST_KEY, length)

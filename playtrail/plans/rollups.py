@@ -61,7 +61,9 @@ def monthly_summaries(plays: DataFrame, catalog: Catalog, offset_hours: float =
     return summarize(catalog.describe(per_track), ["listener_id", "month_start"]).drop("plays")
 
 
-def discoveries(plays: DataFrame, catalog: Catalog, period: Period, offset_hours: float = LOCAL_OFFSET_HOURS) -> DataFrame:
+def discoveries(
+    plays: DataFrame, catalog: Catalog, period: Period, offset_hours: float = LOCAL_OFFSET_HOURS
+) -> DataFrame:
     """How many of the period's tracks and artists each listener had never played before.
 
     ``time_share`` is the length of everything played over the length of the period.

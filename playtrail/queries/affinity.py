@@ -58,7 +58,8 @@ WITH {FACT_SQL},
 audience AS (
     SELECT artist_id, listener_id, count(*) OVER (PARTITION BY artist_id) AS size
     FROM fact WHERE artist_id IS NOT NULL GROUP BY artist_id, listener_id)
-SELECT artist_id, row_number() OVER (PARTITION BY artist_id ORDER BY similarity DESC, related_artist_id)::INT AS rank_no,
+SELECT artist_id,
+       row_number() OVER (PARTITION BY artist_id ORDER BY similarity DESC, related_artist_id)::INT AS rank_no,
        related_artist_id, shared_listeners, similarity
 FROM (SELECT a.artist_id, b.artist_id AS related_artist_id, count(*) AS shared_listeners,
              count(*) / (a.size + b.size - count(*)) AS similarity

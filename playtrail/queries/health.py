@@ -30,7 +30,8 @@ WHERE artist_id IS NOT NULL GROUP BY artist_id
 
 def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track ids that are releases of one recording and so split its plays in the top lists."""
-    return integrity.duplicate_recordings(*(read_table(spark, data_dir, name) for name in ("plays", "tracks", "albums")))
+    plays, tracks, albums = (read_table(spark, data_dir, name) for name in ("plays", "tracks", "albums"))
+    return integrity.duplicate_recordings(plays, tracks, albums)
 
 
 DUPLICATE_RECORDINGS_SQL = """

@@ -22,6 +22,9 @@ from pyspark.sql.types import StructType
 from playtrail.sources.files import Location
 from playtrail.sources.scratch import write_parquet
 
+# What a writer stores along with its rows and in the same step, such as its progress.
+Notes = Mapping[str, Any]
+
 _MONTH_FOLDER = "year_month"
 
 
@@ -46,12 +49,12 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``notes`` holds what writers store along with the rows, such as progress."""
+    """One state of a table."""
 
     number: int = 0
     schema: StructType | None = None
     parts: tuple[Part, ...] = ()
-    notes: Mapping[str, Any] = field(default_factory=dict)
+    notes: Notes = field(default_factory=dict)
 
     def extends(self, earlier: Version) -> bool:
         """Whether rows have only been appended since the earlier version."""
@@ -134,9 +137,7 @@ class Table:
         parts = tuple(Part(f"{folder}/{_MONTH_FOLDER}={name}", name) for name in sorted(written["months"]))
         return Staged(schema, parts, written["row_count"])
 
-    def publish(
-        self, staged: Staged, base: Version, keep: Iterable[Part] = (), notes: Mapping[str, Any] | None = None
-    ) -> None:
+    def publish(self, staged: Staged, base: Version, keep: Iterable[Part] = (), notes: Notes | None = None) -> None:
         """Make the staged rows and the kept folders of ``base`` the next version, in one step."""
         stored = {
             "schema": staged.schema.jsonValue(),
@@ -148,7 +149,7 @@ class Table:
         except FileExistsError as error:
             raise WriteConflictError(f"{self.path} was changed by another writer") from error
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Add rows, in the stored schema if the table exists. Returns their number."""
         schema = self.current().schema
         staged = self.stage(conform(rows, schema) if schema else rows)
@@ -156,7 +157,7 @@ class Table:
         self.publish(staged, base, base.parts, notes)
         return staged.row_count
 
-    def replace(self, rows: DataFrame, month: Column | None = None, notes: Mapping[str, Any] | None = None) -> int:
+    def replace(self, rows: DataFrame, month: Column | None = None, notes: Notes | None = None) -> int:
         """Create the table or replace it whole. Returns the number of rows."""
         base = self.current()
         staged = self.stage(rows, month)
@@ -168,7 +169,7 @@ class Table:
         months: Collection[str],
         rewrite: Callable[[DataFrame], DataFrame],
         month: Column,
-        notes: Mapping[str, Any] | None = None,
+        notes: Notes | None = None,
         sort_by: Iterable[Column | str] = (),
     ) -> int:
         """Replace the rows of some months, and any not filed by month, with ``rewrite`` of those rows.

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from playtrail.functions.clock import micros
 from playtrail.plans.run_health import CLOSES_RUN, OPENS_RUN, RUN_DEADLINE, stalled_runs
 from playtrail.sources.scratch import Scratch
-from playtrail.sources.table import Table
-from playtrail.streaming.runtime import MAX_LAG, Notes, Schedule, finish_stream, write_stream
+from playtrail.sources.table import Notes, Table
+from playtrail.streaming.runtime import MAX_LAG, Schedule, finish_stream, write_stream
 
 _ALERTS = "listener_id BIGINT, started_at TIMESTAMP_NTZ, deadline_at TIMESTAMP_NTZ"
 

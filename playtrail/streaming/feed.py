@@ -20,9 +20,9 @@ from playtrail.plans.cursors import DEFAULT_RULE, PLAY_KEY, CursorRule, items_af
 from playtrail.plans.feed import FEED_ORDER, Feed, parse_feed
 from playtrail.schemas import SCHEMAS
 from playtrail.sources.scratch import Scratch
-from playtrail.sources.table import Table
+from playtrail.sources.table import Notes, Table
 from playtrail.sources.warehouse import Warehouse
-from playtrail.streaming.runtime import Notes, Schedule, write_stream
+from playtrail.streaming.runtime import Schedule, write_stream
 
 _LAST_PAGE = "last streamed page"
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +15,7 @@ from playtrail.schemas import SCHEMAS
 from playtrail.session import session_settings
 from playtrail.sources.files import Location
 from playtrail.sources.scratch import Scratch
-from playtrail.sources.table import Table, month_name
-
-Notes = Mapping[str, Any]
+from playtrail.sources.table import Notes, Table, month_name
 
 # How far a row may lag behind the newest one and still count, in the jobs that forget old state.
 MAX_LAG = timedelta(minutes=30)

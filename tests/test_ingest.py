@@ -33,7 +33,12 @@ def test_three_runs_of_one_account(warehouse):
         (utc("2024-01-07T03:30"), "t2"),
         (utc("2024-01-07T17:00"), "t1"),
     ]
-    assert rows_of(warehouse.read("tracks"))[:2] == [("t1", "Alpha", "b1", 150_000, 55), ("t2", "Beta II", "b2", 210_000, 45)]
+    assert rows_of(warehouse.read("tracks")) == [
+        ("t1", "Alpha", "b1", 150_000, 55),
+        ("t2", "Beta II", "b2", 210_000, 45),
+        ("t3", "Gamma", "b1", 180_000, 30),
+        ("t4", "Alpha", "b3", 90_000, 20),
+    ]
     assert rows_of(warehouse.read("albums"), "album_id", "album_release_date", "artist_id") == [
         ("b1", date(2020, 5, 17), "a1"),
         ("b2", date(1999, 1, 1), "a2"),

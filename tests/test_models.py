@@ -117,7 +117,8 @@ def test_tracks_that_later_follow_each_other_lie_close(spark, sample_folder):
     plays = read_table(spark, sample_folder, "plays")
     vectors = dict(rows_of(track_vectors(plays.where(BEFORE_CUTOFF))))
     later = rows_of(following_tracks(plays.where(f"NOT {BEFORE_CUTOFF}")), "track_id", "next_track_id")
-    first, second = np.array([(vectors[a], vectors[b]) for a, b in later if a in vectors and b in vectors]).swapaxes(0, 1)
+    pairs = np.array([(vectors[a], vectors[b]) for a, b in later if a in vectors and b in vectors])
+    first, second = pairs[:, 0], pairs[:, 1]
     shuffled = np.random.default_rng(0).permutation(second)
     assert ((first * second).sum(axis=1) > (first * shuffled).sum(axis=1)).mean() >= 0.78
 
@@ -145,8 +146,8 @@ def test_listeners_stay_in_their_scene_on_later_plays(spark, sample_folder):
 
 def test_every_played_artist_is_in_one_scene(spark, awkward_folder):
     rows = rows_of(models.artist_communities(spark, awkward_folder))
-    played = f"WITH {FACT_SQL} SELECT DISTINCT artist_id, artist_name FROM fact WHERE artist_id IS NOT NULL ORDER BY ALL"
-    assert [row[:2] for row in rows] == sql_rows(awkward_folder, played)
+    played = f"WITH {FACT_SQL} SELECT DISTINCT artist_id, artist_name FROM fact WHERE artist_id IS NOT NULL"
+    assert [row[:2] for row in rows] == sorted(sql_rows(awkward_folder, played))
     for _, _, community_id, size in rows:
         members = [row[0] for row in rows if row[2] == community_id]
         assert (community_id, size) == (min(members), len(members))

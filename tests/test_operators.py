@@ -22,17 +22,18 @@ from playtrail.operators.ordered import (
     with_island_numbers,
     with_running,
 )
-from playtrail.operators.ranges import with_covering_blocks
+from playtrail.operators.ranges import top_entries_of_ranges, with_covering_blocks
 from playtrail.operators.ranking import number_rows
 from playtrail.operators.similarity import nearest_sets, similar_set_pairs
 from playtrail.session import session_settings
 from tests.builders import frame, rows_of
 
+KEYS = st.integers(0, 9)
 VALUES = st.tuples(st.none() | st.integers(0, 2), st.none() | st.integers(0, 2))
 
 
 @settings(max_examples=6, deadline=None, database=None)
-@given(st.dictionaries(st.integers(0, 9), VALUES, min_size=3), st.lists(st.tuples(st.integers(0, 9), VALUES), min_size=12))
+@given(st.dictionaries(KEYS, VALUES, min_size=3), st.lists(st.tuples(KEYS, VALUES), min_size=12))
 def test_merges_equal_loading_the_rows_one_by_one(spark, stored, batch):
     inserted, upserted = dict(stored), dict(stored)
     for key, (fixed, moving) in batch:
@@ -99,6 +100,20 @@ def test_blocks_cover_every_range_exactly_once(spark):
     assert max(blocks.values()) <= 2 * 3 + 40 // 8
 
 
+def test_an_entry_that_leads_no_block_can_still_win_its_range(spark):
+    counts = [(block, f"{block}-{n}", "", 3) for block in range(4) for n in range(50)]
+    counts += [(block, "steady", "", 1) for block in range(4)]
+    covers = [(blocks, block) for blocks in (1, 3, 4) for block in range(blocks)]
+    winners = top_entries_of_ranges(
+        frame(spark, "block INT, entry_id STRING, entry_name STRING, plays BIGINT", counts),
+        frame(spark, "blocks INT, block INT", covers),
+        block=["block"],
+        range_key=["blocks"],
+        length=1,
+    )
+    assert rows_of(winners, "blocks", "entry_id", "plays") == [(1, "0-0", 3), (3, "0-0", 3), (4, "steady", 4)]
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     nodes = Random(3).sample(range(10_000), 500)
     chain, star, loner = nodes[:300], nodes[300:499], nodes[499]
@@ -152,7 +167,8 @@ def test_nearest_sets_are_exact_wherever_wide_elements_begin(spark, max_reach, m
     for key, own in sets.items():
         partners = [other for other in sets if other != key and len(own & sets[other]) >= min_shared]
         best = sorted(partners, key=lambda other: -jaccard(own, sets[other]))[:3]
-        expected += [(key, n, other, len(own & sets[other]), jaccard(own, sets[other])) for n, other in enumerate(best, 1)]
+        for rank_no, other in enumerate(best, 1):
+            expected.append((key, rank_no, other, len(own & sets[other]), jaccard(own, sets[other])))
     assert rows_of(nearest_sets(members_of(spark, sets), 3, min_shared, max_reach)) == expected
 
 

@@ -8,7 +8,8 @@ import pytest
 
 from playtrail.operators.joins import lookup
 from playtrail.plans.fact import build_fact
-from playtrail.queries import facts, ingest, reports
+from playtrail.plans.requested import requested_top_lists
+from playtrail.queries import facts, ingest, periods, reports
 from playtrail.queries.common import read_catalog
 from playtrail.session import session_settings
 from playtrail.sources.warehouse import read_table
@@ -82,3 +83,9 @@ def test_a_lookup_is_split_even_between_groupings_on_its_key(spark, one_hit_play
 def test_results_are_the_same_without_any_broadcast(spark, awkward_folder, query, sql):
     with session_settings(spark, AS_IF_LARGE):
         assert_matches_sql(query(spark, awkward_folder), sql, awkward_folder)
+
+
+def test_top_lists_are_the_same_from_shared_blocks(spark, folder):
+    requests, plays = read_table(spark, folder, "report_requests"), read_table(spark, folder, "plays")
+    lists = requested_top_lists(requests, plays, read_catalog(spark, folder), many_periods=2)
+    assert_matches_sql(lists, periods.REQUESTED_TOP_LISTS_SQL, folder)

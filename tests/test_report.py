@@ -61,7 +61,8 @@ def test_a_period_without_plays_has_an_empty_report(one_account):
 def test_a_full_run_reports_the_month_to_date_only_for_listeners_who_played(spark, warehouse):
     pages = frame(spark, "feed_pages", [page(1, [item(utc("2024-02-01"))], 1), page(2, [item(utc("2024-01-31"))], 2)])
     written = full_run(warehouse, pages, now=utc("2024-02-01T18:00"))
-    assert rows_of(warehouse.read(report.SUMMARY), "period_start", "period_end") == [(date(2024, 2, 1), date(2024, 2, 2))]
+    periods = rows_of(warehouse.read(report.SUMMARY), "period_start", "period_end")
+    assert periods == [(date(2024, 2, 1), date(2024, 2, 2))]
     reported = [rows_of(warehouse.read(name), "listener_id") for name in written if name.startswith("report_")]
     assert reported == [[(1,)]] * 6
 
