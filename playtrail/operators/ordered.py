@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtrail.functions.measures import floor_div
@@ -23,26 +23,26 @@ _SLICES_PER_TASK = 4
 
 
 class Running(NamedTuple):
-    """A running aggregate: its input, how to aggregate it, and how to combine two partial results."""
+    """A running aggregate: its input, a function that can also combine its own results, and its start."""
 
     value: Column
     aggregate: Callable[[str], Column]
-    combine: Callable[[str, str], Column]
+    start: int | None = None
 
 
 def running_sum(value: Column) -> Running:
     """The sum of the values so far; 0 if there are none."""
-    return Running(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+    return Running(value, F.sum, 0)
 
 
 def running_max(value: Column) -> Running:
     """The largest non-null value so far."""
-    return Running(value, F.max, F.greatest)
+    return Running(value, F.max)
 
 
 def running_min(value: Column) -> Running:
     """The smallest non-null value so far."""
-    return Running(value, F.min, F.least)
+    return Running(value, F.min)
 
 
 def with_running(
@@ -58,30 +58,25 @@ def with_running(
     """Add running aggregates over each key's rows, one column per named measure.
 
     ``slice_by`` must never fall as ``order`` rises: the day of an instant, for example, or the slice
-    from ``with_even_slices``. It affects only how the work is spread. Keys must not be null.
+    from ``with_even_slices``. It affects only how the work is spread.
     """
     direction = F.desc if descending else F.asc
-    sliced = rows.withColumns({"_slice": slice_by, **{name: measure.value for name, measure in measures.items()}})
 
-    earlier_slices = Window.partitionBy(*keys).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
-        .select(
-            *keys,
-            "_slice",
-            *(measure.aggregate(name).over(earlier_slices).alias(f"_in_{name}") for name, measure in measures.items()),
-        )
-    )
+    def accumulate(source: DataFrame, window: WindowSpec, last_row: int) -> DataFrame:
+        so_far = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return source.withColumns({name: measure.aggregate(name).over(so_far) for name, measure in measures.items()})
 
-    own_slice = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*map(direction, order))
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    sliced = rows.withColumns({"_slice": slice_by, **{name: measure.value for name, measure in measures.items()}})
+    summaries = sliced.groupBy(*keys, "_slice").agg(
+        *(measure.aggregate(name).alias(name) for name, measure in measures.items())
+    )
+    # Each slice is opened by an extra row that carries the aggregates of all slices before it.
+    openers = accumulate(summaries, Window.partitionBy(*keys).orderBy(direction("_slice")), -1).withColumns(
+        {name: F.coalesce(name, F.lit(measure.start)) for name, measure in measures.items()}
     )
-    within = sliced.withColumns({name: measure.aggregate(name).over(own_slice) for name, measure in measures.items()})
-    combined = (measure.combine(name, f"_in_{name}").alias(name) for name, measure in measures.items())
-    return within.join(carried, [*keys, "_slice"], "left").select(*rows.columns, *combined)
+    opened = sliced.unionByName(openers.withColumn("_opens", F.lit(True)), allowMissingColumns=True)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.desc_nulls_last("_opens"), *map(direction, order))
+    return accumulate(opened, in_slice, 0 if include_current else -1).where("_opens IS NULL").drop("_slice", "_opens")
 
 
 def with_even_slices(rows: DataFrame, column: str, name: str) -> DataFrame:

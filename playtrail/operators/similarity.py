@@ -1,185 +1,60 @@
-"""Jaccard similarity between sets that are stored as distinct ``set_id, element`` rows.
-
-No set is ever gathered into one row, so a set or an element may be as frequent as it likes.
-"""
+"""Finding the pairs of sets above a Jaccard similarity with min-hash buckets."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import lookup
-from playtrail.operators.ranking import top_rows
+from playtrail.operators.ordered import running_sum, with_running
+from playtrail.operators.sets import SIMILARITY, SLACK, count_shared, kind_of_set, members_by_kind
 from playtrail.session import shuffle_partitions
 from playtrail.sources.scratch import Scratch, materialize
 
-_SIMILARITY = "shared / (size + other_size - shared)"
-_PAIR = ["set_id", "size", "other_id", "other_size"]
-
-# Widens every bound by a hair, so that floating-point error cannot exclude a tie.
-_SLACK = 1 - 1e-9
-
-
-def _fingerprint() -> Column:
-    """An aggregate of 128 hash bits that is equal for groups with the same elements."""
-    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "element"))) for seed in (1, 2))
-    return F.concat_ws("-", *halves).alias("kind")
-
-
-def _kind_members(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``kind, element`` rows, taken from one set of every kind."""
-    examples = sets.groupBy("kind").agg(F.min("set_id").alias("set_id"))
-    return lookup(members, examples, ["set_id"], "inner").drop("set_id")
-
-
-def _count_shared(pairs: DataFrame, kind_members: DataFrame) -> DataFrame:
-    """Add the exact number of ``shared`` elements to distinct pairs of ``kind`` and ``other_kind``."""
-    elements = kind_members.select("kind", "element")
-    return (
-        pairs.join(elements, "kind")
-        .join(elements.withColumnRenamed("kind", "other_kind"), ["other_kind", "element"], "left_semi")
-        .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("shared"))
-    )
-
+# The number of pieces in which one set's elements are hashed or ordered.
+_PIECES_PER_SET = 8
 
-def nearest_sets(members: DataFrame, count: int, min_shared: int = 2, max_reach: int = 1000) -> DataFrame:
-    """Exactly the ``count`` most similar sets of every set, among those sharing ``min_shared`` elements.
 
-    Returns ``set_id, rank_no, other_id, shared, similarity``; ties go to the smaller id.
-
-    Similarity cannot exceed the ratio of two sizes. Sets therefore first meet only sets of about
-    their own size. What they find there is a floor for their last place, and they go on to just
-    those sizes that could reach it. Elements in more than ``max_reach`` sets would make that
-    quadratic, so they are left out and accounted for afterwards. ``max_reach`` changes the cost,
-    never the result.
-    """
-    with Scratch(members.sparkSession) as scratch:
-        members = scratch.keep(members)
-        sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-        reaches = members.groupBy("element").agg(F.count("*").alias("reach"))
-        is_wide = F.col("reach") > max_reach
-        tagged, found = scratch.keep_and_measure(
-            lookup(lookup(members, sizes, ["set_id"], "inner"), reaches, ["element"]),
-            wide_rows=F.count_if(is_wide),
-            largest=F.coalesce(F.max("size"), F.lit(1)),
-        )
-        narrow = tagged.where(~is_wide).withColumn("band", _band(F.col("size")))
-
-        near_bands = F.expr("sequence(band - 1, band + 1)")
-        least_shared = F.col("shared") >= (1 if found["wide_rows"] else min_shared)
-        near = scratch.keep(_overlaps(narrow, near_bands, narrow).where(least_shared))
-        last_places = _best(near, count, min_shared).where(F.col("rank_no") == count)
-        floors = scratch.keep(last_places.select("set_id", (F.col("similarity") * _SLACK).alias("floor")))
-
-        smallest = F.greatest(F.expr("size * floor"), F.lit(1))
-        largest = F.least(F.expr("size / floor"), F.lit(found["largest"]))
-        far_bands = F.array_except(F.sequence(_band(smallest), _band(largest)), near_bands)
-        pairs = near.unionByName(_overlaps(lookup(narrow, floors, ["set_id"]), far_bands, narrow))
-        if found["wide_rows"]:
-            pairs = _with_wide_elements(pairs, tagged.where(is_wide), floors, count, min_shared, scratch)
-        nearest = _best(pairs, count, min_shared)
-        return materialize(nearest.select("set_id", "rank_no", "other_id", "shared", "similarity"))
-
-
-def _band(size: Column) -> Column:
-    return F.floor(F.log2(size))
-
-
-def _overlaps(probes: DataFrame, bands: Column, members: DataFrame) -> DataFrame:
-    """Count the elements that each probing set shares with the sets in some size bands."""
-    others = members.selectExpr("element", "band", "set_id AS other_id", "size AS other_size")
-    # A fixed number of partitions, because the join's work is far larger than its input suggests.
-    spread = probes.select("set_id", "size", "element", F.explode(bands).alias("band")).repartition(
-        shuffle_partitions(probes.sparkSession), "element", "band"
-    )
-    met = spread.join(others.hint("merge"), ["element", "band"]).where("set_id != other_id")
-    return met.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
-
-
-def _best(pairs: DataFrame, count: int, min_shared: int) -> DataFrame:
-    scored = pairs.where(F.col("shared") >= min_shared).withColumn("similarity", F.expr(_SIMILARITY))
-    return top_rows(scored, ["set_id"], [F.desc("similarity"), "other_id"], count)
-
-
-def _with_wide_elements(
-    pairs: DataFrame, wide: DataFrame, floors: DataFrame, count: int, min_shared: int, scratch: Scratch
+def similar_set_pairs(
+    members: DataFrame, threshold: float, min_size: int, miss_rate: float = 0.01, max_bucket: int = 200
 ) -> DataFrame:
-    """Complete the pairs that can still reach a list with the wide elements they share.
-
-    Sets with the same wide elements are of one kind, and overlaps are counted between kinds. Among
-    partners that share nothing else the smallest are the most similar, so only a few of each kind
-    need to be offered.
-    """
-    sets = wide.groupBy("set_id", "size").agg(_fingerprint(), F.count("*").alias("wide"))
-    sets = scratch.keep(sets)
-    kind_members = scratch.keep(_kind_members(wide.select("set_id", "element", "reach"), sets))
-    others = sets.toDF("other_id", "other_size", "other_kind", "other_wide")
-
-    described = lookup(lookup(pairs, sets, ["set_id", "size"]), others, ["other_id", "other_size"])
-    hopeful = scratch.keep(
-        lookup(described, floors, ["set_id"])
-        .withColumn("most", F.expr("shared + least(zeroifnull(wide), zeroifnull(other_wide))"))
-        .where(f"most >= {min_shared} AND most / (size + other_size - most) >= zeroifnull(floor)")
-        .select(*_PAIR, "shared", "kind", "other_kind")
-    )
-
-    # A partner shares min_shared elements, so it is found without probing the very widest ones.
-    seekers = lookup(sets, floors, ["set_id"]).where(f"wide >= {min_shared} AND wide / size >= zeroifnull(floor)")
-    probes = lookup(kind_members, seekers.select("kind").distinct(), ["kind"], "left_semi")
-    widest = top_rows(probes, ["kind"], [F.desc("reach"), "element"], min_shared - 1)
-    met = probes.join(widest, ["kind", "element"], "left_anti").join(
-        kind_members.selectExpr("kind AS other_kind", "element"), "element"
-    )
-    kinds = ["kind", "other_kind"]
-    kind_pairs = met.select(*kinds).union(hopeful.select(*kinds).dropna()).distinct()
-    overlaps = scratch.keep(_count_shared(kind_pairs, kind_members).withColumnRenamed("shared", "wide_shared"))
-
-    smallest_first = ["other_size", "other_id"]
-    offers = overlaps.join(top_rows(others, ["other_kind"], smallest_first, count + 1), "other_kind")
-    offered = seekers.join(top_rows(offers, ["kind", "wide_shared"], smallest_first, count + 1), "kind")
-    return (
-        lookup(hopeful, overlaps, kinds)
-        .select(*_PAIR, "shared", "wide_shared")
-        .unionByName(offered.where("set_id != other_id").select(*_PAIR, "wide_shared"), allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.expr("zeroifnull(max(shared)) + zeroifnull(max(wide_shared)) AS shared"))
-    )
-
-
-def similar_set_pairs(members: DataFrame, threshold: float, min_size: int, miss_rate: float = 0.01) -> DataFrame:
     """Pairs of sets with at least ``min_size`` elements and a similarity of at least ``threshold``.
 
-    Returns ``set_id, other_id, shared, similarity`` with the smaller id first. Candidates come from
-    min-hash buckets and are then checked exactly, so no pair is wrong; a pair right at the threshold
-    is missed with a probability of at most ``miss_rate``. Identical sets are hashed and checked once.
+    Returns ``set_id, other_id, shared, similarity`` with the smaller id first. Candidates are checked
+    exactly, so no pair is wrong; a pair right at the threshold is missed with a probability of at
+    most ``miss_rate``. Sets in a bucket of more than ``max_bucket`` are matched by their rarest
+    elements instead, which misses nothing.
     """
     with Scratch(members.sparkSession) as scratch:
         members = scratch.keep(members)
         sets, found = scratch.keep_and_measure(
-            members.groupBy("set_id").agg(_fingerprint(), F.count("*").alias("size")).where(F.col("size") >= min_size),
+            members.groupBy("set_id").agg(kind_of_set(), F.count("*").alias("size")).where(F.col("size") >= min_size),
             sets=F.count("*"),
         )
-        kind_members = _kind_members(members, sets)
+        kind_members = members_by_kind(members, sets)
         bands, key_length = _banding(found["sets"], threshold, min_size, miss_rate)
         buckets = scratch.keep(_min_hash_buckets(kind_members, bands, key_length))
-        candidates = (
-            buckets.join(buckets.toDF("other_kind", "other_size", "bucket"), "bucket")
-            .where(f"struct(size, kind) < struct(other_size, other_kind) AND size / other_size >= {threshold}D")
-            .select("kind", "size", "other_kind", "other_size")
-            .distinct()
-        )
-        copies = sets.selectExpr("kind", "size", "kind other_kind", "size other_size", "size shared").distinct()
-        similar = (
-            _count_shared(candidates, kind_members)
-            .unionByName(copies)
-            .withColumn("similarity", F.expr(_SIMILARITY))
-            .where(F.col("similarity") >= threshold)
+
+        is_crowded = F.col("count") > max_bucket
+        shared_buckets, found = scratch.keep_and_measure(
+            lookup(buckets, buckets.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner"),
+            crowded=F.count_if(is_crowded),
         )
+        roomy = shared_buckets.where(~is_crowded)
+        candidates = _meet(roomy, roomy, "bucket", threshold)
+        if found["crowded"]:
+            crowd = shared_buckets.where(is_crowded).select("kind", "size").distinct()
+            crowd_members = scratch.keep(lookup(kind_members, crowd, ["kind"], "inner"))
+            candidates = candidates.union(_meet_on_rare_elements(crowd_members, threshold))
+
+        copies = sets.selectExpr("kind", "size", "kind AS other_kind", "size AS other_size", "size AS shared")
+        checked = count_shared(candidates.distinct(), kind_members).unionByName(copies.distinct())
         pairs = (
-            similar.join(sets.selectExpr("kind", "set_id AS one"), "kind")
+            checked.withColumn("similarity", F.expr(SIMILARITY))
+            .where(F.col("similarity") >= threshold)
+            .join(sets.selectExpr("kind", "set_id AS one"), "kind")
             .join(sets.selectExpr("kind AS other_kind", "set_id AS two"), "other_kind")
             .where("kind != other_kind OR one < two")
             .selectExpr("least(one, two) AS set_id", "greatest(one, two) AS other_id", "shared", "similarity")
@@ -187,6 +62,38 @@ def similar_set_pairs(members: DataFrame, threshold: float, min_size: int, miss_
         return materialize(pairs)
 
 
+def _meet(smaller: DataFrame, larger: DataFrame, key: str, threshold: float) -> DataFrame:
+    """Pairs of kinds that share a key and are close enough in size, the smaller one first."""
+    return (
+        smaller.select(key, "kind", "size")
+        .join(larger.selectExpr(key, "kind AS other_kind", "size AS other_size"), key)
+        .where(f"struct(size, kind) < struct(other_size, other_kind) AND size / other_size >= {threshold}D")
+        .drop(key)
+    )
+
+
+def _meet_on_rare_elements(kind_members: DataFrame, threshold: float) -> DataFrame:
+    """Candidates by prefix filtering, after Xiao et al., "Efficient Similarity Joins" (2008).
+
+    With elements ordered from rare to common, two similar sets must share one among the first few of
+    each. The common elements that crowd a bucket thus bring no pair together.
+    """
+    frequencies = kind_members.groupBy("element").agg(F.count("*").alias("frequency"))
+    piece = F.struct("frequency", F.pmod(F.xxhash64("element"), _PIECES_PER_SET).alias("piece"))
+    placed = with_running(
+        lookup(kind_members, frequencies, ["element"]).withColumn("rarity", piece),
+        ["kind"],
+        ["rarity", "element"],
+        F.col("rarity"),
+        descending=True,
+        remaining=running_sum(F.lit(1)),
+    )
+    remaining_share = F.col("remaining") / F.col("size")
+    as_smaller = placed.where(remaining_share >= SLACK * 2 * threshold / (1 + threshold))
+    as_larger = placed.where(remaining_share >= SLACK * threshold)
+    return _meet(as_smaller, as_larger, "element", threshold)
+
+
 def _banding(set_count: int, threshold: float, min_size: int, miss_rate: float) -> tuple[int, int]:
     """The number of bands, and of elements per bucket key; more sets need longer keys to keep buckets small."""
     least_shared = 2 * min_size * threshold / (1 + threshold)
@@ -203,7 +110,7 @@ def _min_hash_buckets(kind_members: DataFrame, bands: int, key_length: int) -> D
     """
     partitions = shuffle_partitions(kind_members.sparkSession)
     hashed = (
-        kind_members.repartition(partitions, "kind", F.pmod(F.xxhash64("element"), 4))
+        kind_members.repartition(partitions, "kind", F.pmod(F.xxhash64("element"), _PIECES_PER_SET))
         .selectExpr("kind", "xxhash64(element) AS code", f"explode(sequence(1, {bands})) AS band")
         .selectExpr("kind", "band", "xxhash64(code, band) AS hash", f"pmod(hash, {key_length}) AS bin")
     )

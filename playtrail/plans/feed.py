@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +44,10 @@ FEED_SCHEMA = """
 _TYPED_PARTS = f"ARRAY<STRUCT<seal: STRING, {FEED_SCHEMA}>>"
 _UNTYPED_PARTS = re.sub(r"\b(STRING|BIGINT|INT)\b", "VARIANT", _TYPED_PARTS)
 
-# Finds a text field of the schema that holds neither text nor null, or an escape that could hide its name.
-_DOUBTFUL_TEXT = r'"(?:id|name|played_at|album_type|release_date\w*+)"\s*+:\s*+[^"n]|\\u00[5-7]'
+# A text field that holds neither text nor null, or an escape that could hide a field's name.
+# Separate patterns that start with plain text are searched much faster than one with alternatives.
+_TEXT_FIELDS = ("played_at", "id", "name", "album_type", "release_date", "release_date_precision")
+_DOUBTFUL_PATTERNS = (*(rf'"{name}"\s*+:\s*+[^"n]' for name in _TEXT_FIELDS), r"\\u00[5-7]")
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -147,7 +151,7 @@ def _parse_bodies(pages: DataFrame) -> DataFrame:
     def read_as(parts_type: str) -> Column:
         return F.from_json(sealed_json("body", "seal"), f"parts {parts_type}, unreadable STRING", _STRICT_JSON)
 
-    is_doubtful = F.isnotnull("typed.unreadable") | F.col("body").rlike(_DOUBTFUL_TEXT)
+    is_doubtful = reduce(or_, map(F.col("body").rlike, _DOUBTFUL_PATTERNS), F.isnotnull("typed.unreadable"))
     parts = f"""
         CASE WHEN untyped IS NULL THEN typed.parts
              WHEN untyped.unreadable IS NULL AND {_values_fit("get(untyped.parts, 1).items")}

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from playtrail.functions.clock import utc_clock
 from playtrail.functions.parsing import json_seal, sealed_json
 from playtrail.operators.joins import lookup
-from playtrail.plans.feed import distinct_pages
+from playtrail.plans.catalog import Catalog
+from playtrail.plans.feed import FEED_ORDER, distinct_pages
 from playtrail.plans.normalize import normalize, table_rules
 from playtrail.session import session_settings
 from playtrail.sources.scratch import materialize
@@ -42,6 +43,28 @@ def key_conflicts(items: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, conflicts)
 
 
+def catalog_drift(items: DataFrame, catalog: Catalog) -> DataFrame:
+    """Stored values that a load never overwrites and that the feed last sent differently, both as text.
+
+    These are the renamed artists and corrected albums and lengths that the reports still show as they were.
+    """
+    rules, drifts = table_rules(), []
+    for name, stored in (("artists", catalog.artists), ("albums", catalog.albums), ("tracks", catalog.tracks)):
+        rule = rules[name]
+        (key,) = rule.keys
+        frozen = [column for column in rule.columns if column not in (key, *rule.overwritten)]
+        last_sent = items.groupBy(key).agg(F.max_by(F.struct(*frozen), F.struct(*FEED_ORDER)).alias("sent"))
+        values = ", ".join(f"'{column}', string({column}), string(sent.{column})" for column in frozen)
+        drifts.append(
+            stored.join(last_sent, key).selectExpr(
+                f"'{name}' AS table_name",
+                f"{key} AS id",
+                f"stack({len(frozen)}, {values}) AS (column_name, stored_value, sent_value)",
+            )
+        )
+    return reduce(DataFrame.unionByName, drifts).where("NOT stored_value <=> sent_value")
+
+
 def field_census(pages: DataFrame) -> DataFrame:
     """How often each JSON field is present and null on each level, over all pages that are one object."""
     # The setting must hold while the JSON is parsed, so the counts are computed and stored under it.

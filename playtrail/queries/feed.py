@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.functions.clock import utc_clock
 from playtrail.jobs.ingest import check_pages
-from playtrail.plans import cursors, feed_quality, track_history
+from playtrail.plans import cursors, feed_quality, polling, track_history
 from playtrail.plans.feed import FEED_ORDER, ITEM_COLUMNS, Feed, parse_feed
-from playtrail.queries.common import NOW, read_items, trial_warehouse
+from playtrail.queries.common import NOW, read_catalog, read_items, trial_warehouse
 from playtrail.queries.sql import FEED_ITEMS_SQL, ITEM_CURSORS_SQL, PAGE_CURSORS_SQL
 from playtrail.sources.scratch import Scratch, materialize
 from playtrail.sources.warehouse import read_table
@@ -93,6 +93,22 @@ FROM checked_pages c JOIN polls USING (page_id)
 """
 
 
+def safe_poll_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each listener must be polled: the shortest time in which they ever overflowed a feed page."""
+    return polling.fastest_overflows(read_table(spark, data_dir, "plays"))
+
+
+SAFE_POLL_INTERVALS_SQL = """
+SELECT DISTINCT ON (listener_id) *
+FROM (SELECT listener_id,
+             (lead(epoch_us(played_at), 50) OVER (PARTITION BY listener_id ORDER BY played_at) - epoch_us(played_at))
+                 / 1e6 AS overflow_seconds,
+             played_at::TIMESTAMP AS overflow_started_at
+      FROM plays)
+WHERE overflow_seconds IS NOT NULL ORDER BY overflow_seconds, overflow_started_at
+"""
+
+
 def feed_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist, album, track and play keys that arrive with contradicting values."""
     return feed_quality.key_conflicts(materialize(read_items(spark, data_dir).select("listener_id", *ITEM_COLUMNS)))
@@ -110,6 +126,31 @@ GROUP BY ALL HAVING versions > 1
 """
 
 
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored catalog values that loads never overwrite although the feed now sends something else."""
+    items = materialize(read_items(spark, data_dir).select(*FEED_ORDER, *ITEM_COLUMNS))
+    return feed_quality.catalog_drift(items, read_catalog(spark, data_dir))
+
+
+def _drift_sql(kind: str, *columns: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{kind}s' AS table_name, {kind}_id AS id, '{column}' AS column_name,
+                   stored.{column}::VARCHAR AS stored_value, newest.{column}::VARCHAR AS sent_value
+            FROM {kind}s stored
+            JOIN (SELECT DISTINCT ON ({kind}_id) * FROM items ORDER BY seq DESC) newest USING ({kind}_id)
+            WHERE stored_value IS DISTINCT FROM sent_value"""
+        for column in columns
+    )
+
+
+CATALOG_DRIFT_SQL = f"""
+WITH {FEED_ITEMS_SQL}
+{_drift_sql("artist", "artist_name")} UNION ALL
+{_drift_sql("album", "album_name", "album_type", "album_release_date", "album_release_date_precision", "artist_id")}
+UNION ALL {_drift_sql("track", "album_id", "duration_ms")}
+"""
+
+
 def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON fields the feed really sends, how often they are null, and since when."""
     return feed_quality.field_census(read_table(spark, data_dir, "feed_pages"))

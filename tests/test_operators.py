@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playtrail.operators.graph import connected_components, page_rank, two_mode_communities
 from playtrail.operators.merge import absent_rows, upsert
+from playtrail.operators.nearest import nearest_sets
 from playtrail.operators.ordered import (
     running_max,
     running_min,
@@ -24,7 +25,7 @@ from playtrail.operators.ordered import (
 )
 from playtrail.operators.ranges import top_entries_of_ranges, with_covering_blocks
 from playtrail.operators.ranking import number_rows
-from playtrail.operators.similarity import nearest_sets, similar_set_pairs
+from playtrail.operators.similarity import similar_set_pairs
 from playtrail.session import session_settings
 from tests.builders import frame, rows_of
 
@@ -53,7 +54,7 @@ def test_merges_equal_loading_the_rows_one_by_one(spark, stored, batch):
 @pytest.mark.parametrize(("descending", "include_current"), [(False, True), (True, False)])
 def test_running_aggregates_carry_across_slices(spark, descending, include_current):
     random = Random(1)
-    rows = [(random.choice([0, 0, 1, 2]), step**3, random.choice([None, *range(-5, 5)])) for step in range(-50, 250)]
+    rows = [(random.choice([0, 0, 1, None]), step**3, random.choice([None, *range(-5, 5)])) for step in range(-50, 250)]
     result = with_running(
         with_even_slices(frame(spark, "id INT, step BIGINT, value INT", rows), "step", "part"),
         ["id"],
@@ -69,8 +70,8 @@ def test_running_aggregates_carry_across_slices(spark, descending, include_curre
     for key, step, value in rows[::-1] if descending else rows:
         seen[key].append(value)
         values = [value for value in (seen[key] if include_current else seen[key][:-1]) if value is not None]
-        expected.append((key, step, sum(values), max(values, default=None), min(values, default=None)))
-    assert rows_of(result, "id", "step", "total", "most", "least") == sorted(expected)
+        expected.append((step, key, sum(values), max(values, default=None), min(values, default=None)))
+    assert rows_of(result, "step", "id", "total", "most", "least") == sorted(expected)
     assert max(Counter(rows_of(result, "part")).values()) < len(rows) / 10
 
 
@@ -172,7 +173,8 @@ def test_nearest_sets_are_exact_wherever_wide_elements_begin(spark, max_reach, m
     assert rows_of(nearest_sets(members_of(spark, sets), 3, min_shared, max_reach)) == expected
 
 
-def test_similar_pairs_are_exact_and_nearly_all_found_right_at_the_threshold(spark):
+@pytest.mark.parametrize("max_bucket", [200, 1])
+def test_similar_pairs_are_exact_and_nearly_all_found_right_at_the_threshold(spark, max_bucket):
     sets = {}
     for pair in range(100):
         sets[2 * pair] = {-1, *range(100 * pair, 100 * pair + 20)}
@@ -183,7 +185,13 @@ def test_similar_pairs_are_exact_and_nearly_all_found_right_at_the_threshold(spa
         for one, other in combinations(range(202), 2)
         if jaccard(sets[one], sets[other]) >= 0.5
     }
-    found = rows_of(similar_set_pairs(members_of(spark, sets), threshold=0.5, min_size=20))
+    found = rows_of(similar_set_pairs(members_of(spark, sets), threshold=0.5, min_size=20, max_bucket=max_bucket))
     assert set(found) <= expected and len(set(found)) == len(found)
     assert len(found) >= 0.95 * len(expected)
     assert (200, 201, 21, 1.0) in found
+
+
+def test_a_crowd_with_a_common_core_yields_only_its_truly_similar_pair(spark):
+    sets = {key: {*range(-12, 0), *range(8 * key, 8 * key + 8)} for key in range(3000)}
+    sets[3000] = sets[0] | {-13}
+    assert rows_of(similar_set_pairs(members_of(spark, sets), threshold=0.5, min_size=20)) == [(0, 3000, 20, 20 / 21)]
