@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playtrail.operators.joins import estimated_bytes
 from playtrail.operators.ordered import quantile_cuts
 from playtrail.schemas import SCHEMAS
-from playtrail.session import session_settings
+from playtrail.session import session_settings, shuffle_partitions
 from playtrail.sources.files import Location
-from playtrail.sources.scratch import Scratch
+from playtrail.sources.scratch import Scratch, fresh_folder
 from playtrail.sources.table import Notes, Table, month_name
 
 # How far a row may lag behind the newest one and still count, in the jobs that forget old state.
@@ -31,6 +32,7 @@ _STATE_SETTINGS = {
 }
 
 _FINISHED = "stream finished"
+_REPLAYED_BYTES_PER_PARTITION = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -38,11 +40,13 @@ class Schedule:
     """Where a stream saves its progress, and how often it looks for input.
 
     Without ``every`` it takes what has arrived and stops. Started again with the same ``checkpoint``,
-    a stream goes on where it left off.
+    a stream goes on where it left off. Its state is spread over ``partitions``, by default the
+    session's shuffle partitions; that number is fixed by the first start.
     """
 
     checkpoint: str
     every: timedelta | None = None
+    partitions: int | None = None
 
 
 def interval(span: timedelta) -> str:
@@ -75,6 +79,7 @@ def write_stream(
             batch.write.format("noop").mode("append").save()
 
     settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+    settings["spark.sql.shuffle.partitions"] = str(schedule.partitions or shuffle_partitions(spark))
     # A batch without input can close windows, which only shows in append mode.
     settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(output_mode == "append").lower()
     trigger = {"processingTime": interval(schedule.every)} if schedule.every else {"availableNow": True}
@@ -114,17 +119,21 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 def replay(
     rows: DataFrame,
     position: Column,
-    deliver: Callable[[DataFrame], object],
-    start: Callable[[], StreamingQuery],
+    deliver: Callable[[DataFrame, str], object],
+    start: Callable[[str, Schedule], StreamingQuery],
     instalments: int = 2,
-) -> None:
-    """Run a streaming job over stored rows, for instance to fill its table from the history.
+) -> Schedule:
+    """Run a streaming job over stored rows, and return the schedule that holds its progress.
 
-    The rows are delivered unchanged, in instalments of rising ``position``. The stream stops after
-    each and resumes from its checkpoint for the next.
+    ``deliver`` lands the rows unchanged in a new folder, in instalments of rising ``position``. After
+    each, ``start`` resumes the stream on that folder from its checkpoint.
     """
-    cuts = quantile_cuts(rows, position, instalments)
+    spark = rows.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _REPLAYED_BYTES_PER_PARTITION)
+    schedule = Schedule(fresh_folder(spark, "progress"), partitions=min(needed, shuffle_partitions(spark)))
+    landing, cuts = fresh_folder(spark, "landing"), quantile_cuts(rows, position, instalments)
     for after, up_to in zip([None, *cuts], [*cuts, None]):
         part = rows if after is None else rows.where(position > after)
-        deliver(part if up_to is None else part.where(position <= up_to))
-        start().awaitTermination()
+        deliver(part if up_to is None else part.where(position <= up_to), landing)
+        start(landing, schedule).awaitTermination()
+    return schedule
