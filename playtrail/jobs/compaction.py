@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_month
 from playtrail.schemas import history_columns
@@ -29,14 +30,17 @@ def compact_plays(
     if not months:
         return 0
 
-    row_count = table.read(version, months).count()
-    ranges = max(math.ceil(row_count / rows_per_file), min(len(months), shuffle_partitions(table.spark)))
-    order = [*history_columns(appended), "played_at"]
-    return table.rewrite_months(
-        months, lambda rows: rows.repartitionByRange(ranges, month, *order), month, sort_by=order
-    )
+    rows = table.read(version, months)
+    ranges = max(math.ceil(rows.count() / rows_per_file), min(len(months), shuffle_partitions(table.spark)))
+    order = [*history_columns(rows), "played_at"]
+    staged = table.stage(rows.repartitionByRange(ranges, month, *order), month, sort_by=order)
+    table.publish(replace(staged, is_compaction=True), version, version.parts_outside(months))
+    return staged.row_count
 
 
 def compact_table(table: Table) -> int:
     """Rewrite a table that is not filed by month, such as an audit log, into files of even size."""
-    return table.replace(table.read().hint("rebalance"))
+    version = table.current()
+    staged = table.stage(table.read(version).hint("rebalance"))
+    table.publish(replace(staged, is_compaction=True), version)
+    return staged.row_count

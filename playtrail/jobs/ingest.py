@@ -29,7 +29,7 @@ QUARANTINE = "quarantine"
 
 
 class BadPagesError(ValueError):
-    """A strict run met bad pages, and stopped before it wrote anything."""
+    """A run met pages that it may not or cannot set aside, and stopped before it wrote anything."""
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,13 @@ class CheckedFeed:
     last_page_id: int | None
 
 
-def check_pages(warehouse: Warehouse, pages: DataFrame | str, scratch: Scratch, strict: bool = False) -> CheckedFeed:
+def check_pages(
+    warehouse: Warehouse,
+    pages: DataFrame | str,
+    scratch: Scratch,
+    strict: bool = False,
+    by: Sequence[str] = PER_LISTENER,
+) -> CheckedFeed:
     """Parse pages, given as rows or as a landing folder, and set the bad ones aside.
 
     A bad page is added to the ``quarantine`` table once, with its untouched body and the reason.
@@ -54,7 +60,10 @@ def check_pages(warehouse: Warehouse, pages: DataFrame | str, scratch: Scratch,
         item_count=F.count("item_pos"),
         bad_page_count=F.count_if(is_bad_page()),
         last_page_id=F.max("page_id"),
+        unlabelled=F.count_if(F.exists(F.array("page_id", *by), F.isnull)),
     )
+    if figures.pop("unlabelled"):
+        raise BadPagesError(f"every landed page must have its {' and '.join(['page_id', *by])}")
     checked = CheckedFeed(Feed(rows), **figures)
     if checked.bad_page_count and strict:
         raise BadPagesError(f"{checked.bad_page_count} of the landed pages cannot be loaded")
@@ -77,7 +86,7 @@ class IngestRun:
 
     def check(self, pages: DataFrame | str, strict: bool = False) -> CheckedFeed:
         """Parse the pages and set the bad ones aside; see ``check_pages``."""
-        return check_pages(self._warehouse, pages, self._scratch, strict)
+        return check_pages(self._warehouse, pages, self._scratch, strict, self._by)
 
     def open_tables(self, names: Sequence[str] = LOAD_ORDER) -> None:
         """Create the tables that are missing, and fix the versions that this run builds on."""

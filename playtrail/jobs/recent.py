@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
 from playtrail.functions.clock import micros
 from playtrail.plans.cursors import CursorRule, recent_plays
 from playtrail.schemas import PER_LISTENER
-from playtrail.sources.table import Table, Version
+from playtrail.sources.table import LostHistoryError, Table, Version
 
 
 def stored_recent_plays(
@@ -22,19 +23,18 @@ def stored_recent_plays(
     plays only, so a failed run cannot move a cursor.
     """
     keys = [*by, "played_at"]
+    candidates = plays.read(version).select(*keys)
     if not version.parts:
-        return plays.read(version).select(*keys)
+        return candidates
 
     recent = Table(plays.spark, f"{plays.path}_recent")
     kept = recent.current()
     settings = {"overlap_micros": micros(rule.overlap), "keys": keys}
-    source = plays.version(kept.notes["plays_version"]) if kept.notes.get("settings") == settings else None
-
-    if source is None or not version.extends(source):
-        candidates = plays.read(version).select(*keys)
-    elif version.parts == source.parts:
-        return recent.read(kept)
-    else:
-        candidates = recent.read(kept).unionByName(plays.read_added(source, version).select(*keys))
+    if kept.notes.get("settings") == settings:
+        source = plays.version(kept.notes["plays_version"])
+        if version.parts == source.parts:
+            return recent.read(kept)
+        with suppress(LostHistoryError):
+            candidates = recent.read(kept).unionByName(plays.read_added(source, version).select(*keys))
     recent.replace(recent_plays(candidates, rule, by), notes={"plays_version": version.number, "settings": settings})
     return recent.read()

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from string import Formatter
-from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_month, month_start
+from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_date, month_start
 from playtrail.jobs.audit import audited_refresh
 from playtrail.operators.joins import is_small
 from playtrail.operators.merge import overwrite_rows
@@ -18,7 +18,7 @@ from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.plans.periods import Period
 from playtrail.schemas import history_columns
 from playtrail.session import shuffle_partitions
-from playtrail.sources.table import Version, month_name
+from playtrail.sources.table import LostHistoryError, Notes, Version, month_name
 from playtrail.sources.warehouse import Warehouse
 
 FACT = "play_facts"
@@ -43,42 +43,49 @@ def refresh_table(warehouse: Warehouse, name: str, query: str | Callable[[Wareho
 
 def refresh_fact(warehouse: Warehouse, offset_hours: float = LOCAL_OFFSET_HOURS) -> int:
     """Rebuild the fact from the four stored tables, filed by local month, and return its number of rows."""
+    return audited_refresh(warehouse, FACT, lambda: _rebuild_fact(warehouse, offset_hours))
 
-    def write() -> int:
-        sources = _Sources(warehouse)
-        plays = sources.read("plays")
-        if is_small(plays):
-            # A small file is read by one task, which would otherwise write all the months in turn.
-            plays = plays.repartition(shuffle_partitions(warehouse.spark), local_month("played_at", offset_hours))
-        fact = build_fact(plays, Catalog.read(sources.read), offset_hours)
-        return warehouse.table(FACT).replace(fact, month_start("played_at"), sources.notes(offset_hours))
 
-    return audited_refresh(warehouse, FACT, write)
+def _rebuild_fact(warehouse: Warehouse, offset_hours: float) -> int:
+    sources = _Sources(warehouse)
+    plays = sources.read("plays")
+    if is_small(plays):
+        # A small file is read by one task, which would otherwise write all the months in turn.
+        day = local_date("played_at", offset_hours)
+        plays = plays.repartitionById(shuffle_partitions(warehouse.spark), F.year(day) * 12 + F.month(day))
+    fact = build_fact(plays, Catalog.read(sources.read), offset_hours)
+    return warehouse.table(FACT).replace(fact, month_start("played_at"), sources.notes(offset_hours))
 
 
 def update_fact(warehouse: Warehouse, offset_hours: float = LOCAL_OFFSET_HOURS) -> int:
     """Make the fact equal to a rebuild by merging only what changed, and return the number of such rows.
 
-    They are also left in ``play_fact_changes``. The fact is rebuilt whole instead if there is none,
-    if it has another offset, or if the plays were rewritten since, as a compaction does.
+    They are also left in ``play_fact_changes``. The fact is rebuilt whole instead if there is none
+    with this offset, if plays were altered rather than added, or if the old files are gone.
     """
-    notes = warehouse.table(FACT).current().notes
-    before = _Sources(warehouse, notes["sources"]) if notes.get("offset_hours") == offset_hours else None
-    now = _Sources(warehouse)
-    if before is None or not now.versions["plays"].extends(before.versions["plays"]):
-        return refresh_fact(warehouse, offset_hours)
 
     def write() -> int:
-        new_plays = warehouse.table("plays").read_added(before.versions["plays"], now.versions["plays"])
-        catalogs = Catalog.read(before.read), Catalog.read(now.read)
-        changes = fact_changes(before.read("plays"), new_plays, *catalogs, offset_hours)
-        row_count = warehouse.table(FACT_CHANGES).replace(changes, month_start("played_at"), now.notes(offset_hours))
+        try:
+            changes, notes = _changes_since_last_refresh(warehouse, offset_hours)
+        except LostHistoryError:
+            return _rebuild_fact(warehouse, offset_hours)
+        row_count = warehouse.table(FACT_CHANGES).replace(changes, month_start("played_at"), notes)
         merge_fact_changes(warehouse)
         return row_count
 
     return audited_refresh(warehouse, FACT, write)
 
 
+def _changes_since_last_refresh(warehouse: Warehouse, offset_hours: float) -> tuple[DataFrame, Notes]:
+    notes = warehouse.table(FACT).current().notes
+    if notes.get("offset_hours") != offset_hours:
+        raise LostHistoryError(f"there is no fact with an offset of {offset_hours} hours")
+    before, now = _Sources(warehouse, notes["sources"]), _Sources(warehouse)
+    added = warehouse.table("plays").read_added(before.versions["plays"], now.versions["plays"])
+    changes = fact_changes(now.read("plays"), added, Catalog.read(before.read), Catalog.read(now.read), offset_hours)
+    return changes, now.notes(offset_hours)
+
+
 def merge_fact_changes(warehouse: Warehouse) -> None:
     """Merge the stored changes into the fact by key, rewriting only their months. Safe to repeat."""
     table = warehouse.table(FACT_CHANGES)
@@ -111,8 +118,9 @@ class _Sources:
         }
 
     def read(self, name: str) -> DataFrame:
+        self._tables[name].require_files(self.versions[name].parts)
         return self._tables[name].read(self.versions[name])
 
-    def notes(self, offset_hours: float) -> dict[str, Any]:
+    def notes(self, offset_hours: float) -> Notes:
         numbers = {name: version.number for name, version in self.versions.items()}
         return {"sources": numbers, "offset_hours": offset_hours}

@@ -53,6 +53,7 @@ def habit_segments(profiles: DataFrame, segments: int = 5, seed: int = 0) -> Hab
     centres = scratch.keep(
         assigned.groupBy("cluster_no").agg(F.count("*").alias("listener_count"), F.expr(f"array({means}) AS centre"))
     )
+    # One row per segment.
     listeners = assigned.join(F.broadcast(centres), "cluster_no").selectExpr(
         "listener_id",
         "plays",

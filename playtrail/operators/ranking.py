@@ -38,4 +38,5 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     )
     sizes = placed.groupBy("_range").agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
     shifts = sizes.selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size + 1 - first_id AS _shift")
+    # One row per partition, whatever the number of rows.
     return placed.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr("_id + _shift").alias(name))

@@ -9,6 +9,7 @@ from playtrail.functions.clock import LOCAL_OFFSET_HOURS, calendar_columns, loca
 from playtrail.operators.joins import lookup
 from playtrail.plans.catalog import Catalog
 from playtrail.schemas import PER_LISTENER, history_columns
+from playtrail.sources.scratch import materialize
 
 
 def build_fact(plays: DataFrame, catalog: Catalog, offset_hours: float = LOCAL_OFFSET_HOURS) -> DataFrame:
@@ -27,25 +28,26 @@ def newest_first(fact: DataFrame) -> DataFrame:
 
 
 def fact_changes(
-    old_plays: DataFrame,
-    new_plays: DataFrame,
+    plays: DataFrame,
+    added_plays: DataFrame,
     old_catalog: Catalog,
     new_catalog: Catalog,
     offset_hours: float = LOCAL_OFFSET_HOURS,
 ) -> DataFrame:
     """The fact rows that a load adds or alters, with ``change_type`` ``insert`` or ``update``.
 
-    An old play changes exactly when the details of its track do, so the two catalogs are compared
-    rather than two facts.
+    ``plays`` includes ``added_plays``. An old play changes exactly when the details of its track do,
+    so the two catalogs are compared rather than two facts.
     """
     before, after = (
         catalog.details().select("track_id", F.struct("*").alias(name))
         for name, catalog in (("before", old_catalog), ("after", new_catalog))
     )
-    changed_tracks = before.join(after, "track_id", "full").where("NOT before <=> after").select("track_id")
-    affected = lookup(old_plays, changed_tracks, ["track_id"], "left_semi")
-    updates = build_fact(affected, new_catalog, offset_hours).withColumn("change_type", F.lit("update"))
-    inserts = build_fact(new_plays, new_catalog, offset_hours).withColumn("change_type", F.lit("insert"))
+    changed = materialize(before.join(after, "track_id", "full").where("NOT before <=> after").select("track_id"))
+    keys = [*history_columns(plays), "played_at"]
+    altered = lookup(plays, changed, ["track_id"], "left_semi").join(added_plays, keys, "left_anti")
+    updates = build_fact(altered, new_catalog, offset_hours).withColumn("change_type", F.lit("update"))
+    inserts = build_fact(added_plays, new_catalog, offset_hours).withColumn("change_type", F.lit("insert"))
     return updates.unionByName(inserts)
 
 

@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import pairwise
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -36,6 +37,10 @@ class WriteConflictError(RuntimeError):
     """Another writer changed the table first. Nothing was stored, and the job can be repeated."""
 
 
+class LostHistoryError(LookupError):
+    """What changed since an earlier version can no longer be told, so derived data must be rebuilt."""
+
+
 class Part(NamedTuple):
     """A folder of rows, and the ``YYYY-MM`` that they all belong to if it is known."""
 
@@ -49,17 +54,22 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table."""
+    """One state of a table. A compaction holds the same rows as the version before it, in other files."""
 
     number: int = 0
     schema: StructType | None = None
     parts: tuple[Part, ...] = ()
     notes: Notes = field(default_factory=dict)
+    is_compaction: bool = False
 
     def extends(self, earlier: Version) -> bool:
         """Whether rows have only been appended since the earlier version."""
         return set(earlier.parts) <= set(self.parts)
 
+    def parts_outside(self, months: Collection[str]) -> list[Part]:
+        """The folders that hold no rows of these months."""
+        return [part for part in self.parts if not part.may_hold(months)]
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -68,6 +78,7 @@ class Staged:
     schema: StructType
     parts: tuple[Part, ...] = ()
     row_count: int = 0
+    is_compaction: bool = False
 
 
 def month_name(day: date) -> str:
@@ -91,7 +102,7 @@ class Table:
         """The version with the given number."""
         stored = json.loads(self._version_file(number).read_text())
         parts = tuple(Part(*part) for part in stored["parts"])
-        return Version(number, StructType.fromJson(stored["schema"]), parts, stored["notes"])
+        return Version(number, StructType.fromJson(stored["schema"]), parts, stored["notes"], stored["is_compaction"])
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -106,15 +117,32 @@ class Table:
         return self.read_parts(version, [part for part in version.parts if months is None or part.may_hold(months)])
 
     def read_added(self, since: Version, until: Version | None = None) -> DataFrame:
-        """The rows written after one version, up to another or the latest."""
-        until, known = until or self.current(), set(since.parts)
-        return self.read_parts(until, [part for part in until.parts if part not in known])
+        """The rows appended after one version, up to another or the latest, even across compactions.
+
+        Raises ``LostHistoryError`` if the table was changed in another way or those files are gone.
+        """
+        until = until or self.current()
+        between = [] if until.extends(since) else map(self.version, range(since.number + 1, until.number))
+        added: list[Part] = []
+        for before, after in pairwise([since, *between, until]):
+            if after.extends(before):
+                added += sorted(set(after.parts) - set(before.parts))
+            elif not after.is_compaction:
+                raise LostHistoryError(f"version {after.number} of {self.path} replaced earlier rows")
+        self.require_files(added)
+        return self.read_parts(until, added)
+
+    def require_files(self, parts: Iterable[Part]) -> None:
+        """Raise ``LostHistoryError`` if folders that the latest version does not use have been cleared away."""
+        for part in set(parts) - set(self.current().parts):
+            if not Location(self.spark, self._locate(part)).exists():
+                raise LostHistoryError(f"{self._locate(part)} no longer exists")
 
     def read_parts(self, version: Version, parts: Iterable[Part]) -> DataFrame:
         """The rows of some of a version's folders."""
         if version.schema is None:
             raise MissingTableError(f"there is no table at {self.path}")
-        paths = [f"{self.path}/{part.path}" if part.path.startswith("data/") else part.path for part in parts]
+        paths = [self._locate(part) for part in parts]
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in version.schema))
         return self.spark.read.schema(version.schema).parquet(*paths, recursiveFileLookup=True)
@@ -143,6 +171,7 @@ class Table:
             "schema": staged.schema.jsonValue(),
             "parts": [*keep, *staged.parts],
             "notes": {**base.notes, **(notes or {})},
+            "is_compaction": staged.is_compaction,
         }
         try:
             self._version_file(base.number + 1).publish_text(json.dumps(stored))
@@ -170,15 +199,14 @@ class Table:
         rewrite: Callable[[DataFrame], DataFrame],
         month: Column,
         notes: Notes | None = None,
-        sort_by: Iterable[Column | str] = (),
     ) -> int:
         """Replace the rows of some months, and any not filed by month, with ``rewrite`` of those rows.
 
         The other months are neither read nor written. Returns the number of rows written.
         """
         base = self.current()
-        staged = self.stage(conform(rewrite(self.read(base, months)), base.schema), month, sort_by)
-        self.publish(staged, base, [part for part in base.parts if not part.may_hold(months)], notes)
+        staged = self.stage(conform(rewrite(self.read(base, months)), base.schema), month)
+        self.publish(staged, base, base.parts_outside(months), notes)
         return staged.row_count
 
     def create_if_missing(self, schema: StructType) -> None:
@@ -200,6 +228,9 @@ class Table:
         found = Location(self.spark, f"{self.path}/data/*").matching_names()
         return [f"{self.path}/data/{name}" for name in found if name not in used]
 
+    def _locate(self, part: Part) -> str:
+        return f"{self.path}/{part.path}" if part.path.startswith("data/") else part.path
+
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:012d}.json")
 

@@ -24,6 +24,7 @@ _ALERTS = "listener_id BIGINT, started_at TIMESTAMP_NTZ, deadline_at TIMESTAMP_N
 
 # The alerts name the version of the waiting lines that goes with them, so both move on in one step.
 _WAITING_VERSION = "waiting lines"
+_JUDGED_UNTIL = "judged until"
 
 
 def _waiting_table(alerts: Table) -> Table:
@@ -42,23 +43,28 @@ def start_stall_alerts(
     deadline: timedelta = RUN_DEADLINE,
     max_lag: timedelta = MAX_LAG,
 ) -> StreamingQuery:
-    """Append one alert per start that has no closing line, as soon as none can arrive in time any more."""
+    """Append one alert per start that has no closing line, as soon as none can arrive in time any more.
+
+    Lines from a time that has already been judged are ignored, so no start raises a second alert.
+    """
     created = F.unix_micros("created_at")
 
     def judge(batch: DataFrame, notes: Notes) -> None:
         earlier, waiting = _waiting_lines(table), _waiting_table(table)
+        if earlier is not None:
+            batch = batch.where(created >= table.current().notes[_JUDGED_UNTIL]).unionByName(earlier)
         with Scratch(table.spark) as scratch:
-            known = batch if earlier is None else batch.unionByName(earlier)
-            lines, seen = scratch.keep_and_measure(known, newest=F.max(created))
+            lines, seen = scratch.keep_and_measure(batch, newest=F.max(created))
             if seen["newest"] is None:
                 return
-            undecided = created >= seen["newest"] - micros(max_lag + deadline)
-            waiting.replace(lines.where(undecided).where(f"{OPENS_RUN} OR {CLOSES_RUN}").distinct())
-            alerts = stalled_runs(lines.where(~(undecided & F.expr(OPENS_RUN))), deadline)
-            table.append(alerts, {**notes, _WAITING_VERSION: waiting.current().number})
+            until = seen["newest"] - micros(max_lag + deadline)
+            waiting.replace(lines.where(created >= until).distinct())
+            alerts = stalled_runs(lines.where((created < until) | F.expr(CLOSES_RUN)), deadline)
+            table.append(alerts, {**notes, _WAITING_VERSION: waiting.current().number, _JUDGED_UNTIL: until})
 
     table.create_if_missing(StructType.fromDDL(_ALERTS))
-    return write_stream(audit_lines.select("listener_id", "table_name", "status", "created_at"), table, schedule, judge)
+    run_lines = audit_lines.where(f"{OPENS_RUN} OR {CLOSES_RUN}")
+    return write_stream(run_lines.select("listener_id", "table_name", "status", "created_at"), table, schedule, judge)
 
 
 def finish_stall_alerts(table: Table, deadline: timedelta = RUN_DEADLINE) -> None:

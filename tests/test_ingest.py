@@ -109,6 +109,12 @@ def test_a_strict_run_fails_before_any_table_is_written(warehouse):
     assert audit_lines(warehouse) == [("ALL", "START", 0), ("ALL", "FAILURE", 0)]
 
 
+@pytest.mark.parametrize("unlabelled", [page(None, [item(NOW)]), page(1, [item(NOW)], listener_id=None)])
+def test_a_page_without_its_id_or_listener_stops_the_run(warehouse, unlabelled):
+    with pytest.raises(BadPagesError, match="page_id and listener_id"):
+        run(warehouse, unlabelled)
+
+
 def test_a_table_that_cannot_be_created_is_named_in_the_log(warehouse, broken_table):
     with broken_table("tracks"), pytest.raises(OSError):
         run(warehouse, FIRST_PAGE)

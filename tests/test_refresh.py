@@ -84,12 +84,26 @@ def test_an_update_equals_a_rebuild_and_rewrites_only_the_months_it_touches(spar
     assert updated == rows_of(read_fact(loaded))
 
 
-def test_an_update_rebuilds_when_it_has_nothing_to_start_from(loaded):
-    assert update_fact(loaded) == 5
-    assert update_fact(loaded, offset_hours=0) == 5
+def test_an_update_stays_incremental_across_a_compaction(spark, loaded):
+    refresh_fact(loaded)
+    loaded.table("plays").append(frame(spark, "plays", [(2, utc("2024-01-01"), "t1")]))
     compact_plays(loaded)
+    loaded.table("plays").append(frame(spark, "plays", [(3, utc("2024-01-01"), "t1")]))
+    assert update_fact(loaded) == 2
+    assert read_fact(loaded).count() == 7
+
+
+def test_an_update_rebuilds_when_it_has_nothing_to_start_from(loaded, tmp_path):
     assert update_fact(loaded, offset_hours=0) == 5
-    assert read_fact(loaded).count() == 5
+    assert update_fact(loaded) == 5
+
+    loaded.table("plays").replace(loaded.read("plays").where("track_id IS NOT NULL"))
+    assert update_fact(loaded) == 4
+
+    loaded.table("tracks").replace(loaded.read("tracks"))
+    (tmp_path / "exports" / "tracks.parquet").unlink()
+    assert update_fact(loaded) == 4
+    assert read_fact(loaded).count() == 4
 
 
 def test_a_derived_table_is_replaced_by_its_sql(loaded):

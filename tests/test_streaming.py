@@ -178,3 +178,13 @@ def test_stall_alerts_do_not_depend_on_lag_or_batch_boundaries(deliver, table):
     alerts.finish_stall_alerts(table)
     expected = [(who, clock("2024-03-10") + timedelta(minutes=minute)) for who, minute in stalled]
     assert rows_of(table.read(), "listener_id", "started_at") == expected
+
+
+def test_starts_that_come_again_long_after_they_were_judged_raise_nothing(deliver, table):
+    def line(status, time):
+        return 1, "ALL", status, 0, None, at(time)
+
+    starts = [line("START", "01:00"), line("START", "02:00")]
+    for lines in ([*starts, line("SUCCESS", "02:10"), line("SUCCESS", "09:00")], starts):
+        deliver(partial(alerts.start_stall_alerts, table=table), "etl_logs", lines)
+    assert rows_of(table.read()) == [(1, clock("2024-03-10T01:00"), clock("2024-03-10T01:10"))]
