@@ -11,8 +11,6 @@ from playtrail.functions.measures import total
 from playtrail.operators.joins import lookup
 from playtrail.sources.scratch import Scratch, materialize
 
-_STEPS_BETWEEN_CHECKS = 5
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` that is linked to a smaller one, the smallest node of its ``component``.
@@ -47,50 +45,44 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     outgoing edges. Iteration ends when every score is within ``tolerance`` of its limit, relatively.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.keep(edges)
-        ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, in_weight, out_weight)")
-        nodes, graph = scratch.keep_and_measure(
-            ends.groupBy("node").agg(F.sum("in_weight").alias("in_weight"), F.sum("out_weight").alias("out_weight")),
-            size=F.count("*"),
-            weight=F.sum("in_weight"),
-            dead_ends=F.expr("count_if(out_weight = 0)"),
-            dead_weight=F.expr("sum(if(out_weight = 0, in_weight, 0))"),
-        )
-        if not graph["size"]:
-            return materialize(nodes.withColumn("score", F.lit(0.0)))
-
-        leaving = lookup(edges, nodes.selectExpr("node AS source", "out_weight"), ["source"])
-        shares = scratch.keep(leaving.selectExpr("source", "target", "weight / out_weight AS share"))
-        first_guess = (1 - damping) / graph["size"] + F.col("in_weight") * damping / graph["weight"]
-        ranks = nodes.withColumn("score", first_guess)
-        # The share of the score that sits on nodes without a way out, and so jumps.
-        stranded = (1 - damping) * graph["dead_ends"] / graph["size"] + damping * graph["dead_weight"] / graph["weight"]
-        while True:
-            jump = (1 - damping + damping * stranded) / graph["size"]
-            for _ in range(_STEPS_BETWEEN_CHECKS - 1):
-                ranks = _step(ranks, shares, nodes, damping, jump)
-            ranks = scratch.keep(ranks)
+        nodes, links = _numbered_graph(scratch.keep(edges), scratch)
+        totals = {"size": F.count("*"), "mass": total("score"), "stranded": F.expr("sum(if(is_dead_end, score, 0))")}
+        # Scores keep the scale of this first guess, and are brought to a sum of 1 at the end.
+        first_guess = nodes.selectExpr("id", "out_weight = 0 AS is_dead_end", "double(in_degree + 1) AS score")
+        ranks, state = scratch.keep_and_measure(first_guess, **totals)
+        while state["size"]:
+            jump = ((1 - damping) * state["mass"] + damping * state["stranded"]) / state["size"]
             ranks, state = scratch.keep_and_measure(
-                _step(ranks, shares, ranks.withColumnRenamed("score", "before"), damping, jump),
-                mass=F.sum("score"),
-                stranded=F.expr("sum(if(out_weight = 0, score, 0))"),
-                change=F.expr("max(abs(score - before) / before)"),
+                _step(ranks, links, damping, jump), change=F.expr("max(abs(score - before) / before)"), **totals
             )
-            ranks = ranks.select(*nodes.columns, (F.col("score") / state["mass"]).alias("score"))
-            stranded = state["stranded"] / state["mass"]
-            if state["change"] <= _settled_change(graph["size"], damping, tolerance):
-                return materialize(ranks)
+            if state["change"] <= _settled_change(state["size"], damping, tolerance):
+                break
+        score = (F.col("score") / state["mass"]).alias("score")
+        return materialize(nodes.join(ranks, "id").select("node", "in_weight", "out_weight", score))
+
+
+def _numbered_graph(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The nodes with an ``id`` that is cheap to join on, and each edge's ``share`` of what leaves its source."""
+    ends = edges.selectExpr("stack(2, source, NULL, weight, target, weight, NULL) AS (node, entering, leaving)")
+    degrees = ends.groupBy("node").agg(
+        total("entering").alias("in_weight"),
+        total("leaving").alias("out_weight"),
+        F.count("entering").alias("in_degree"),
+    )
+    nodes = scratch.keep(degrees.withColumn("id", F.monotonically_increasing_id()))
+    leaving = lookup(edges, nodes.selectExpr("node AS source", "id", "out_weight"), ["source"])
+    links = lookup(leaving, nodes.selectExpr("node AS target", "id AS target_id"), ["target"])
+    return nodes, scratch.keep(links.selectExpr("id", "target_id", "weight / out_weight AS share"))
 
 
-def _step(ranks: DataFrame, shares: DataFrame, nodes: DataFrame, damping: float, jump: float) -> DataFrame:
-    """Move the scores along the edges once; returns the columns of ``nodes`` and the new ``score``."""
-    flows = lookup(shares, ranks.selectExpr("node AS source", "score"), ["source"]).select(
-        F.col("target").alias("node"), F.expr(f"{damping}D * share * score AS score")
-    )
+def _step(ranks: DataFrame, links: DataFrame, damping: float, jump: float) -> DataFrame:
+    """Move the scores along the links once, keeping each node's score from ``before``."""
+    flows = lookup(links, ranks, ["id"]).selectExpr("target_id AS id", f"{damping}D * share * score AS score")
+    jumps = ranks.selectExpr("id", "is_dead_end", "score AS before", f"{jump}D AS score")
     return (
-        flows.unionByName(nodes.withColumn("score", F.lit(jump)), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*(F.max(name).alias(name) for name in nodes.columns if name != "node"), F.sum("score").alias("score"))
+        jumps.unionByName(flows, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.max("is_dead_end").alias("is_dead_end"), F.max("before").alias("before"), F.sum("score").alias("score"))
     )
 
 
