@@ -36,6 +36,18 @@ def lookup(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left
     return rows.join(side.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, side: DataFrame, on: Sequence[str], salts: int) -> DataFrame:
+    """A left ``lookup`` for streams with state, whose joins Spark never splits.
+
+    Unless the side is small enough to be broadcast, each key's rows are dealt over ``salts`` copies of it.
+    """
+    if is_small(side):
+        return lookup(rows, side, on)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = side.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    return lookup(dealt, copies, [*on, "_salt"]).drop("_salt")
+
+
 def follow(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Replace the id column ``key`` by the columns of the row it points to, that row's own id included.
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from playtrail.operators.joins import lookup
+from playtrail.operators.joins import lookup, salted_lookup
 from playtrail.plans.fact import build_fact
 from playtrail.plans.requested import requested_top_lists
 from playtrail.queries import facts, ingest, periods, reports
 from playtrail.queries.common import read_catalog
 from playtrail.session import session_settings
 from playtrail.sources.warehouse import read_table
+from tests.builders import rows_of
 from tests.sql_comparison import assert_matches_sql
 
 AS_IF_LARGE = {
@@ -75,6 +77,16 @@ def test_a_lookup_is_split_even_between_groupings_on_its_key(spark, one_hit_play
         assert "skew=true" in final_plan(joined.groupBy("track_id").max("count", "listener_id"))
 
 
+def test_salting_spreads_the_hit_without_adaptive_execution(spark, one_hit_plays):
+    tracks = one_hit_plays.selectExpr("track_id", "track_id AS found").distinct()
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(one_hit_plays, tracks, ["track_id"], salts=16)
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(found = track_id) AS matched"))
+        sizes = [size for (size,) in rows_of(per_task, "matched")]
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 12_000
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [(facts.fact_refresh, facts.FACT_REFRESH_SQL), (ingest.incremental_ingest, ingest.INCREMENTAL_INGEST_SQL)],
