@@ -13,6 +13,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from playtrail import queries
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS
@@ -22,18 +23,31 @@ from playtrail.jobs.full_run import full_run
 from playtrail.jobs.ingest import QUARANTINE, backfill, ingest
 from playtrail.jobs.refresh import FACT, refresh_fact, refresh_table, update_fact
 from playtrail.jobs.report import write_report
+from playtrail.plans.catalog import Catalog
 from playtrail.plans.cursors import DEFAULT_RULE, CursorRule
 from playtrail.plans.normalize import LOAD_ORDER
+from playtrail.plans.periods import Period
 from playtrail.plans.report import TOP_LIST_LENGTH
 from playtrail.schemas import ONE_HISTORY, PER_LISTENER
 from playtrail.session import build_session
 from playtrail.sources.landing import read_saved_answers, stream_pages
 from playtrail.sources.warehouse import Warehouse
+from playtrail.streaming import alerts, plays
 from playtrail.streaming.feed import start_ingest
-from playtrail.streaming.runtime import Schedule
+from playtrail.streaming.runtime import Schedule, stream_table
 
 Options = argparse.Namespace
 
+# The job that keeps each live table, and the table whose rows it follows.
+_LIVE_TABLES = {
+    "enriched_plays": (plays.start_enrichment, "plays"),
+    "hourly_activity": (plays.start_hourly_activity, "plays"),
+    "month_to_date": (plays.start_month_to_date, "plays"),
+    "trending_tracks": (plays.start_trending_tracks, "plays"),
+    "sessions": (plays.start_sessions, "plays"),
+    "stall_alerts": (alerts.start_stall_alerts, LOAD_LOG),
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries of ``playtrail.queries`` by name."""
@@ -72,13 +86,28 @@ def _backfill(warehouse: Warehouse, options: Options) -> object:
     return backfill(warehouse, tables=options.tables, **_feed(warehouse, options))
 
 
+def _schedule(options: Options) -> Schedule:
+    return Schedule(options.checkpoint, timedelta(seconds=options.every_seconds) if options.every_seconds else None)
+
+
+def _await(stream: StreamingQuery) -> object:
+    stream.awaitTermination()
+    return {"last_batch": stream.lastProgress["batchId"] if stream.lastProgress else None}
+
+
 def _stream(warehouse: Warehouse, options: Options) -> object:
     """Load landed pages as a stream, going on from saved progress."""
     pages = stream_pages(warehouse.spark, options.feed, options.files_per_batch)
-    every = timedelta(seconds=options.every_seconds) if options.every_seconds else None
-    stream = start_ingest(pages, warehouse, Schedule(options.checkpoint, every), _rule(options))
-    stream.awaitTermination()
-    return {"pages": sum(progress["numInputRows"] for progress in stream.recentProgress)}
+    return _await(start_ingest(pages, warehouse, _schedule(options), _rule(options)))
+
+
+def _follow(warehouse: Warehouse, options: Options) -> object:
+    """Keep a live table current from plays or audit lines that arrive as Parquet files."""
+    start, source = _LIVE_TABLES[options.table]
+    rows = stream_table(warehouse.spark, options.input, source, options.files_per_batch)
+    readers = {"catalog": lambda: Catalog.read(warehouse.read), "tracks": lambda: warehouse.read("tracks")}
+    needed = {name: read() for name, read in readers.items() if name in inspect.signature(start).parameters}
+    return _await(start(rows, table=warehouse.table(options.table), schedule=_schedule(options), **needed))
 
 
 def _refresh(warehouse: Warehouse, options: Options) -> object:
@@ -118,13 +147,17 @@ def _unused(warehouse: Warehouse, options: Options) -> object:
 
 def _query(warehouse: Warehouse, options: Options) -> object:
     """Write the result of a ready-made query to a new Parquet folder."""
-    named_queries()[options.name](warehouse.spark, warehouse.root).write.parquet(options.output)
+    query = named_queries()[options.name]
+    period = Period.chosen(date.today(), options.start, options.end) if options.start or options.end else None
+    dates = {"now": options.now, "period": period, "cutoff": options.cutoff}
+    given = {name: value for name, value in dates.items() if value}
+    query(warehouse.spark, warehouse.root, **given).write.parquet(options.output)
     return options.output
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The options of all subcommands. Times are ISO 8601, in UTC unless they name a zone."""
-    feed, cursors, clock, offset, period = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    feed, cursors, clock, offset, period, schedule = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     feed.add_argument("--feed", required=True, help="landing folder")
     feed.add_argument("--single-account", action="store_true", help="keep one history without a listener column")
     feed.add_argument("--bare-answers", action="store_true", help="lines are one account's answers as received")
@@ -135,6 +168,9 @@ def build_parser() -> argparse.ArgumentParser:
     offset.add_argument("--offset-hours", type=float, default=LOCAL_OFFSET_HOURS, help="local time minus UTC")
     period.add_argument("--start", type=date.fromisoformat, help="first local date of the report")
     period.add_argument("--end", type=date.fromisoformat, help="last local date of the report")
+    schedule.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    schedule.add_argument("--every-seconds", type=float, help="keep running; by default, stop when caught up")
+    schedule.add_argument("--files-per-batch", type=int)
 
     parser = argparse.ArgumentParser(prog="playtrail", description="Listening-history jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -155,11 +191,12 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("backfill", _backfill, feed)
     option("--tables", nargs="+", choices=LOAD_ORDER, default=LOAD_ORDER)
 
-    option = command("stream", _stream, cursors)
+    option = command("stream", _stream, cursors, schedule)
     option("--feed", required=True, help="landing folder")
-    option("--checkpoint", required=True, help="folder for the stream's progress")
-    option("--every-seconds", type=float, help="keep running; by default, stop when caught up")
-    option("--files-per-batch", type=int)
+
+    option = command("follow", _follow, schedule)
+    option("table", choices=_LIVE_TABLES)
+    option("--input", required=True, help="folder in which the rows arrive")
 
     option = command("refresh", _refresh, offset)
     option("--incremental", action="store_true")
@@ -179,8 +216,9 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("unused", _unused)
     option("--tables", nargs="+", required=True)
 
-    option = command("query", _query)
+    option = command("query", _query, clock, period)
     option("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    option("--cutoff", type=date.fromisoformat, help="models learn from the dates before this one")
     option("--output", required=True)
     return parser
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -63,6 +64,13 @@ class Period:
         return (F.col(instant) >= first) & (F.col(instant) < after)
 
 
+def first_play_dates(
+    plays: DataFrame, by: Sequence[str] = PER_LISTENER, offset_hours: float = LOCAL_OFFSET_HOURS
+) -> DataFrame:
+    """Each history's ``first_play_date``: the earliest local date that a report can start on."""
+    return plays.groupBy(*by).agg(local_date(F.min("played_at"), offset_hours).alias("first_play_date"))
+
+
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """Add each request's period and previous period; they are null if its dates cannot be used."""
     is_default = "start_date IS NULL AND end_date IS NULL"
@@ -82,8 +90,7 @@ def check_requests(requests: DataFrame, plays: DataFrame, offset_hours: float =
 
     A listener can pick the dates from their first play to the day of the request.
     """
-    first_date = local_date(F.min("played_at"), offset_hours)
-    first_plays = plays.groupBy("listener_id").agg(first_date.alias("first_play_date"))
+    first_plays = first_play_dates(plays, PER_LISTENER, offset_hours)
     status = F.expr(
         """CASE WHEN (start_date IS NULL) != (end_date IS NULL) THEN 'incomplete'
                 WHEN start_date > end_date THEN 'reversed'

@@ -7,6 +7,7 @@ of iterative jobs stays short, and Spark plans the next step with the true size
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -35,13 +36,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/playtrail-{label}-{uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **metrics: Column) -> dict[str, Any]:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: Column) -> dict[str, Any]:
     """Write rows to a new folder, and return aggregates of them that are taken on the way."""
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     with session_settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.options(**_NO_SUCCESS_MARKER).parquet(path, mode="errorifexists", partitionBy=partition_by)
+        rows.write.options(**_NO_SUCCESS_MARKER).parquet(path, mode="errorifexists", partitionBy=list(partition_by))
     return observation.get if metrics else {}
 
 

@@ -149,21 +149,15 @@ class Table:
 
     def stage(self, rows: DataFrame, month: Column | None = None, sort_by: Iterable[Column | str] = ()) -> Staged:
         """Write rows where no reader looks. ``month`` is a date column that files them by month."""
-        folder, schema, sort_by = f"data/{uuid4().hex}", rows.schema, list(sort_by)
+        folder = f"data/{uuid4().hex}"
+        filed_by = {} if month is None else {_MONTH_FOLDER: F.substring_index(month.cast("string"), "-", 2)}
+        order = [*filed_by, *sort_by]
+        laid_out = rows.withColumns(filed_by).sortWithinPartitions(*order) if order else rows
+        row_count = write_parquet(laid_out, f"{self.path}/{folder}", list(filed_by), count=F.count("*"))["count"]
         if month is None:
-            rows = rows.sortWithinPartitions(*sort_by) if sort_by else rows
-            written = write_parquet(rows, f"{self.path}/{folder}", row_count=F.count("*"))
-            return Staged(schema, (Part(folder),) if written["row_count"] else (), written["row_count"])
-        filed = rows.withColumn(_MONTH_FOLDER, F.substring_index(month.cast("string"), "-", 2))
-        written = write_parquet(
-            filed.sortWithinPartitions(_MONTH_FOLDER, *sort_by),
-            f"{self.path}/{folder}",
-            _MONTH_FOLDER,
-            row_count=F.count("*"),
-            months=F.collect_set(_MONTH_FOLDER),
-        )
-        parts = tuple(Part(f"{folder}/{_MONTH_FOLDER}={name}", name) for name in sorted(written["months"]))
-        return Staged(schema, parts, written["row_count"])
+            return Staged(rows.schema, (Part(folder),) if row_count else (), row_count)
+        names = Location(self.spark, f"{self.path}/{folder}/{_MONTH_FOLDER}=*").matching_names()
+        return Staged(rows.schema, tuple(Part(f"{folder}/{name}", name.split("=")[1]) for name in names), row_count)
 
     def publish(self, staged: Staged, base: Version, keep: Iterable[Part] = (), notes: Notes | None = None) -> None:
         """Make the staged rows and the kept folders of ``base`` the next version, in one step."""
@@ -219,6 +213,8 @@ class Table:
 
         The copy shares the original files. Writes go to this table's own folder and never touch them.
         """
+        if self.exists():
+            raise FileExistsError(f"there is already a table at {self.path}")
         schema = self.spark.read.parquet(parquet_path).schema
         self.publish(Staged(schema, (Part(Location(self.spark, parquet_path).uri()),)), Version())
 

@@ -22,6 +22,7 @@ def spark() -> Iterator[SparkSession]:
         # A zone with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("playtrail-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -6,7 +6,7 @@ import pytest
 
 from playtrail.cli import main
 from playtrail.sources.landing import land_pages
-from tests.builders import frame, rows_of
+from tests.builders import frame, rows_of, utc, write_file, write_tables
 from tests.one_week import FIRST_PAGE, SECOND_PAGE
 
 
@@ -37,6 +37,9 @@ def test_the_jobs_one_by_one(spark, command, warehouse, tmp_path):
     assert rows_of(warehouse.read("weekend")) == [(4,)]
     streaks = command("query", "listening_streaks", "--output", tmp_path / "streaks")
     assert rows_of(spark.read.parquet(streaks), "longest_days") == [(4,)]
+    saturday = ("--start", "2024-01-06", "--end", "2024-01-06")
+    top_tracks = command("query", "top_five_tracks", *saturday, "--output", tmp_path / "top")
+    assert rows_of(spark.read.parquet(top_tracks)) == [(1, "t2", "Beta II", 1)]
 
 
 def test_one_account_from_its_saved_answers_to_its_report(command, warehouse, tmp_path):
@@ -46,6 +49,10 @@ def test_one_account_from_its_saved_answers_to_its_report(command, warehouse, tm
     assert rows_of(warehouse.read("report_top_tracks"))[0] == (1, "t2", "Beta II", 3)
 
 
-def test_importing_exports(command, warehouse, awkward_folder):
-    command("import", "--source", awkward_folder, "--tables", "artists")
-    assert warehouse.read("artists").count() == 11
+def test_following_plays_with_an_imported_catalog(command, warehouse, tmp_path):
+    exports = write_tables(tmp_path / "exports", tracks=[("t1", "Alpha", None, None, None)])
+    command("import", "--source", exports, "--tables", "artists", "albums", "tracks")
+    write_file(tmp_path / "arrivals" / "0.parquet", "plays", [(1, utc("2024-01-05"), "t1")])
+    for table, row_count in (("enriched_plays", 1), ("trending_tracks", 4)):
+        command("follow", table, "--input", tmp_path / "arrivals", "--checkpoint", tmp_path / table)
+        assert rows_of(warehouse.read(table), "track_name") == [("Alpha",)] * row_count

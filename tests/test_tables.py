@@ -82,6 +82,8 @@ def test_an_imported_table_never_writes_to_its_source(spark, warehouse, tmp_path
     assert len(warehouse.read("artists").inputFiles()) == 1
     assert rows_of(read_table(spark, warehouse.root, "artists")) == [("a1", "Ash"), ("a2", "Birch")]
     assert rows_of(read_table(spark, exports, "artists")) == [("a1", "Ash")]
+    with pytest.raises(FileExistsError, match="already a table"):
+        warehouse.import_tables(exports, ["artists"])
 
 
 def test_compaction_files_plays_by_local_month_and_touches_only_months_with_news(spark, warehouse):
