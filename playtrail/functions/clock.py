@@ -63,11 +63,16 @@ def utc_clock(instant: Column | str) -> Column:
     return local_clock(instant, 0)
 
 
-def time_slot(instant: Column | str, width: timedelta = ONE_DAY, offset_hours: float = 0) -> Column:
+def time_slot(instant: Column | str, width: timedelta, offset_hours: float = 0) -> Column:
     """The number of whole spans of ``width`` between the local epoch and an instant."""
     return floor_div(_local_micros(instant, offset_hours), micros(width))
 
 
+def hour_number(instant: Column | str) -> Column:
+    """The hours since the epoch, which cut even the longest history into thousands of pieces of work."""
+    return time_slot(instant, timedelta(hours=1))
+
+
 def local_date(instant: Column | str, offset_hours: float = LOCAL_OFFSET_HOURS) -> Column:
     """The local date of an instant."""
     return F.date_from_unix_date(time_slot(instant, ONE_DAY, offset_hours).cast("int"))

@@ -57,7 +57,7 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates over each key's rows, one column per named measure.
 
-    ``slice_by`` must never fall as ``order`` rises: the day of an instant, for example, or the slice
+    ``slice_by`` must never fall as ``order`` rises: the hour of an instant, for example, or the slice
     from ``with_even_slices``. It affects only how the work is spread.
     """
     direction = F.desc if descending else F.asc

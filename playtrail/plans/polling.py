@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import time_slot, utc_clock
+from playtrail.functions.clock import hour_number, utc_clock
 from playtrail.operators.ordered import running_sum, with_running
 from playtrail.schemas import PER_LISTENER
 
@@ -23,7 +23,7 @@ def fastest_overflows(plays: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
         plays.select("listener_id", "played_at"),
         PER_LISTENER,
         ["played_at"],
-        time_slot("played_at"),
+        hour_number("played_at"),
         play_no=running_sum(F.lit(1)),
     )
     stretches = (

@@ -158,7 +158,7 @@ def play_history(fact: DataFrame, period: Period, by: Sequence[str] = PER_LISTEN
         rows.withColumn("period_name", F.when(period.holds_clock(), "current").otherwise("previous")),
         [*by, "period_name"],
         ["played_at"],
-        F.to_date("played_at"),
+        F.expr("unix_date(to_date(played_at)) * 24 + hour(played_at)"),
         descending=True,
         row_no=running_sum(F.lit(1)),
     )

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import time_slot, utc_clock
+from playtrail.functions.clock import hour_number, time_slot, utc_clock
 from playtrail.operators.joins import lookup
 from playtrail.operators.ordered import running_max, with_running
 from playtrail.plans.cursors import latest_plays
@@ -34,7 +34,7 @@ def run_outcomes(audit_lines: DataFrame) -> DataFrame:
         telling.drop("message").withColumn("follows_start", ~F.expr(OPENS_RUN)),
         PER_LISTENER,
         ["created_at", "follows_start"],
-        time_slot("created_at"),
+        hour_number("created_at"),
         started=running_max(F.expr("if(follows_start, NULL, created_at)")),
     )
     runs = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import time_slot, utc_clock
+from playtrail.functions.clock import hour_number, utc_clock
 from playtrail.operators.joins import lookup
 from playtrail.operators.merge import first_per_key
 from playtrail.operators.ordered import running_max, running_sum, with_even_slices, with_running
@@ -53,7 +53,7 @@ def popularity_when_played(items: DataFrame) -> DataFrame:
     timeline = observations.unionByName(
         plays.selectExpr("track_id", "played_at AS at", "true AS is_play", "listener_id"), allowMissingColumns=True
     )
-    known = with_running(timeline, ["track_id"], ["at", "is_play"], time_slot("at"), known=running_max(F.col("seen")))
+    known = with_running(timeline, ["track_id"], ["at", "is_play"], hour_number("at"), known=running_max(F.col("seen")))
     latest = sent.groupBy("track_id").agg(F.max_by("popularity", F.struct(*FEED_ORDER)).alias("popularity_now"))
     return lookup(known.where("is_play"), latest, ["track_id"]).select(
         "listener_id",
