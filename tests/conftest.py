@@ -13,11 +13,15 @@ from playtrail.sources.table import Table
 from playtrail.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
+from tests.task_log import event_log_settings
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        **event_log_settings(tmp_path_factory.mktemp("events")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
