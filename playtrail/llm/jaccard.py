@@ -36,7 +36,12 @@ _PROFILE_SCHEMA = "doc_id long, n_shingles long, set_id long, novelty float, cel
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, percent: int = 80, *, chunk_bytes: int = CHUNK_BYTES, tile_weight: int = TILE_WEIGHT
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    *,
+    chunk_bytes: int = CHUNK_BYTES,
+    tile_weight: int = TILE_WEIGHT,
 ) -> DataFrame:
     """For every row, ``doc_id``, ``n_shingles`` and the ``component_id``: the smallest id reachable by links.
 
@@ -64,7 +69,12 @@ def jaccard_components(
 
 
 def jaccard_pairs(
-    docs: DataFrame, width: int = 5, percent: int = 80, *, chunk_bytes: int = CHUNK_BYTES, tile_weight: int = TILE_WEIGHT
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    *,
+    chunk_bytes: int = CHUNK_BYTES,
+    tile_weight: int = TILE_WEIGHT,
 ) -> tuple[DataFrame, DataFrame]:
     """The classes of documents with equal sets, and every link between two classes.
 
@@ -89,21 +99,20 @@ class _Join:
         chunks = Chunks(docs, (), chunk_bytes)
         census = Census(chunks.count, np.uint8)
         answers = census.take(chunks, partial(_shingle_keys, width))
-        self._profiles = scratch.keep(chunks.each_with(answers, partial(_profile, width, percent, census), _PROFILE_SCHEMA))
-        self._candidates = self._profiles.where("size(cells) > 0")
-        self._sets = scratch.keep(
-            self._candidates.groupBy("set_id", "n_shingles", "novelty", "cells").agg(F.min("doc_id").alias("member"))
+        profiles = chunks.each_with(answers, partial(_profile, width, percent, census), _PROFILE_SCHEMA)
+        self._profiles = scratch.keep(profiles)
+        equal_sets = self._profiles.where("size(cells) > 0").groupBy("set_id", "n_shingles", "novelty", "cells")
+        self._sets = scratch.keep(equal_sets.agg(F.min("doc_id").alias("member")))
+        entries = self._sets.withColumn("weight", F.col("n_shingles") + _LEAF_WEIGHT).selectExpr(
+            "explode(cells) AS cell", "set_id", "member AS doc_id", "member", "novelty", "weight"
         )
-        self._entries = self._sets.selectExpr(
-            "explode(cells) AS cell", "set_id", "member AS doc_id", "member", "novelty", f"n_shingles + {_LEAF_WEIGHT} AS weight"
-        )
-        cells = self._entries.groupBy("cell").agg(F.sum("weight").alias("load"), F.count("*").alias("sets"))
+        cells = entries.groupBy("cell").agg(F.sum("weight").alias("load"), F.count("*").alias("sets"))
         cells, totals = scratch.keep_and_measure(
             cells.where("sets > 1").withColumn("parts", self._parts_for("load", "sets")),
             load=F.coalesce(F.sum("load"), F.lit(0)),
             heavy=F.count_if(F.col("parts") > 1),
         )
-        self._members = lookup(self._entries, cells.select("cell", "parts"), ["cell"], "inner")
+        self._members = lookup(entries, cells.select("cell", "parts"), ["cell"], "inner")
         self._tile_count = max(math.ceil(totals["load"] / tile_weight), chunks.count)
         self.has_heavy_cells = totals["heavy"] > 0
 
@@ -145,9 +154,8 @@ class _Join:
         """Tiles in which all sets of a cell meet, but for those that both bear the cell's commonest label."""
         members = self._scratch.keep(members.drop("parts"))
         labels = members.groupBy("cell", "member").agg(F.sum("weight").alias("load"), F.count("*").alias("sets"))
-        cells = labels.groupBy("cell").agg(
-            F.max(F.struct("load", "sets", "member")).alias("core"), F.sum("load").alias("load"), F.sum("sets").alias("sets")
-        )
+        core = F.max(F.struct("load", "sets", "member")).alias("core")
+        cells = labels.groupBy("cell").agg(core, F.sum("load").alias("load"), F.sum("sets").alias("sets"))
         cells = cells.selectExpr("cell", "core", "load - core.load AS load", "sets - core.sets AS sets").select(
             "cell",
             F.col("core.member").alias("core_label"),
@@ -165,15 +173,16 @@ class _Join:
 
     def search(self, tiles: DataFrame, traversal: type[signature_tree.Traversal]) -> DataFrame:
         """The links that a traversal finds in each tile."""
-        filled = tiles.join(self._candidates.select("doc_id", "set_id", "text"), ["doc_id", "set_id"])
+        texts = self._profiles.where("text IS NOT NULL").select("doc_id", "set_id", "text")
+        filled = tiles.join(texts, ["doc_id", "set_id"])
         search = partial(_search_tile, self._width, self._percent, traversal)
         spread = filled.repartition(shuffle_partitions(tiles.sparkSession), "tile").groupBy("tile")
         return spread.applyInArrow(lambda rows: search(rows), "low long, high long")
 
 
 def _tiles(members: DataFrame, tile: Column, side: Column) -> DataFrame:
-    placed = members.groupBy(tile.alias("tile"), side.cast("int").alias("side"), "doc_id", "set_id", "member", "novelty")
-    return placed.agg(F.min("cell").alias("cell"))
+    placed = members.withColumns({"tile": tile, "side": side.cast("int")})
+    return placed.groupBy("tile", "side", "doc_id", "set_id", "member", "novelty").agg(F.min("cell").alias("cell"))
 
 
 def _relabel(rows: DataFrame, label: str, components: DataFrame) -> DataFrame:
