@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from string import digits
 
 # Elements whose content is not markup, that have no content, and that start a new block of text.
 _RAW_TEXT = "script style textarea title noscript iframe".split()
@@ -13,7 +14,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
+    """.split()
 )
 # Elements whose text is never part of the prose around them.
 _UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
@@ -37,7 +39,7 @@ _MARKUP = re.compile(
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 
 
@@ -80,7 +82,8 @@ class _OpenElements:
 
     def open(self, tag: str, attributes: str) -> None:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+        is_invisible = _INVISIBLE.search(values.get("style", ""))
+        is_hidden = is_invisible or "hidden" in values or values.get("aria-hidden") == "true"
         is_unread = tag in _UNREAD or (bool(is_hidden) and tag not in ("html", "body"))
         if tag in _BLOCKS:
             while self._stack[-1][0] == "p" or self._stack[-1][0] in _CLOSES.get(tag, ()):
@@ -91,7 +94,8 @@ class _OpenElements:
             return
         _, path, in_unread = self._stack[-1]
         if tag in _BLOCKS and len(self._stack) <= _DEEPEST_PATH:
-            names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+            # Numbers in an id tell like elements apart, and those should share a path.
+            names = " ".join([values.get("class", ""), values.get("id", "").rstrip(digits), values.get("role", "")])
             path = ".".join([f"{path}/{tag}", *_NAME_WORD.findall(names)]).lower()
         self._stack.append((tag, path, in_unread or is_unread))
         self._open[tag] += 1

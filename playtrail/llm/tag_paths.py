@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from playtrail.llm.arrays import by_size
@@ -31,62 +32,60 @@ _UNQUALIFIED = "".join(rf"(?<!\.{word})" for word in _QUALIFIERS)
 _SURROUNDING = rf"/(?:{'|'.join(_SURROUNDING_TAGS)})\b|(?=\.){_UNQUALIFIED}\.(?:{'|'.join(_SURROUNDING_WORDS)})\b"
 _ARTICLE = r"/(?:article|main)\b"
 _PAGE_HEADER = rf"^(?:(?!{_ARTICLE}|\.(?:article|entry|post|story)\b).)*?[/.]header\b"
-_PUNCTUATION = ".,;:!?。、，；：！？،؟।"
+_PROSE_STEPS = r"(?:/(?:p|h\d|pre|blockquote|li|[oud]l|d[dt])\b[^/]*)++$"
+_PUNCTUATION = "[.,;:!?。、，；：！？،؟।]"
 
-# A path inside the lead's container keeps this much of the lead's ratios for each level that it lies deeper.
+# A path in the lead's container takes this much of the lead's ratios for each level that it lies deeper.
 _DEPTH_DECAY = 0.9
-# A path outside keeps this much of its own for each level that it lies apart; within an article, it keeps all.
-_DISTANCE_DECAY = 0.4
+# A path outside keeps this much of its own ratios for each level that it lies apart.
+_DISTANCE_DECAY = 0.6
 
-_PATHS_SCHEMA = "paths array<struct<name: string, linked: long, places: array<int>, texts: array<string>>>"
-_PATHS_TYPE = pa.list_(
-    pa.struct({"name": pa.string(), "linked": pa.int64(), "places": pa.list_(pa.int32()), "texts": pa.list_(pa.string())})
-)
+_BLOCKS = pa.list_(pa.struct({"place": pa.int32(), "text": pa.string()}))
+_PATHS = pa.list_(pa.struct({"name": pa.string(), "linked": pa.int64(), "blocks": _BLOCKS}))
 
 
-def extract_main_text(pages: DataFrame, carry: Sequence[str] = ("page_id", "url"), threshold: float = 0.45) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, carry: Sequence[str] = ("page_id", "url"), threshold: float = 0.45
+) -> DataFrame:
     """The columns named in ``carry`` and the main ``text`` of every row's ``html``.
 
     Each path has two ratios: characters outside links, and punctuation marks, per block. The *lead* is
-    the path with the most of both. Ratios are smoothed towards the lead's by nearness in the tree, which
-    saves an article's headings and lists, and fused by their geometric mean. Paths that reach
-    ``threshold`` of the lead are content, unless their tags or names mark them as menus, adverts,
-    comments and the like. Their blocks are joined in page order by blank lines.
+    the path with the most of both, inside an ``article`` or ``main`` element if there is one. Ratios are
+    smoothed towards the lead's by nearness in the tree, which saves an article's headings and lists, and
+    fused by their geometric mean. Paths that reach ``threshold`` of the lead are content, unless their
+    tags or names mark them as menus, adverts, comments and the like. Their blocks are joined in page
+    order by blank lines.
 
     A null page, or one without content, has an empty text. Rows are independent, so nulls and repeats
-    in carried columns pass through; one named ``text`` is replaced, and other columns are left out. An
-    empty table gives no rows, and a page of any length is read whole.
+    in carried columns pass through; one named ``text`` is replaced, and other columns are left out. Of
+    equally strong paths, the last by name leads. An empty table gives no rows, and any page is read whole.
     """
     carried = [name for name in carry if name.lower() != "text"]
     rows = pages.select(F.struct(F.lit(0), *carried).alias("carried"), F.col("html").cast("string"))
-    parsed = rows.mapInArrow(_group_blocks_by_path, StructType([rows.schema["carried"], *StructType.fromDDL(_PATHS_SCHEMA)]))
-    measured = F.transform(F.filter("paths", lambda path: ~_is_surrounding(path["name"])), _with_ratios)
+    schema = StructType([rows.schema["carried"]]).add("paths", from_arrow_type(_PATHS))
+    parsed = rows.mapInArrow(_group_blocks_by_path, schema)
+    eligible = F.filter("paths", lambda path: ~_is_surrounding(path["name"]))
+    measured = F.transform(F.transform(eligible, _with_counts), _with_ratios)
     # Generators keep the optimizer from working these out again for every path.
     with_ratios = parsed.select("carried", F.explode(F.array(measured)).alias("paths"))
-    lead = F.array_max(F.transform("paths", lambda path: F.struct(*(path[name].alias(name) for name in _LEAD_FIELDS))))
-    with_lead = with_ratios.select("*", F.explode(F.array(lead)).alias("lead"))
+    with_lead = with_ratios.select("*", F.explode(F.array(F.array_max("paths"))).alias("lead"))
 
     content = F.filter("paths", lambda path: _fused_ratio(path, F.col("lead")) >= threshold)
-    blocks = F.flatten(F.transform(content, lambda path: path["blocks"]))
-    text = F.array_join(F.sort_array(blocks)["text"], "\n\n")
+    text = F.array_join(F.sort_array(F.flatten(content["blocks"]))["text"], "\n\n")
     return with_lead.select(*(F.col("carried")[name].alias(name) for name in carried), text.alias("text"))
 
 
-_LEAD_FIELDS = ("mass", "name", "text_ratio", "punctuation_ratio", "container", "article")
-
-
 def _group_blocks_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def paths_of(html: str | None) -> list[dict]:
         paths = {}
         for place, (name, text, linked) in enumerate(text_blocks(html or "")):
-            path = paths.setdefault(name, {"name": name, "linked": 0, "places": [], "texts": []})
+            path = paths.setdefault(name, {"name": name, "linked": 0, "blocks": []})
             path["linked"] += linked
-            path["places"].append(place)
-            path["texts"].append(text)
+            path["blocks"].append((place, text))
         return list(paths.values())
 
     for batch in by_size(batches, "html"):
-        paths = pa.array([paths_of(html) for html in batch["html"].to_pylist()], _PATHS_TYPE)
+        paths = pa.array(map(paths_of, batch["html"].to_pylist()), _PATHS)
         yield pa.record_batch({"carried": batch["carried"], "paths": paths})
 
 
@@ -96,46 +95,50 @@ def _is_surrounding(name: Column) -> Column:
     return own.rlike(_SURROUNDING) | own.rlike(_PAGE_HEADER)
 
 
-def _with_ratios(path: Column) -> Column:
-    name, text, blocks = path["name"], F.array_join(path["texts"], ""), F.size(path["texts"])
-    article = F.regexp_extract(name, rf"^.*{_ARTICLE}[^/]*", 0)
+def _with_counts(path: Column) -> Column:
+    text = F.array_join(path["blocks"]["text"], "")
+    return path.withField("characters", F.length(text)).withField("marks", F.regexp_count(text, F.lit(_PUNCTUATION)))
 
-    def from_counts(counts: Column) -> Column:
-        unlinked, marks = F.greatest(counts[0] - path["linked"], F.lit(0)), counts[1]
-        return F.struct(
-            name.alias("name"),
-            F.zip_with(path["places"], path["texts"], lambda at, block: F.struct(at.alias("place"), block.alias("text"))).alias("blocks"),
-            (unlinked / counts[0]).alias("unlinked_share"),
-            ((unlinked + 1) / blocks).alias("text_ratio"),
-            ((marks + 1) / blocks).alias("punctuation_ratio"),
-            F.struct(((article != "") & (unlinked > 0)).alias("in_article"), (unlinked * (marks + 1)).alias("amount")).alias("mass"),
-            F.regexp_replace(name, r"(?:/(?:p|h\d|pre|blockquote|li|[oud]l|d[dt])\b[^/]*)++$", "").alias("container"),
-            article.alias("article"),
-        )
 
-    counts = F.array(F.length(text), F.regexp_count(text, F.lit(f"[{_PUNCTUATION}]")))
-    return F.transform(F.array(counts), from_counts)[0]
+def _with_ratios(path: Column) -> Column:
+    """The fields come in the order in which they decide the lead."""
+    name, blocks = path["name"], F.size(path["blocks"])
+    article = F.regexp_extract(name, rf"^.*{_ARTICLE}[^/]*", 0)
+    unlinked = F.greatest(path["characters"] - path["linked"], F.lit(0))
+    return F.struct(
+        ((article != "") & (unlinked > 0)).alias("is_declared"),
+        (unlinked * (path["marks"] + 1)).alias("mass"),
+        name.alias("name"),
+        ((unlinked + 1) / blocks).alias("text_ratio"),
+        ((path["marks"] + 1) / blocks).alias("punctuation_ratio"),
+        (unlinked / path["characters"]).alias("unlinked_share"),
+        F.regexp_replace(name, _PROSE_STEPS, "").alias("container"),
+        article.alias("article"),
+        path["blocks"].alias("blocks"),
+    )
 
 
 def _fused_ratio(path: Column, lead: Column) -> Column:
     """A path's smoothed ratios as a share of the lead's. Paths that are mostly links count for less."""
+    name, container = path["name"], F.split(lead["container"], "/")
 
     def lies_in(ancestor: Column) -> Column:
-        return F.concat(path["name"], F.lit("/")).startswith(F.concat(ancestor, F.lit("/")))
+        return F.concat(name, F.lit("/")).startswith(F.concat(ancestor, F.lit("/")))
 
-    steps, container = F.split(path["name"], "/"), F.split(lead["container"], "/")
-    shared = F.array_position(F.array_append(F.zip_with(steps, container, lambda one, other: one.eqNullSafe(other)), False), False) - 1
-    in_article = (lead["article"] != "") & lies_in(lead["article"]) & lead["article"].rlike(r"/article[^/]*$")
-    is_near_heading = path["name"].rlike(r"/h1[^/]*$") & (F.size(container) - shared <= 1) & (shared > 1)
+    same_steps = F.zip_with(F.split(name, "/"), container, lambda one, other: one.eqNullSafe(other))
+    common_depth = F.array_position(F.array_append(same_steps, False), False) - 1
+    levels_apart, levels_deeper = F.size(container) - common_depth, F.size(F.split(name, "/")) - common_depth
+    in_same_article = lies_in(lead["article"]) & lead["article"].rlike(r"/article[^/]*$")
+    is_title = name.rlike(r"/h1[^/]*$") & (levels_apart <= 1) & (common_depth > 1)
     nearness = (
-        F.when(in_article | is_near_heading | (path["name"] == lead["name"]), 1.0)
-        .when(lies_in(lead["container"]), F.pow(_DEPTH_DECAY, F.size(steps) - F.size(container)))
+        F.when((name == lead["name"]) | in_same_article | is_title, 1.0)
+        .when(levels_apart == 0, F.pow(_DEPTH_DECAY, levels_deeper))
         .otherwise(0.0)
     )
-    trust = F.when(lies_in(lead["article"]), F.pow(_DISTANCE_DECAY, F.size(container) - shared - 0.5)).otherwise(0.0)
+    trust = F.when(lies_in(lead["article"]), F.pow(_DISTANCE_DECAY, levels_apart)).otherwise(0.0)
     text, punctuation = (
-        nearness + (1 - nearness) * F.least(trust, F.lit(1.0)) * F.least(path[ratio] / lead[ratio], F.lit(1.0))
+        nearness + (1 - nearness) * trust * F.least(path[ratio] / lead[ratio], F.lit(1.0))
         for ratio in ("text_ratio", "punctuation_ratio")
     )
-    is_prose = path["name"].rlike(r"/(?:p|h\d)\b[^/]*$") & (nearness > 0) & (lead["mass"]["amount"] > 0)
+    is_prose = name.rlike(r"/(?:p|h\d)\b[^/]*$") & (nearness > 0) & (lead["mass"] > 0)
     return F.sqrt(text * punctuation) * F.when(is_prose, 1.0).otherwise(F.least(2 * path["unlinked_share"], F.lit(1.0)))
