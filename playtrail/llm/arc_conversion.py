@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.functions.clock import utc_clock
 from playtrail.llm.archives import arc_records
 from playtrail.operators.joins import lookup
 from playtrail.sources.scratch import Scratch, materialize
@@ -36,7 +37,8 @@ def convert_arc(files: DataFrame, precedence: Column | None = None, min_revisit_
         digests = scratch.keep(eligible.select("payload_digest", original.alias("own")))
         firsts = digests.groupBy("payload_digest").agg(F.min("own").alias("original"), F.count("*").alias("copies"))
         repeated = lookup(digests, firsts.where("copies > 1"), ["payload_digest"], "inner")
-        revisits = materialize(repeated.where("own.record_id != original.record_id").select("own.record_id", "original").distinct())
+        later = repeated.where("own.record_id != original.record_id")
+        revisits = materialize(later.select("own.record_id", "original").distinct())
 
     is_revisit, is_http = F.col("original").isNotNull(), F.length("http_head") > 0
     block = F.when(is_revisit, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
@@ -88,36 +90,48 @@ def split_http(records: DataFrame) -> DataFrame:
 
     A block that is not an HTTP answer has an empty head.
     """
+
     # Latin-1 has a character for every byte, so lengths in it are lengths in bytes.
     def head_length(block: str) -> str:
         return rf"length(regexp_extract(decode({block}, 'ISO-8859-1'), r'(?s)\AHTTP/.*?\n\r?\n', 0))"
 
     length = F.expr(f"coalesce(nullif({head_length('substring(block, 1, 512)')}, 0), {head_length('block')})")
     measured = records.select("*", F.explode(F.array(length)).alias("head_length"))
-    parts = {"http_head": F.expr("substring(block, 1, head_length)"), "payload": F.expr("substring(block, head_length + 1)")}
-    return measured.withColumns(parts).drop("block", "head_length")
+    head, payload = F.expr("substring(block, 1, head_length)"), F.expr("substring(block, head_length + 1)")
+    return measured.withColumns({"http_head": head, "payload": payload}).drop("block", "head_length")
 
 
 def _captures(records: DataFrame) -> DataFrame:
     """ARC records with the values that WARC needs."""
     field = F.col("headers").getItem
-    # Early crawlers wrote dates without seconds, or with more digits than those.
-    moment = F.try_to_timestamp(F.concat(F.rpad(field("archive_date"), 14, "0"), F.lit("Z")), F.lit("yyyyMMddHHmmssX"))
-    in_utc = F.timestamp_add("SECOND", F.coalesce(F.unix_seconds(moment), F.lit(0)), F.expr("timestamp_ntz'1970-01-01'"))
     digested = split_http(_intact(records)).withColumn("payload_digest", _digest(F.col("payload")))
-    identity = F.concat_ws(" ", F.substring_index("path", "/", -1), "offset", field("url"), field("archive_date"), "payload_digest")
+    identity = F.substring_index("path", "/", -1), "offset", field("url"), field("archive_date"), "payload_digest"
+    declared_type = F.when(field("content_type").contains("/"), field("content_type"))
     return digested.select(
-        F.regexp_replace(F.sha2(identity, 256), "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-a$4-$5>").alias("record_id"),
+        _record_id(F.concat_ws(" ", *identity)).alias("record_id"),
         F.replace(F.replace(field("url"), F.lit(" "), F.lit("%20")), F.lit("\r"), F.lit("%0D")).alias("url"),
-        F.concat(F.replace(in_utc.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z")).alias("date"),
+        _warc_date(field("archive_date")).alias("date"),
         F.when(~field("ip_address").isin("-", "0", "0.0.0.0"), field("ip_address")).alias("ip_address"),
-        F.when(field("content_type").contains("/"), field("content_type")).otherwise("application/octet-stream").alias("content_type"),
+        declared_type.otherwise("application/octet-stream").alias("content_type"),
         "payload_digest",
         "http_head",
         "payload",
     )
 
 
+def _record_id(identity: Column) -> Column:
+    """A name-based UUID of version 8, as a URN."""
+    groups = "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*"
+    return F.regexp_replace(F.sha2(identity, 256), groups, "<urn:uuid:$1-$2-8$3-a$4-$5>")
+
+
+def _warc_date(archive_date: Column) -> Column:
+    """Early crawlers wrote dates without seconds, or with more digits than those. The session's zone is not used."""
+    moment = F.try_to_timestamp(F.concat(F.rpad(archive_date, 14, "0"), F.lit("Z")), F.lit("yyyyMMddHHmmssX"))
+    in_utc = utc_clock(F.coalesce(moment, F.timestamp_seconds(F.lit(0))))
+    return F.concat(F.replace(in_utc.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def _intact(records: DataFrame) -> DataFrame:
     failure = F.raise_error(F.concat_ws(": ", "path", "error"))
     return records.withColumn("block", F.when(F.col("error").isNull(), F.col("block")).otherwise(failure))

@@ -59,7 +59,8 @@ def write_warc(records: DataFrame, folder: str, level: int = 6) -> None:
     Headers with a null value are left out, and the length is added. Every record is a gzip member of
     its own. The files go through Spark's own writer, so a task that is run again leaves nothing twice.
     """
-    lines = "transform(map_entries(map_filter(headers, (name, value) -> value IS NOT NULL)), it -> it.key || ': ' || it.value)"
+    present = "map_filter(headers, (name, value) -> value IS NOT NULL)"
+    lines = f"transform(map_entries({present}), header -> header.key || ': ' || header.value)"
     head = rf"concat_ws('\r\n', 'WARC/1.1', {lines}, 'Content-Length: ' || length(block), '\r\n')"
     whole = records.selectExpr(rf"concat(binary({head}), block, binary('\r\n\r\n')) AS record")
     members = whole.mapInArrow(partial(_compress, level), "member binary")

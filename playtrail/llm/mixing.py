@@ -173,7 +173,8 @@ def _deal_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed:
     split = partial(_split_node, total, shards, seed)
     for _ in range(0, (shards - 1).bit_length(), _LEVELS_PER_STAGE):
         nodes = nodes.groupBy("first_shard").applyInArrow(lambda node: split(node), _NODE_SCHEMA)
-    slots = nodes.selectExpr("first_shard AS shard", "source", "explode(sequence(first_slot, first_slot + blocks - 1)) AS slot")
+    each_slot = "explode(sequence(first_slot, first_slot + blocks - 1)) AS slot"
+    slots = nodes.selectExpr("first_shard AS shard", "source", each_slot)
     block = F.expr(f"pmod(slot * {_STRIDE} + hash({seed}, source), blocks)")
     return lookup(slots, quotas, ["source"]).select("source", block.alias("block"), "shard")
 
@@ -186,7 +187,8 @@ def _split_node(total: int, shards: int, seed: int, node: pa.Table) -> pa.Table:
         if not levels or end - first == 1:
             held = np.flatnonzero(blocks)
             span = {"first_shard": np.full(len(held), first), "end_shard": np.full(len(held), end)}
-            yield pa.table({**span, "source": node["source"].take(held), "first_slot": slots[held], "blocks": blocks[held]})
+            quotas = {"source": node["source"].take(held), "first_slot": slots[held], "blocks": blocks[held]}
+            yield pa.table(span | quotas)
             return
         middle = (first + end) // 2
         room = middle * total // shards - first * total // shards
@@ -195,4 +197,5 @@ def _split_node(total: int, shards: int, seed: int, node: pa.Table) -> pa.Table:
         yield from descend(middle, end, slots + left, blocks - left, levels - 1)
 
     first, end = node["first_shard"][0].as_py(), node["end_shard"][0].as_py()
-    return pa.concat_tables(descend(first, end, node["first_slot"].to_numpy(), node["blocks"].to_numpy(), _LEVELS_PER_STAGE))
+    slots, blocks = node["first_slot"].to_numpy(), node["blocks"].to_numpy()
+    return pa.concat_tables(descend(first, end, slots, blocks, _LEVELS_PER_STAGE))

@@ -132,8 +132,8 @@ def _term_rarity(docs: DataFrame) -> np.ndarray:
             holders += np.append(np.count_nonzero(terms, axis=0), len(terms))
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    totals = np.zeros(TERMS + 1)
-    for term, holders in _texts(docs).mapInArrow(count_holders, "term long, holders long").groupBy("term").sum("holders").collect():
+    counts, totals = _texts(docs).mapInArrow(count_holders, "term long, holders long"), np.zeros(TERMS + 1)
+    for term, holders in counts.groupBy("term").sum("holders").collect():
         totals[term] = holders
     return 1 + np.log((1 + totals[TERMS]) / (1 + totals[:TERMS]))
 

@@ -70,7 +70,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 1024, end
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, its ``length`` without padding, and its pieces' ``doc_ids`` and ``offsets``.
+    """One row per ``sequence_id``: its ``ids``, unpadded ``length``, and its pieces' ``doc_ids`` and ``offsets``.
 
     A sequence is padded to ``window`` ids unless its length is a power of two.
     """

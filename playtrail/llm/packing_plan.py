@@ -57,7 +57,8 @@ def filling_combinations(occurs: np.ndarray) -> np.ndarray:
     window = len(occurs) - 1
     usable = np.concatenate([[True], occurs[1:]])
     lengths = np.flatnonzero(usable)
-    middle, shortest = (grid.ravel() for grid in np.meshgrid(lengths[2 * lengths <= window], lengths[3 * lengths <= window]))
+    grids = np.meshgrid(lengths[2 * lengths <= window], lengths[3 * lengths <= window])
+    middle, shortest = (grid.ravel() for grid in grids)
     rows = np.column_stack([window - middle - shortest, middle, shortest])
     return rows[(rows[:, 0] >= middle) & (middle >= shortest) & usable[rows[:, 0]]]
 

@@ -162,7 +162,8 @@ def _passages(
     def table(shard: np.ndarray, start: np.ndarray, end: np.ndarray, content: pa.Array) -> pa.Table:
         holders = np.searchsorted(units.ends, start, "right")
         span = {"receiver": np.full(len(start), chunk), "start": start, "end": end, "shard": shard}
-        return pa.table({**span, "doc_id": doc_ids[holders], "offset": start - units.starts[holders], "content": content})
+        origin = {"doc_id": doc_ids[holders], "offset": start - units.starts[holders]}
+        return pa.table({**span, **origin, "content": content})
 
     def in_part(part: slice) -> tuple[pa.Table, pa.Table]:
         content = units.cut(starts[part], ends[part])

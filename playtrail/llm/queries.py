@@ -126,8 +126,8 @@ WITH RECURSIVE lowered AS (
     SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents),
 split AS (SELECT doc_id, {_WORDS_SQL} AS words FROM lowered),
 shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[place + 1:place + 5], ' ') FOR place IN range(greatest(len(words) - 4, 1))]) AS run
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[place + 1:place + 5], ' ')
+                                    FOR place IN range(greatest(len(words) - 4, 1))]) AS run
     FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(run) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 sized AS (FROM shingles JOIN sizes USING (doc_id)),
@@ -156,8 +156,10 @@ covered AS (SELECT doc_id, count(DISTINCT place + step) AS size FROM repeated, r
 measured AS (
     SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
            len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
-           len(regexp_extract_all(body, '[\pL\pM]')) AS n_letters, len(regexp_extract_all(body, '\p{{Lu}}')) AS n_capitals,
-           len(lines) AS n_lines, len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(size, 0) AS n_repeat_words
+           len(regexp_extract_all(body, '[\pL\pM]')) AS n_letters,
+           len(regexp_extract_all(body, '\p{{Lu}}')) AS n_capitals,
+           len(lines) AS n_lines, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           coalesce(size, 0) AS n_repeat_words
     FROM split LEFT JOIN covered USING (doc_id))
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,

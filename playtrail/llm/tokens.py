@@ -34,7 +34,8 @@ class Encoder:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or token.single_word or token.content.split() != [token.content] for token in added)
+            and not any(token.rstrip or token.single_word for token in added)
+            and all(token.content.split() == [token.content] for token in added)
         )
         self._known: dict[bytes, bytes] = {}
 
@@ -50,7 +51,8 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         numbers, pieces = numbered(to_blobs(data, cuts))
-        ids, ends = from_blobs(pa.array(self._ids_of(pieces.to_pylist()), pa.large_binary()).take(numbers), self.id_type)
+        encoded = pa.array(self._ids_of(pieces.to_pylist()), pa.large_binary())
+        ids, ends = from_blobs(encoded.take(numbers), self.id_type)
         return ids, ends[cuts.searchsorted(bounds)]
 
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
