@@ -11,7 +11,6 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrail.llm.arrays import changes, ranges, stable_order, to_blobs
+from playtrail.llm.arrays import changes, owners, ranges, stable_order, to_blobs
 from playtrail.llm.kmeans_tree import KMeansTree
 from playtrail.session import shuffle_partitions
 from playtrail.sources.scratch import Scratch, materialize
@@ -49,27 +48,36 @@ class VectorIndex:
 
     tree: Broadcast
     dimension: int
-    leaves: DataFrame
+    leaf_sizes: Broadcast
+    page_rows: int
     pages: DataFrame
 
     @classmethod
     def build(
-        cls, rows: DataFrame, *, leaf_rows: int = 128, branching: int = 32, page_rows: int = 256, sample_values: int = 1 << 22
+        cls,
+        rows: DataFrame,
+        *,
+        leaf_rows: int = 128,
+        branching: int = 32,
+        page_rows: int = 256,
+        sample_values: int = 1 << 22,
     ) -> VectorIndex:
         """Index every row. The tree is fitted on as many rows as hold ``sample_values`` numbers, chosen by hash."""
         usable = _usable(rows)
         count, dimension = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
         _, sample = _sample(usable, max(sample_values // dimension, 1), dimension)
         fitted = KMeansTree.fit(_unit_rows(sample), max(leaf_rows * len(sample) / max(count, 1), 4), branching)
-        tree = rows.sparkSession.sparkContext.broadcast(fitted)
+        context = rows.sparkSession.sparkContext
+        tree = context.broadcast(fitted)
         with Scratch(rows.sparkSession) as scratch:
-            filed = usable.mapInArrow(partial(_file_under_leaves, tree, dimension), "leaf long, entry binary")
+            filed = usable.mapInArrow(partial(_file_under_leaves, tree, dimension), "leaf long, id long, entry binary")
             filed = scratch.keep(filed)
-            leaves = materialize(filed.groupBy("leaf").agg(F.ceil(F.count("*") / page_rows).alias("pages")))
             # There are fewer leaves than sampled rows.
-            paged = filed.join(F.broadcast(leaves), "leaf").withColumn("page", F.pmod(F.xxhash64("entry"), "pages"))
-            pages = materialize(paged.groupBy("leaf", "page").agg(F.collect_set("entry").alias("entries")))
-        return cls(tree, dimension, leaves, pages)
+            sizes = scratch.keep(filed.groupBy("leaf").agg(F.count_distinct("id").alias("size")))
+            page = F.pmod(F.xxhash64("entry"), F.ceil(F.col("size") / page_rows)).alias("page")
+            paged = filed.join(F.broadcast(sizes), "leaf").groupBy("leaf", page)
+            pages = materialize(paged.agg(F.collect_set("entry").alias("entries")))
+            return cls(tree, dimension, context.broadcast(dict(sizes.collect())), page_rows, pages)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.95, trials: int = 256) -> Calibration:
         """Widen the visits until up to ``trials`` of the queries find that share of their brute-force neighbours."""
@@ -94,18 +102,20 @@ class VectorIndex:
         return Calibration(visits, sum(turn <= visits for turn in needed) / len(needed))
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """Each query's ``k`` nearest rows in the first ``visits`` leaves, but for the row with its own id.
+        """Each query's ``k`` nearest rows in its first ``visits`` leaves, or as many as it takes to find ``k``.
 
-        The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine as ``score``. Ties go to the smaller id.
+        The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine as ``score``. Ties go to
+        the smaller id, and a query never finds its own.
         """
-        dimension = self.dimension
-        blocks = _usable(queries).mapInArrow(partial(_visit_leaves, self.tree, dimension, visits), "leaf long, block binary")
-        sent = blocks.join(F.broadcast(self.leaves), "leaf").selectExpr("leaf", "explode(sequence(0, pages - 1)) AS page", "block")
-        tiles = sent.repartition(shuffle_partitions(queries.sparkSession), "leaf", "page").join(self.pages, ["leaf", "page"])
+        dimension, spark = self.dimension, queries.sparkSession
+        visit = partial(_visit_pages, self.tree, self.leaf_sizes, self.page_rows, visits, k)
+        blocks = _usable(queries).mapInArrow(visit, "leaf long, pages long, block binary")
+        sent = blocks.selectExpr("leaf", "explode(sequence(0, pages - 1)) AS page", "block")
+        tiles = sent.repartition(shuffle_partitions(spark), "leaf", "page").join(self.pages, ["leaf", "page"])
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            each = ((*page, block.as_py()) for batch in batches for page, block in zip(_pages_of(batch), batch["block"]))
-            return _best_matches(each, dimension, k)
+            pairs = (pair for batch in batches for pair in zip(_pages_of(batch), batch["block"]))
+            return _best_matches(((*page, block.as_py()) for page, block in pairs), dimension, k)
 
         return _ranked(tiles.mapInArrow(multiply, _MATCH_SCHEMA), k).select("query_id", "rank", "vec_id", "score")
 
@@ -153,22 +163,36 @@ def _file_under_leaves(tree: Broadcast, dimension: int, batches: Iterator[pa.Rec
     for batch in batches:
         vectors = _matrix(batch["embedding"], dimension)
         entries = to_blobs(_entries(batch["vec_id"].to_numpy(), vectors), np.arange(len(batch) + 1))
-        yield pa.record_batch({"leaf": tree.value.leaves_of(vectors), "entry": entries})
+        yield pa.record_batch({"leaf": tree.value.leaves_of(vectors), "id": batch["vec_id"], "entry": entries})
 
 
-def _visit_leaves(tree: Broadcast, dimension: int, visits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each leaf, blocks of the queries that visit it."""
+def _visit_pages(
+    tree: Broadcast, leaf_sizes: Broadcast, page_rows: int, visits: int, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each leaf, its number of pages and blocks of the queries that visit it."""
+    sizes = np.zeros(len(tree.value.children), np.int64)
+    sizes[list(leaf_sizes.value)] = list(leaf_sizes.value.values())
+
+    def route(vector: np.ndarray) -> Iterator[int]:
+        seen = 0
+        for turn, leaf in enumerate(tree.value.best_bins(vector)):
+            if turn >= visits and seen > k:
+                return
+            if sizes[leaf]:
+                seen += sizes[leaf]
+                yield leaf
+
     for batch in batches:
         for at in range(0, len(batch), _QUERIES_AT_ONCE):
             part = batch.slice(at, _QUERIES_AT_ONCE)
-            queries = _entries(part["vec_id"].to_numpy(), _matrix(part["embedding"], dimension))
-            routes = np.array([list(islice(tree.value.best_bins(vector), visits)) for vector in queries["vector"]])
-            by_leaf = stable_order(routes.ravel())
-            for order in np.array_split(by_leaf, math.ceil(len(by_leaf) / _PAIRS_AT_ONCE)):
-                leaves = routes.ravel()[order]
-                firsts = np.flatnonzero(changes(leaves))
-                blocks = to_blobs(queries[order // routes.shape[1]], np.append(firsts, len(order)))
-                yield pa.record_batch({"leaf": leaves[firsts], "block": blocks})
+            queries = _entries(part["vec_id"].to_numpy(), _matrix(part["embedding"], tree.value.centres.shape[1]))
+            routes = [np.fromiter(route(vector), np.int64) for vector in queries["vector"]]
+            visited, visitors = np.concatenate(routes), owners([len(leaves) for leaves in routes])
+            for order in np.array_split(stable_order(visited), len(visited) // _PAIRS_AT_ONCE + 1):
+                firsts = np.flatnonzero(changes(visited[order]))
+                leaves = visited[order[firsts]]
+                blocks = to_blobs(queries[visitors[order]], np.append(firsts, len(order)))
+                yield pa.record_batch({"leaf": leaves, "pages": -(sizes[leaves] // -page_rows), "block": blocks})
 
 
 def _pages_of(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
@@ -203,7 +227,8 @@ def _match_tile(leaf: int, page: np.ndarray, block: np.ndarray, k: int) -> pa.Ta
 
 
 def _first_of_each_query(matches: pa.Table, k: int) -> pa.Table:
-    distinct = matches.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max"), ("leaf", "min")])
+    pairs = matches.group_by(["query_id", "vec_id"], use_threads=False)
+    distinct = pairs.aggregate([("score", "max"), ("leaf", "min")])
     order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
     ordered = distinct.rename_columns(matches.column_names).sort_by(order)
     firsts = np.flatnonzero(changes(ordered["query_id"].to_numpy()))
