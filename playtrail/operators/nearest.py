@@ -7,49 +7,60 @@ from pyspark.sql import functions as F
 
 from playtrail.operators.joins import lookup
 from playtrail.operators.ranking import top_rows
-from playtrail.operators.sets import SIMILARITY, SLACK, count_shared, kind_of_set, members_by_kind
-from playtrail.session import shuffle_partitions
+from playtrail.operators.sets import SIMILARITY, SLACK, kind_of_set, meet_in_tiles
 from playtrail.sources.scratch import Scratch, materialize
 
-_PAIR = ["set_id", "size", "other_id", "other_size"]
+_MASK_BITS = 64
 
 
-def nearest_sets(members: DataFrame, count: int, min_shared: int = 2, max_reach: int = 1000) -> DataFrame:
+def nearest_sets(members: DataFrame, count: int, min_shared: int = 2) -> DataFrame:
     """Exactly the ``count`` most similar sets of every set, among those sharing ``min_shared`` elements.
 
     Returns ``set_id, rank_no, other_id, shared, similarity``; ties go to the smaller id.
 
     Similarity cannot exceed the ratio of two sizes. Sets therefore first meet only sets of about
     their own size. What they find there is a floor for their last place, and they go on to just
-    those sizes that could reach it. Elements in more than ``max_reach`` sets would make that
-    quadratic, so they are left out and accounted for afterwards. ``max_reach`` changes the cost,
-    never the result.
+    those sizes that could reach it.
+
+    A partner must share some number of elements, so it is also found without probing one fewer than
+    that, and a set leaves out its commonest. Every set notes in a bit mask which of the 64 commonest
+    elements it has, and the shared ones among those left out are counted from two masks. The pairs
+    that remain can still be quadratic in the reach of an element, and are spread in tiles.
     """
     with Scratch(members.sparkSession) as scratch:
         members = scratch.keep(members)
-        sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-        reaches = members.groupBy("element").agg(F.count("*").alias("reach"))
-        is_wide = F.col("reach") > max_reach
-        tagged, found = scratch.keep_and_measure(
-            lookup(lookup(members, sizes, ["set_id"], "inner"), reaches, ["element"]),
-            wide_rows=F.count_if(is_wide),
+        reaches = scratch.keep(members.groupBy("element").agg(F.count("*").alias("reach")))
+        commonest = top_rows(reaches, [], [F.desc("reach"), "element"], _MASK_BITS)
+        bits = commonest.selectExpr("element", "rank_no - 1 AS bit")
+        members = lookup(members, reaches.join(F.broadcast(bits), "element", "left"), ["element"])
+        sets = members.groupBy("set_id").agg(
+            F.count("*").alias("size"), kind_of_set(), F.sort_array(F.collect_list("bit")).alias("bits")
+        )
+        sets, found = scratch.keep_and_measure(
+            sets.where(F.col("size") >= min_shared).withColumn("band", _band(F.col("size"))),
             largest=F.coalesce(F.max("size"), F.lit(1)),
         )
-        narrow = tagged.where(~is_wide).withColumn("band", _band(F.col("size")))
+        # Of equal sets, only the first few can be in a list.
+        offered = top_rows(sets, ["kind"], ["set_id"], count + 1).withColumn("mask", _mask(F.col("bits")))
+        others = scratch.keep(
+            lookup(members, offered, ["set_id"], "inner").selectExpr(
+                "element", "reach", "band", "set_id AS other_id", "size AS other_size", "mask"
+            )
+        )
 
-        near_bands = F.expr("sequence(band - 1, band + 1)")
-        least_shared = F.col("shared") >= (1 if found["wide_rows"] else min_shared)
-        near = scratch.keep(_overlaps(narrow, near_bands, narrow).where(least_shared))
-        last_places = _best(near, count, min_shared).where(F.col("rank_no") == count)
-        floors = scratch.keep(last_places.select("set_id", (F.col("similarity") * SLACK).alias("floor")))
+        def best_partners(floors: DataFrame, bands: Column) -> DataFrame:
+            needed = F.greatest(F.ceil(F.expr("size * floor")), F.lit(min_shared)).cast("int")
+            left_out = _mask(F.slice("bits", 1, needed - 1))
+            seekers = floors.select("set_id", "size", left_out.alias("left_out"), bands.alias("bands"))
+            return _best(_overlaps(lookup(members, seekers, ["set_id"], "inner"), others), count, min_shared)
 
+        near_bands = F.expr("sequence(band - 1, band + 1)")
+        near = scratch.keep(best_partners(sets.withColumn("floor", F.lit(0.0)), near_bands))
+        floors = near.where(F.col("rank_no") == count).select("set_id", (F.col("similarity") * SLACK).alias("floor"))
         smallest = F.greatest(F.expr("size * floor"), F.lit(1))
         largest = F.least(F.expr("size / floor"), F.lit(found["largest"]))
         far_bands = F.array_except(F.sequence(_band(smallest), _band(largest)), near_bands)
-        pairs = near.unionByName(_overlaps(lookup(narrow, floors, ["set_id"]), far_bands, narrow))
-        if found["wide_rows"]:
-            pairs = _with_wide_elements(pairs, tagged.where(is_wide), floors, count, min_shared, scratch)
-        nearest = _best(pairs, count, min_shared)
+        nearest = _best(near.union(best_partners(lookup(sets, floors, ["set_id"]), far_bands)), count, min_shared)
         return materialize(nearest.select("set_id", "rank_no", "other_id", "shared", "similarity"))
 
 
@@ -57,62 +68,20 @@ def _band(size: Column) -> Column:
     return F.floor(F.log2(size))
 
 
-def _overlaps(probes: DataFrame, bands: Column, members: DataFrame) -> DataFrame:
-    """Count the elements that each probing set shares with the sets in some size bands."""
-    others = members.selectExpr("element", "band", "set_id AS other_id", "size AS other_size")
-    # A fixed number of partitions, because the join's work is far larger than its input suggests.
-    spread = probes.select("set_id", "size", "element", F.explode(bands).alias("band")).repartition(
-        shuffle_partitions(probes.sparkSession), "element", "band"
-    )
-    met = spread.join(others.hint("merge"), ["element", "band"]).where("set_id != other_id")
-    return met.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+def _mask(bits: Column) -> Column:
+    one = F.lit(1).cast("long")
+    return F.aggregate(bits, one - 1, lambda mask, bit: mask.bitwiseOR(F.call_function("shiftleft", one, bit)))
+
+
+def _overlaps(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Count the elements that each probing set shares with the sets in its size bands."""
+    probing = members.where("bit IS NULL OR getbit(left_out, bit) = 0")
+    probes = probing.select("set_id", "size", "left_out", "element", "reach", F.explode("bands").alias("band"))
+    met = meet_in_tiles(probes, others, ["element", "band"]).where("set_id != other_id")
+    shared = F.expr("count(*) + max(bit_count(left_out & mask)) AS shared")
+    return met.groupBy("set_id", "size", "other_id", "other_size").agg(shared)
 
 
 def _best(pairs: DataFrame, count: int, min_shared: int) -> DataFrame:
     scored = pairs.where(F.col("shared") >= min_shared).withColumn("similarity", F.expr(SIMILARITY))
     return top_rows(scored, ["set_id"], [F.desc("similarity"), "other_id"], count)
-
-
-def _with_wide_elements(
-    pairs: DataFrame, wide: DataFrame, floors: DataFrame, count: int, min_shared: int, scratch: Scratch
-) -> DataFrame:
-    """Complete the pairs that can still reach a list with the wide elements they share.
-
-    Sets with the same wide elements are of one kind, and overlaps are counted between kinds. Among
-    partners that share nothing else the smallest are the most similar, so only a few of each kind
-    need to be offered.
-    """
-    sets = wide.groupBy("set_id", "size").agg(kind_of_set(), F.count("*").alias("wide"))
-    sets = scratch.keep(sets)
-    kind_members = scratch.keep(members_by_kind(wide.select("set_id", "element", "reach"), sets))
-    others = sets.toDF("other_id", "other_size", "other_kind", "other_wide")
-
-    described = lookup(lookup(pairs, sets, ["set_id", "size"]), others, ["other_id", "other_size"])
-    hopeful = scratch.keep(
-        lookup(described, floors, ["set_id"])
-        .withColumn("most", F.expr("shared + least(zeroifnull(wide), zeroifnull(other_wide))"))
-        .where(f"most >= {min_shared} AND most / (size + other_size - most) >= zeroifnull(floor)")
-        .select(*_PAIR, "shared", "kind", "other_kind")
-    )
-
-    # A partner shares min_shared elements, so it is found without probing the very widest ones.
-    seekers = lookup(sets, floors, ["set_id"]).where(f"wide >= {min_shared} AND wide / size >= zeroifnull(floor)")
-    probes = lookup(kind_members, seekers.select("kind").distinct(), ["kind"], "left_semi")
-    widest = top_rows(probes, ["kind"], [F.desc("reach"), "element"], min_shared - 1)
-    met = probes.join(widest, ["kind", "element"], "left_anti").join(
-        kind_members.selectExpr("kind AS other_kind", "element"), "element"
-    )
-    kinds = ["kind", "other_kind"]
-    kind_pairs = met.select(*kinds).union(hopeful.select(*kinds).dropna()).distinct()
-    overlaps = scratch.keep(count_shared(kind_pairs, kind_members).withColumnRenamed("shared", "wide_shared"))
-
-    smallest_first = ["other_size", "other_id"]
-    offers = overlaps.join(top_rows(others, ["other_kind"], smallest_first, count + 1), "other_kind")
-    offered = seekers.join(top_rows(offers, ["kind", "wide_shared"], smallest_first, count + 1), "kind")
-    return (
-        lookup(hopeful, overlaps, kinds)
-        .select(*_PAIR, "shared", "wide_shared")
-        .unionByName(offered.where("set_id != other_id").select(*_PAIR, "wide_shared"), allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.expr("zeroifnull(max(shared)) + zeroifnull(max(wide_shared)) AS shared"))
-    )

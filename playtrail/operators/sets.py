@@ -5,10 +5,13 @@ Sets with the same elements are of one *kind*, so that copies are compared only
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import lookup
+from playtrail.session import shuffle_partitions
 
 # The Jaccard similarity of two sets.
 SIMILARITY = "shared / (size + other_size - shared)"
@@ -16,6 +19,8 @@ SIMILARITY = "shared / (size + other_size - shared)"
 # Widens a bound on the similarity by a hair, so that floating-point error cannot exclude a tie.
 SLACK = 1 - 1e-9
 
+_TILE_SIDE = 256
+
 
 def kind_of_set() -> Column:
     """An aggregate of 128 hash bits that is equal for groups with the same elements."""
@@ -24,11 +29,29 @@ def kind_of_set() -> Column:
 
 
 def members_by_kind(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``kind, element`` rows, taken from one set of every kind."""
-    examples = sets.groupBy("kind").agg(F.min("set_id").alias("set_id"))
+    """``kind, size, element`` rows, taken from one set of every kind."""
+    examples = sets.groupBy("kind", "size").agg(F.min("set_id").alias("set_id"))
     return lookup(members, examples, ["set_id"], "inner").drop("set_id")
 
 
+def meet_in_tiles(probes: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join two sides that both know the ``reach`` of their key: the most rows that either can have for it.
+
+    Both sides of a key are dealt into blocks of bounded size, and each pair of blocks is a join key of
+    its own. However far an element reaches, no task gets all of its pairs.
+    """
+    blocks = F.ceil(F.col("reach") / _TILE_SIDE)
+    keys = [*on, "probe_block", "other_block"]
+
+    def tiled(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+        dealt = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), blocks))
+        copies = dealt.withColumn(opposite, F.explode(F.sequence(F.lit(0), blocks - 1))).drop("reach")
+        # A fixed number of partitions, because the join's work is far larger than its input suggests.
+        return copies.repartition(shuffle_partitions(rows.sparkSession), *keys).hint("merge")
+
+    return tiled(probes, "probe_block", "other_block").join(tiled(others, "other_block", "probe_block"), keys)
+
+
 def count_shared(pairs: DataFrame, kind_members: DataFrame) -> DataFrame:
     """Add the exact number of ``shared`` elements to distinct pairs of ``kind`` and ``other_kind``."""
     elements = kind_members.select("kind", "element")

@@ -1,56 +1,33 @@
-"""Finding the pairs of sets above a Jaccard similarity with min-hash buckets."""
+"""Finding the pairs of sets above a Jaccard similarity by their rarest elements."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import lookup
 from playtrail.operators.ordered import running_sum, with_running
-from playtrail.operators.sets import SIMILARITY, SLACK, count_shared, kind_of_set, members_by_kind
-from playtrail.session import shuffle_partitions
+from playtrail.operators.sets import SIMILARITY, SLACK, count_shared, kind_of_set, meet_in_tiles, members_by_kind
 from playtrail.sources.scratch import Scratch, materialize
 
-# The number of pieces in which one set's elements are hashed or ordered.
+# The number of pieces in which one set's elements are ordered.
 _PIECES_PER_SET = 8
 
 
-def similar_set_pairs(
-    members: DataFrame, threshold: float, min_size: int, miss_rate: float = 0.01, max_bucket: int = 200
-) -> DataFrame:
-    """Pairs of sets with at least ``min_size`` elements and a similarity of at least ``threshold``.
+def similar_set_pairs(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """All pairs of sets with at least ``min_size`` elements and a similarity of at least ``threshold``.
 
-    Returns ``set_id, other_id, shared, similarity`` with the smaller id first. Candidates are checked
-    exactly, so no pair is wrong; a pair right at the threshold is missed with a probability of at
-    most ``miss_rate``. Sets in a bucket of more than ``max_bucket`` are matched by their rarest
-    elements instead, which misses nothing.
+    Returns ``set_id, other_id, shared, similarity`` with the smaller id first.
     """
     with Scratch(members.sparkSession) as scratch:
         members = scratch.keep(members)
-        sets, found = scratch.keep_and_measure(
-            members.groupBy("set_id").agg(kind_of_set(), F.count("*").alias("size")).where(F.col("size") >= min_size),
-            sets=F.count("*"),
-        )
-        kind_members = members_by_kind(members, sets)
-        bands, key_length = _banding(found["sets"], threshold, min_size, miss_rate)
-        buckets = scratch.keep(_min_hash_buckets(kind_members, bands, key_length))
-
-        is_crowded = F.col("count") > max_bucket
-        shared_buckets, found = scratch.keep_and_measure(
-            lookup(buckets, buckets.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner"),
-            crowded=F.count_if(is_crowded),
-        )
-        roomy = shared_buckets.where(~is_crowded)
-        candidates = _meet(roomy, roomy, "bucket", threshold)
-        if found["crowded"]:
-            crowd = shared_buckets.where(is_crowded).select("kind", "size").distinct()
-            crowd_members = scratch.keep(lookup(kind_members, crowd, ["kind"], "inner"))
-            candidates = candidates.union(_meet_on_rare_elements(crowd_members, threshold))
+        sets = members.groupBy("set_id").agg(kind_of_set(), F.count("*").alias("size"))
+        sets = scratch.keep(sets.where(F.col("size") >= min_size))
+        kind_members = scratch.keep(members_by_kind(members, sets))
+        candidates = scratch.keep(_meet_on_rare_elements(kind_members, threshold))
 
         copies = sets.selectExpr("kind", "size", "kind AS other_kind", "size AS other_size", "size AS shared")
-        checked = count_shared(candidates.distinct(), kind_members).unionByName(copies.distinct())
+        checked = count_shared(candidates, kind_members).unionByName(copies.distinct())
         pairs = (
             checked.withColumn("similarity", F.expr(SIMILARITY))
             .where(F.col("similarity") >= threshold)
@@ -62,58 +39,32 @@ def similar_set_pairs(
         return materialize(pairs)
 
 
-def _meet(smaller: DataFrame, larger: DataFrame, key: str, threshold: float) -> DataFrame:
-    """Pairs of kinds that share a key and are close enough in size, the smaller one first."""
-    return (
-        smaller.select(key, "kind", "size")
-        .join(larger.selectExpr(key, "kind AS other_kind", "size AS other_size"), key)
-        .where(f"struct(size, kind) < struct(other_size, other_kind) AND size / other_size >= {threshold}D")
-        .drop(key)
-    )
-
-
 def _meet_on_rare_elements(kind_members: DataFrame, threshold: float) -> DataFrame:
     """Candidates by prefix filtering, after Xiao et al., "Efficient Similarity Joins" (2008).
 
     With elements ordered from rare to common, two similar sets must share one among the first few of
-    each. The common elements that crowd a bucket thus bring no pair together.
+    each, so common elements bring no pair together. Nor can two sets share more than they do there and
+    what the shorter has left after the last match, which rules out most pairs before they are counted.
     """
-    frequencies = kind_members.groupBy("element").agg(F.count("*").alias("frequency"))
-    piece = F.struct("frequency", F.pmod(F.xxhash64("element"), _PIECES_PER_SET).alias("piece"))
+    reaches = kind_members.groupBy("element").agg(F.count("*").alias("reach"))
+    piece = F.struct("reach", F.pmod(F.xxhash64("element"), _PIECES_PER_SET).alias("piece"))
     placed = with_running(
-        lookup(kind_members, frequencies, ["element"]).withColumn("rarity", piece),
+        lookup(kind_members, reaches, ["element"]).withColumn("rarity", piece),
         ["kind"],
         ["rarity", "element"],
         F.col("rarity"),
         descending=True,
         remaining=running_sum(F.lit(1)),
-    )
-    remaining_share = F.col("remaining") / F.col("size")
+    ).select("element", "reach", "kind", "size", "remaining")
+    remaining_share = F.when(F.col("reach") > 1, F.col("remaining") / F.col("size"))
     as_smaller = placed.where(remaining_share >= SLACK * 2 * threshold / (1 + threshold))
     as_larger = placed.where(remaining_share >= SLACK * threshold)
-    return _meet(as_smaller, as_larger, "element", threshold)
-
-
-def _banding(set_count: int, threshold: float, min_size: int, miss_rate: float) -> tuple[int, int]:
-    """The number of bands, and of elements per bucket key; more sets need longer keys to keep buckets small."""
-    least_shared = 2 * min_size * threshold / (1 + threshold)
-    key_length = max(1, min(max(3, math.ceil(math.log(set_count + 1, 30))), int(least_shared / 2)))
-    collision = math.prod((least_shared - drawn) / (least_shared / threshold - drawn) for drawn in range(key_length))
-    return (math.ceil(math.log(miss_rate) / math.log1p(-collision)) if collision < 1 else 1), key_length
-
-
-def _min_hash_buckets(kind_members: DataFrame, bands: int, key_length: int) -> DataFrame:
-    """One ``bucket`` per kind and band.
-
-    A band deals the elements into bins and keeps the smallest hash of each. Its key thus stands for
-    several different elements, and one element that everybody has cannot fill a bucket.
-    """
-    partitions = shuffle_partitions(kind_members.sparkSession)
-    hashed = (
-        kind_members.repartition(partitions, "kind", F.pmod(F.xxhash64("element"), _PIECES_PER_SET))
-        .selectExpr("kind", "xxhash64(element) AS code", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr("kind", "band", "xxhash64(code, band) AS hash", f"pmod(hash, {key_length}) AS bin")
+    others = as_larger.toDF("element", "reach", "other_kind", "other_size", "other_remaining")
+    return (
+        meet_in_tiles(as_smaller, others, ["element"])
+        .where(f"struct(size, kind) < struct(other_size, other_kind) AND size / other_size >= {threshold}D")
+        .groupBy("kind", "size", "other_kind", "other_size")
+        .agg(F.expr("count(*) + min(least(remaining, other_remaining)) - 1 AS shared"))
+        .where(F.expr(SIMILARITY) >= threshold)
+        .drop("shared")
     )
-    smallest = (F.expr(f"zeroifnull(min(if(bin = {place}, hash, NULL)))") for place in range(key_length))
-    keyed = hashed.groupBy("kind", "band").agg(F.count("*").alias("size"), F.xxhash64(*smallest).alias("bucket"))
-    return keyed.select("kind", "size", "bucket")

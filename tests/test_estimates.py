@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
+from random import Random
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from playtrail.queries.affinity import approx_similar_listeners
 from playtrail.queries.behaviour import TRANSITION_COUNTS_SQL, track_flow_rank
 from playtrail.queries.estimates import approx_feed_delay_quantiles, approx_period_distincts
 from playtrail.queries.sql import FACT_SQL, FEED_ITEMS_SQL
-from tests.builders import rows_of
+from tests.builders import rows_of, utc, write_tables
 from tests.sql_comparison import sql_rows
 
 
@@ -44,7 +46,23 @@ def test_delay_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
             assert delays[low - 1] <= value <= delays[high - 1]
 
 
-def test_similar_listeners_are_exact_and_few_are_missed(spark, folder):
+@pytest.fixture
+def like_minded_folder(tmp_path):
+    """Listeners in five camps, who each play a hit and most of their camp's tracks."""
+    random = Random(1)
+    plays = [
+        (listener_id, utc("2024-01-01") + timedelta(minutes=minute), track_id)
+        for listener_id in range(100)
+        for minute, track_id in enumerate(
+            ["hit", "hit", None, *(f"{listener_id % 5}-{n}" for n in random.sample(range(40), random.randint(17, 35)))]
+        )
+    ]
+    return write_tables(tmp_path, plays=plays)
+
+
+@pytest.mark.parametrize("tables", ["like_minded_folder", "sample_folder"])
+def test_similar_listeners_are_exact_and_none_is_missed(spark, request, tables):
+    folder = request.getfixturevalue(tables)
     exact = sql_rows(
         folder,
         """WITH sets AS (
@@ -54,9 +72,8 @@ def test_similar_listeners_are_exact_and_few_are_missed(spark, folder):
            FROM sets a JOIN sets b USING (track_id) WHERE a.listener_id < b.listener_id
            GROUP BY a.listener_id, b.listener_id, a.size, b.size HAVING similarity >= 0.5""",
     )
-    found = rows_of(approx_similar_listeners(spark, folder))
-    assert set(found) <= set(exact)
-    assert len(found) >= 0.9 * len(exact)
+    assert exact
+    assert rows_of(approx_similar_listeners(spark, folder)) == sorted(exact)
 
 
 def test_flow_rank_is_within_one_percent_of_its_limit(spark, folder):

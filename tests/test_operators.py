@@ -28,6 +28,7 @@ from playtrail.operators.ranking import number_rows
 from playtrail.operators.similarity import similar_set_pairs
 from playtrail.session import session_settings
 from tests.builders import frame, rows_of
+from tests.task_log import watched_tasks
 
 KEYS = st.integers(0, 9)
 VALUES = st.tuples(st.none() | st.integers(0, 2), st.none() | st.integers(0, 2))
@@ -156,25 +157,37 @@ def jaccard(one, other):
     return len(one & other) / len(one | other)
 
 
-@pytest.mark.parametrize(("max_reach", "min_shared"), [(1000, 2), (25, 2), (8, 1), (0, 3)])
-def test_nearest_sets_are_exact_wherever_wide_elements_begin(spark, max_reach, min_shared):
+def nearest_by_brute_force(sets, count, min_shared):
+    expected = []
+    for key, own in sets.items():
+        partners = [other for other in sets if other != key and len(own & sets[other]) >= min_shared]
+        best = sorted(partners, key=lambda other: -jaccard(own, sets[other]))[:count]
+        for rank_no, other in enumerate(best, 1):
+            expected.append((key, rank_no, other, len(own & sets[other]), jaccard(own, sets[other])))
+    return expected
+
+
+@pytest.mark.parametrize("min_shared", [1, 2, 3])
+def test_nearest_sets_are_exact(spark, min_shared):
     random = Random(6)
     sets = {
         key: {int(random.paretovariate(0.4)) % 150 for _ in range(random.choice([0, 1, 2, 4, 8, 30, 200]))} | {-1}
         for key in range(120)
     }
     sets |= {key: {-1, -2} for key in range(120, 150)} | {150: {900, 901}, 151: set(range(900, 1000))}
-    expected = []
-    for key, own in sets.items():
-        partners = [other for other in sets if other != key and len(own & sets[other]) >= min_shared]
-        best = sorted(partners, key=lambda other: -jaccard(own, sets[other]))[:3]
-        for rank_no, other in enumerate(best, 1):
-            expected.append((key, rank_no, other, len(own & sets[other]), jaccard(own, sets[other])))
-    assert rows_of(nearest_sets(members_of(spark, sets), 3, min_shared, max_reach)) == expected
+    assert rows_of(nearest_sets(members_of(spark, sets), 3, min_shared)) == nearest_by_brute_force(sets, 3, min_shared)
+
+
+def test_no_task_gets_all_pairs_of_a_wide_element(spark):
+    random = Random(7)
+    sets = {key: {-1, -2, *random.sample(range(24), 3), 100 + key // 3} for key in range(1500)}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "24"}), watched_tasks(spark) as tasks:
+        nearest = nearest_sets(members_of(spark, sets), 5)
+    assert rows_of(nearest) == nearest_by_brute_force(sets, 5, 2)
+    assert max(task.produced for task in tasks) < len(sets) ** 2 / 4
 
 
-@pytest.mark.parametrize("max_bucket", [200, 1])
-def test_similar_pairs_are_exact_and_nearly_all_found_right_at_the_threshold(spark, max_bucket):
+def test_similar_pairs_are_all_found_right_at_the_threshold(spark):
     sets = {}
     for pair in range(100):
         sets[2 * pair] = {-1, *range(100 * pair, 100 * pair + 20)}
@@ -185,9 +198,8 @@ def test_similar_pairs_are_exact_and_nearly_all_found_right_at_the_threshold(spa
         for one, other in combinations(range(202), 2)
         if jaccard(sets[one], sets[other]) >= 0.5
     }
-    found = rows_of(similar_set_pairs(members_of(spark, sets), threshold=0.5, min_size=20, max_bucket=max_bucket))
-    assert set(found) <= expected and len(set(found)) == len(found)
-    assert len(found) >= 0.95 * len(expected)
+    found = rows_of(similar_set_pairs(members_of(spark, sets), threshold=0.5, min_size=20))
+    assert found == sorted(expected)
     assert (200, 201, 21, 1.0) in found
 
 
