@@ -115,7 +115,7 @@ def test_a_history_without_known_outcomes_gives_even_odds(spark):
 
 def test_tracks_that_later_follow_each_other_lie_close(spark, sample_folder):
     plays = read_table(spark, sample_folder, "plays")
-    vectors = dict(rows_of(track_vectors(plays.where(BEFORE_CUTOFF))))
+    vectors = dict(rows_of(track_vectors(plays.where(BEFORE_CUTOFF)), "track_id", "embedding"))
     later = rows_of(following_tracks(plays.where(f"NOT {BEFORE_CUTOFF}")), "track_id", "next_track_id")
     pairs = np.array([(vectors[a], vectors[b]) for a, b in later if a in vectors and b in vectors])
     first, second = pairs[:, 0], pairs[:, 1]
@@ -123,11 +123,19 @@ def test_tracks_that_later_follow_each_other_lie_close(spark, sample_folder):
     assert ((first * second).sum(axis=1) > (first * shuffled).sum(axis=1)).mean() >= 0.78
 
 
-def test_every_track_with_a_neighbour_gets_a_unit_vector(spark, awkward_folder):
-    vectors = dict(rows_of(models.track_embeddings(spark, awkward_folder)))
-    followed = rows_of(following_tracks(read_table(spark, awkward_folder, "plays")), "track_id", "next_track_id")
-    assert {track for pair in followed for track in pair} <= set(vectors)
-    assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-5)
+def test_every_played_track_gets_one_unit_vector(spark, folder):
+    tracks, vectors = zip(*rows_of(models.track_embeddings(spark, folder), "track_id", "embedding"))
+    played = sql_rows(folder, "SELECT DISTINCT track_id FROM plays WHERE track_id IS NOT NULL")
+    assert list(tracks) == sorted(track_id for (track_id,) in played)
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-5)
+
+
+def test_a_track_without_a_session_takes_its_listeners_taste_or_its_seed(spark):
+    plays = [(1, "01T10:00", "a"), (1, "01T10:03", "b"), (1, "09T10:00", "lone"), (2, "01T10:00", "unheard of")]
+    rows = frame(spark, "plays", [(listener, utc(f"2024-01-{time}"), track) for listener, time, track in plays])
+    _, vectors, origins = zip(*rows_of(track_vectors(rows)))
+    assert origins == ("sessions", "sessions", "listeners", "seed")
+    assert np.dot(vectors[0], vectors[2]) > 0.9 > np.dot(vectors[0], vectors[3])
 
 
 def test_listeners_stay_in_their_scene_on_later_plays(spark, sample_folder):
