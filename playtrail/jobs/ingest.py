@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -15,14 +15,14 @@ from playtrail.functions.clock import instant_literal
 from playtrail.jobs.audit import FAILURE, SKIP, START, SUCCESS, WHOLE_RUN, LoadAudit, describe_error
 from playtrail.jobs.recent import stored_recent_plays
 from playtrail.operators.merge import absent_rows, upsert
-from playtrail.plans.cursors import DEFAULT_RULE, CursorRule, passes_cursor, with_cursor
+from playtrail.plans.cursors import DEFAULT_RULE, CursorRule, passes_cursor, played_between, time_span, with_cursor
 from playtrail.plans.feed import FEED_ORDER, ITEM_COLUMNS, Feed, is_bad_page, parse_feed
 from playtrail.plans.normalize import LOAD_ORDER, table_rules
 from playtrail.schemas import PER_LISTENER, declared_schema
 from playtrail.session import run_together
 from playtrail.sources.landing import read_pages
 from playtrail.sources.scratch import Scratch
-from playtrail.sources.table import Notes, Staged, Version, conform
+from playtrail.sources.table import MOST_UNFOLDED, Notes, Staged, Version, conform
 from playtrail.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantine"
@@ -39,7 +39,6 @@ class CheckedFeed:
     feed: Feed
     item_count: int
     bad_page_count: int
-    last_page_id: int | None
 
 
 def check_pages(
@@ -59,7 +58,6 @@ def check_pages(
         parse_feed(landed).with_item_columns(*ITEM_COLUMNS).rows,
         item_count=F.count("item_pos"),
         bad_page_count=F.count_if(is_bad_page()),
-        last_page_id=F.max("page_id"),
         unlabelled=F.count_if(F.exists(F.array("page_id", *by), F.isnull)),
     )
     if figures.pop("unlabelled"):
@@ -88,12 +86,19 @@ class IngestRun:
         """Parse the pages and set the bad ones aside; see ``check_pages``."""
         return check_pages(self._warehouse, pages, self._scratch, strict, self._by)
 
-    def open_tables(self, names: Sequence[str] = LOAD_ORDER) -> None:
-        """Create the tables that are missing, and fix the versions that this run builds on."""
+    def open_tables(self, names: Sequence[str] = LOAD_ORDER, overwrite: bool = True) -> None:
+        """Create the tables that are missing, and fix the versions that this run builds on.
+
+        Without ``overwrite``, the run will only insert, and leave even the stored tracks as they are.
+        """
         for name in sorted(names, key=LOAD_ORDER.index):
             table = self._warehouse.table(name)
             with self._logging_failure(name):
                 table.create_if_missing(declared_schema(name, self._by))
+                if self._rules[name].overwritten:
+                    table.fold_updates(at_least=MOST_UNFOLDED)
+            if not overwrite:
+                self._rules[name] = replace(self._rules[name], overwritten=())
             self._bases[name] = table.current()
         if "plays" in self._bases and ("listener_id" in self._bases["plays"].schema.names) != bool(self._by):
             raise ValueError("the stored plays and this run differ in whether there is a history per listener")
@@ -110,40 +115,39 @@ class IngestRun:
         ``known_plays`` holds every stored key that an item can repeat; without it the stored plays
         of the items' time range are read.
         """
-        times = F.unix_micros("played_at")
-        items, span = self._scratch.keep_and_measure(items, first=F.min(times), last=F.max(times))
+        items, span = self._scratch.keep_and_measure(items, **time_span())
         if span["first"] is None:
             for name in self._bases:
                 self._record(name, SKIP, 0, "no item to load")
             return
 
-        stored = {name: self._warehouse.table(name).read(base) for name, base in self._bases.items() if name != "plays"}
-        if "plays" in self._bases:
-            stored["plays"] = self._plays_between(**span) if known_plays is None else known_plays
-        writes = {name: partial(self._stage, name, items, rows) for name, rows in stored.items()}
+        def stored(name: str) -> DataFrame:
+            if name == "plays" and known_plays is not None:
+                return played_between(known_plays, **span)
+            rows = self._warehouse.table(name).read(self._bases[name])
+            return played_between(rows, **span) if name == "plays" else rows
+
+        writes = {name: partial(self._stage, name, items, stored(name)) for name in self._bases}
         for name, write in run_together(self._warehouse.spark, writes).items():
             base = self._bases[name]
             with self._logging_failure(name):
                 staged, row_count = write.result()
-                kept_parts = () if self._rules[name].overwritten else base.parts
-                self._warehouse.table(name).publish(staged, base, kept_parts, notes)
+                self._warehouse.table(name).publish(staged, base, base.parts, notes)
             self._record(name, SUCCESS, row_count, "rows written" if row_count else "every key was stored already")
 
-    def _plays_between(self, first: int, last: int) -> DataFrame:
-        in_range = F.col("played_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        return self._warehouse.table("plays").read(self._bases["plays"]).where(in_range)
-
     def _stage(self, name: str, items: DataFrame, stored: DataFrame) -> tuple[Staged, int]:
-        """Write a table's next rows. The count is of keys inserted, and for an upsert also of keys matched."""
-        table, rule, schema = self._warehouse.table(name), self._rules[name], self._bases[name].schema
+        """Write what is new or changed. The count is of keys inserted, and for an upsert also of keys matched."""
+        table, rule, base = self._warehouse.table(name), self._rules[name], self._bases[name]
         batch = items.select(*rule.columns, *FEED_ORDER)
+        # Spark can broadcast the keys of a small batch, and then never shuffles the rest of the table.
+        matching = stored.join(batch, list(rule.keys), "left_semi")
         if not rule.overwritten:
-            staged = table.stage(conform(absent_rows(stored, batch, rule.keys, FEED_ORDER), schema))
+            staged = table.stage(conform(absent_rows(matching, batch, rule.keys, FEED_ORDER), base.schema))
             return staged, staged.row_count
         touched = Observation()
-        merged = upsert(stored, batch, rule.keys, rule.overwritten, FEED_ORDER)
-        counted = merged.observe(touched, F.expr("count_if(merge_action != 'untouched') AS keys"))
-        return table.stage(conform(counted, schema)), touched.get["keys"]
+        merged = upsert(matching, batch, rule.keys, rule.overwritten, FEED_ORDER)
+        changed = merged.observe(touched, F.count("*").alias("keys")).where("merge_action != 'matched'")
+        return table.stage_update(changed, rule.keys, base), touched.get["keys"]
 
     @contextmanager
     def _logging_failure(self, name: str) -> Iterator[None]:

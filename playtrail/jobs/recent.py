@@ -10,31 +10,33 @@ from pyspark.sql import DataFrame
 from playtrail.functions.clock import micros
 from playtrail.plans.cursors import CursorRule, recent_plays
 from playtrail.schemas import PER_LISTENER
-from playtrail.sources.table import LostHistoryError, Table, Version
+from playtrail.sources.scratch import Scratch
+from playtrail.sources.table import MOST_UNFOLDED, LostHistoryError, Table, Version
 
 
 def stored_recent_plays(
     plays: Table, version: Version, rule: CursorRule, by: Sequence[str] = PER_LISTENER
 ) -> DataFrame:
-    """The keys of ``recent_plays`` for one version of a table, reading as little of it as possible.
+    """Keys of one version of a table that include all of its ``recent_plays``, reading as little as possible.
 
-    The result is stored with the version it was derived from. If plays have only been appended
-    since, it is updated from those alone; otherwise it is derived anew. It is made from published
-    plays only, so a failed run cannot move a cursor.
+    They are a stored selection and the plays appended since, so a usual run writes nothing here. The
+    selection is renewed from those alone after a compaction or many appends, and from the whole table
+    only if plays were altered. It is made from published plays, so a failed run cannot move a cursor.
     """
     keys = [*by, "played_at"]
-    candidates = plays.read(version).select(*keys)
     if not version.parts:
-        return candidates
+        return plays.read(version).select(*keys)
 
-    recent = Table(plays.spark, f"{plays.path}_recent")
+    recent, candidates = Table(plays.spark, f"{plays.path}_recent"), None
     kept = recent.current()
     settings = {"overlap_micros": micros(rule.overlap), "keys": keys}
     if kept.notes.get("settings") == settings:
         source = plays.version(kept.notes["plays_version"])
-        if version.parts == source.parts:
-            return recent.read(kept)
         with suppress(LostHistoryError):
             candidates = recent.read(kept).unionByName(plays.read_added(source, version).select(*keys))
-    recent.replace(recent_plays(candidates, rule, by), notes={"plays_version": version.number, "settings": settings})
+            if version.extends(source) and len(version.parts) - len(source.parts) < MOST_UNFOLDED:
+                return candidates
+    with Scratch(plays.spark) as scratch:
+        ends = recent_plays(plays.read(version).select(*keys) if candidates is None else candidates, scratch, rule, by)
+        recent.replace(ends, notes={"plays_version": version.number, "settings": settings})
     return recent.read()

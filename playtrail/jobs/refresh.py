@@ -8,21 +8,19 @@ from string import Formatter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_date, month_start
+from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_clock, month_start
 from playtrail.jobs.audit import audited_refresh
-from playtrail.operators.joins import is_small
-from playtrail.operators.merge import overwrite_rows
+from playtrail.operators.joins import lookup
 from playtrail.plans.catalog import Catalog
-from playtrail.plans.fact import build_fact, fact_changes
+from playtrail.plans.fact import build_fact, changed_tracks, patch_fact
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.plans.periods import Period
 from playtrail.schemas import history_columns
-from playtrail.session import shuffle_partitions
+from playtrail.sources.scratch import Scratch
 from playtrail.sources.table import LostHistoryError, Notes, Version, month_name
 from playtrail.sources.warehouse import Warehouse
 
 FACT = "play_facts"
-FACT_CHANGES = "play_fact_changes"
 
 
 def refresh_table(warehouse: Warehouse, name: str, query: str | Callable[[Warehouse], DataFrame]) -> int:
@@ -46,58 +44,80 @@ def refresh_fact(warehouse: Warehouse, offset_hours: float = LOCAL_OFFSET_HOURS)
     return audited_refresh(warehouse, FACT, lambda: _rebuild_fact(warehouse, offset_hours))
 
 
+def replace_fact(warehouse: Warehouse, fact: DataFrame, notes: Notes | None = None) -> int:
+    """Store fact rows by month, in sorted files that each cover a short time, so that date filters skip most."""
+    by_time = fact.repartitionByRange("played_at")
+    return warehouse.table(FACT).replace(by_time, month_start("played_at"), notes, sort_by=["played_at"])
+
+
 def _rebuild_fact(warehouse: Warehouse, offset_hours: float) -> int:
     sources = _Sources(warehouse)
-    plays = sources.read("plays")
-    if is_small(plays):
-        # A small file is read by one task, which would otherwise write all the months in turn.
-        day = local_date("played_at", offset_hours)
-        plays = plays.repartitionById(shuffle_partitions(warehouse.spark), F.year(day) * 12 + F.month(day))
-    fact = build_fact(plays, Catalog.read(sources.read), offset_hours)
-    return warehouse.table(FACT).replace(fact, month_start("played_at"), sources.notes(offset_hours))
+    fact = build_fact(sources.read("plays"), Catalog.read(sources.read), offset_hours)
+    return replace_fact(warehouse, fact, sources.notes(offset_hours))
 
 
 def update_fact(warehouse: Warehouse, offset_hours: float = LOCAL_OFFSET_HOURS) -> int:
     """Make the fact equal to a rebuild by merging only what changed, and return the number of such rows.
 
-    They are also left in ``play_fact_changes``. The fact is rebuilt whole instead if there is none
-    with this offset, if plays were altered rather than added, or if the old files are gone.
+    The months with changes are read, patched and written once, and a second update finds nothing to do.
+    The fact is rebuilt whole instead if there is none with this offset, if plays were altered rather
+    than added, or if the old files are gone.
     """
 
     def write() -> int:
         try:
-            changes, notes = _changes_since_last_refresh(warehouse, offset_hours)
+            return _merge_changes(warehouse, offset_hours)
         except LostHistoryError:
             return _rebuild_fact(warehouse, offset_hours)
-        row_count = warehouse.table(FACT_CHANGES).replace(changes, month_start("played_at"), notes)
-        merge_fact_changes(warehouse)
-        return row_count
 
     return audited_refresh(warehouse, FACT, write)
 
 
-def _changes_since_last_refresh(warehouse: Warehouse, offset_hours: float) -> tuple[DataFrame, Notes]:
-    notes = warehouse.table(FACT).current().notes
+def _merge_changes(warehouse: Warehouse, offset_hours: float) -> int:
+    table = warehouse.table(FACT)
+    notes = table.current().notes
     if notes.get("offset_hours") != offset_hours:
         raise LostHistoryError(f"there is no fact with an offset of {offset_hours} hours")
     before, now = _Sources(warehouse, notes["sources"]), _Sources(warehouse)
-    added = warehouse.table("plays").read_added(before.versions["plays"], now.versions["plays"])
-    changes = fact_changes(now.read("plays"), added, Catalog.read(before.read), Catalog.read(now.read), offset_hours)
-    return changes, now.notes(offset_hours)
-
-
-def merge_fact_changes(warehouse: Warehouse) -> None:
-    """Merge the stored changes into the fact by key, rewriting only their months. Safe to repeat."""
-    table = warehouse.table(FACT_CHANGES)
-    version = table.current()
-    changes = table.read(version).drop("change_type")
-    keys = [*history_columns(changes), "played_at"]
-    warehouse.table(FACT).rewrite_months(
-        {part.month for part in version.parts},
-        lambda stored: overwrite_rows(stored, changes, keys),
-        month_start("played_at"),
-        version.notes,
-    )
+    added, tracks = now.changes_since(before)
+    with Scratch(warehouse.spark) as scratch:
+        tracks, catalog = scratch.keep(tracks), Catalog.read(now.read)
+        of_new_tracks = lookup(now.read("plays"), tracks.where("was_missing"), ["track_id"], "left_semi")
+        old_plays = of_new_tracks.join(added, [*history_columns(added), "played_at"], "left_anti")
+        found = scratch.keep(build_fact(old_plays, catalog, offset_hours))
+        touched = (
+            lookup(table.read(), tracks, ["track_id"], "left_semi")
+            .select("played_at")
+            .union(found.select("played_at"))
+            .union(added.select(local_clock("played_at", offset_hours)))
+        )
+        per_month = dict(touched.groupBy(month_start("played_at")).count().collect())
+
+        def merge(stored: DataFrame) -> DataFrame:
+            merged = patch_fact(stored, tracks, found).unionByName(build_fact(added, catalog, offset_hours))
+            return merged.repartitionByRange("played_at")
+
+        months, notes = set(map(month_name, per_month)), now.notes(offset_hours, before)
+        table.rewrite_months(months, merge, month_start("played_at"), notes, sort_by=["played_at"])
+    return sum(per_month.values())
+
+
+def read_fact_changes(warehouse: Warehouse) -> DataFrame:
+    """The fact rows that the last update added or altered, with ``change_type`` ``insert`` or ``update``.
+
+    After a rebuild all rows count as inserted.
+    """
+    version = warehouse.table(FACT).current()
+    fact, notes = warehouse.table(FACT).read(version), version.notes
+    if not notes.get("updated_from"):
+        return fact.withColumn("change_type", F.lit("insert"))
+    added, tracks = _Sources(warehouse, notes["sources"]).changes_since(_Sources(warehouse, notes["updated_from"]))
+    keys = [*history_columns(fact), "played_at"]
+    added = added.withColumn("played_at", local_clock("played_at", notes["offset_hours"]))
+    marked = lookup(fact, added.selectExpr(*keys, "'insert' AS inserted"), keys)
+    marked = lookup(marked, tracks.selectExpr("track_id", "'update' AS updated"), ["track_id"])
+    typed = marked.select(*fact.columns, F.coalesce("inserted", "updated").alias("change_type"))
+    return typed.where("change_type IS NOT NULL")
 
 
 def read_fact(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
@@ -121,6 +141,13 @@ class _Sources:
         self._tables[name].require_files(self.versions[name].parts)
         return self._tables[name].read(self.versions[name])
 
-    def notes(self, offset_hours: float) -> Notes:
-        numbers = {name: version.number for name, version in self.versions.items()}
-        return {"sources": numbers, "offset_hours": offset_hours}
+    def changes_since(self, earlier: _Sources) -> tuple[DataFrame, DataFrame]:
+        """The plays that were added, and the ``changed_tracks``."""
+        added = self._tables["plays"].read_added(earlier.versions["plays"], self.versions["plays"])
+        return added, changed_tracks(Catalog.read(earlier.read), Catalog.read(self.read))
+
+    def numbers(self) -> dict[str, int]:
+        return {name: version.number for name, version in self.versions.items()}
+
+    def notes(self, offset_hours: float, earlier: _Sources | None = None) -> Notes:
+        return {"sources": self.numbers(), "offset_hours": offset_hours, "updated_from": earlier and earlier.numbers()}

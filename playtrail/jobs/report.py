@@ -37,8 +37,8 @@ def write_report(
     """Replace the six report tables from the fact table, and return their numbers of rows.
 
     The period is ``start`` to ``end`` or, without them, the month up to ``today``. Listeners without
-    a play in it get no rows. The tables go to ``output``, by default the same warehouse, and none
-    is published unless all were written.
+    a play in it get no rows. The tables go to ``output``, by default the same warehouse.
+    ``read_report`` finds the old report or the new one, wherever the job may stop.
     """
     output = output or warehouse
     today = today or local_today(warehouse.table(FACT).current().notes.get("offset_hours", LOCAL_OFFSET_HOURS))
@@ -62,10 +62,15 @@ def write_report(
         return output.replace_tables(results)
 
 
+def read_report(output: Warehouse) -> dict[str, DataFrame]:
+    """The six tables of the last report that was written completely."""
+    return output.read_together(SUMMARY)
+
+
 def read_overview(output: Warehouse) -> DataFrame:
     """The written summary with each listener's one top track, which is null if no track has a name."""
-    summary = output.read(SUMMARY)
+    tables = read_report(output)
+    summary, winners = tables[SUMMARY], tables[TOP_TRACKS].where("rank_no = 1")
     by = history_columns(summary)
-    winners = output.read(TOP_TRACKS).where("rank_no = 1")
     named = winners.selectExpr(*by, "track_id top_track_id", "track_name top_track_name", "plays top_track_plays")
     return lookup(summary, named, by)

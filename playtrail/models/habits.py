@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_clock
-from playtrail.sources.scratch import Scratch
+from playtrail.sources.scratch import materialize
 
 _HOURS = range(24)
 
@@ -41,16 +41,15 @@ def hour_profiles(plays: DataFrame, min_plays: int = 20, offset_hours: float = L
 
 def habit_segments(profiles: DataFrame, segments: int = 5, seed: int = 0) -> HabitSegments:
     """Cluster hour profiles with k-means. ``distance`` is Euclidean, to the mean of the listener's segment."""
-    scratch = Scratch(profiles.sparkSession)
-    profiles, found = scratch.keep_and_measure(profiles, listeners=F.count("*"))
-    if found["listeners"]:
+    profiles = materialize(profiles)
+    if not profiles.isEmpty():
         points = profiles.withColumn("features", array_to_vector("profile"))
         assigned = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="cluster_no").fit(points).transform(points)
     else:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
 
     means = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
-    centres = scratch.keep(
+    centres = materialize(
         assigned.groupBy("cluster_no").agg(F.count("*").alias("listener_count"), F.expr(f"array({means}) AS centre"))
     )
     # One row per segment.

@@ -8,17 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of rows before running anything; for a plain scan, that of its files."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark knows before running anything that these rows are within its broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
-
-
 def lookup(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a side that has at most one row per key. A null key matches a null key.
 
@@ -39,10 +28,8 @@ def lookup(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left
 def salted_lookup(rows: DataFrame, side: DataFrame, on: Sequence[str], salts: int) -> DataFrame:
     """A left ``lookup`` for streams with state, whose joins Spark never splits.
 
-    Unless the side is small enough to be broadcast, each key's rows are dealt over ``salts`` copies of it.
+    Each key's rows are dealt over ``salts`` copies of the side.
     """
-    if is_small(side):
-        return lookup(rows, side, on)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = side.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return lookup(dealt, copies, [*on, "_salt"]).drop("_salt")

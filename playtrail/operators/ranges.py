@@ -19,13 +19,13 @@ from playtrail.sources.scratch import Scratch, materialize
 _DEEPENING = 6
 
 
-def with_enclosing_blocks(rows: DataFrame, position: str, top_level: int) -> DataFrame:
+def with_enclosing_blocks(rows: DataFrame, position: str, top_level: int | str) -> DataFrame:
     """Repeat each row for the ``level, block`` that holds its position on every level."""
     levels = rows.selectExpr("*", f"explode(sequence(0, {top_level})) AS level")
     return levels.selectExpr("*", f"shiftright({position}, level) AS block")
 
 
-def with_covering_blocks(rows: DataFrame, first: str, last: str, top_level: int) -> DataFrame:
+def with_covering_blocks(rows: DataFrame, first: str, last: str, top_level: int | str) -> DataFrame:
     """Repeat each row for the ``level, block`` pairs that make up its range from ``first`` to ``last``.
 
     These are the blocks that lie inside the range and have no parent that does. Below the top level

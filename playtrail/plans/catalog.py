@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from playtrail.operators.joins import follow, is_small, lookup
+from playtrail.operators.joins import follow, lookup
 from playtrail.schemas import SCHEMAS
 
 DETAIL_COLUMNS = (
@@ -50,15 +50,11 @@ class Catalog:
 
         With ``keep_unknown_ids``, the id at which it breaks is kept.
 
-        Tables that Spark will broadcast are joined to the rows one by one, with no shuffle at all.
-        Larger ones are joined to each other first, so that the rows are shuffled once instead of thrice.
+        The three tables are joined to each other first, so that the rows meet one join instead of three.
+        Adaptive execution broadcasts the result if it turns out to be small.
         """
         step = _attach if keep_unknown_ids else follow
-        tracks = self._needed("tracks")
-        if all(map(is_small, (self.tracks, self.albums, self.artists))):
-            described = self._add_album_and_artist(step(rows, tracks, "track_id"), step)
-        else:
-            described = step(rows, self._add_album_and_artist(tracks, step), "track_id")
+        described = step(rows, self._add_album_and_artist(self._needed("tracks"), step), "track_id")
         return described.selectExpr(*(name for name in rows.columns if name != "track_id"), *DETAIL_COLUMNS)
 
     def _add_album_and_artist(self, rows: DataFrame, step: Callable[..., DataFrame]) -> DataFrame:

@@ -15,6 +15,7 @@ from playtrail.operators.merge import first_per_key
 from playtrail.operators.ordered import running_max, with_even_slices, with_running
 from playtrail.plans.feed import FEED_ORDER, Feed, is_bad_page
 from playtrail.schemas import PER_LISTENER
+from playtrail.sources.scratch import Scratch, materialize
 
 PLAY_KEY = ("listener_id", "played_at")
 
@@ -59,15 +60,32 @@ def latest_plays(plays: DataFrame, by: Sequence[str] = PER_LISTENER) -> DataFram
     return plays.groupBy(*by).agg(F.max("played_at").alias("last_played_at"))
 
 
-def recent_plays(plays: DataFrame, rule: CursorRule = DEFAULT_RULE, by: Sequence[str] = PER_LISTENER) -> DataFrame:
-    """The end of each history: all plays after its cursor, and a few just before.
+def recent_plays(
+    plays: DataFrame, scratch: Scratch, rule: CursorRule = DEFAULT_RULE, by: Sequence[str] = PER_LISTENER
+) -> DataFrame:
+    """The end of each history: its plays from the cursor on.
 
     These rows give the same cursors as the whole table and hold every key that a passing item can
-    repeat. They lie in the last two time slots in use, a limit that Spark applies before it shuffles.
+    repeat. Plays meet their cursor by history and time slot, so no task gets a whole history, and
+    those before the earliest cursor are not read.
     """
-    slot = time_slot("played_at", rule.overlap + timedelta(milliseconds=1))
-    age = F.dense_rank().over(Window.partitionBy(*by).orderBy(F.desc("_slot")))
-    return plays.withColumn("_slot", slot).withColumn("_age", age).where("_age <= 2").drop("_slot", "_age")
+    width = rule.overlap + timedelta(milliseconds=1)
+    ends = latest_plays(plays, by).withColumn("cursor", _before(F.col("last_played_at"), rule.overlap))
+    slots = F.explode(F.sequence(time_slot("cursor", width), time_slot("last_played_at", width)))
+    cursors, span = scratch.keep_and_measure(ends.select(*by, "cursor", slots.alias("slot")), **time_span("cursor"))
+    slotted = played_between(plays, span["first"]).withColumn("slot", time_slot("played_at", width))
+    return lookup(slotted, cursors, [*by, "slot"], "inner").where("played_at >= cursor").select(*plays.columns)
+
+
+def time_span(instant: str = "played_at") -> dict[str, Column]:
+    """Aggregates for the ``first`` and ``last`` instant in microseconds, as ``played_between`` takes them."""
+    return {"first": F.min(F.unix_micros(instant)), "last": F.max(F.unix_micros(instant))}
+
+
+def played_between(plays: DataFrame, first: int | None, last: int | None = None) -> DataFrame:
+    """The plays in a range that reaches the scan; none without a ``first``, and all from it on without a ``last``."""
+    later = plays.where(F.col("played_at") >= F.timestamp_micros(F.lit(first).cast("long")))
+    return later if last is None else later.where(F.col("played_at") <= F.timestamp_micros(F.lit(last)))
 
 
 def listener_cursors(
@@ -97,7 +115,9 @@ def with_cursor(
     return lookup(items, latest_plays(plays, by), by).withColumn("cursor", cursor).drop("last_played_at")
 
 
-def page_cursors(pages: DataFrame, plays: DataFrame, rule: CursorRule = DEFAULT_RULE) -> DataFrame:
+def page_cursors(
+    pages: DataFrame, plays: DataFrame, rule: CursorRule = DEFAULT_RULE, by: Sequence[str] = PER_LISTENER
+) -> DataFrame:
     """Add the ``cursor`` that each page would meet if every page were loaded by a run of its own.
 
     No page has to wait for the one before it. Once a listener has a play, any newer item passes,
@@ -109,15 +129,15 @@ def page_cursors(pages: DataFrame, plays: DataFrame, rule: CursorRule = DEFAULT_
     )
     starts = (
         pages.where(loads_first_play)
-        .select("listener_id", "page_id")
-        .unionByName(plays.select(*PLAY_KEY), allowMissingColumns=True)
-        .groupBy("listener_id")
+        .select(*by, "page_id")
+        .unionByName(plays.select(*by, "played_at"), allowMissingColumns=True)
+        .groupBy(*by)
         .agg(F.min("page_id").alias("first_page_id"), F.max("played_at").alias("last_stored"))
     )
     newest_loaded = F.expr("if(last_stored IS NOT NULL OR page_id >= first_page_id, newest_played_at, NULL)")
     progressed = with_running(
-        lookup(with_even_slices(pages, "page_id", "page_range"), starts, PER_LISTENER),
-        PER_LISTENER,
+        lookup(with_even_slices(pages, "page_id", "page_range"), starts, by),
+        by,
         ["page_id"],
         F.col("page_range"),
         include_current=False,
@@ -127,9 +147,11 @@ def page_cursors(pages: DataFrame, plays: DataFrame, rule: CursorRule = DEFAULT_
     return progressed.select(*pages.columns, cursor.alias("cursor"))
 
 
-def items_after_page_cursors(feed: Feed, plays: DataFrame, rule: CursorRule = DEFAULT_RULE) -> DataFrame:
+def items_after_page_cursors(
+    feed: Feed, plays: DataFrame, rule: CursorRule = DEFAULT_RULE, by: Sequence[str] = PER_LISTENER
+) -> DataFrame:
     """The items that pass when the cursor moves on after every page."""
-    cursors = page_cursors(feed.pages, plays, rule).select("page_id", "cursor")
+    cursors = page_cursors(feed.pages, plays, rule, by).select("page_id", "cursor")
     return lookup(feed.items, cursors, ["page_id"]).where(passes_cursor()).drop("cursor")
 
 
@@ -138,10 +160,18 @@ def item_outcomes(items: DataFrame, plays: DataFrame, now: datetime, rule: Curso
 
     ``other_track_kept`` marks an item that lost its instant to a play of a different track.
     """
-    recent = recent_plays(plays, rule)
-    delivered = items.select(*FEED_ORDER, *PLAY_KEY, "track_id")
+    with Scratch(items.sparkSession) as scratch:
+        delivered = with_cursor(items.select(*FEED_ORDER, *PLAY_KEY, "track_id"), plays, now, rule)
+        delivered = delivered.withColumn("passed_at", F.when(passes_cursor(), F.col("played_at")))
+        delivered, span = scratch.keep_and_measure(delivered, **time_span("passed_at"))
+        stored = played_between(plays, **span).join(delivered.where(passes_cursor()), list(PLAY_KEY), "left_semi")
+        return materialize(_judge_items(delivered, stored))
+
+
+def _judge_items(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     # A stored play has no place in the feed, and so sorts before every item of its key.
-    holders = first_per_key(delivered.unionByName(recent, allowMissingColumns=True), PLAY_KEY, FEED_ORDER)
+    rivals = delivered.unionByName(stored, allowMissingColumns=True).select(*FEED_ORDER, *PLAY_KEY, "track_id")
+    holders = first_per_key(rivals, PLAY_KEY, FEED_ORDER)
     holders = holders.select(*PLAY_KEY, F.struct(*FEED_ORDER, "track_id").alias("holder"))
     outcome = (
         F.when(~passes_cursor(), "too_old")
@@ -149,7 +179,7 @@ def item_outcomes(items: DataFrame, plays: DataFrame, now: datetime, rule: Curso
         .when(F.expr("holder.page_id = page_id AND holder.item_pos = item_pos"), "new")
         .otherwise("repeat")
     )
-    judged = lookup(with_cursor(delivered, recent, now, rule), holders, PLAY_KEY).withColumn("outcome", outcome)
+    judged = lookup(delivered, holders, PLAY_KEY).withColumn("outcome", outcome)
     return judged.select(
         *FEED_ORDER,
         "listener_id",
@@ -162,11 +192,11 @@ def item_outcomes(items: DataFrame, plays: DataFrame, now: datetime, rule: Curso
 
 def poll_outcomes(feed: Feed, plays: DataFrame, rule: CursorRule = DEFAULT_RULE) -> DataFrame:
     """The cursor, status and counts that each page would give as an ingest run of its own."""
-    recent = recent_plays(plays.select(*PLAY_KEY), rule)
-    pages = page_cursors(feed.pages, recent, rule)
+    pages = materialize(page_cursors(feed.pages.drop("body"), plays, rule))
     passed = lookup(feed.items, pages.select("page_id", "cursor"), ["page_id"]).where(passes_cursor())
+    span = passed.agg(*time_span().values()).first()
     first_pages = passed.groupBy(*PLAY_KEY).agg(F.min("page_id").alias("page_id"))
-    inserted = first_pages.join(recent, list(PLAY_KEY), "left_anti")
+    inserted = first_pages.join(played_between(plays, *span), list(PLAY_KEY), "left_anti")
     events = (
         pages.select("page_id", "listener_id", "cursor", is_bad_page().alias("is_bad"), "item_count")
         .unionByName(passed.selectExpr("page_id", "true AS passed"), allowMissingColumns=True)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS, calendar_columns, local_clock, utc_clock
 from playtrail.operators.joins import lookup
-from playtrail.plans.catalog import Catalog
+from playtrail.operators.merge import overwrite_rows
+from playtrail.plans.catalog import DETAIL_COLUMNS, Catalog
 from playtrail.schemas import PER_LISTENER, history_columns
-from playtrail.sources.scratch import materialize
 
 
 def build_fact(plays: DataFrame, catalog: Catalog, offset_hours: float = LOCAL_OFFSET_HOURS) -> DataFrame:
@@ -27,28 +27,26 @@ def newest_first(fact: DataFrame) -> DataFrame:
     return fact.orderBy(*history_columns(fact), F.desc("played_at"))
 
 
-def fact_changes(
-    plays: DataFrame,
-    added_plays: DataFrame,
-    old_catalog: Catalog,
-    new_catalog: Catalog,
-    offset_hours: float = LOCAL_OFFSET_HOURS,
-) -> DataFrame:
-    """The fact rows that a load adds or alters, with ``change_type`` ``insert`` or ``update``.
-
-    ``plays`` includes ``added_plays``. An old play changes exactly when the details of its track do,
-    so the two catalogs are compared rather than two facts.
-    """
+def changed_tracks(old_catalog: Catalog, new_catalog: Catalog) -> DataFrame:
+    """The ``track_id`` and new ``details`` of every track whose fact rows differ, and whether it ``was_missing``."""
     before, after = (
         catalog.details().select("track_id", F.struct("*").alias(name))
-        for name, catalog in (("before", old_catalog), ("after", new_catalog))
+        for name, catalog in (("before", old_catalog), ("details", new_catalog))
     )
-    changed = materialize(before.join(after, "track_id", "full").where("NOT before <=> after").select("track_id"))
-    keys = [*history_columns(plays), "played_at"]
-    altered = lookup(plays, changed, ["track_id"], "left_semi").join(added_plays, keys, "left_anti")
-    updates = build_fact(altered, new_catalog, offset_hours).withColumn("change_type", F.lit("update"))
-    inserts = build_fact(added_plays, new_catalog, offset_hours).withColumn("change_type", F.lit("insert"))
-    return updates.unionByName(inserts)
+    changed = before.join(after, "track_id", "full").where("NOT before <=> details")
+    return changed.select("track_id", "details", F.isnull("before").alias("was_missing"))
+
+
+def patch_fact(fact: DataFrame, tracks: DataFrame, found: DataFrame) -> DataFrame:
+    """Give fact rows the details of their ``changed_tracks``.
+
+    A row whose track was missing does not say which one that was. ``found`` holds those that are known
+    now, and only the few rows without a track are compared with it.
+    """
+    known = lookup(fact.where("track_id IS NOT NULL"), tracks, ["track_id"])
+    patched = {name: F.expr(f"if(was_missing IS NULL, {name}, details.{name})") for name in DETAIL_COLUMNS}
+    unknown = overwrite_rows(fact.where("track_id IS NULL"), found, [*history_columns(fact), "played_at"])
+    return known.withColumns(patched).select(*fact.columns).unionByName(unknown)
 
 
 def enrich_plays(plays: DataFrame, catalog: Catalog, offset_hours: float = LOCAL_OFFSET_HOURS) -> DataFrame:

@@ -1,59 +1,28 @@
 """Answering many report requests at once, each with its own listener and dates.
 
-Equal requests are answered once. Plays meet periods by an equality join on listener and week, so a
-play is never compared with all of its listener's requests.
+The ends of a listener's periods cut their calendar into *segments*, and every period is a run of those.
+Plays are counted per segment, once, and never meet a period. Periods are answered from aligned blocks of
+segments, so the work grows with the plays plus the periods, not with their product.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_date
-from playtrail.functions.measures import floor_div, total, whole_minutes
+from playtrail.functions.measures import total, whole_minutes
 from playtrail.operators.joins import lookup
 from playtrail.operators.ranges import top_entries_of_ranges, with_covering_blocks, with_enclosing_blocks
-from playtrail.operators.ranking import top_rows
 from playtrail.plans.catalog import Catalog
 from playtrail.plans.periods import resolve_requests
 from playtrail.plans.report import SUMMARY_COLUMNS, TOP_LIST_LENGTH, with_changes
-from playtrail.sources.scratch import Scratch, materialize
+from playtrail.sources.scratch import materialize
 
 _PERIOD_KEY = ["listener_id", "period_start", "period_end"]
-_WEEK_KEY = ["listener_id", "week"]
-_LIST_KEY = [*_PERIOD_KEY, "list_name"]
-_LONGEST_BLOCK_LEVEL = 6
-
-
-def _week(day: Column | str) -> Column:
-    return floor_div(F.unix_date(day), 7)
-
-
-def _distinct_periods(resolved: DataFrame, dated: DataFrame, first_day: str) -> DataFrame:
-    """Each period once, with the ``first`` and ``last`` date from ``first_day`` on that the history can hold."""
-    history = dated.agg(F.min("played_date").alias("first"), F.max("played_date").alias("last"))
-    periods = resolved.where("period_start IS NOT NULL").select(*_PERIOD_KEY, "prev_start").distinct()
-    overlapping = lookup(periods, history, []).where(f"{first_day} <= last AND period_end >= first")
-    return overlapping.withColumns({"first": F.greatest(first_day, "first"), "last": F.least("period_end", "last")})
-
-
-def _by_week(periods: DataFrame) -> DataFrame:
-    return periods.withColumn("week", F.explode(F.sequence(_week("first"), _week("last"))))
-
-
-def _requested(dated: DataFrame, period_weeks: DataFrame) -> DataFrame:
-    return lookup(dated, period_weeks.select(*_WEEK_KEY).distinct(), _WEEK_KEY, "left_semi")
-
-
-def _as_entries(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each row twice: as an entry of the ``track`` list and of the ``artist`` list."""
-    both = "stack(2, 'track', track_id, track_name, 'artist', artist_id, artist_name)"
-    return catalog.describe(rows).selectExpr("*", f"{both} AS (list_name, entry_id, entry_name)")
-
-
-def _dated(plays: DataFrame, offset_hours: float) -> DataFrame:
-    played_date = local_date("played_at", offset_hours)
-    return plays.select("listener_id", "track_id", played_date.alias("played_date"), _week(played_date).alias("week"))
+_BLOCK_KEY = ["listener_id", "level", "block"]
+_SEGMENT = ["listener_id", "top_level", "segment"]
+_LONGEST_BLOCK_LEVEL = 5
 
 
 def requested_summaries(
@@ -61,44 +30,48 @@ def requested_summaries(
 ) -> DataFrame:
     """The summary of every request whose listener played something in its period.
 
-    A track counts for a period on the one day on which it is played without having been played
-    earlier in that period. Tracks and artists can therefore be summed up per day and day last heard,
-    which leaves a number of rows that the calendar bounds, however much a listener plays.
+    A track that is played in a segment counts there for the periods that start after the segment in
+    which it was last heard. That is a range of starts, so it is booked on the blocks that cover the
+    range. A period then reads running totals, up to its end, from the blocks that hold its start.
     """
-    resolved, dated = resolve_requests(requests), _dated(plays, offset_hours)
-    period_weeks = materialize(_by_week(_distinct_periods(resolved, dated, "prev_start")))
-    heard = (
-        _as_entries(_requested(dated, period_weeks), catalog)
-        .groupBy(*_WEEK_KEY, "list_name", "entry_id", "played_date")
-        .agg(F.sum("duration_ms").alias("ms"))
-    )
-    earlier_days = Window.partitionBy("listener_id", "list_name", "entry_id").orderBy("played_date")
-    cells = (
-        heard.withColumn("last_heard", F.lag("played_date").over(earlier_days))
-        .groupBy(*_WEEK_KEY, "played_date", "last_heard")
-        .agg(
-            F.expr("sum(if(list_name = 'track', ms, 0)) AS ms"),
-            F.expr("count(if(list_name = 'track', entry_id, NULL)) AS tracks"),
-            F.expr("count(if(list_name = 'artist', entry_id, NULL)) AS artists"),
+    resolved = resolve_requests(requests)
+    both = "stack(2, true, period_start, period_end, false, prev_start, period_start - 1) AS (is_current, first, last)"
+    spans, per_track = _count_by_segment(resolved.selectExpr(*_PERIOD_KEY, both), plays, offset_hours)
+
+    heard = _as_entries(per_track, catalog).groupBy(*_SEGMENT, "list_name", "entry_id")
+    in_order = Window.partitionBy("listener_id", "list_name", "entry_id").orderBy("segment")
+    amounts = ["plays", "ms", "tracks", "artists"]
+    bookings = (
+        heard.agg(F.sum("count").alias("count"), F.sum(F.expr("count * duration_ms")).alias("length"))
+        .withColumn("since", F.lag("segment", default=-1).over(in_order) + 1)
+        .selectExpr("*", "bigint(list_name = 'track') AS is_track", "bigint(entry_id IS NOT NULL) AS is_stored")
+        .selectExpr(
+            *_SEGMENT,
+            f"""stack(2, 0, is_track * count, is_track * length, 0L, 0L,
+                         since, 0L, 0L, is_stored * is_track, is_stored * (1 - is_track))
+                AS (since, {', '.join(amounts)})""",
         )
+        .groupBy(*_SEGMENT, "since")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+    )
+    booked = with_covering_blocks(bookings, "since", "segment", "top_level").groupBy(*_BLOCK_KEY, "segment")
+    readings = with_enclosing_blocks(spans, "first", "top_level").withColumnRenamed("last", "segment")
+    so_far = Window.partitionBy(*_BLOCK_KEY).orderBy("segment")
+    totals = (
+        booked.agg(*(F.sum(name).alias(name) for name in amounts))
+        .unionByName(readings, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
+        .where("is_current IS NOT NULL")
     )
 
-    measures = []
-    for prefix, side, start in (("", ">=", "period_start"), ("prev_", "<", "prev_start")):
-        inside = f"played_date {side} period_start"
-        is_first = f"{inside} AND (last_heard IS NULL OR last_heard < {start})"
+    measures = [total(F.expr("if(is_current, plays, 0)")).alias("plays")]
+    for prefix, side in (("", "is_current"), ("prev_", "NOT is_current")):
         measures += [
-            whole_minutes(total(F.expr(f"if({inside}, ms, 0)"))).alias(f"{prefix}minutes_listened"),
-            F.expr(f"sum(if({is_first}, tracks, 0)) AS {prefix}track_count"),
-            F.expr(f"sum(if({is_first}, artists, 0)) AS {prefix}artist_count"),
+            whole_minutes(total(F.expr(f"if({side}, ms, 0)"))).alias(f"{prefix}minutes_listened"),
+            total(F.expr(f"if({side}, tracks, 0)")).alias(f"{prefix}track_count"),
+            total(F.expr(f"if({side}, artists, 0)")).alias(f"{prefix}artist_count"),
         ]
-    summaries = (
-        cells.join(period_weeks, _WEEK_KEY)
-        .where("played_date BETWEEN prev_start AND period_end")
-        .groupBy(*_PERIOD_KEY)
-        .agg(F.max("played_date").alias("last_date"), *measures)
-        .where("last_date >= period_start")
-    )
+    summaries = totals.groupBy(*_PERIOD_KEY).agg(*measures).where("plays > 0")
     answered = lookup(resolved, with_changes(summaries, _PERIOD_KEY), _PERIOD_KEY, "inner")
     return answered.select("request_id", "listener_id", *SUMMARY_COLUMNS)
 
@@ -109,49 +82,61 @@ def requested_top_lists(
     catalog: Catalog,
     length: int = TOP_LIST_LENGTH,
     offset_hours: float = LOCAL_OFFSET_HOURS,
-    many_periods: int = 32,
 ) -> DataFrame:
-    """The most played named tracks and artists of every request; ties go to the smaller id.
+    """The most played named tracks and artists of every request; ties go to the smaller id."""
+    resolved = resolve_requests(requests)
+    periods = resolved.selectExpr(*_PERIOD_KEY, "period_start AS first", "period_end AS last")
+    spans, per_track = _count_by_segment(periods, plays, offset_hours)
 
-    Counting each period on its own reads a play once for every period that holds it. The periods of
-    listeners with more than ``many_periods`` share counts per block of days instead, with the same result.
-    """
-    resolved, dated = resolve_requests(requests), _dated(plays, offset_hours)
-    periods = _distinct_periods(resolved, dated, "period_start")
-    demand = periods.groupBy("listener_id").agg((F.count("*") > many_periods).alias("has_many"))
-    period_weeks, found = Scratch(plays.sparkSession).keep_and_measure(
-        _by_week(lookup(periods, demand, ["listener_id"])), has_many=F.bool_or("has_many")
+    block = [*_BLOCK_KEY, "list_name"]
+    entries = _as_entries(per_track, catalog).where("entry_name IS NOT NULL")
+    counts = with_enclosing_blocks(entries, "segment", "top_level").groupBy(*block, "entry_id", "entry_name")
+    covers = with_covering_blocks(spans, "first", "last", "top_level").selectExpr(
+        *_PERIOD_KEY, "level", "block", "explode(array('track', 'artist')) AS list_name"
     )
-    lists = _lists_one_by_one(dated, catalog, period_weeks.where("NOT has_many"), length)
-    if found["has_many"]:
-        lists = lists.unionByName(_lists_from_blocks(dated, catalog, period_weeks.where("has_many"), length))
+    plays_per_block = counts.agg(F.sum("count").alias("plays"))
+    lists = top_entries_of_ranges(plays_per_block, covers, block, [*_PERIOD_KEY, "list_name"], length)
     answered = resolved.join(lists, _PERIOD_KEY)
     return answered.select("request_id", "list_name", "rank_no", "entry_id", "entry_name", "plays")
 
 
-def _lists_one_by_one(dated: DataFrame, catalog: Catalog, period_weeks: DataFrame, length: int) -> DataFrame:
-    per_track = (
-        dated.join(period_weeks, _WEEK_KEY)
-        .where("played_date BETWEEN period_start AND period_end")
-        .groupBy(*_PERIOD_KEY, "track_id")
-        .count()
-    )
-    entries = _as_entries(per_track, catalog).where("entry_name IS NOT NULL")
-    counts = entries.groupBy(*_LIST_KEY, "entry_id", "entry_name").agg(F.sum("count").alias("plays"))
-    return top_rows(counts, _LIST_KEY, [F.desc("plays"), "entry_id"], length)
-
-
-def _lists_from_blocks(dated: DataFrame, catalog: Catalog, period_weeks: DataFrame, length: int) -> DataFrame:
-    block = ["listener_id", "list_name", "level", "block"]
-    per_day = _requested(dated, period_weeks).groupBy("listener_id", "played_date", "track_id").count()
-    entries = _as_entries(per_day, catalog).where("entry_name IS NOT NULL")
-    counts = (
-        with_enclosing_blocks(entries, "unix_date(played_date)", _LONGEST_BLOCK_LEVEL)
-        .groupBy(*block, "entry_id", "entry_name")
-        .agg(F.sum("count").alias("plays"))
+def _count_by_segment(spans: DataFrame, plays: DataFrame, offset_hours: float) -> tuple[DataFrame, DataFrame]:
+    """The distinct spans, with segments for their ``first`` and ``last`` dates, and the plays per segment and track.
+
+    Spans outside the history are left out. ``top_level`` is that of the listener's longest blocks.
+    """
+    dated = plays.select("listener_id", "track_id", local_date("played_at", offset_hours).alias("day"))
+    history = dated.agg(F.min("day").alias("earliest"), F.max("day").alias("latest"))
+    inside = lookup(spans.distinct(), history, []).where("first <= latest AND last >= earliest")
+    clipped = {"first": F.greatest("first", "earliest"), "last": F.least("last", "latest")}
+    spans = materialize(inside.withColumns(clipped).select(*spans.columns))
+
+    # A listener has at most one cut for each day of the history.
+    steps = spans.selectExpr("listener_id", "stack(2, first, 1, last + 1, -1) AS (day, step)")
+    in_order = Window.partitionBy("listener_id").orderBy("day")
+    cut_count = F.count("*").over(Window.partitionBy("listener_id"))
+    cuts = materialize(
+        steps.groupBy("listener_id", "day")
+        .agg(F.sum("step").alias("step"))
+        .select(
+            "listener_id",
+            "day",
+            (F.row_number().over(in_order) - 1).alias("segment"),
+            F.least(F.log2(cut_count - 1).cast("int"), F.lit(_LONGEST_BLOCK_LEVEL)).alias("top_level"),
+            F.when(F.sum("step").over(in_order) > 0, F.lead("day").over(in_order) - 1).alias("asked_until"),
+        )
     )
-    periods = period_weeks.where(F.col("week") == _week("first"))
-    covers = with_covering_blocks(periods, "unix_date(first)", "unix_date(last)", _LONGEST_BLOCK_LEVEL).selectExpr(
-        *_PERIOD_KEY, "level", "block", "explode(array('track', 'artist')) AS list_name"
+    firsts = cuts.selectExpr("listener_id", "day AS first", "segment AS first_segment", "top_level")
+    lasts = cuts.selectExpr("listener_id", "day - 1 AS last", "segment - 1 AS last_segment")
+    runs = lookup(lookup(spans, firsts, ["listener_id", "first"]), lasts, ["listener_id", "last"])
+    days = cuts.selectExpr(*_SEGMENT, "explode(sequence(day, asked_until)) AS day")
+    return (
+        runs.drop("first", "last").withColumnsRenamed({"first_segment": "first", "last_segment": "last"}),
+        lookup(dated, days, ["listener_id", "day"], "inner").groupBy(*_SEGMENT, "track_id").count(),
     )
-    return top_entries_of_ranges(counts, covers, block, _LIST_KEY, length)
+
+
+def _as_entries(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each row twice: as an entry of the ``track`` list and of the ``artist`` list."""
+    both = "stack(2, 'track', track_id, track_name, 'artist', artist_id, artist_name)"
+    return catalog.describe(rows).selectExpr("*", f"{both} AS (list_name, entry_id, entry_name)")

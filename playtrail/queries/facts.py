@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS
 from playtrail.jobs.audit import REFRESH_LOG
 from playtrail.jobs.ingest import ingest
-from playtrail.jobs.refresh import FACT_CHANGES, read_fact, refresh_fact, refresh_table, update_fact
+from playtrail.jobs.refresh import read_fact, read_fact_changes, refresh_fact, refresh_table, update_fact
 from playtrail.plans.catalog import Catalog
 from playtrail.plans.fact import build_fact, in_listener_zones, newest_first
 from playtrail.plans.normalize import LOAD_ORDER
@@ -43,7 +43,7 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str, now: datetime =
     refresh_fact(warehouse)
     ingest(warehouse, read_table(spark, data_dir, "feed_pages"), now=now)
     update_fact(warehouse)
-    return warehouse.read(FACT_CHANGES)
+    return read_fact_changes(warehouse)
 
 
 FACT_INCREMENTAL_REFRESH_SQL = f"""

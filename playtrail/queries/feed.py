@@ -19,8 +19,9 @@ from playtrail.sources.warehouse import read_table
 def feed_page_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Check every page and quarantine the bad ones; with ``strict``, fail if there is one."""
     pages = read_table(spark, data_dir, "feed_pages")
-    checked = check_pages(trial_warehouse(spark, data_dir), pages, Scratch(spark), strict)
-    return checked.feed.pages.select("page_id", "listener_id", "copies", "status", "item_count")
+    with Scratch(spark) as scratch:
+        checked = check_pages(trial_warehouse(spark, data_dir), pages, scratch, strict)
+        return materialize(checked.feed.pages.select("page_id", "listener_id", "copies", "status", "item_count"))
 
 
 FEED_PAGE_VALIDATION_SQL = f"""

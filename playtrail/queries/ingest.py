@@ -18,7 +18,7 @@ from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.queries.common import NOW, land_feed, trial_warehouse
 from playtrail.queries.sql import BACKFILLED_SQL, FEED_ITEMS_SQL, INGESTED_SQL, ITEM_CURSORS_SQL
 from playtrail.schemas import ONE_HISTORY
-from playtrail.sources.scratch import Scratch
+from playtrail.sources.scratch import Scratch, materialize
 from playtrail.sources.table import Table, Version
 from playtrail.sources.warehouse import read_table
 
@@ -144,9 +144,10 @@ def tracks_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, "tracks")
     values = F.struct("track_name", "popularity")
     before = warehouse.read("tracks").select("track_id", values.alias("before"))
-    checked = check_pages(warehouse, read_table(spark, data_dir, "feed_pages"), Scratch(spark))
-    backfill(warehouse, checked, tables=["tracks"])
-    written, sent = warehouse.read("tracks"), checked.feed.items.groupBy("track_id").count()
+    with Scratch(spark) as scratch:
+        checked = check_pages(warehouse, read_table(spark, data_dir, "feed_pages"), scratch)
+        backfill(warehouse, checked, tables=["tracks"])
+        written, sent = warehouse.read("tracks"), materialize(checked.feed.items.groupBy("track_id").count())
     action = merge_action(F.col("before"), F.when(F.isnotnull("count"), values))
     compared = written.join(before, "track_id", "left").join(sent, "track_id", "left")
     return compared.select(*written.columns, action.alias("merge_action"))
@@ -169,9 +170,10 @@ def plays_backfill_merge(spark: SparkSession, data_dir: str, now: datetime = NOW
     warehouse = trial_warehouse(spark, data_dir, "plays")
     plays = warehouse.table("plays")
     before = plays.current()
-    checked = check_pages(warehouse, read_table(spark, data_dir, "feed_pages"), Scratch(spark))
-    backfill(warehouse, checked, tables=["plays"])
-    first_pages = checked.feed.items.groupBy(*PLAY_KEY).agg(F.min("page_id").alias("page_id"))
+    with Scratch(spark) as scratch:
+        checked = check_pages(warehouse, read_table(spark, data_dir, "feed_pages"), scratch)
+        backfill(warehouse, checked, tables=["plays"])
+        first_pages = materialize(checked.feed.items.groupBy(*PLAY_KEY).agg(F.min("page_id").alias("page_id")))
     inserted = with_cursor(plays.read_added(before).join(first_pages, list(PLAY_KEY)), plays.read(before), now)
     return inserted.select(
         "listener_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -40,13 +41,23 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Make a new file appear with its whole content; raise ``FileExistsError`` if it is there."""
-        draft = Location(self._spark, f"{self.path.getParent().toString()}/_draft-{uuid4().hex}")
-        stream = self.file_system.create(draft.path, False)
+    def write_text(self, text: str) -> None:
+        """Create or overwrite a small file. A reader may find it half written."""
+        stream = self.file_system.create(self.path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self.file_system.rename(draft.path, self.path):
-            raise FileExistsError(self.uri())
+
+    def publish_text(self, text: str) -> None:
+        """Make a new file appear with its whole content. Of several writers, all but one get ``FileExistsError``."""
+        draft = Location(self._spark, f"{self.path.getParent().toString()}/_draft-{uuid4().hex}")
+        draft.write_text(text)
+        try:
+            if self.file_system.getScheme() == "file":
+                # A rename would overwrite here, whereas a link is refused if the name is taken.
+                os.link(draft.path.toUri().getPath(), self.path.toUri().getPath())
+            elif not self.file_system.rename(draft.path, self.path):
+                raise (FileExistsError if self.exists() else OSError)(f"could not publish {self.uri()}")
+        finally:
+            self.file_system.delete(draft.path, False)

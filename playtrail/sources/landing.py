@@ -18,8 +18,9 @@ _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.S
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
-    """Add pages to a landing folder, for example to load an archive again."""
-    pages.select(*_PAGE_SCHEMA.names).write.options(**_WRITE_OPTIONS).json(folder, mode="append")
+    """Add pages to a landing folder, for example to load an archive again. One account's need no listener."""
+    fields = [name for name in _PAGE_SCHEMA.names if name in pages.columns]
+    pages.select(*fields).write.options(**_WRITE_OPTIONS).json(folder, mode="append")
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:

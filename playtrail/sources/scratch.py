@@ -6,8 +6,8 @@ of iterative jobs stays short, and Spark plans the next step with the true size
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -17,23 +17,19 @@ from playtrail.session import PARQUET_SETTINGS, session_settings
 from playtrail.sources.files import Location
 
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_SCOPE_PROPERTY = "playtrail.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playtrail-"))
-    return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir`` or, where that is unset, one in Spark's SQL warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/") if folder else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/playtrail-{label}-{uuid4().hex}"
+    """A path in the shared folder that nothing has used before. It belongs to the open ``scratch_scope``, if any."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
+    return f"{parent}/playtrail-{label}-{uuid4().hex}"
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: Column) -> dict[str, Any]:
@@ -56,24 +52,49 @@ class Scratch:
         self._spark = spark
         self._own_folder = fresh_folder(spark, "scratch")
 
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._own_folder}/{uuid4().hex}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and return them as read from storage."""
         return self.keep_and_measure(rows)[0]
 
     def keep_and_measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``keep``, and also return the given aggregates without another pass over the rows."""
-        path = f"{self._own_folder}/{uuid4().hex}"
+        path = self.new_path()
         measured = write_parquet(rows, path, **metrics)
         return self._spark.read.schema(rows.schema).parquet(path), measured
 
+    def discard(self) -> None:
+        """Remove the folder with all that was kept in it."""
+        folder = Location(self._spark, self._own_folder)
+        folder.file_system.delete(folder.path, True)
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        folder = Location(self._spark, self._own_folder)
-        folder.file_system.delete(folder.path, True)
+        self.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once for a result that outlives the call. Like a checkpoint, the files stay."""
+    """Compute rows once for a result that outlives the call. The files stay until their ``scratch_scope`` ends."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, all intermediate files of the work that this thread started in it.
+
+    Results are lazy and may rest on such files, so write or collect them inside the block. Outside any
+    scope the files stay, like Spark's own checkpoints.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with Scratch(spark) as scope:
+        context.setLocalProperty(_SCOPE_PROPERTY, scope.new_path())
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)

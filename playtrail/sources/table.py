@@ -2,31 +2,39 @@
 
 Spark writes each batch to a new folder under ``data``. A small numbered file under ``_versions``
 then lists the folders that make up the table. Readers follow the latest such file, so they never
-see a write that failed or is still running, and an append does not rewrite earlier rows. No file
-is ever changed or deleted.
+see a write that failed or is still running, and neither an append nor an update of some keys rewrites
+earlier rows. No data or version file is ever changed or deleted.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, field, replace
 from datetime import date
 from itertools import pairwise
 from typing import Any, NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from playtrail.operators.merge import first_per_key, overwrite_rows
 from playtrail.sources.files import Location
 from playtrail.sources.scratch import write_parquet
 
 # What a writer stores along with its rows and in the same step, such as its progress.
 Notes = Mapping[str, Any]
 
+# How many small writes a job lets pile up before it folds them in, should no compaction do so first.
+MOST_UNFOLDED = 64
+
 _MONTH_FOLDER = "year_month"
+# Stored with updates; it is smaller for later ones.
+_AGE = StructField("update_age", LongType())
 
 
 class MissingTableError(FileNotFoundError):
@@ -42,10 +50,14 @@ class LostHistoryError(LookupError):
 
 
 class Part(NamedTuple):
-    """A folder of rows, and the ``YYYY-MM`` that they all belong to if it is known."""
+    """A folder of rows, and the ``YYYY-MM`` that they all belong to if it is known.
+
+    The rows of an update take the place of all earlier ones with their keys.
+    """
 
     path: str
     month: str | None = None
+    is_update: bool = False
 
     def may_hold(self, months: Collection[str]) -> bool:
         """Whether rows of any of these months can be in the folder."""
@@ -61,10 +73,16 @@ class Version:
     parts: tuple[Part, ...] = ()
     notes: Notes = field(default_factory=dict)
     is_compaction: bool = False
+    keys: tuple[str, ...] = ()
+
+    @property
+    def updates(self) -> list[Part]:
+        """The folders of updates that are not folded in yet."""
+        return [part for part in self.parts if part.is_update]
 
     def extends(self, earlier: Version) -> bool:
         """Whether rows have only been appended since the earlier version."""
-        return set(earlier.parts) <= set(self.parts)
+        return set(self.updates) <= set(earlier.parts) <= set(self.parts)
 
     def parts_outside(self, months: Collection[str]) -> list[Part]:
         """The folders that hold no rows of these months."""
@@ -79,6 +97,7 @@ class Staged:
     parts: tuple[Part, ...] = ()
     row_count: int = 0
     is_compaction: bool = False
+    keys: tuple[str, ...] = ()
 
 
 def month_name(day: date) -> str:
@@ -87,7 +106,7 @@ def month_name(day: date) -> str:
 
 
 class Table:
-    """A versioned table in a folder, meant for one writer at a time and any number of readers."""
+    """A versioned table in a folder. Any number of jobs may read or append; other writes go one at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -95,14 +114,16 @@ class Table:
 
     def current(self) -> Version:
         """The latest version; its number is 0 if the table does not exist."""
-        name = Location(self.spark, f"{self.path}/_versions/*.json").last_matching_name()
-        return self.version(int(name.removesuffix(".json"))) if name else Version()
+        number = self._recent_number()
+        while self._version_file(number + 1).exists():
+            number += 1
+        return self.version(number) if number else Version()
 
     def version(self, number: int) -> Version:
         """The version with the given number."""
         stored = json.loads(self._version_file(number).read_text())
-        parts = tuple(Part(*part) for part in stored["parts"])
-        return Version(number, StructType.fromJson(stored["schema"]), parts, stored["notes"], stored["is_compaction"])
+        schema, parts = StructType.fromJson(stored["schema"]), tuple(Part(*part) for part in stored["parts"])
+        return Version(number, schema, parts, stored["notes"], stored["is_compaction"], tuple(stored.get("keys", ())))
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -142,10 +163,17 @@ class Table:
         """The rows of some of a version's folders."""
         if version.schema is None:
             raise MissingTableError(f"there is no table at {self.path}")
-        paths = [self._locate(part) for part in parts]
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in version.schema))
-        return self.spark.read.schema(version.schema).parquet(*paths, recursiveFileLookup=True)
+        parts = list(parts)
+        rows = self._scan(version.schema, [part for part in parts if not part.is_update])
+        if updates := [part for part in parts if part.is_update]:
+            latest = first_per_key(self._scan(StructType([*version.schema, _AGE]), updates), version.keys, [_AGE.name])
+            return overwrite_rows(rows, latest.drop(_AGE.name), version.keys).select(*version.schema.names)
+        return rows
+
+    def _scan(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return self.spark.read.schema(schema).parquet(*map(self._locate, parts), recursiveFileLookup=True)
 
     def stage(self, rows: DataFrame, month: Column | None = None, sort_by: Iterable[Column | str] = ()) -> Staged:
         """Write rows where no reader looks. ``month`` is a date column that files them by month."""
@@ -159,6 +187,20 @@ class Table:
         names = Location(self.spark, f"{self.path}/{folder}/{_MONTH_FOLDER}=*").matching_names()
         return Staged(rows.schema, tuple(Part(f"{folder}/{name}", name.split("=")[1]) for name in names), row_count)
 
+    def stage_update(self, rows: DataFrame, keys: Sequence[str], base: Version, month: Column | None = None) -> Staged:
+        """Like ``stage``, for one row per non-null key that is new or changed. A key must stay in its month."""
+        staged = self.stage(conform(rows, base.schema).withColumn(_AGE.name, F.lit(-base.number).cast("long")), month)
+        parts = tuple(part._replace(is_update=True) for part in staged.parts)
+        return Staged(base.schema, parts, staged.row_count, keys=tuple(keys))
+
+    def fold_updates(self, month: Column | None = None, at_least: int = 1) -> None:
+        """Rewrite the months that have updates, or a table not filed by month, once ``at_least`` have piled up."""
+        base = self.current()
+        if len(base.updates) >= at_least:
+            months = {part.month for part in base.updates}
+            staged = self.stage(self.read(base, months).hint("rebalance"), month)
+            self.publish(replace(staged, is_compaction=True), base, base.parts_outside(months))
+
     def publish(self, staged: Staged, base: Version, keep: Iterable[Part] = (), notes: Notes | None = None) -> None:
         """Make the staged rows and the kept folders of ``base`` the next version, in one step."""
         stored = {
@@ -166,24 +208,31 @@ class Table:
             "parts": [*keep, *staged.parts],
             "notes": {**base.notes, **(notes or {})},
             "is_compaction": staged.is_compaction,
+            "keys": staged.keys or base.keys,
         }
         try:
             self._version_file(base.number + 1).publish_text(json.dumps(stored))
         except FileExistsError as error:
             raise WriteConflictError(f"{self.path} was changed by another writer") from error
+        with suppress(Py4JJavaError):
+            self._pointer().write_text(str(base.number + 1))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
-        """Add rows, in the stored schema if the table exists. Returns their number."""
+        """Add rows, in the stored schema if the table exists, after those of any other writer. Returns their number."""
         schema = self.current().schema
         staged = self.stage(conform(rows, schema) if schema else rows)
-        base = self.current()
-        self.publish(staged, base, base.parts, notes)
-        return staged.row_count
-
-    def replace(self, rows: DataFrame, month: Column | None = None, notes: Notes | None = None) -> int:
+        while True:
+            base = self.current()
+            with suppress(WriteConflictError):
+                self.publish(staged, base, base.parts, notes)
+                return staged.row_count
+
+    def replace(
+        self, rows: DataFrame, month: Column | None = None, notes: Notes | None = None, sort_by: Sequence[str] = ()
+    ) -> int:
         """Create the table or replace it whole. Returns the number of rows."""
         base = self.current()
-        staged = self.stage(rows, month)
+        staged = self.stage(rows, month, sort_by)
         self.publish(staged, base, notes=notes)
         return staged.row_count
 
@@ -193,13 +242,14 @@ class Table:
         rewrite: Callable[[DataFrame], DataFrame],
         month: Column,
         notes: Notes | None = None,
+        sort_by: Sequence[str] = (),
     ) -> int:
         """Replace the rows of some months, and any not filed by month, with ``rewrite`` of those rows.
 
         The other months are neither read nor written. Returns the number of rows written.
         """
         base = self.current()
-        staged = self.stage(conform(rewrite(self.read(base, months)), base.schema), month)
+        staged = self.stage(conform(rewrite(self.read(base, months)), base.schema), month, sort_by)
         self.publish(staged, base, base.parts_outside(months), notes)
         return staged.row_count
 
@@ -227,6 +277,17 @@ class Table:
     def _locate(self, part: Part) -> str:
         return f"{self.path}/{part.path}" if part.path.startswith("data/") else part.path
 
+    def _pointer(self) -> Location:
+        return Location(self.spark, f"{self.path}/_versions/latest")
+
+    def _recent_number(self) -> int:
+        """Where to start looking for the latest version. The pointer may lag, be missing or be half written."""
+        pointer = self._pointer()
+        with suppress(Py4JJavaError, ValueError):
+            return int(pointer.read_text()) if pointer.exists() else 0
+        name = Location(self.spark, f"{self.path}/_versions/*.json").last_matching_name()
+        return int(name.removesuffix(".json")) if name else 0
+
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:012d}.json")
 

@@ -11,6 +11,8 @@ from playtrail.schemas import SCHEMAS
 from playtrail.session import run_together
 from playtrail.sources.table import Table
 
+_COMPANIONS = "written with"
+
 
 class Warehouse:
     """The versioned tables under one root folder, each in a subfolder of its name."""
@@ -28,14 +30,26 @@ class Warehouse:
         return self.table(name).read()
 
     def replace_tables(self, contents: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Write several tables side by side and return their row counts. None is published unless all are written."""
+        """Write several tables side by side and return their row counts. None is published unless all are written.
+
+        The first is published last, and notes the versions of the others for ``read_together``.
+        """
         writes = {name: partial(self.table(name).stage, rows) for name, rows in contents.items()}
         written = {name: write.result() for name, write in run_together(self.spark, writes).items()}
-        for name, staged in written.items():
-            table = self.table(name)
-            table.publish(staged, table.current())
+        bases = {name: self.table(name).current() for name in written}
+        first, *others = written
+        for name in others:
+            self.table(name).publish(written[name], bases[name])
+        companions = {name: bases[name].number + 1 for name in others}
+        self.table(first).publish(written[first], bases[first], notes={_COMPANIONS: companions})
         return {name: staged.row_count for name, staged in written.items()}
 
+    def read_together(self, first: str) -> dict[str, DataFrame]:
+        """A table and those that ``replace_tables`` wrote with it, all from one write that was completed."""
+        version = self.table(first).current()
+        companions = {name: self.table(name).version(n) for name, n in version.notes.get(_COMPANIONS, {}).items()}
+        return {name: self.table(name).read(state) for name, state in {first: version, **companions}.items()}
+
     def import_tables(self, folder: str, names: Iterable[str]) -> None:
         """Create tables as copies of the ``<name>.parquet`` exports in a folder."""
         imports = {name: partial(self.table(name).create_from, f"{folder}/{name}.parquet") for name in names}

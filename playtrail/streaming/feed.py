@@ -1,4 +1,4 @@
-"""Streams of feed pages, which must arrive in the order of their ids.
+"""Streams of feed pages. Within a batch, pages count in the order of their ids.
 
 Spark's watermark is one for all rows, so it would drop the plays of a listener whose feed lags behind
 the others. These jobs judge lateness per listener instead, from the end of each stored history.
@@ -6,6 +6,7 @@ the others. These jobs judge lateness per listener instead, from the end of each
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -18,39 +19,61 @@ from playtrail.jobs.recent import stored_recent_plays
 from playtrail.operators.merge import absent_rows
 from playtrail.plans.cursors import DEFAULT_RULE, PLAY_KEY, CursorRule, items_after_page_cursors
 from playtrail.plans.feed import FEED_ORDER, Feed, parse_feed
-from playtrail.schemas import SCHEMAS
+from playtrail.plans.normalize import LOAD_ORDER
+from playtrail.schemas import PER_LISTENER, SCHEMAS, declared_schema
 from playtrail.sources.scratch import Scratch
-from playtrail.sources.table import Notes, Table
+from playtrail.sources.table import MOST_UNFOLDED, Notes, Staged, Table, Version
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.runtime import Schedule, write_stream
 
-_LAST_PAGE = "last streamed page"
+STREAMED_PAGES = "streamed_pages"
 
 
 def start_ingest(
-    pages: DataFrame, warehouse: Warehouse, schedule: Schedule, rule: CursorRule = DEFAULT_RULE
+    pages: DataFrame,
+    warehouse: Warehouse,
+    schedule: Schedule,
+    rule: CursorRule = DEFAULT_RULE,
+    by: Sequence[str] = PER_LISTENER,
 ) -> StreamingQuery:
-    """Keep the four tables current. Every page acts as a run of its own, however pages are batched.
+    """Keep the four tables current. Every page acts once, as a run of its own, however pages are batched.
 
+    A copy of a page changes nothing however late it comes, and a late page that is new still loads.
     Each batch is audited as one run. If it stops before its plays are stored, its cursors have not
-    moved, and delivering it again leaves the same tables.
+    moved and its pages do not count as seen, so delivering it again leaves the same tables.
     """
-    plays = warehouse.table("plays")
+    plays, page_ids = warehouse.table("plays"), warehouse.table(STREAMED_PAGES)
+    for name in LOAD_ORDER:
+        warehouse.table(name).create_if_missing(declared_schema(name, by))
 
     def load(batch: DataFrame, notes: Notes) -> None:
-        # Pages come in order, so only copies of the last one can spill over from the batch before.
-        loaded_page = F.lit(plays.current().notes.get(_LAST_PAGE))
-        with ingest_run(warehouse) as run:
-            checked = run.check(batch.where(~F.equal_null("page_id", loaded_page)))
+        # Only the version of the page ids that was published with the plays counts.
+        number = plays.current().notes.get(STREAMED_PAGES)
+        seen = page_ids.version(number) if number else Version(schema=pages.select("page_id").schema)
+        within_reach = page_ids.read(seen).where(F.col("page_id") >= batch.agg(F.min("page_id")).first()[0])
+        with ingest_run(warehouse, by) as run:
+            checked = run.check(batch.join(within_reach, "page_id", "left_anti"))
             run.open_tables()
+            notes = {**notes, STREAMED_PAGES: _remember(page_ids, seen, checked.feed.pages.select("page_id"))}
             if checked.item_count:
                 recent = run.recent_plays(rule)
-                items = items_after_page_cursors(checked.feed, recent, rule)
-                run.load(items, recent, {**notes, _LAST_PAGE: checked.last_page_id})
+                run.load(items_after_page_cursors(checked.feed, recent, rule, by), recent, notes)
+            if (base := plays.current()).notes.get(STREAMED_PAGES) == number:
+                plays.publish(Staged(base.schema), base, base.parts, notes)
 
     return write_stream(pages, plays, schedule, load)
 
 
+def _remember(table: Table, seen: Version, page_ids: DataFrame) -> int:
+    """Publish the ids of one version together with new ones, and return the number of the new version."""
+    base = table.current()
+    if len(seen.parts) < MOST_UNFOLDED:
+        table.publish(table.stage(page_ids), base, seen.parts)
+    else:
+        table.publish(table.stage(table.read(seen).union(page_ids).orderBy("page_id")), base)
+    return base.number + 1
+
+
 def start_late_dedup(
     pages: DataFrame, table: Table, schedule: Schedule, max_lateness: timedelta = DEFAULT_RULE.overlap
 ) -> StreamingQuery:

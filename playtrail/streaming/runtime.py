@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtrail.operators.joins import estimated_bytes
 from playtrail.operators.ordered import quantile_cuts
 from playtrail.schemas import SCHEMAS
 from playtrail.session import session_settings, shuffle_partitions
 from playtrail.sources.files import Location
 from playtrail.sources.scratch import Scratch, fresh_folder
-from playtrail.sources.table import Notes, Table, month_name
+from playtrail.sources.table import MOST_UNFOLDED, Notes, Table, month_name
 
 # How far a row may lag behind the newest one and still count, in the jobs that forget old state.
 MAX_LAG = timedelta(minutes=30)
@@ -32,7 +31,7 @@ _STATE_SETTINGS = {
 }
 
 _FINISHED = "stream finished"
-_REPLAYED_BYTES_PER_PARTITION = 16 * 2**20
+_REPLAYED_ROWS_PER_PARTITION = 250_000
 
 
 @dataclass(frozen=True)
@@ -98,6 +97,23 @@ def merge_batch(
         table.rewrite_months(months, lambda stored: merge(stored, changes), month, notes)
 
 
+def update_batch(
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    month: Column,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    notes: Notes,
+) -> None:
+    """Like ``merge_batch`` for a table whose months are large: only the keys that the batch touches are written."""
+    table.fold_updates(month, MOST_UNFOLDED)
+    with Scratch(table.spark) as scratch:
+        changes, touched = scratch.keep_and_measure(changes, months=F.collect_set(month))
+        base = table.current()
+        stored = table.read(base, {month_name(day) for day in touched["months"]}).join(changes, list(keys), "left_semi")
+        table.publish(table.stage_update(merge(stored, changes), keys, base, month), base, base.parts, notes)
+
+
 def saved_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     """The ``key`` and ``value`` rows that a stream's aggregation holds, or ``None`` before its first batch."""
     has_run = Location(spark, f"{checkpoint}/commits/[0-9]*").last_matching_name()
@@ -129,7 +145,7 @@ def replay(
     each, ``start`` resumes the stream on that folder from its checkpoint.
     """
     spark = rows.sparkSession
-    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _REPLAYED_BYTES_PER_PARTITION)
+    needed = max(spark.sparkContext.defaultParallelism, rows.count() // _REPLAYED_ROWS_PER_PARTITION)
     schedule = Schedule(fresh_folder(spark, "progress"), partitions=min(needed, shuffle_partitions(spark)))
     landing, cuts = fresh_folder(spark, "landing"), quantile_cuts(rows, position, instalments)
     for after, up_to in zip([None, *cuts], [*cuts, None]):

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from playtrail.jobs.audit import LOAD_LOG
+from playtrail.jobs.compaction import compact_plays
 from playtrail.jobs.ingest import QUARANTINE, BadPagesError, backfill, ingest
 from playtrail.jobs.recent import stored_recent_plays
 from playtrail.plans.cursors import DEFAULT_RULE, CursorRule
@@ -147,9 +148,11 @@ def test_recent_plays_follow_appends_rewrites_and_a_longer_overlap(spark, wareho
         return rows_of(stored_recent_plays(table, table.current(), rule))
 
     table.append(frame(spark, "plays", [early, middle]))
-    assert recent() == [early[:2], middle[:2]]
+    assert recent() == [middle[:2]]
     table.append(frame(spark, "plays", [late]))
     assert recent() == [middle[:2], late[:2]]
+    compact_plays(warehouse)
+    assert recent() == [late[:2]]
     assert early[:2] in recent(CursorRule(overlap=timedelta(hours=7)))
     table.replace(frame(spark, "plays", [early]))
     assert recent(CursorRule(overlap=timedelta(hours=7))) == [early[:2]]

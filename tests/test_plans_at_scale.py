@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import re
+from datetime import date, timedelta
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from playtrail.jobs.refresh import read_fact, refresh_fact
 from playtrail.operators.joins import lookup, salted_lookup
+from playtrail.plans.cursors import recent_plays
 from playtrail.plans.fact import build_fact
-from playtrail.plans.requested import requested_top_lists
-from playtrail.queries import facts, ingest, periods, reports
+from playtrail.plans.normalize import LOAD_ORDER
+from playtrail.queries import facts, feed, ingest, periods, reports
 from playtrail.queries.common import read_catalog
 from playtrail.session import session_settings
+from playtrail.sources.scratch import Scratch
 from playtrail.sources.warehouse import read_table
-from tests.builders import rows_of
+from tests.builders import item, page, rows_of, utc, write_tables
 from tests.sql_comparison import assert_matches_sql
+from tests.task_log import watched_tasks
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -24,6 +30,11 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
 }
+MANY_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 @pytest.fixture
@@ -58,9 +69,9 @@ def test_top_lists_are_cut_before_their_shuffle(spark, sample_folder, final_plan
         assert re.search(r"WindowGroupLimit .*Partial", final_plan(query(spark, sample_folder)))
 
 
-def test_a_small_catalog_needs_no_shuffle(spark, sample_folder, final_plan):
+def test_a_small_catalog_is_broadcast(spark, sample_folder, final_plan):
     fact = build_fact(read_table(spark, sample_folder, "plays"), read_catalog(spark, sample_folder))
-    assert "hashpartitioning" not in final_plan(fact)
+    assert set(re.findall(r"\w+Join", final_plan(fact))) == {"BroadcastHashJoin"}
 
 
 def test_a_large_catalog_shuffles_the_plays_once_and_splits_the_hit(spark, awkward_folder, one_hit_plays, final_plan):
@@ -97,7 +108,64 @@ def test_results_are_the_same_without_any_broadcast(spark, awkward_folder, query
         assert_matches_sql(query(spark, awkward_folder), sql, awkward_folder)
 
 
-def test_top_lists_are_the_same_from_shared_blocks(spark, folder):
-    requests, plays = read_table(spark, folder, "report_requests"), read_table(spark, folder, "plays")
-    lists = requested_top_lists(requests, plays, read_catalog(spark, folder), many_periods=2)
-    assert_matches_sql(lists, periods.REQUESTED_TOP_LISTS_SQL, folder)
+def test_fact_files_cover_separate_times_whatever_the_join(spark, warehouse, sample_folder):
+    warehouse.import_tables(sample_folder, LOAD_ORDER)
+    with session_settings(spark, MANY_TASKS):
+        refresh_fact(warehouse)
+    files = read_fact(warehouse).groupBy(F.input_file_name().alias("file"))
+    spans = rows_of(files.agg(F.min("played_at"), F.max("played_at")).drop("file"))
+    assert 32 <= len(spans) <= 32 + 15
+    assert all(last < first for (_, last), (first, _) in pairwise(spans))
+
+
+@pytest.fixture(scope="module")
+def always_on_folder(tmp_path_factory):
+    """60,000 plays over 90 days in order of time. Listener 0 has a third of them and asks for 4,005 periods."""
+    start, days = utc("2024-01-01"), [date(2024, 1, 1) + timedelta(days=day) for day in range(90)]
+    plays = [(n % 3 and n % 499 + 1, start + timedelta(seconds=129 * n), f"t{n * n % 211}") for n in range(60_000)]
+    return write_tables(
+        tmp_path_factory.mktemp("always_on"),
+        plays=plays,
+        tracks=[(f"t{n}", f"Track {n}", f"b{n % 9}", 1000 * n, 1) for n in range(200)],
+        albums=[(f"b{n}", None, None, None, None, f"a{n}") for n in range(9)],
+        artists=[(f"a{n}", f"Artist {n}") for n in range(8)],
+        report_requests=[(n, 0, days[-1], *period) for n, period in enumerate(combinations(days, 2))],
+        feed_pages=[page(n, [item(at), item(at + timedelta(1))], who) for n, (who, at, _) in enumerate(plays[-9:])],
+    )
+
+
+@pytest.mark.parametrize("by", [("listener_id",), ()])
+def test_no_task_receives_a_whole_history_to_find_its_end(spark, by):
+    plays = spark.range(60_000, numPartitions=50).selectExpr(
+        "if(id % 3 = 0, 0, id % 499 + 1) AS listener_id", "timestamp_seconds(id) AS played_at"
+    )
+    idle = plays.union(plays.selectExpr("-1", "played_at").limit(1))
+    with session_settings(spark, MANY_TASKS), watched_tasks(spark) as tasks, Scratch(spark) as scratch:
+        recent = rows_of(recent_plays(idle, scratch, by=by))
+    assert max(task.received for task in tasks) < 20_000 / 3
+    assert sum(listener_id == 0 for listener_id, _ in recent) == (601 if by else 600)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(feed.feed_item_outcomes, feed.FEED_ITEM_OUTCOMES_SQL), (feed.poll_replay, feed.POLL_REPLAY_SQL)],
+    ids=["items", "polls"],
+)
+def test_judging_the_feed_does_not_shuffle_the_history(spark, always_on_folder, query, sql):
+    with session_settings(spark, MANY_TASKS), watched_tasks(spark) as tasks:
+        assert_matches_sql(query(spark, always_on_folder), sql, always_on_folder)
+    assert sum(task.received for task in tasks) < 60_000 / 20
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (periods.requested_period_summaries, periods.REQUESTED_PERIOD_SUMMARIES_SQL),
+        (periods.requested_top_lists, periods.REQUESTED_TOP_LISTS_SQL),
+    ],
+    ids=["summaries", "lists"],
+)
+def test_thousands_of_periods_of_one_listener_are_spread_over_tasks(spark, always_on_folder, query, sql):
+    with session_settings(spark, MANY_TASKS), watched_tasks(spark) as tasks:
+        assert assert_matches_sql(query(spark, always_on_folder), sql, always_on_folder) >= 4005
+    assert max(task.produced for task in tasks) < 4005 * 20_000 / 500

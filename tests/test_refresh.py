@@ -1,23 +1,17 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pytest
 
 from playtrail.jobs.audit import REFRESH_LOG
 from playtrail.jobs.compaction import compact_plays
 from playtrail.jobs.ingest import backfill
-from playtrail.jobs.refresh import (
-    FACT,
-    FACT_CHANGES,
-    merge_fact_changes,
-    read_fact,
-    refresh_fact,
-    refresh_table,
-    update_fact,
-)
+from playtrail.jobs.refresh import FACT, read_fact, read_fact_changes, refresh_fact, refresh_table, update_fact
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.plans.periods import Period
+from playtrail.session import run_together
 from playtrail.sources.table import MissingTableError
 from tests.builders import clock, frame, item, page, rows_of, utc, write_tables
 
@@ -72,12 +66,11 @@ def test_an_update_equals_a_rebuild_and_rewrites_only_the_months_it_touches(spar
     backfill(loaded, frame(spark, "feed_pages", [page(1, [item(utc("2024-06-01"), track) for track in ("t1", "t4")])]))
 
     assert update_fact(loaded) == 3
-    changes = rows_of(loaded.read(FACT_CHANGES), "played_month", "change_type")
+    changes = rows_of(read_fact_changes(loaded), "played_month", "change_type")
     assert changes == [(1, "update"), (4, "update"), (6, "insert")]
     untouched = set(before.parts) & set(loaded.table(FACT).current().parts)
     assert {part.month for part in untouched} == {"2024-02", "2024-03", "2024-05"}
 
-    merge_fact_changes(loaded)
     assert update_fact(loaded) == 0
     updated = rows_of(read_fact(loaded))
     refresh_fact(loaded)
@@ -111,3 +104,13 @@ def test_a_derived_table_is_replaced_by_its_sql(loaded):
         refresh_table(loaded, "known", "SELECT count(*) AS plays FROM {plays} JOIN {tracks} USING (track_id)")
     assert rows_of(loaded.read("known")) == [(3,)]
     assert loaded.read(REFRESH_LOG).count() == 4
+
+
+def test_overlapping_refreshes_keep_every_audit_line(spark, warehouse):
+    def refresh_thrice(name):
+        for _ in range(3):
+            refresh_table(warehouse, name, lambda _: spark.range(1))
+
+    for refresh in run_together(spark, {name: partial(refresh_thrice, name) for name in "abcd"}).values():
+        refresh.result()
+    assert rows_of(warehouse.read(REFRESH_LOG).groupBy("status").count()) == [("START", 12), ("SUCCESS", 12)]

@@ -53,6 +53,20 @@ def test_labels_lists_heatmap_and_plays(one_account, warehouse):
     assert as_written == [*current, ("previous", 1, "t1")]
 
 
+@pytest.mark.parametrize("failing", [report.HEATMAP, report.SUMMARY])
+def test_a_stop_between_publishes_leaves_the_old_report_whole(one_account, warehouse, broken_table, failing):
+    def read():
+        tables = [report.read_overview(warehouse), *report.read_report(warehouse).values()]
+        return [rows_of(table) for table in tables]
+
+    report.write_report(one_account, start=date(2024, 1, 6), end=date(2024, 1, 8), output=warehouse)
+    before = read()
+    with broken_table(failing), pytest.raises(OSError):
+        report.write_report(one_account, start=date(2024, 1, 5), end=date(2024, 1, 8), output=warehouse)
+    assert len(before) == 7
+    assert read() == before
+
+
 def test_a_period_without_plays_has_an_empty_report(one_account):
     written = report.write_report(one_account, start=date(2024, 1, 9), end=date(2024, 1, 12))
     assert set(written.values()) == {0}

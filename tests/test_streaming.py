@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,6 +16,7 @@ from playtrail.jobs.audit import LOAD_LOG
 from playtrail.jobs.ingest import QUARANTINE, ingest
 from playtrail.plans.catalog import Catalog
 from playtrail.plans.normalize import LOAD_ORDER
+from playtrail.schemas import ONE_HISTORY
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming import alerts, feed, plays
 from playtrail.streaming.runtime import Schedule, stream_table, write_stream
@@ -106,6 +109,47 @@ def test_a_copy_of_a_page_in_the_next_batch_changes_nothing(deliver, warehouse):
     assert rows_of(warehouse.read("tracks"), "popularity") == [(2,)]
 
 
+def test_an_old_copy_changes_nothing_but_a_late_page_still_loads(deliver, warehouse):
+    start = partial(feed.start_ingest, warehouse=warehouse)
+    first, late, last = (page(n, [item(at(f"05:0{n}"), f"t{n % 2}", popularity=n)]) for n in (1, 2, 3))
+    deliver(start, "feed_pages", [first, last])
+    deliver(start, "feed_pages", [first, late])
+    assert rows_of(warehouse.read("tracks"), "track_id", "popularity") == [("t0", 2), ("t1", 3)]
+    assert warehouse.read("plays").count() == 3
+
+
+def test_one_account_is_streamed_without_a_listener(deliver, warehouse):
+    start = partial(feed.start_ingest, warehouse=warehouse, by=ONE_HISTORY)
+    deliver(start, "feed_pages", [page(1, [item(at("05:00"))], listener_id=None)])
+    again = [item(at("05:00"), "t2"), item(at("04:31"), "t3"), item(at("04:30"), "t4")]
+    deliver(start, "feed_pages", [page(2, again, listener_id=None)])
+    assert rows_of(warehouse.read("plays")) == [(at("04:31"), "t3"), (at("05:00"), "t1")]
+    assert rows_of(warehouse.read("tracks"), "track_id") == [("t1",), ("t2",), ("t3",)]
+
+
+def stored_rows(warehouse):
+    """The rows of all files ever written to a warehouse."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root).rglob("*.parquet"))
+
+
+def test_a_batch_of_one_page_writes_only_a_few_rows(deliver, warehouse):
+    start = partial(feed.start_ingest, warehouse=warehouse)
+    deliver(start, "feed_pages", [page(n, [item(at("05:00"), f"t{n}")], listener_id=n) for n in range(500)])
+    deliver(start, "feed_pages", [page(500, [item(at("06:00"))])])
+    before = stored_rows(warehouse)
+    deliver(start, "feed_pages", [page(501, [item(at("07:00"), popularity=1)])])
+    assert stored_rows(warehouse) - before == 9, "a play, a track, a page id and six audit lines"
+    assert rows_of(warehouse.read("tracks").groupBy("popularity").count()) == [(1, 1), (50, 499)]
+
+
+def test_a_batch_of_one_play_writes_one_row_of_its_month(deliver, warehouse, table, catalog):
+    start = partial(plays.start_month_to_date, catalog=catalog, table=table)
+    deliver(start, "plays", [(n, at("00:00"), "t1") for n in range(500)])
+    deliver(start, "plays", [(1, at("01:00"), "t2")])
+    assert stored_rows(warehouse) == 501
+    assert rows_of(table.read().groupBy("plays", "track_count").count()) == [(1, 1, 499), (2, 2, 1)]
+
+
 def test_lateness_is_judged_per_listener_and_between_pages_only(deliver, table):
     start = partial(feed.start_late_dedup, table=table)
     deliver(start, "feed_pages", [page(1, [item(at("12:00")), item(at("01:00"))])])

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrail.jobs.compaction import compact_plays, compact_table
-from playtrail.session import session_settings
+from playtrail.session import run_together, session_settings
 from playtrail.sources.files import Location
-from playtrail.sources.scratch import Scratch, shared_folder
+from playtrail.sources.scratch import Scratch, materialize, scratch_scope, shared_folder
 from playtrail.sources.table import MissingTableError, WriteConflictError
 from playtrail.sources.warehouse import read_table
 from tests.builders import frame, rows_of, utc, write_tables
@@ -111,11 +111,47 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert rows_of(other) == [(0,)]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared/"})) == "/shared"
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_a_scope_removes_the_results_made_in_it_also_by_other_threads(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        threaded = run_together(spark, {"one": lambda: materialize(spark.range(1))})["one"].result()
+        files = [*threaded.inputFiles(), *materialize(spark.range(1)).inputFiles()]
+    assert not any(Location(spark, file).exists() for file in files)
+    assert rows_of(outside) == rows_of(materialize(spark.range(1))) == [(0,)]
+
+
+def test_without_a_checkpoint_folder_scratch_space_lies_in_the_sql_warehouse():
+    context, settings = SimpleNamespace(getCheckpointDir=lambda: None), {"spark.sql.warehouse.dir": "hdfs:/tables"}
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == "hdfs:/tables/scratch"
+    settings["spark.checkpoint.dir"] = "/shared/"
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == "/shared"
+
+
+@pytest.mark.parametrize("pointer", ["1", "", None])
+def test_the_latest_version_is_found_even_if_its_pointer_lags_or_is_broken(spark, warehouse, pointer):
+    table = warehouse.table("numbers")
+    for _ in range(3):
+        table.append(spark.range(1))
+    file = Location(spark, f"{table.path}/_versions/latest")
+    if pointer is None:
+        file.file_system.delete(file.path, False)
+    else:
+        file.write_text(pointer)
+    assert table.current().number == 3
+
+
+def test_updates_take_the_place_of_their_keys_until_they_are_folded_in(spark, warehouse):
+    table, january, february = warehouse.table("days"), date(2024, 1, 31), date(2024, 2, 1)
+    table.replace(frame(spark, "value INT, day DATE", [(1, january), (2, february)]), F.col("day"))
+    for value in (3, None):
+        base, rows = table.current(), frame(spark, "value INT, day DATE", [(value, february)])
+        table.publish(table.stage_update(rows, ["day"], base, F.col("day")), base, base.parts)
+    assert not table.current().extends(base)
+    for at_least, unfolded in ((3, 2), (2, 0)):
+        table.fold_updates(F.col("day"), at_least)
+        assert len(table.current().updates) == unfolded
+        assert rows_of(table.read()) == [(None, february), (1, january)]
+    assert table.current().parts[0] == base.parts[0]
 
 
 def test_session_settings_are_restored(spark):
