@@ -19,8 +19,10 @@ from playtrail import queries
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS
 from playtrail.jobs.audit import LOAD_LOG, REFRESH_LOG
 from playtrail.jobs.compaction import compact_plays, compact_table
+from playtrail.jobs.erasure import LISTENER_TABLES, erase_unlinked
 from playtrail.jobs.full_run import full_run
 from playtrail.jobs.ingest import QUARANTINE, backfill, ingest
+from playtrail.jobs.recovery import reconcile_history, salvage_quarantine
 from playtrail.jobs.refresh import FACT, refresh_fact, refresh_table, update_fact
 from playtrail.jobs.report import write_report
 from playtrail.plans.catalog import Catalog
@@ -31,6 +33,7 @@ from playtrail.plans.report import TOP_LIST_LENGTH
 from playtrail.schemas import ONE_HISTORY, PER_LISTENER
 from playtrail.session import build_session
 from playtrail.sources.landing import read_saved_answers, stream_pages
+from playtrail.sources.scratch import scratch_scope
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming import alerts, plays
 from playtrail.streaming.feed import start_ingest
@@ -86,6 +89,25 @@ def _backfill(warehouse: Warehouse, options: Options) -> object:
     return backfill(warehouse, tables=options.tables, **_feed(warehouse, options))
 
 
+def _salvage(warehouse: Warehouse, options: Options) -> object:
+    """Load the sound items of the pages that were rejected for a faulty one."""
+    return dict(salvage_quarantine(warehouse, options.feed).groupBy("outcome").count().collect())
+
+
+def _reconcile(warehouse: Warehouse, options: Options) -> object:
+    """Replay landed pages, compare the plays with the accounts' exports, and add those that are missing."""
+    findings = reconcile_history(warehouse, options.feed, warehouse.spark.read.parquet(options.exports), _rule(options))
+    return dict(findings.groupBy("finding").count().collect())
+
+
+def _erase(warehouse: Warehouse, options: Options) -> object:
+    """Rewrite tables without the accounts that are no longer linked, and list the replaced folders to delete."""
+    return {
+        name: {**erased._asdict(), "to_delete": warehouse.table(name).unused_folders()}
+        for name, erased in erase_unlinked(warehouse, options.tables).items()
+    }
+
+
 def _schedule(options: Options) -> Schedule:
     return Schedule(options.checkpoint, timedelta(seconds=options.every_seconds) if options.every_seconds else None)
 
@@ -98,7 +120,8 @@ def _await(stream: StreamingQuery) -> object:
 def _stream(warehouse: Warehouse, options: Options) -> object:
     """Load landed pages as a stream, going on from saved progress."""
     pages = stream_pages(warehouse.spark, options.feed, options.files_per_batch)
-    return _await(start_ingest(pages, warehouse, _schedule(options), _rule(options)))
+    by = ONE_HISTORY if options.single_account else PER_LISTENER
+    return _await(start_ingest(pages, warehouse, _schedule(options), _rule(options), by))
 
 
 def _follow(warehouse: Warehouse, options: Options) -> object:
@@ -134,8 +157,9 @@ def _run(warehouse: Warehouse, options: Options) -> object:
 
 
 def _compact(warehouse: Warehouse, options: Options) -> object:
-    """Merge the small files of the tables that are appended to."""
-    tables = {name: warehouse.table(name) for name in ("artists", "albums", QUARANTINE, LOAD_LOG, REFRESH_LOG)}
+    """Merge the small files of the tables that are appended to or updated."""
+    names = ("artists", "albums", "tracks", QUARANTINE, LOAD_LOG, REFRESH_LOG)
+    tables = {name: warehouse.table(name) for name in names}
     rewritten = {name: compact_table(table) for name, table in tables.items() if len(table.current().parts) > 1}
     return {"plays": compact_plays(warehouse, options.offset_hours), **rewritten}
 
@@ -193,6 +217,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("stream", _stream, cursors, schedule)
     option("--feed", required=True, help="landing folder")
+    option("--single-account", action="store_true", help="keep one history without a listener column")
+
+    option = command("salvage", _salvage)
+    option("--feed", required=True, help="landing folder")
+
+    option = command("reconcile", _reconcile, cursors)
+    option("--feed", required=True, help="landing folder")
+    option("--exports", required=True, help="Parquet files with the columns of plays")
+
+    option = command("erase", _erase)
+    option("--tables", nargs="+", default=LISTENER_TABLES)
 
     option = command("follow", _follow, schedule)
     option("table", choices=_LIVE_TABLES)
@@ -227,4 +262,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print what it did as JSON. An error ends the process with a non-zero status."""
     options = build_parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    print(json.dumps(options.job(Warehouse(spark, options.warehouse), options)))
+    with scratch_scope(spark):
+        print(json.dumps(options.job(Warehouse(spark, options.warehouse), options)))

@@ -111,6 +111,16 @@ def parse_feed(pages: DataFrame) -> Feed:
     * ``missing_id``: an item lacks the id of its track, album or first artist;
     * ``ok``.
     """
+    return Feed(_flatten(pages, "status = 'ok'"))
+
+
+def rejected_items(pages: DataFrame) -> DataFrame:
+    """All items, sound or not, of the pages that are rejected for a faulty one. What cannot be read is null."""
+    return Feed(_flatten(pages, "status IN ('bad_time', 'missing_id')")).items
+
+
+def _flatten(pages: DataFrame, is_wanted: str) -> DataFrame:
+    """One row for each item of the wanted pages, and one for every other page."""
     parsed = _parse_bodies(distinct_pages(pages))
     status = """
         CASE WHEN NOT is_object THEN 'malformed'
@@ -129,7 +139,7 @@ def parse_feed(pages: DataFrame) -> Feed:
         "if(status = 'malformed', NULL, coalesce(array_size(items), 0)) AS item_count",
         "if(status = 'ok', array_max(times), NULL) AS newest_played_at",
         f"if({_IS_GOOD}, NULL, body) AS body",
-        "if(status = 'ok', zip_with(times, items.track, (played_at, track) -> struct(played_at, track)), NULL) usable",
+        f"if({is_wanted}, zip_with(times, items.track, (played_at, track) -> struct(played_at, track)), NULL) usable",
     )
     flat = verdicts.selectExpr("*", "posexplode_outer(usable) AS (item_pos, item)").selectExpr(
         *_PAGE_COLUMNS,
@@ -138,7 +148,7 @@ def parse_feed(pages: DataFrame) -> Feed:
         *(f"{source} AS {name}" for name, source in _ITEM_SOURCES.items()),
         "array_distinct(array_compact(item.track.artists.id)) AS credited_artist_ids",
     )
-    return Feed(flat.withColumn("album_release_date", parse_release_date(F.col("album_release_date"))))
+    return flat.withColumn("album_release_date", parse_release_date(F.col("album_release_date")))
 
 
 def _parse_bodies(pages: DataFrame) -> DataFrame:

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import hour_number, utc_clock
-from playtrail.operators.ordered import running_sum, with_running
+from playtrail.operators.joins import lookup
+from playtrail.operators.ordered import running_max, running_sum, with_even_slices, with_running
+from playtrail.plans.cursors import PLAY_KEY, latest_plays
+from playtrail.plans.feed import Feed
 from playtrail.schemas import PER_LISTENER
+from playtrail.sources.scratch import materialize
 
 # The most items that the feed sends in one answer.
 PAGE_SIZE = 50
@@ -37,3 +41,40 @@ def fastest_overflows(plays: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
         F.min("seconds").alias("overflow_seconds"),
         utc_clock(F.min_by("first", F.struct("seconds", "first"))).alias("overflow_started_at"),
     )
+
+
+def coverage_gaps(feed: Feed, plays: DataFrame, exports: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The full pages whose oldest item, the ``gap_end``, is later than the listener's previous play, the ``gap_start``.
+
+    The previous play is the latest that is stored or in an earlier page. ``lost_plays`` counts the
+    exported instants strictly in between that no page holds, and is null for a listener without an export.
+    """
+    pages = feed.items.groupBy("page_id", "listener_id").agg(
+        F.count("*").alias("size"), F.min("played_at").alias("gap_end"), F.max("played_at").alias("newest")
+    )
+    progressed = with_running(
+        with_even_slices(pages, "page_id", "page_range"),
+        PER_LISTENER,
+        ["page_id"],
+        F.col("page_range"),
+        include_current=False,
+        last_delivered=running_max(F.col("newest")),
+    )
+    full = lookup(progressed.where(F.col("size") >= page_size), latest_plays(plays), PER_LISTENER)
+    bounded = full.selectExpr("page_id", "listener_id", "greatest(last_played_at, last_delivered) gap_start", "gap_end")
+    gaps = materialize(bounded.where("gap_end > gap_start"))
+
+    # A gap holds the difference of two running counts. At one instant, an end comes first and a start last.
+    unseen = exports.select(*PLAY_KEY).subtract(feed.items.select(*PLAY_KEY)).withColumn("turn", F.lit(0))
+    edges = gaps.selectExpr("listener_id", "stack(2, gap_end, -1, gap_start, 1) AS (played_at, turn)", "page_id")
+    counted = with_running(
+        edges.unionByName(unseen, allowMissingColumns=True),
+        PER_LISTENER,
+        ["played_at", "turn"],
+        hour_number("played_at"),
+        unseen=running_sum(F.expr("int(turn = 0)")),
+    )
+    losses = counted.where("turn != 0").groupBy("page_id", "listener_id").agg(F.expr("sum(-turn * unseen) lost_plays"))
+    known = lookup(losses, exports.select("listener_id").distinct(), PER_LISTENER, "left_semi")
+    in_utc = gaps.withColumns({name: utc_clock(name) for name in ("gap_start", "gap_end")})
+    return lookup(in_utc, known, ["page_id", "listener_id"])

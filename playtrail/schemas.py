@@ -60,6 +60,7 @@ SCHEMAS = {
         status=_STRING, message=_STRING, rows_affected=_BIGINT, runtime_seconds=DoubleType()
     ),
 }
+SCHEMAS |= {"rare_polls": SCHEMAS["feed_pages"], "history_exports": SCHEMAS["plays"]}
 
 
 def declared_schema(table_name: str, by: Sequence[str] = PER_LISTENER) -> StructType:

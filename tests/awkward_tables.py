@@ -101,9 +101,24 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "report_requests": _requests(random),
         "etl_logs": _audit_lines(random),
         "refresh_logs": [("START", "opened", None, None)] * 2,
+        **_rare_polls(random, plays, track_ids),
     }
 
 
+def _rare_polls(random: Random, plays: list[tuple], track_ids: list[str]) -> dict[str, list[tuple]]:
+    """Pages that hold only the end of what was played, and exports of nearly all of it."""
+    pages, exports = [], random.sample(plays, len(plays) - 9) + [(*play[:2], None) for play in plays[:30]]
+    for listener_id in (1, 2, 11, 12):
+        times = [utc("2024-04-03") + timedelta(minutes=7 * step) for step in range(330)]
+        history = [(listener_id, instant, random.choice(track_ids)) for instant in times]
+        exports += history + history[:5] if listener_id < 12 else []
+        for first, end in ((10, 60), (59, 109), (109, 159), (170, 219), (230, 281), (165, 167), (300, 300)):
+            items = [item(_written(random, instant), track_id) for _, instant, track_id in history[first:end]]
+            pages.append(page(len(pages), random.sample(items, len(items)), listener_id, times[end]))
+        pages.append(page(len(pages), None, listener_id, times[-1]))
+    return {"rare_polls": random.sample(pages, len(pages)) + pages[:3], "history_exports": exports}
+
+
 def _plays(random: Random, track_ids: list[str | None]) -> list[tuple]:
     plays = {(8, utc("1969-12-31T16:59:59.999999")): "x", (9, utc("2024-04-02T00:00:00.000999")): None}
     for listener_id in [1, 1, 1, *range(8)]:
