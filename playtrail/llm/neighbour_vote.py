@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.llm.arrays import by_size, from_blobs, numbered, scramble, to_blobs
+from playtrail.llm.arrays import by_size, changes, from_blobs, numbered, scramble, to_blobs
 from playtrail.llm.texts import Words, rolling_hashes
 
 # Every word yields two terms: its spelling, and its form. The form is the kinds of its first and last
-# byte, its length class, and whether the three words from it on occur again in the text.
+# byte, its length class, and whether it is doubled or starts three words that occur again in the text.
 _BYTE_KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"!?")
 _KIND_COUNT = len(_BYTE_KINDS) + 2
 _KIND_OF_BYTE = np.array(
@@ -26,6 +26,8 @@ TERMS = 1024
 
 _ROWS_AT_ONCE = 128
 _TIE = 1e-9
+# A voter weighs its cosine to this power, so that a few close ones outvote many distant ones.
+_SHARPNESS = 8
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ class NeighbourVote:
         last = max(len(self.labels) - self.neighbours, 0)
         floors = np.maximum(np.partition(cosines, last, axis=1)[:, last] - _TIE, _TIE)
         rows, voters = np.divmod(np.flatnonzero(cosines >= floors[:, None]), len(self.labels))
-        weights = cosines[rows, voters]
+        weights = cosines[rows, voters] ** _SHARPNESS
         total, positive = (np.bincount(rows, values, len(terms)) for values in (weights, weights * self.labels[voters]))
         return np.divide(positive, total, out=np.full(len(terms), self.labels.mean()), where=total > 0).round(9)
 
@@ -97,6 +99,7 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     starts, repeated = words.window_starts(3), np.zeros(len(words), np.int64)
     triples = numbered((rolling_hashes(words.hashes, 3) + in_text)[starts])[0]
     repeated[starts] = np.bincount(triples)[triples] > 1
+    repeated |= ~changes(words.hashes + in_text)
     kinds = _KIND_OF_BYTE[data[words.first_bytes]] * _KIND_COUNT + _KIND_OF_BYTE[data[words.end_bytes - 1]]
     forms = (kinds * 4 + _LENGTH_CLASSES.take(words.end_bytes - words.first_bytes, mode="clip")) * 2 + repeated
     spellings = _FORM_TERMS + (words.hashes % np.uint64(TERMS - _FORM_TERMS - 1)).astype(np.int64)
