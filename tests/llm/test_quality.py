@@ -84,7 +84,7 @@ def test_scores_are_the_weighted_vote_of_the_nearest_by_brute_force(spark):
         latent = term_weights(pa.array([text]))[0] @ model.projection
         cosines = model.vectors @ latent / np.linalg.norm(latent)
         nearest = np.argsort(cosines)[-7:]
-        assert score == pytest.approx(np.average(model.labels[nearest], weights=cosines[nearest]), abs=1e-8)
+        assert score == pytest.approx(np.average(model.labels[nearest], weights=cosines[nearest] ** 8), abs=1e-8)
 
 
 @pytest.mark.parametrize("labelled", [0, 1, 60])
