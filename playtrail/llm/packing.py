@@ -41,7 +41,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 1024, end
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     id_type = encoder_for(definition.value).id_type
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
     pieces = materialize(texts.mapInArrow(partial(_cut_into_windows, definition, window, end_id), _PIECE_SCHEMA))
 
     # There are at most ``window`` lengths, and at most four times as many slots.

@@ -2,72 +2,103 @@
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from playtrail.llm.arrays import from_blobs, numbered, to_blobs
+from playtrail.llm.arrays import bounds_of, from_blobs, numbered, to_blobs
 from playtrail.llm.texts import is_space
 
 _REMEMBERED_WORDS = 1 << 19
 _LONGEST_REMEMBERED = 64
-_ENCODED_AT_ONCE = 4096
+_ENCODED_AT_ONCE = 256
 
 
 class Encoder:
     """A tokenizer that encodes each distinct word only once, where that cannot change the ids.
 
-    A plain byte-level tokenizer never merges a character with white space that follows it. Texts can be
-    cut there, and most of the pieces are then words that were seen before. Other tokenizers get whole texts.
+    A plain byte-level tokenizer never merges a character with white space that follows it, nor a letter
+    with a full stop or comma. Texts can be cut there, and most of the pieces are then words that were seen
+    before. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.id_type = np.dtype("<u2" if max(tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._cuts_at_words = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or token.single_word for token in added)
-            and all(token.content.split() == [token.content] for token in added)
-        )
-        self._known: dict[bytes, bytes] = {}
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        self._token_bytes = _bytes_per_token(self._tokenizer) if _is_plain_byte_level(self._tokenizer) else None
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens added, and the bounds between the texts. A null has none."""
-        data, bounds = from_blobs(texts.fill_null(""), np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_words:
-            # No white space is printable ASCII, or lies between U+00C0 and U+07FF.
-            ends_word = data - np.uint8(0x21) < 0x5E
-            ends_word[1:] |= data[:-1] - np.uint8(0xC3) < 0x1D
-            is_cut[1:-1] = ends_word[:-1] & is_space(data[1:])
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        numbers, pieces = numbered(to_blobs(data, cuts))
-        encoded = pa.array(self._ids_of(pieces.to_pylist()), pa.large_binary())
-        ids, ends = from_blobs(encoded.take(numbers), self.id_type)
+        texts = texts.fill_null("")
+        if self._token_bytes is None:
+            each = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+            return np.fromiter(chain.from_iterable(each), self.id_type), bounds_of([len(ids) for ids in each])
+        data, bounds = from_blobs(texts, np.uint8)
+        cuts = _cuts(data, bounds)
+        numbers, pieces = numbered(to_blobs(data, cuts).view(pa.string()))
+        ids, ends = from_blobs(self._ids_of(pieces).take(numbers), self.id_type)
         return ids, ends[cuts.searchsorted(bounds)]
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = [index for index, ids in enumerate(found) if ids is None]
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        words = pieces.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, words), object, len(words))
+        missing, sizes = np.equal(found, None), pc.binary_length(pieces).to_numpy()
+        found[missing] = self._encode_new(words[missing].tolist(), sizes[missing]).to_numpy(zero_copy_only=False)
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known = {piece: ids for piece, ids in zip(pieces, found) if ids is not None}
-        for at in range(0, len(missing), _ENCODED_AT_ONCE):
-            indexes = missing[at : at + _ENCODED_AT_ONCE]
-            texts = [pieces[index].decode(errors="replace") for index in indexes]
-            for index, encoding in zip(indexes, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[index] = np.array(encoding.ids, self.id_type).tobytes()
-                if len(pieces[index]) <= _LONGEST_REMEMBERED:
-                    self._known[pieces[index]] = found[index]
-        return found
+            # The words that came first are the commonest.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
+        short = missing & (sizes <= _LONGEST_REMEMBERED)
+        self._known.update(zip(words[short], found[short]))
+        return pa.array(found, pa.binary())
+
+    def _encode_new(self, words: list[str], sizes: np.ndarray) -> pa.Array:
+        """Encode many words in each call. Their ids are told apart by the bytes that they stand for."""
+        calls = (words[at : at + _ENCODED_AT_ONCE] for at in range(0, len(words), _ENCODED_AT_ONCE))
+        encodings = (self._tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False) for call in calls)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.id_type)
+        return to_blobs(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds_of(sizes)))
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(re.search(r"[\s.,]", token.content) for token in added)
+    )
+
+
+def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray:
+    """A byte-level vocabulary writes each byte as one character. Added tokens are plain text."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+
+def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 texts that no token spans."""
+    # No white space is printable ASCII, or lies between U+00C0 and U+07FF.
+    ends_word = data - np.uint8(0x21) < 0x5E
+    ends_word[1:] |= data[:-1] - np.uint8(0xC3) < 0x1D
+    is_letter, is_stop = (data | 0x20) - np.uint8(ord("a")) < 26, (data == ord(".")) | (data == ord(","))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (ends_word[:-1] & is_space(data[1:])) | (is_letter[:-1] & is_stop[1:])
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
 
 
 @lru_cache(maxsize=1)
