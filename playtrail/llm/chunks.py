@@ -44,8 +44,8 @@ class Chunks:
         rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carried)
         self.size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
         self.count = max(math.ceil(self.size / chunk_bytes), spark.sparkContext.defaultParallelism)
-        dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
-        self.rows = dealt.repartition(shuffle_partitions(spark), "chunk")
+        chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
+        self.rows = dealt_in_turn(rows.withColumn("chunk", chunk), "chunk")
 
     def each(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to the number and the rows of every chunk."""
@@ -63,7 +63,14 @@ class Chunks:
         def on_chunk(key, rows, received):
             return work(key[0].as_py(), _in_order(rows), received)
 
-        return self.rows.groupBy("chunk").cogroup(mail.groupBy("receiver")).applyInArrow(on_chunk, schema)
+        delivered = dealt_in_turn(mail, "receiver").groupBy("receiver")
+        return self.rows.groupBy("chunk").cogroup(delivered).applyInArrow(on_chunk, schema)
+
+
+def dealt_in_turn(rows: DataFrame, number: str) -> DataFrame:
+    """Give the groups numbered from 0 to the partitions in turn. A hash of so few keys would load tasks unevenly."""
+    narrowed = rows.withColumn(number, F.col(number).cast("int"))
+    return narrowed.repartitionById(shuffle_partitions(rows.sparkSession), F.col(number))
 
 
 def _in_order(rows: pa.Table) -> pa.Table:
@@ -107,7 +114,8 @@ class Census:
     def take(self, chunks: Chunks, keys_of: Callable[[pa.Table], Keys]) -> DataFrame:
         """The answers for all chunks, to be passed to ``Chunks.each_with`` and opened with ``read``."""
         tallies = chunks.each(lambda chunk, rows: self._tally(chunk, keys_of(rows)), _TALLY_SCHEMA)
-        return tallies.groupBy("receiver").applyInArrow(lambda parcels: self._answer(parcels), _ANSWER_SCHEMA)
+        buckets = dealt_in_turn(tallies, "receiver").groupBy("receiver")
+        return buckets.applyInArrow(lambda parcels: self._answer(parcels), _ANSWER_SCHEMA)
 
     def read(self, answers: pa.Table, hashes: np.ndarray) -> Shared:
         """Look a chunk's fingerprints up in the answers that it received."""

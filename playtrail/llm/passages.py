@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtrail.llm.arrays import LOW_32, group_minima, merge_spans, numbered, ranges, scramble
-from playtrail.llm.chunks import Census, Chunks, Keys, Shared
+from playtrail.llm.chunks import Census, Chunks, Keys, Shared, dealt_in_turn
 from playtrail.llm.texts import Texts, Words
-from playtrail.session import shuffle_partitions
 
 CROWD = 1 << 15
 
@@ -86,7 +85,7 @@ def repeated_spans(chunks: Chunks, method: RepeatSearch, shard_bytes: int, crowd
             yield from found.to_batches()
 
     answers = census.take(chunks, lambda rows: method.anchors_of(rows).keys)
-    passages = chunks.each_with(answers, send, _PASSAGE_SCHEMA).repartition(shuffle_partitions(spark), "shard")
+    passages = dealt_in_turn(chunks.each_with(answers, send, _PASSAGE_SCHEMA), "shard")
     copies_together = passages.sortWithinPartitions("shard", F.octet_length("content"), "content")
     return copies_together.groupBy("shard").applyInArrow(search, _SPAN_SCHEMA)
 
