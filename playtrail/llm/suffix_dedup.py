@@ -14,7 +14,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from playtrail.llm.arrays import GOLDEN, bounds_of, changes, from_blobs, merge_spans, to_blobs
+from playtrail.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    changes,
+    from_blobs,
+    group_minima,
+    merge_spans,
+    stable_order,
+    to_blobs,
+)
 from playtrail.llm.chunks import CHUNK_BYTES, Chunks, Keys
 from playtrail.llm.induced_sorting import MAX_DEPTH, sorted_suffixes
 from playtrail.llm.passages import (
@@ -32,6 +41,7 @@ from playtrail.llm.texts import Texts
 
 _SCHEMA = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 _WINDOWS_AT_ONCE = 1 << 15
+_NO_DOCUMENT = np.iinfo(np.int64).max
 
 
 def remove_repeated_bytes(
@@ -113,20 +123,17 @@ def _search_shard(window: int, memory_items: int, parts: Iterable[pa.Table]) ->
     space = Workspace.of_task(memory_items)
     text, bounds = Tape(space, np.uint8), Tape(space, np.int64)
     columns = {name: Tape(space, np.int64) for name in ("receiver", "start", "doc_id")}
-    # For each byte at which a whole window starts, the number of its passage, counted from 1.
-    holders = Tape(space, np.int32)
     for part in parts:
         data, edges = from_blobs(part["content"], np.uint8)
-        numbers = np.repeat(np.arange(len(part), dtype=np.int32) + len(bounds) + 1, np.diff(edges))
-        holders.extend(numbers * uncovered(len(data), edges[1:] - window + 1, edges[1:]))
         bounds.extend(len(text) + edges[:-1])
         text.extend(data)
         for name, tape in columns.items():
             tape.extend(part[name].to_numpy())
+    bounds.extend([len(text)])
     text.extend(np.zeros(8))
 
     passages = {name: tape.values for name, tape in columns.items()}
-    repeats = _later_windows(text.values, holders.values, passages["doc_id"], window, space)
+    repeats = _later_windows(text.values, bounds.values, passages["doc_id"], window, space)
     for block in space.blocks(len(repeats)):
         edges = block.start + np.flatnonzero(np.diff(repeats[block], prepend=False, append=False))
         inner = bounds.values[slice(*bounds.values.searchsorted([block.start + 1, block.stop]))]
@@ -136,23 +143,32 @@ def _search_shard(window: int, memory_items: int, parts: Iterable[pa.Table]) ->
 
 
 def _later_windows(
-    padded: np.ndarray, holders: np.ndarray, doc_ids: np.ndarray, window: int, space: Workspace
+    padded: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray, window: int, space: Workspace
 ) -> np.ndarray:
-    """Whether the window at each byte lies in an interval of the suffix array that has a smaller document."""
-    positions, intervals = (Tape(space, np.int32, len(holders)) for _ in range(2))
-    earliest, count = Tape(space, np.int64, len(holders)), 0
+    """Whether the window at each byte lies in an interval of the suffix array that has a smaller document.
+
+    The suffix array is never stored. Only of the interval that is open at the end of a block, the
+    windows of its earliest document are held back, in case a still earlier one follows.
+    """
+    repeats, held_back, open_earliest = space.zeros(bounds[-1], bool), Tape(space, np.int32), _NO_DOCUMENT
     for suffixes, common in sorted_suffixes(padded, window, space):
-        numbers = count + np.cumsum(common < window) - 1
-        earliest.extend(np.full(numbers[-1] + 1 - count, np.iinfo(np.int64).max))
-        count, passages = len(earliest), holders[suffixes]
-        whole = np.flatnonzero(passages)
-        np.minimum.at(earliest.values, numbers[whole], doc_ids[passages[whole] - 1])
-        positions.extend(suffixes[whole])
-        intervals.extend(numbers[whole])
-    repeats = space.zeros(len(holders), bool)
-    for block in space.blocks(len(positions)):
-        suffixes = positions.values[block]
-        repeats[suffixes] = doc_ids[holders[suffixes] - 1] > earliest.values[intervals.values[block]]
+        continues = common >= window
+        intervals = np.cumsum(~continues)
+        last, grouped = intervals[-1], np.flatnonzero(continues | np.append(continues[1:], True))
+        grouped = grouped[stable_order(suffixes[grouped])]
+        passages = bounds.searchsorted(suffixes[grouped], "right") - 1
+        is_whole = suffixes[grouped] + window <= bounds[passages + 1]
+        starts, intervals, ids = suffixes[grouped[is_whole]], intervals[grouped[is_whole]], doc_ids[passages[is_whole]]
+
+        earliest = group_minima(intervals, ids, last + 1)
+        if earliest[0] < open_earliest:
+            repeats[held_back.values] = True
+        if earliest[0] < open_earliest or last:
+            held_back = Tape(space, np.int32)
+        earliest[0] = min(earliest[0], open_earliest)
+        repeats[starts[ids > earliest[intervals]]] = True
+        open_earliest = earliest[last]
+        held_back.extend(starts[(intervals == last) & (ids == open_earliest)])
     return repeats
 
 
