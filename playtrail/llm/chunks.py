@@ -1,15 +1,14 @@
 """A corpus dealt into chunks of a few megabytes, and a census of the fingerprints that its documents share.
 
 Deduplication asks a question about every word or so of a corpus. A Spark row for each would be many
-times larger than the text. Here a chunk first sums up its own fingerprints, and then sends each bucket
-one row that holds them packed. However common a fingerprint is, its bucket hears of it once per chunk.
+times larger than the text. Here a chunk first sums up its own fingerprints, and then sends them to their
+buckets in parcels. However common a fingerprint is, its bucket hears of it once per chunk.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -19,17 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtrail.llm.arrays import LOW_32, changes, from_blobs, group_minima, numbered, stable_order, to_blobs
-from playtrail.session import shuffle_partitions
+from playtrail.llm.arrays import LOW_32, changes, group_minima, numbered, stable_order
+from playtrail.llm.parcels import FAN_OUT, Post, dealt_in_turn
 
 CHUNK_BYTES = 1 << 22
 
 # What a row counts for beside its text, so that empty texts also fill a chunk.
 _ROW_BYTES = 64
 
-_TALLY_SCHEMA = "receiver long, sender long, keys binary, counts binary, places binary"
-_ANSWER_SCHEMA = f"{_TALLY_SCHEMA}, chunks binary"
-
 
 class Chunks:
     """The ``doc_id`` and ``text`` of documents, dealt into chunks by a hash of both.
@@ -67,12 +63,6 @@ class Chunks:
         return self.rows.groupBy("chunk").cogroup(delivered).applyInArrow(on_chunk, schema)
 
 
-def dealt_in_turn(rows: DataFrame, number: str) -> DataFrame:
-    """Give the groups numbered from 0 to the partitions in turn. A hash of so few keys would load tasks unevenly."""
-    narrowed = rows.withColumn(number, F.col(number).cast("int"))
-    return narrowed.repartitionById(shuffle_partitions(rows.sparkSession), F.col(number))
-
-
 def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
@@ -99,93 +89,64 @@ class Shared(NamedTuple):
     homes: np.ndarray
 
 
-@dataclass(frozen=True)
 class Census:
     """Finds the indexed keys that several documents hold, or with ``within_documents`` that occur twice at all.
 
-    Keys are told apart by their bucket and 32 more bits. A few are thus wrongly taken to be shared,
-    but no shared key is ever missed.
+    There are as many buckets as chunks, and keys are told apart by their bucket and 32 more bits. A few
+    are thus wrongly taken to be shared, but no shared key is ever missed.
     """
 
-    chunk_count: int
-    place_type: type
-    within_documents: bool = False
+    def __init__(self, chunk_count: int, place_type: type, within_documents: bool = False, fan_out: int = FAN_OUT):
+        self._bucket_count, self._place_type, self._within_documents = chunk_count, place_type, within_documents
+        tally = {"keys": np.uint32, "counts": np.uint16, "places": place_type}
+        answer = tally | {"counts": np.uint32, "chunks": np.min_scalar_type(chunk_count)}
+        self._tallies, self._answers = Post(chunk_count, tally, fan_out), Post(chunk_count, answer, fan_out)
 
     def take(self, chunks: Chunks, keys_of: Callable[[pa.Table], Keys]) -> DataFrame:
         """The answers for all chunks, to be passed to ``Chunks.each_with`` and opened with ``read``."""
-        tallies = chunks.each(lambda chunk, rows: self._tally(chunk, keys_of(rows)), _TALLY_SCHEMA)
-        buckets = dealt_in_turn(tallies, "receiver").groupBy("receiver")
-        return buckets.applyInArrow(lambda parcels: self._answer(parcels), _ANSWER_SCHEMA)
+        tallies = chunks.each(lambda chunk, rows: self._tally(chunk, keys_of(rows)), self._tallies.schema)
+        buckets = dealt_in_turn(self._tallies.forward(tallies), "receiver").groupBy("receiver")
+        answers = buckets.applyInArrow(lambda key, rows: self._answer(key[0].as_py(), rows), self._answers.schema)
+        return self._answers.forward(answers)
 
     def read(self, answers: pa.Table, hashes: np.ndarray) -> Shared:
         """Look a chunk's fingerprints up in the answers that it received."""
-        keys, buckets = _keys_and_senders(answers)
-        matches = pc.index_in(self._shorten(hashes), pa.array(buckets << 32 | keys)).fill_null(-1).to_numpy()
+        buckets, told = self._answers.unpack(answers)
+        matches = pc.index_in(self._shorten(hashes), pa.array(buckets << 32 | told["keys"])).fill_null(-1).to_numpy()
         found = np.flatnonzero(matches >= 0)
-        counts, places, chunks = (
-            from_blobs(answers[name], dtype)[0][matches[found]].astype(np.int64)
-            for name, dtype in (("counts", np.uint32), ("places", self.place_type), ("chunks", self._chunk_type))
-        )
+        counts, places, chunks = (told[name][matches[found]].astype("i8") for name in ("counts", "places", "chunks"))
         return Shared(found, counts, chunks << 32 | places)
 
-    @property
-    def _chunk_type(self) -> np.dtype:
-        return np.min_scalar_type(self.chunk_count)
-
     def _shorten(self, hashes: np.ndarray) -> np.ndarray:
-        buckets = (hashes >> 32) * np.uint64(self.chunk_count) >> 32
+        buckets = (hashes >> 32) * np.uint64(self._bucket_count) >> 32
         return (buckets << 32 | hashes & LOW_32).view(np.int64)
 
     def _tally(self, chunk: int, keys: Keys) -> pa.Table:
         numbers, distinct = numbered(self._shorten(keys.hashes))
         holdings = np.sort(numbers << 32 | keys.rows)
         counts = np.bincount(holdings[changes(holdings)] >> 32)
-        if self.within_documents:
+        if self._within_documents:
             counts = np.maximum(counts, np.minimum(np.bincount(numbers), 2))
         short = distinct.to_numpy()
-        return _parcels(
-            short >> 32,
-            chunk,
-            keys=short.astype(np.uint32),
-            counts=_saturated(counts, np.uint16),
-            places=group_minima(numbers, keys.places.astype(self.place_type), len(short)),
-        )
-
-    def _answer(self, tallies: pa.Table) -> pa.Table:
-        keys, chunks = _keys_and_senders(tallies)
-        counts, places = from_blobs(tallies["counts"], np.uint16)[0], from_blobs(tallies["places"], self.place_type)[0]
-        order = stable_order(keys)
-        groups = np.cumsum(changes(keys[order])) - 1
-        totals = np.bincount(groups, counts[order])
+        places = group_minima(numbers, keys.places.astype(self._place_type), len(short))
+        return self._tallies.pack(chunk, short >> 32, keys=short, counts=_saturated(counts, np.uint16), places=places)
+
+    def _answer(self, bucket: int, tallies: pa.Table) -> pa.Table:
+        chunks, told = self._tallies.unpack(tallies)
+        order = stable_order(told["keys"])
+        groups = np.cumsum(changes(told["keys"][order])) - 1
+        totals = np.bincount(groups, told["counts"][order])
         is_shared = (totals > 1)[groups]
         asked, groups = order[is_shared], groups[is_shared]
-        indexed = places[asked] != np.iinfo(self.place_type).max
-        homes = group_minima(groups[indexed], (chunks[asked] << 32 | places[asked])[indexed], len(totals))[groups]
+        places = told["places"][asked]
+        indexed = places != np.iinfo(self._place_type).max
+        homes = group_minima(groups[indexed], (chunks[asked] << 32 | places)[indexed], len(totals))[groups]
         has_home = homes != np.iinfo(np.int64).max
-        asked, groups, homes = asked[has_home], groups[has_home], homes[has_home]
-        return _parcels(
-            chunks[asked],
-            tallies["receiver"][0].as_py(),
-            keys=keys[asked],
-            counts=_saturated(totals[groups], np.uint32),
-            places=homes.astype(self.place_type),
-            chunks=(homes >> 32).astype(self._chunk_type),
-        )
+        asked, counts, homes = asked[has_home], _saturated(totals[groups[has_home]], np.uint32), homes[has_home]
+        answers = {"keys": told["keys"][asked], "counts": counts, "places": homes, "chunks": homes >> 32}
+        return self._answers.pack(bucket, chunks[asked], **answers)
 
 
 def _saturated(counts: np.ndarray, dtype: type) -> np.ndarray:
-    """Counts in a narrow type. They only steer how work is spread, so the very largest need not be exact."""
-    return np.minimum(counts, np.iinfo(dtype).max).astype(dtype)
-
-
-def _parcels(receivers: np.ndarray, sender: int, **fields: np.ndarray) -> pa.Table:
-    """One row for each receiver, with its part of every field packed into a binary value."""
-    order = stable_order(receivers)
-    firsts = np.flatnonzero(changes(receivers[order]))
-    packed = {name: to_blobs(values[order], np.append(firsts, len(order))) for name, values in fields.items()}
-    return pa.table({"receiver": receivers[order[firsts]], "sender": np.full(len(firsts), sender), **packed})
-
-
-def _keys_and_senders(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, bounds = from_blobs(parcels["keys"], np.uint32)
-    return keys, np.repeat(parcels["sender"].to_numpy(), np.diff(bounds))
+    """Counts that fit a narrow type. They only steer how work is spread, so the very largest need not be exact."""
+    return np.minimum(counts, np.iinfo(dtype).max)

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtrail.llm.arrays import LOW_32, group_minima, merge_spans, numbered, ranges, scramble
-from playtrail.llm.chunks import Census, Chunks, Keys, Shared, dealt_in_turn
+from playtrail.llm.chunks import Census, Chunks, Keys, Shared
+from playtrail.llm.parcels import dealt_in_turn
 from playtrail.llm.texts import Texts, Words
 
 CROWD = 1 << 15

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+import random
 from collections import Counter
 from collections.abc import Sequence
 from itertools import groupby
@@ -10,8 +12,13 @@ from itertools import groupby
 import pytest
 
 from playtrail.llm.block_anchors import remove_repeated_words
+from playtrail.llm.queries import REPEATED_WORD_REMOVAL_SQL, repeated_byte_removal, repeated_word_removal
 from playtrail.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpora import Doc, awkward_docs, frame, with_clashing_columns, words_of
+from playtrail.session import session_settings
+from tests.builders import rows_of
+from tests.llm.corpora import Doc, awkward_docs, frame, prose, with_clashing_columns, words_of
+from tests.sql_comparison import assert_matches_sql
+from tests.task_log import watched_tasks
 
 
 def brute_force(docs: list[tuple[int | None, Sequence]], window: int, within_documents: bool) -> list[tuple]:
@@ -88,8 +95,29 @@ def test_carried_columns_pass_through_and_clashing_ones_give_way(spark, remove):
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
-def test_texts_are_shuffled_once(spark, sample_folder, remove):
-    result = remove(spark.read.parquet(f"{sample_folder}/documents.parquet"))
+def test_texts_are_shuffled_once(documents, capsys, remove):
+    result = remove(documents)
     result.collect()
-    final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 1
+    result.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
+def test_a_passage_in_every_document_is_sent_on_once_per_chunk(spark, remove):
+    passage = prose(random.Random(1), 60)
+    docs = frame(spark, [(number, f"{passage} {number % 10}") for number in range(9000)])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}), watched_tasks(spark) as tasks:
+        untouched = rows_of(remove(docs, chunk_bytes=300_000, crowd=1000).where("n_removed < 60"), "doc_id")
+    assert untouched == [(0,)]
+    assert max(task.received for task in tasks) < 9000 / 3
+
+
+def test_the_word_query_equals_its_statement(spark, sample_folder):
+    assert assert_matches_sql(repeated_word_removal(spark, sample_folder), REPEATED_WORD_REMOVAL_SQL, sample_folder)
+
+
+def test_the_byte_query_equals_brute_force(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    expected = expected_bytes(rows_of(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text"), 50)
+    digests = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in expected]
+    assert rows_of(repeated_byte_removal(spark, folder)) == digests
