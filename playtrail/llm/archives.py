@@ -15,7 +15,6 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,8 +52,8 @@ def warc_records(files: DataFrame) -> DataFrame:
     return _records(files, _parse_warc)
 
 
-def write_warc(records: DataFrame, folder: str, level: int = 6) -> None:
-    """Write ``headers`` and ``block`` of each row to ``.warc.gz`` files in a new folder, one file for each partition.
+def write_warc(records: DataFrame, folder: str, level: int = 6, records_per_file: int = 20_000) -> None:
+    """Write ``headers`` and ``block`` of each row to ``.warc.gz`` files in a new folder.
 
     Headers with a null value are left out, and the length is added. Every record is a gzip member of
     its own. The files go through Spark's own writer, so a task that is run again leaves nothing twice.
@@ -64,7 +63,8 @@ def write_warc(records: DataFrame, folder: str, level: int = 6) -> None:
     head = rf"concat_ws('\r\n', 'WARC/1.1', {lines}, 'Content-Length: ' || length(block), '\r\n')"
     whole = records.selectExpr(rf"concat(binary({head}), block, binary('\r\n\r\n')) AS record")
     members = whole.mapInArrow(partial(_compress, level), "member binary")
-    members.selectExpr("string(member)").write.text(folder, compression="none", lineSep="\0")
+    writer = members.selectExpr("string(member)").write.option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, compression="none", lineSep="\0")
     for name in Location(records.sparkSession, f"{folder}/part-*.txt").matching_names():
         written, named = (Location(records.sparkSession, f"{folder}/{name[:-4]}{end}") for end in (".txt", ".warc.gz"))
         if not written.file_system.rename(written.path, named.path):

@@ -65,9 +65,9 @@ class NeighbourVote:
     def score(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` and a ``score`` from 0 to 1 for every row, which depends on its text alone.
 
-        It is the mean label of the nearest voters and all that tie with them, weighted by their exact
-        cosines. A null text is empty, and empty texts resemble only each other. A text that resembles no
-        voter gets the mean label, or 0.5 if there are no voters. Rows are scored on their own, whatever
+        It is the mean label of the nearest voters and all that tie with them, weighted by a power of their
+        exact cosines. A null text is empty, and empty texts resemble only each other. A text that resembles
+        no voter gets the mean label, or 0.5 if there are no voters. Rows are scored on their own, whatever
         their ids. Other columns are ignored, an empty table gives no rows, and any text is read whole.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
