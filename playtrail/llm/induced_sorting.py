@@ -25,6 +25,7 @@ from playtrail.llm.texts import eight_bytes
 MAX_DEPTH = (1 << 16) - 1
 _SEED = 1 << 16
 _POSITION_SHIFT = 17
+_NO_BOUND = np.iinfo(np.int64).max
 
 _Block = tuple[np.ndarray, np.ndarray]
 
@@ -73,8 +74,8 @@ class _Level:
     def _induce(self, valleys: np.ndarray, prefixes: _Prefixes | None) -> Iterator[_Block]:
         def seeds() -> Iterator[_Block]:
             for block in self._space.blocks(len(valleys)):
-                before = valleys[np.arange(block.start - 1, block.stop - 1)]
-                yield valleys[block], prefixes.between(before, valleys[block]) if prefixes else 0
+                positions, before = valleys[block].astype("i8"), valleys[np.arange(block.start - 1, block.stop - 1)]
+                yield positions, prefixes.between(before, positions) if prefixes else 0
 
         length = len(self._text)
         falling, shared = Tape(self._space, np.int32, length), Tape(self._space, np.uint16, length + 1)
@@ -90,7 +91,7 @@ class _Level:
             yield values >> _POSITION_SHIFT, lengths
 
     def _valleys(self) -> np.ndarray:
-        text, valleys = self._text, Tape(self._space, np.int64, len(self._text) // 2)
+        text, valleys = self._text, Tape(self._space, np.int32, len(self._text) // 2)
         for block in self._space.blocks(len(text) - 1):
             run_ends = block.start + np.flatnonzero(text[block] < text[1:][block])
             starts = run_ends + 1 - self._runs[run_ends]
@@ -103,25 +104,26 @@ class _Level:
             return valleys
         names, alphabet = self._name_stretches(valleys)
         if alphabet == len(valleys):
-            ordered = self._space.zeros(len(valleys), np.int64)
+            ordered = self._space.zeros(len(valleys), np.int32)
             for block in self._space.blocks(len(valleys)):
                 ordered[names[block]] = valleys[block]
             return ordered
-        descending = Tape(self._space, np.int64, len(valleys))
+        descending = Tape(self._space, np.int32, len(valleys))
         for numbers, _ in _Level(names, alphabet, self._space).suffixes():
             descending.extend(valleys[numbers])
         return descending.values[::-1]
 
     def _name_stretches(self, valleys: np.ndarray) -> tuple[np.ndarray, int]:
         """The rank of the stretch from each valley to the next among the distinct ones, and their number."""
-        numbers = self._space.zeros(len(self._text), np.int32)
+        # No two valleys are neighbours, so one entry serves two positions.
+        numbers = self._space.zeros(len(self._text) // 2 + 1, np.int32)
         for block in self._space.blocks(len(valleys)):
-            numbers[valleys[block]] = np.arange(block.start, block.stop) + 1
-        # Sweeps from valleys in any order sort the suffixes as far as their next valley.
+            numbers[valleys[block] >> 1] = np.arange(block.start, block.stop)
+        # Sweeps from valleys in the order of their first symbols sort the suffixes as far as their next valley.
         descending = Tape(self._space, np.int32, len(valleys))
-        for positions, _ in self._induce(valleys, None):
-            found = numbers[positions]
-            descending.extend(found[found > 0] - 1)
+        for positions, _ in self._induce(self._by_first_symbol(valleys), None):
+            found = numbers[positions >> 1]
+            descending.extend(found[valleys[found] == positions])
         names, count = self._space.zeros(len(valleys), np.int32), 0
         for block in self._space.blocks(len(valleys)):
             places = np.arange(block.start, block.stop)
@@ -130,6 +132,15 @@ class _Level:
             names[descending.values[block]], count = counted, int(counted[-1])
         return np.subtract(count, names, out=names), count
 
+    def _by_first_symbol(self, valleys: np.ndarray) -> np.ndarray:
+        queue, ordered = PriorityQueue(self._space, len(valleys)), Tape(self._space, np.int32, len(valleys))
+        for block in self._space.blocks(len(valleys)):
+            keys = np.sort(self._text[valleys[block]].astype(np.int64) << 32 | valleys[block])
+            queue.push(keys, keys & LOW_32)
+        while queue:
+            ordered.extend(queue.pop(_NO_BOUND)[1])
+        return ordered.values
+
     def _same_stretch(self, valleys: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The last stretch, which ends with the text, is given no length here and equals no other."""
         starts, others = valleys[left], valleys[right]
@@ -143,13 +154,17 @@ class _Level:
 
 
 def _run_lengths(text: np.ndarray, space: Workspace) -> np.ndarray:
-    """How many equal symbols end at each position."""
-    runs = space.zeros(len(text), np.int32)
+    """How many equal symbols end at each position, in the narrowest type that holds the longest run."""
+    runs = space.zeros(len(text), np.uint8)
     runs[0] = 1
     for block in space.blocks(len(text) - 1):
         places = np.arange(block.start + 1, block.stop + 1)
-        starts = np.where(text[1:][block] != text[block], places, block.start + 1 - runs[block.start])
-        runs[1:][block] = places + 1 - np.maximum.accumulate(starts)
+        starts = np.where(text[1:][block] != text[block], places, block.start + 1 - int(runs[block.start]))
+        lengths = places + 1 - np.maximum.accumulate(starts)
+        if lengths.max() > np.iinfo(runs.dtype).max:
+            narrow, runs = runs, space.zeros(len(text), np.min_scalar_type(lengths.max()))
+            runs[:] = narrow
+        runs[1:][block] = lengths
     return runs
 
 
@@ -176,18 +191,21 @@ class _Sweep:
 
     def run(self, seeds: Iterable[_Block], prefixes: _Prefixes | None, from_end: bool) -> Iterator[_Block]:
         """Queued values and common prefixes in sorted order. With ``from_end`` the empty suffix is the first seed."""
-        text, queue, rank = self._text, PriorityQueue(self._space, len(self._text)), 0
-        for positions, common in seeds:
-            slots = self._first_slots[1:][text[positions]] - 1
-            order = stable_order(slots)
-            queue.push(slots[order] << 32 | rank + order, (positions << _POSITION_SHIFT | _SEED | common)[order])
-            rank += len(order)
+        text, queue, unread = self._text, PriorityQueue(self._space, len(self._text)), self._seed_tuples(seeds)
         if from_end:
             queue.push(*self._runs_before(np.array([len(text)]), np.array([0]), 0))
         rank, minima = 1, _Minima(prefixes, len(text), self._space) if prefixes else None
-        while queue:
-            horizon = self._horizons[text[queue.first_value() >> _POSITION_SHIFT]]
-            keys, values = queue.pop(self._first_slots[horizon] << 32)
+        # Seeds enter the queue only when the sweep reaches them. All with a key below this one have.
+        seeded = 0
+        while queue or seeded < _NO_BOUND:
+            first_key, first_value = queue.first() if queue else (_NO_BOUND, 0)
+            if first_key >= seeded:
+                if block := next(unread, None):
+                    queue.push(*block)
+                seeded = block[0][-1] + 1 if block else _NO_BOUND
+                continue
+            horizon = self._horizons[text[first_value >> _POSITION_SHIFT]]
+            keys, values = queue.pop(min(self._first_slots[horizon] << 32, seeded))
             positions, common = values >> _POSITION_SHIFT, values.astype(np.uint16)
             inducing = ((text[positions - 1] > text[positions]) & (positions > 0)).nonzero()[0]
             new_keys, new_values = self._runs_before(positions, inducing, rank)
@@ -198,12 +216,20 @@ class _Sweep:
             rank += len(keys)
             yield values, common
 
+    def _seed_tuples(self, seeds: Iterable[_Block]) -> Iterator[_Block]:
+        rank = 0
+        for positions, common in seeds:
+            slots = self._first_slots[1:][self._text[positions]] - 1
+            yield slots << 32 | np.arange(rank, rank + len(slots)), positions << _POSITION_SHIFT | _SEED | common
+            rank += len(slots)
+
     def _runs_before(self, positions: np.ndarray, inducing: np.ndarray, first_rank: int) -> _Block:
         """Sorted tuples for the runs of equal symbols that end just before the inducing positions."""
         places = positions[inducing] - 1
         keys, lengths = self._first_slots[self._text[places]] << 32 | first_rank + inducing, self._runs[places]
         if len(long := (lengths > 1).nonzero()[0]):
-            steps, runs = ranges(1, lengths[long] - 1), long.repeat(lengths[long] - 1)
+            repetitions = lengths[long].astype(np.int64) - 1
+            steps, runs = ranges(1, repetitions), long.repeat(repetitions)
             keys = np.concatenate([keys, keys[runs] + (steps << 32)])
             places = np.concatenate([places, places[runs] - steps])
         order = stable_order(keys >> 32)

@@ -108,9 +108,10 @@ class PriorityQueue:
         if sum(len(run[0]) for run in self._runs[self._runs_on_disk :]) > self._space.memory_items:
             self._spill()
 
-    def first_value(self) -> int:
-        """The value of the smallest key."""
-        return int(min(self._runs, key=lambda run: run[0][0])[1][0])
+    def first(self) -> tuple[int, int]:
+        """The smallest key and its value."""
+        keys, values = min(self._runs, key=lambda run: run[0][0])
+        return int(keys[0]), int(values[0])
 
     def pop(self, bound: int) -> _Run:
         """Remove the pairs with keys below ``bound`` and return them in order; only the first if there are many."""

@@ -39,7 +39,7 @@ def test_texts_that_recurse_deeply_or_not_at_all(spill_folder):
     shorter, longer = b"a", b"ab"
     while len(longer) < 2000:
         shorter, longer = longer, longer + shorter
-    for text in (longer, b"z" * 900, bytes(range(256)), bytes(reversed(range(256))) * 3):
+    for text in (longer, b"az" * 9 + b"z" * 900, bytes(range(256)), bytes(reversed(range(256))) * 3):
         assert_sorted(text, 300, Workspace(256, spill_folder))
 
 
@@ -67,5 +67,5 @@ def test_the_queue_spills_and_pops_in_order(spill_folder):
     assert queue.spilled > 4000
     popped = []
     while queue:
-        popped += queue.pop(-queue.first_value() + 700)[1].tolist()
+        popped += queue.pop(queue.first()[0] + 700)[1].tolist()
     assert popped == [-key for key in range(5000)]
