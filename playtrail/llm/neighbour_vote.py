@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.llm.arrays import by_size, changes, from_blobs, numbered, scramble, to_blobs
+from playtrail.llm.lots import first_by_lot
 from playtrail.llm.texts import Words, rolling_hashes
 
 # Every word yields two terms: its spelling, and its form. The form is the kinds of its first and last
@@ -51,8 +52,7 @@ class NeighbourVote:
         """
         rarity = _term_rarity(docs)
         known = labels.where(F.col("label").between(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
-        by_lot = [F.xxhash64("doc_id"), "doc_id"]
-        chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*by_lot).limit(max_labelled)
+        chosen = first_by_lot(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id", max_labelled)
         labelled = _texts(docs).join(F.broadcast(chosen), "doc_id")
         counted = labelled.mapInArrow(_with_term_weights, "doc_id long, label double, terms binary")
         sample = counted.groupBy("doc_id", "label").agg(F.max("terms").alias("terms")).toArrow().sort_by("doc_id")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from playtrail.llm.arrays import changes, owners, ranges, stable_order, to_blobs
 from playtrail.llm.kmeans_tree import KMeansTree
+from playtrail.llm.lots import first_by_lot
 from playtrail.session import shuffle_partitions
 from playtrail.sources.scratch import Scratch, materialize
 
@@ -127,7 +128,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _sample(usable: DataFrame, size: int, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toArrow()
+    rows = first_by_lot(usable, "vec_id", size).toArrow()
     return rows["vec_id"].to_numpy(), _matrix(rows["embedding"].combine_chunks(), dimension)
 
 
