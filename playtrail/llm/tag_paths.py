@@ -30,7 +30,9 @@ _QUALIFIERS = "and category has no tag with without".split()
 
 _UNQUALIFIED = "".join(rf"(?<!\.{word})" for word in _QUALIFIERS)
 _SURROUNDING = rf"/(?:{'|'.join(_SURROUNDING_TAGS)})\b|(?=\.){_UNQUALIFIED}\.(?:{'|'.join(_SURROUNDING_WORDS)})\b"
+_WRAPPER_MARKS = rf"(?<=/)form\b|\.(?:{'|'.join(_SURROUNDING_WORDS)})\b"
 _ARTICLE = r"/(?:article|main)\b"
+_TITLE = r"/h1[^/]*$"
 _PAGE_HEADER = rf"^(?:(?!{_ARTICLE}|\.(?:article|entry|post|story)\b).)*?[/.]header\b"
 _PROSE_STEPS = r"(?:/(?:p|h\d|pre|blockquote|li|[oud]l|d[dt])\b[^/]*)++$"
 _PUNCTUATION = "[.,;:!?。、，；：！？،؟।]"
@@ -39,6 +41,8 @@ _PUNCTUATION = "[.,;:!?。、，；：！？،؟।]"
 _DEPTH_DECAY = 0.9
 # A path outside keeps this much of its own ratios for each level that it lies apart.
 _DISTANCE_DECAY = 0.6
+# A title with fewer characters of prose than this beside it may be a site's name with its motto.
+_LEAST_WRAPPED_PROSE = 160
 
 _BLOCKS = pa.list_(pa.struct({"place": pa.int32(), "text": pa.string()}))
 _PATHS = pa.list_(pa.struct({"name": pa.string(), "linked": pa.int64(), "blocks": _BLOCKS}))
@@ -53,26 +57,29 @@ def extract_main_text(
     the path with the most of both, inside an ``article`` or ``main`` element if there is one. Ratios are
     smoothed towards the lead's by nearness in the tree, which saves an article's headings and lists, and
     fused by their geometric mean. Paths that reach ``threshold`` of the lead are content, unless their
-    tags or names mark them as menus, adverts, comments and the like. Their blocks are joined in page
-    order by blank lines.
+    tags or names mark them as menus, adverts, comments and the like. Where such marks would leave no title,
+    a form or name around both a title and the page's longest prose is taken for layout and ignored. The
+    blocks of content are joined in page order by blank lines.
 
     A null page, or one without content, has an empty text. Rows are independent, so nulls and repeats
     in carried columns pass through; one named ``text`` is replaced, and other columns are left out. Of
     equally strong paths, the last by name leads. An empty table gives no rows, and any page is read whole.
     """
-    carried = [name for name in carry if name.lower() != "text"]
-    rows = pages.select(F.struct(F.lit(0), *carried).alias("carried"), F.col("html").cast("string"))
-    schema = StructType([rows.schema["carried"]]).add("paths", from_arrow_type(_PATHS))
+    carried = {f"carried_{place}": name for place, name in enumerate(carry) if name.lower() != "text"}
+    rows = pages.select(*carried.values(), F.col("html").cast("string")).toDF(*carried, "html")
+    schema = StructType(rows.schema.fields[:-1]).add("paths", from_arrow_type(_PATHS))
     parsed = rows.mapInArrow(_group_blocks_by_path, schema)
-    eligible = F.filter("paths", lambda path: ~_is_surrounding(path["name"]))
+    eligible = F.filter("paths", lambda path: ~_is_surrounding(_unwrapped(path["name"], F.col("wrapper"))))
     measured = F.transform(F.transform(eligible, _with_counts), _with_ratios)
     # Generators keep the optimizer from working these out again for every path.
-    with_ratios = parsed.select("carried", F.explode(F.array(measured)).alias("paths"))
+    with_longest = parsed.select("*", F.explode(F.array(_longest_prose(F.col("paths")))).alias("longest"))
+    wrapped = with_longest.select("*", F.explode(F.array(_wrapper(F.col("paths"), F.col("longest")))).alias("wrapper"))
+    with_ratios = wrapped.select(*carried, F.explode(F.array(measured)).alias("paths"))
     with_lead = with_ratios.select("*", F.explode(F.array(F.array_max("paths"))).alias("lead"))
 
     content = F.filter("paths", lambda path: _fused_ratio(path, F.col("lead")) >= threshold)
     text = F.array_join(F.sort_array(F.flatten(content["blocks"]))["text"], "\n\n")
-    return with_lead.select(*(F.col("carried")[name].alias(name) for name in carried), text.alias("text"))
+    return with_lead.select(*carried, text).toDF(*carried.values(), "text")
 
 
 def _group_blocks_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +93,7 @@ def _group_blocks_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
     for batch in by_size(batches, "html"):
         paths = pa.array(map(paths_of, batch["html"].to_pylist()), _PATHS)
-        yield pa.record_batch({"carried": batch["carried"], "paths": paths})
+        yield batch.drop_columns("html").append_column("paths", paths)
 
 
 def _is_surrounding(name: Column) -> Column:
@@ -95,6 +102,36 @@ def _is_surrounding(name: Column) -> Column:
     return own.rlike(_SURROUNDING) | own.rlike(_PAGE_HEADER)
 
 
+def _longest_prose(paths: Column) -> Column:
+    def with_length(path: Column) -> Column:
+        unlinked = F.length(F.array_join(path["blocks"]["text"], "")) - path["linked"]
+        return F.struct(unlinked.alias("unlinked"), path["name"].alias("name"))
+
+    return F.array_max(F.transform(paths, with_length))
+
+
+def _wrapper(paths: Column, longest: Column) -> Column:
+    """The innermost element around a title and the longest prose, if every title is marked; otherwise null."""
+    titles, steps = F.filter(paths["name"], lambda name: name.rlike(_TITLE)), F.split(longest["name"], "/")
+    depth = F.array_max(F.transform(titles, lambda title: _common_depth(title, steps)))
+    is_needed = (longest["unlinked"] >= _LEAST_WRAPPED_PROSE) & F.forall(titles, _is_surrounding)
+    return F.when(is_needed, F.array_join(F.slice(steps, 1, depth.cast("int")), "/"))
+
+
+def _unwrapped(name: Column, wrapper: Column) -> Column:
+    unmarked = F.concat(F.regexp_replace(wrapper, _WRAPPER_MARKS, ""), F.substr(name, F.length(wrapper) + 1))
+    return F.when(_lies_in(name, wrapper), unmarked).otherwise(name)
+
+
+def _lies_in(name: Column, ancestor: Column) -> Column:
+    return F.concat(name, F.lit("/")).startswith(F.concat(ancestor, F.lit("/")))
+
+
+def _common_depth(name: Column, steps: Column) -> Column:
+    same_steps = F.zip_with(F.split(name, "/"), steps, lambda one, other: one.eqNullSafe(other))
+    return F.array_position(F.array_append(same_steps, False), False) - 1
+
+
 def _with_counts(path: Column) -> Column:
     text = F.array_join(path["blocks"]["text"], "")
     return path.withField("characters", F.length(text)).withField("marks", F.regexp_count(text, F.lit(_PUNCTUATION)))
@@ -121,21 +158,16 @@ def _with_ratios(path: Column) -> Column:
 def _fused_ratio(path: Column, lead: Column) -> Column:
     """A path's smoothed ratios as a share of the lead's. Paths that are mostly links count for less."""
     name, container = path["name"], F.split(lead["container"], "/")
-
-    def lies_in(ancestor: Column) -> Column:
-        return F.concat(name, F.lit("/")).startswith(F.concat(ancestor, F.lit("/")))
-
-    same_steps = F.zip_with(F.split(name, "/"), container, lambda one, other: one.eqNullSafe(other))
-    common_depth = F.array_position(F.array_append(same_steps, False), False) - 1
+    common_depth = _common_depth(name, container)
     levels_apart, levels_deeper = F.size(container) - common_depth, F.size(F.split(name, "/")) - common_depth
-    in_same_article = lies_in(lead["article"]) & lead["article"].rlike(r"/article[^/]*$")
-    is_title = name.rlike(r"/h1[^/]*$") & (levels_apart <= 1) & (common_depth > 1)
+    in_same_article = _lies_in(name, lead["article"]) & lead["article"].rlike(r"/article[^/]*$")
+    is_title = name.rlike(_TITLE) & (levels_apart <= 1) & (common_depth > 1)
     nearness = (
         F.when((name == lead["name"]) | in_same_article | is_title, 1.0)
         .when(levels_apart == 0, F.pow(_DEPTH_DECAY, levels_deeper))
         .otherwise(0.0)
     )
-    trust = F.when(lies_in(lead["article"]), F.pow(_DISTANCE_DECAY, levels_apart)).otherwise(0.0)
+    trust = F.when(_lies_in(name, lead["article"]), F.pow(_DISTANCE_DECAY, levels_apart)).otherwise(0.0)
     text, punctuation = (
         nearness + (1 - nearness) * trust * F.least(path[ratio] / lead[ratio], F.lit(1.0))
         for ratio in ("text_ratio", "punctuation_ratio")

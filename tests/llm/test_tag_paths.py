@@ -44,6 +44,21 @@ PAGES = {
     ),
     "table layout": (f"<table><tr><td class='l'>{LINKS}<td class='m'>{STORY}<tr><td>Imprint</table>", STORY_TEXT),
     "wrapped in a form": (f"<form><nav>{LINKS}</nav><main>{STORY}</main></form>", STORY_TEXT),
+    "form around the whole page": (
+        f"<form id='f'><nav>{LINKS}</nav><div>{STORY}</div><div class='comments'>{CHATTER}</div></form>",
+        STORY_TEXT,
+    ),
+    "layout named after its sidebar": (
+        f"<header><h1>Site</h1></header><div class='content-sidebar-wrap'><div class='post'>{STORY}</div>"
+        f"<div class='sidebar'>{CHATTER}</div></div><div class='w'>All rights reserved.</div>",
+        STORY_TEXT,
+    ),
+    "article open for comments": (
+        f"<article class='post comments-open'>{STORY}<div class='share'>Tell a friend.</div></article>",
+        STORY_TEXT,
+    ),
+    "notice with a title": (f"<div class='consent'><h1>Cookies</h1>{CHATTER}</div><div>{STORY}</div>", STORY_TEXT),
+    "only a masthead": (f"<div class='masthead'><h1>Site</h1><p>All the news, daily.</p></div>{LINKS}", ""),
     "header of the article": (f"<article><header><h1>Flood</h1></header><div><p>{FIRST}</div>", f"Flood\n\n{FIRST}"),
     "inline markup": (
         "<p> a&amp;b &lt;i&gt;\n<b>bo</b>ld<br>caf&eacute;&#33; <a href=x>link</a><!-- <p>no --> 1 < 2"
@@ -84,6 +99,7 @@ def test_repeated_rows_nulls_clashing_columns_and_empty_tables(spark):
     pages = spark.createDataFrame([(None, None, STORY)] * 2, "page_id long, url string, html string")
     pages = with_clashing_columns(pages, "text", "paths", "lead")
     assert rows_of(extract_main_text(pages, ["page_id", "text", "paths"])) == [(None, "clash", STORY_TEXT)] * 2
+    assert rows_of(extract_main_text(pages, [])) == [(STORY_TEXT,)] * 2
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
