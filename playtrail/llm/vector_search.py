@@ -2,7 +2,7 @@
 
 Only the tree is broadcast. Rows are stored in pages of their leaves, queries travel in blocks to the
 leaves that they visit, and a task multiplies one page by one block at a time. A crowded leaf simply
-has more pages, and all of them are searched.
+has more pages, and all of them are searched. Its pages lie on shelves, each of which gets a block once.
 """
 
 from __future__ import annotations
@@ -102,17 +102,19 @@ class VectorIndex:
         visits = sorted(needed)[max(math.ceil(recall * len(needed)), 1) - 1]
         return Calibration(visits, sum(turn <= visits for turn in needed) / len(needed))
 
-    def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, visits: int, *, shelf_pages: int = 32) -> DataFrame:
         """Each query's ``k`` nearest rows in its first ``visits`` leaves, or as many as it takes to find ``k``.
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine as ``score``. Ties go to
-        the smaller id, and a query never finds its own.
+        the smaller id, and a query never finds its own. ``shelf_pages`` only spreads the work: a query is
+        shuffled once for that many pages of a leaf, and one task searches them.
         """
         dimension, spark = self.dimension, queries.sparkSession
         visit = partial(_visit_pages, self.tree, self.leaf_sizes, self.page_rows, visits, k)
         blocks = _usable(queries).mapInArrow(visit, "leaf long, pages long, block binary")
-        sent = blocks.selectExpr("leaf", "explode(sequence(0, pages - 1)) AS page", "block")
-        tiles = sent.repartition(shuffle_partitions(spark), "leaf", "page").join(self.pages, ["leaf", "page"])
+        sent = blocks.selectExpr("leaf", f"explode(sequence(0, (pages - 1) div {shelf_pages})) AS shelf", "block")
+        shelved = self.pages.selectExpr("leaf", f"page div {shelf_pages} AS shelf", "entries")
+        tiles = sent.repartition(shuffle_partitions(spark), "leaf", "shelf").join(shelved, ["leaf", "shelf"])
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = (pair for batch in batches for pair in zip(_pages_of(batch), batch["block"]))

@@ -11,6 +11,7 @@ from playtrail.llm.queries import nearest_vectors
 from playtrail.llm.vector_search import VectorIndex
 from tests.builders import rows_of
 from tests.llm.corpora import with_clashing_columns
+from tests.task_log import watched_tasks
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -60,6 +61,18 @@ def test_visiting_every_leaf_is_exact_with_a_third_of_the_rows_equal(spark):
     assert rows_of(index.search(table.where("vec_id % 10 = 0"), 5, 10_000)) == brute_force(rows, 10)
 
 
+def test_queries_are_shuffled_once_for_a_shelf_of_pages(spark):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(3000, 4)).tolist()))
+    table, shuffled = spark.createDataFrame(rows, SCHEMA), {}
+    index = VectorIndex.build(table, leaf_rows=1000, page_rows=10)
+    queries = table.where("vec_id % 375 = 0").repartitionByRange(8, "vec_id")
+    for shelf_pages in (1, 32):
+        with watched_tasks(spark) as tasks:
+            assert rows_of(index.search(queries, 5, 100, shelf_pages=shelf_pages)) == brute_force(rows, 375)
+        shuffled[shelf_pages] = sum(task.received for task in tasks)
+    assert 3 * shuffled[32] < shuffled[1]
+
+
 def test_a_query_gets_all_its_neighbours_even_from_tiny_leaves(spark):
     table = spark.createDataFrame(list(enumerate(np.random.default_rng(3).normal(size=(200, 4)).tolist())), SCHEMA)
     assert VectorIndex.build(table, leaf_rows=1).search(table, 12, visits=1).count() == 200 * 12
