@@ -9,7 +9,7 @@ shards thus get what one global shuffle of all blocks would give them, with exac
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -91,6 +91,17 @@ def plan_mixture(
     )
 
 
+def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Callable[[DataFrame], DataFrame]:
+    """Give the named sources their weights, and ``others`` to each of the rest, the null source among them."""
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        names, values = F.lit(list(weights)).cast("array<string>"), F.lit(list(map(float, weights.values())))
+        named = F.try_element_at(F.map_from_arrays(names, values), F.col("source"))
+        return sources.withColumn("weight", F.coalesce(named, F.lit(float(others))))
+
+    return weigh
+
+
 def cycling_weights(*weights: float) -> Callable[[DataFrame], DataFrame]:
     """Give the weights to the sources in turn, over and over, by code point and with the null source last."""
 
