@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine, through a k-means tree whose leaves are spread over the cluster.
 
-Only the tree is broadcast. Rows are stored in pages of their leaves, queries travel in blocks to the
-leaves that they visit, and a task multiplies one page by one block at a time. A crowded leaf simply
-has more pages, and all of them are searched. Its pages lie on shelves, each of which gets a block once.
+Only the tree is broadcast. Rows are stored in pages of their leaves, and neighbouring pages share a shelf.
+Queries travel in blocks to the shelves of the leaves that they visit, and a task multiplies each page by the
+queries that came for it. A crowded leaf simply has more pages and shelves, and all of them are searched.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +21,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrail.llm.arrays import changes, owners, ranges, stable_order, to_blobs
+from playtrail.llm.arrays import bounds_of, changes, owners, ranges, stable_order, to_blobs
 from playtrail.llm.kmeans_tree import KMeansTree
 from playtrail.llm.lots import first_by_lot
-from playtrail.session import shuffle_partitions
+from playtrail.llm.parcels import dealt_in_turn
 from playtrail.sources.scratch import Scratch, materialize
 
 _MATCH_SCHEMA = "query_id long, vec_id long, score double, leaf long"
@@ -74,11 +76,13 @@ class VectorIndex:
             filed = usable.mapInArrow(partial(_file_under_leaves, tree, dimension), "leaf long, id long, entry binary")
             filed = scratch.keep(filed)
             # There are fewer leaves than sampled rows.
-            sizes = scratch.keep(filed.groupBy("leaf").agg(F.count_distinct("id").alias("size")))
-            page = F.pmod(F.xxhash64("entry"), F.ceil(F.col("size") / page_rows)).alias("page")
-            paged = filed.join(F.broadcast(sizes), "leaf").groupBy("leaf", page)
+            sizes = dict(filed.groupBy("leaf").agg(F.count_distinct("id")).collect())
+            bounds = _page_bounds(_node_sizes(fitted, sizes), page_rows)
+            layout = pa.table({"leaf": np.arange(len(bounds) - 1), "first": bounds[:-1], "pages": np.diff(bounds)})
+            page = F.expr("first + pmod(xxhash64(entry), pages)").alias("page")
+            paged = filed.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), "leaf").groupBy("leaf", page)
             pages = materialize(paged.agg(F.collect_set("entry").alias("entries")))
-            return cls(tree, dimension, context.broadcast(dict(sizes.collect())), page_rows, pages)
+            return cls(tree, dimension, context.broadcast(sizes), page_rows, pages)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.95, trials: int = 256) -> Calibration:
         """Widen the visits until up to ``trials`` of the queries find that share of their brute-force neighbours."""
@@ -106,21 +110,20 @@ class VectorIndex:
         """Each query's ``k`` nearest rows in its first ``visits`` leaves, or as many as it takes to find ``k``.
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine as ``score``. Ties go to
-        the smaller id, and a query never finds its own. ``shelf_pages`` only spreads the work: a query is
-        shuffled once for that many pages of a leaf, and one task searches them.
+        the smaller id, and a query never finds its own. ``shelf_pages`` only spreads the work: one task
+        holds that many pages, and a query is shuffled at most three times for all of them.
         """
-        dimension, spark = self.dimension, queries.sparkSession
-        visit = partial(_visit_pages, self.tree, self.leaf_sizes, self.page_rows, visits, k)
-        blocks = _usable(queries).mapInArrow(visit, "leaf long, pages long, block binary")
-        sent = blocks.selectExpr("leaf", f"explode(sequence(0, (pages - 1) div {shelf_pages})) AS shelf", "block")
-        shelved = self.pages.selectExpr("leaf", f"page div {shelf_pages} AS shelf", "entries")
-        tiles = sent.repartition(shuffle_partitions(spark), "leaf", "shelf").join(shelved, ["leaf", "shelf"])
+        visit = partial(_visit_shelves, self.tree, self.leaf_sizes, self.page_rows, shelf_pages, visits, k)
+        blocks = _usable(queries).mapInArrow(visit, "first long, last long, block binary, calls binary")
+        sent = blocks.selectExpr("explode(sequence(first, last)) AS shelf", "block", "calls")
+        shelved = self.pages.selectExpr(f"page div {shelf_pages} AS shelf", "leaf", "entries")
+        both = dealt_in_turn(shelved.unionByName(sent, allowMissingColumns=True), "shelf")
+        pages_first = both.sortWithinPartitions("shelf", F.asc_nulls_last("leaf"))
 
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pairs = (pair for batch in batches for pair in zip(_pages_of(batch), batch["block"]))
-            return _best_matches(((*page, block.as_py()) for page, block in pairs), dimension, k)
+        def multiply(batches: Iterator[pa.RecordBatch], dimension: int = self.dimension) -> Iterator[pa.RecordBatch]:
+            return _best_matches(_tiles_of_shelves(batches, dimension), dimension, k)
 
-        return _ranked(tiles.mapInArrow(multiply, _MATCH_SCHEMA), k).select("query_id", "rank", "vec_id", "score")
+        return _ranked(pages_first.mapInArrow(multiply, _MATCH_SCHEMA), k).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -169,12 +172,28 @@ def _file_under_leaves(tree: Broadcast, dimension: int, batches: Iterator[pa.Rec
         yield pa.record_batch({"leaf": tree.value.leaves_of(vectors), "id": batch["vec_id"], "entry": entries})
 
 
-def _visit_pages(
-    tree: Broadcast, leaf_sizes: Broadcast, page_rows: int, visits: int, k: int, batches: Iterator[pa.RecordBatch]
+def _node_sizes(tree: KMeansTree, leaf_sizes: dict[int, int]) -> np.ndarray:
+    return np.array([leaf_sizes.get(node, 0) for node in range(len(tree.children))], np.int64)
+
+
+def _page_bounds(sizes: np.ndarray, page_rows: int) -> np.ndarray:
+    """Pages are numbered through all nodes, so that those of sibling leaves are neighbours."""
+    return bounds_of(-(sizes // -page_rows))
+
+
+def _visit_shelves(
+    tree: Broadcast,
+    leaf_sizes: Broadcast,
+    page_rows: int,
+    shelf_pages: int,
+    visits: int,
+    k: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """For each leaf, its number of pages and blocks of the queries that visit it."""
-    sizes = np.zeros(len(tree.value.children), np.int64)
-    sizes[list(leaf_sizes.value)] = list(leaf_sizes.value.values())
+    """Blocks of queries for the shelves from ``first`` to ``last``. ``calls`` pairs leaves with places in the block."""
+    sizes = _node_sizes(tree.value, leaf_sizes.value)
+    bounds = _page_bounds(sizes, page_rows)
+    firsts, lasts = bounds[:-1] // shelf_pages, (bounds[1:] - 1) // shelf_pages
 
     def route(vector: np.ndarray) -> Iterator[int]:
         seen = 0
@@ -191,11 +210,25 @@ def _visit_pages(
             queries = _entries(part["vec_id"].to_numpy(), _matrix(part["embedding"], tree.value.centres.shape[1]))
             routes = [np.fromiter(route(vector), np.int64) for vector in queries["vector"]]
             visited, visitors = np.concatenate(routes), owners([len(leaves) for leaves in routes])
-            for order in np.array_split(stable_order(visited), len(visited) // _PAIRS_AT_ONCE + 1):
-                firsts = np.flatnonzero(changes(visited[order]))
-                leaves = visited[order[firsts]]
-                blocks = to_blobs(queries[visitors[order]], np.append(firsts, len(order)))
-                yield pa.record_batch({"leaf": leaves, "pages": -(sizes[leaves] // -page_rows), "block": blocks})
+            order = stable_order(visited)
+            for pairs in np.split(order, np.flatnonzero(changes((firsts + lasts)[visited[order]])))[1:]:
+                leaves, (askers, places) = visited[pairs], np.unique(visitors[pairs], return_inverse=True)
+                span, calls = {"first": firsts[leaves[:1]], "last": lasts[leaves[:1]]}, np.array([leaves, places], "i4")
+                yield pa.record_batch({**span, "block": [queries[askers].tobytes()], "calls": [calls.tobytes()]})
+
+
+def _tiles_of_shelves(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Each page with the queries of a block that visit its leaf. A shelf's pages are held while its blocks pass."""
+    rows = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+    for _, on_shelf in groupby(rows, itemgetter("shelf")):
+        pages = []
+        for row in on_shelf:
+            if row["block"] is None:
+                pages.append((row["leaf"], b"".join(row["entries"])))
+                continue
+            block = np.frombuffer(row["block"], _entry_type(dimension))
+            leaves, places = np.frombuffer(row["calls"], "i4").reshape(2, -1)
+            yield from ((leaf, page, block[places[leaves == leaf]].tobytes()) for leaf, page in pages if leaf in leaves)
 
 
 def _pages_of(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
