@@ -79,14 +79,18 @@ def jaccard_pairs(
     """The classes of documents with equal sets, and every link between two classes.
 
     The first result has ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id with that set. The
-    second has the ``low`` and ``high`` class of each link. Otherwise see ``jaccard_components``, which is
-    much cheaper if there are large groups of close copies and only the groups matter.
+    second has the ``low`` and ``high`` class of each link, the ``n_shared`` shingles out of ``n_union``, and
+    their ratio as ``similarity``; an id with several texts counts with its most similar one. Otherwise see
+    ``jaccard_components``, which is much cheaper if there are large groups of close copies and only the
+    groups matter.
     """
     with Scratch(docs.sparkSession) as scratch:
         join = _Join(docs, width, percent, chunk_bytes, tile_weight, scratch)
         tiles = join.first_tiles().unionByName(join.remaining_tiles(join.in_heavy_cells()))
-        links = join.search(tiles, signature_tree.Traversal).where("low != high").distinct()
-        return materialize(join.classes()), materialize(links)
+        links = join.search(tiles, signature_tree.Traversal).where("low != high")
+        closest = F.expr("max(struct(n_shared / n_union AS similarity, n_shared, n_union)) AS closest")
+        distinct = links.groupBy("low", "high").agg(closest).select("low", "high", "closest.*")
+        return materialize(join.classes()), materialize(distinct)
 
 
 class _Join:
@@ -177,7 +181,8 @@ class _Join:
         filled = tiles.join(texts, ["doc_id", "set_id"])
         search = partial(_search_tile, self._width, self._percent, traversal)
         spread = filled.repartition(shuffle_partitions(tiles.sparkSession), "tile").groupBy("tile")
-        return spread.applyInArrow(lambda rows: search(rows), "low long, high long")
+        schema = ", ".join(f"{name} long" for name in traversal.LINK_FIELDS)
+        return spread.applyInArrow(lambda rows: search(rows), schema)
 
 
 def _tiles(members: DataFrame, tile: Column, side: Column) -> DataFrame:
@@ -254,5 +259,5 @@ def _search_tile(width: int, percent: int, kind: type[signature_tree.Traversal],
     elif sides[0] != sides[-1]:
         split = sides.searchsorted(0)
         traversal.between(signature_tree.tree(nodes[:split]), signature_tree.tree(nodes[split:]))
-    links = np.array(list(traversal.links()), np.int64).reshape(-1, 2)
-    return pa.table({"low": links[:, 0], "high": links[:, 1]})
+    links = np.array(list(traversal.links()), np.int64).reshape(-1, len(kind.LINK_FIELDS))
+    return pa.table(dict(zip(kind.LINK_FIELDS, links.T)))

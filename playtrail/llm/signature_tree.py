@@ -55,9 +55,11 @@ def tree(nodes: Sequence[Node]) -> Node:
 class Traversal:
     """Finds all pairs of members whose sets have a Jaccard similarity of at least ``percent``."""
 
+    LINK_FIELDS: tuple[str, ...] = ("low", "high", "n_shared", "n_union")
+
     def __init__(self, percent: int):
         self._percent = percent
-        self._pairs: list[tuple[int, int]] = []
+        self._pairs: list[tuple[int, ...]] = []
 
     def within(self, node: Node) -> None:
         """Search the pairs under one node."""
@@ -79,22 +81,24 @@ class Traversal:
         for child in taller.children:
             self.between(child, lower)
         if not taller.children:
-            self._link(one.member, other.member)
+            self._link(one.member, other.member, overlap, union)
 
-    def links(self) -> Iterator[tuple[int, int]]:
-        """What was found, with the smaller member first."""
+    def links(self) -> Iterator[tuple[int, ...]]:
+        """The ``LINK_FIELDS`` of what was found, with the smaller member first."""
         return iter(self._pairs)
 
     def _is_settled(self, one: Node, other: Node) -> bool:
         return False
 
-    def _link(self, one: int, other: int) -> None:
-        self._pairs.append((min(one, other), max(one, other)))
+    def _link(self, one: int, other: int, overlap: int, union: int) -> None:
+        self._pairs.append((min(one, other), max(one, other), overlap, union))
 
 
 class SpanningTraversal(Traversal):
     """Finds only which members are connected, and skips pairs of nodes that are connected already."""
 
+    LINK_FIELDS = ("low", "high")
+
     def __init__(self, percent: int):
         super().__init__(percent)
         self._parents: dict[int, int] = {}
@@ -115,6 +119,6 @@ class SpanningTraversal(Traversal):
     def _is_settled(self, one: Node, other: Node) -> bool:
         return self._root(one.member) == self._root(other.member) and self._is_united(one) and self._is_united(other)
 
-    def _link(self, one: int, other: int) -> None:
+    def _link(self, one: int, other: int, overlap: int, union: int) -> None:
         low, high = sorted((self._root(one), self._root(other)))
         self._parents[high] = low

@@ -73,7 +73,11 @@ def test_pairs_hold_every_link_between_different_sets(spark):
     lowest = {shingles(text): doc_id for doc_id, text in sorted(docs, reverse=True)}
     found = dict(classes.select("doc_id", "class_id").collect())
     assert found == {doc_id: lowest[shingles(text)] for doc_id, text in docs}
-    assert sorted(map(tuple, links.collect())) == sorted(links_of([doc for doc in docs if doc[0] in lowest.values()]))
+    sets, expected = {doc_id: shingles(text) for doc_id, text in docs}, []
+    for low, high in sorted(links_of([doc for doc in docs if doc[0] in lowest.values()])):
+        shared, union = len(sets[low] & sets[high]), len(sets[low] | sets[high])
+        expected.append((low, high, shared / union, shared, union))
+    assert sorted(map(tuple, links.collect())) == expected
 
 
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, None), (None, "")]])
@@ -96,7 +100,7 @@ def test_the_traversal_prunes_unrelated_subtrees(monkeypatch):
     traversal, visits = signature_tree.Traversal(80), []
     monkeypatch.setattr(traversal, "_is_settled", lambda *pair: visits.append(pair))
     traversal.within(signature_tree.tree(nodes))
-    assert sorted(traversal.links()) == [(number, number + 1) for number in range(0, 512, 2)]
+    assert sorted(traversal.links()) == [(number, number + 1, 20, 21) for number in range(0, 512, 2)]
     assert len(visits) == 511
 
 
