@@ -15,7 +15,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _CAPTURE_TYPES = ["response", "resource", "revisit"]
 
 
-def convert_arc(files: DataFrame, precedence: Column | None = None, min_revisit_bytes: int = 100) -> DataFrame:
+def convert_arc(
+    files: DataFrame, precedence: Column | None = None, min_revisit_bytes: int = 100, *, salvage: bool = False
+) -> DataFrame:
     """The ``headers`` and ``block`` of a WARC record for every capture in ARC files, ready for ``write_warc``.
 
     ``files`` has ``path`` and ``content``. A capture that holds an HTTP answer becomes a ``response``
@@ -26,10 +28,14 @@ def convert_arc(files: DataFrame, precedence: Column | None = None, min_revisit_
 
     Record ids are UUIDs derived from a capture's file name, offset and content, so a second conversion gives
     the same records, and so does a repeated row. An unreadable date becomes the start of 1970. Null and
-    empty files, and an empty table, give no records. A damaged file fails the job with its path; use
-    ``arc_records`` to find such files. Other columns are ignored, and payloads of any length are kept whole.
+    empty files, and an empty table, give no records. Other columns are ignored, and payloads of any length
+    are kept whole.
+
+    A damaged file fails the job with its path. With ``salvage``, its captures up to the damage are converted
+    instead, and a ``metadata`` record states the file, the offset reached and the error.
     """
-    captures = _captures(arc_records(files))
+    records = arc_records(files)
+    captures = _captures(_with_damage_reports(records) if salvage else _intact(records))
     rank = F.col("date") if precedence is None else precedence
     original = F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), "record_id", "url", "date")
     eligible = captures.where((F.length("http_head") > 0) & (F.length("payload") >= min_revisit_bytes))
@@ -42,8 +48,9 @@ def convert_arc(files: DataFrame, precedence: Column | None = None, min_revisit_
 
     is_revisit, is_http = F.col("original").isNotNull(), F.length("http_head") > 0
     block = F.when(is_revisit, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
+    plain_type = F.when(F.col("is_report"), "metadata").otherwise("resource")
     headers = {
-        "WARC-Type": F.when(is_revisit, "revisit").when(is_http, "response").otherwise("resource"),
+        "WARC-Type": F.when(is_revisit, "revisit").when(is_http, "response").otherwise(plain_type),
         "WARC-Record-ID": F.col("record_id"),
         "WARC-Date": F.col("date"),
         "WARC-Target-URI": F.col("url"),
@@ -104,15 +111,17 @@ def split_http(records: DataFrame) -> DataFrame:
 def _captures(records: DataFrame) -> DataFrame:
     """ARC records with the values that WARC needs."""
     field = F.col("headers").getItem
-    digested = split_http(_intact(records)).withColumn("payload_digest", _digest(F.col("payload")))
+    digested = split_http(records).withColumn("payload_digest", _digest(F.col("payload")))
     identity = F.substring_index("path", "/", -1), "offset", field("url"), field("archive_date"), "payload_digest"
-    declared_type = F.when(field("content_type").contains("/"), field("content_type"))
+    is_report, stated = F.col("error").isNotNull(), field("content_type")
+    declared_type = F.when(is_report, "application/warc-fields").when(stated.contains("/"), stated)
     return digested.select(
         _record_id(F.concat_ws(" ", *identity)).alias("record_id"),
         F.replace(F.replace(field("url"), F.lit(" "), F.lit("%20")), F.lit("\r"), F.lit("%0D")).alias("url"),
         _warc_date(field("archive_date")).alias("date"),
         F.when(~field("ip_address").isin("-", "0", "0.0.0.0"), field("ip_address")).alias("ip_address"),
         declared_type.otherwise("application/octet-stream").alias("content_type"),
+        is_report.alias("is_report"),
         "payload_digest",
         "http_head",
         "payload",
@@ -137,5 +146,10 @@ def _intact(records: DataFrame) -> DataFrame:
     return records.withColumn("block", F.when(F.col("error").isNull(), F.col("block")).otherwise(failure))
 
 
+def _with_damage_reports(records: DataFrame) -> DataFrame:
+    report = F.format_string("arc-file: %s\r\narc-offset: %d\r\nerror: %s\r\n", "path", "offset", "error")
+    return records.withColumn("block", F.when(F.col("error").isNull(), F.col("block")).otherwise(report.cast("binary")))
+
+
 def _digest(content: Column) -> Column:
     return F.concat(F.lit("sha256:"), F.sha2(content, 256))

@@ -101,6 +101,24 @@ def test_damage_is_reported_with_its_place_and_stops_a_conversion(spark):
         convert_arc(files.where("path = 'cut'"))
 
 
+def test_a_salvage_keeps_the_sound_captures_and_reports_the_damage_in_the_archive(spark, tmp_path):
+    description, *captures = arc(1, *((f"http://{name}/", "20010101000000", HEAD + name.encode()) for name in "abc"))
+    # Made-up damage: the second capture of one file is cut off.
+    files = [("cut.arc", description + captures[0] + captures[1][:-9]), ("whole.arc", description + captures[2])]
+    write_warc(convert_arc(spark.createDataFrame(files, FILES), salvage=True), str(tmp_path / "new"))
+
+    records = warc_records(archive_files(spark, str(tmp_path / "new")))
+    saved = resolve_revisits(records, F.col("headers")["warc-target-uri"])
+    assert rows_of(saved, "label", "payload_digest") == [("http://a/", sha256(b"a")), ("http://c/", sha256(b"c"))]
+    (report,) = records.where("headers['warc-type'] = 'metadata'").collect()
+    assert report.headers["content-type"] == "application/warc-fields"
+    assert report.block.decode().splitlines() == [
+        "arc-file: cut.arc",
+        f"arc-offset: {len(description + captures[0])}",
+        f"error: a record of {len(HEAD) + 1} bytes ends after {len(HEAD) - 7}",
+    ]
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     write_warc(convert_arc(spark.createDataFrame([], FILES)), str(tmp_path / "new"))
     assert warc_records(archive_files(spark, str(tmp_path / "new"))).collect() == []
