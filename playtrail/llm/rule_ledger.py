@@ -138,8 +138,8 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD, rules: Sequence[Rule
     ``n_failing`` rows fail it, and all of those also fail the rules in the mask ``always_with``. Without
     the rule, the policy would keep ``n_rescued`` more rows, which have ``rescued_words`` words.
     """
-    patterns = ledger.groupBy("failures").agg(F.count("*").alias("rows"), F.sum("n_words").alias("words"))
-    each_rule = patterns.select("*", F.posexplode(F.lit([rule.name for rule in rules])).alias("place", "rule"))
+    names = F.lit([rule.name for rule in rules])
+    each_rule = _patterns(ledger).select("*", F.posexplode(names).alias("place", "rule"))
     failures, others = F.col("failures"), F.expr("failures & ~shiftleft(1L, place)")
     fails, rescued = failures != others, policy.keeps(others, rules) & ~policy.keeps(failures, rules)
     return each_rule.groupBy("rule").agg(
@@ -150,6 +150,25 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD, rules: Sequence[Rule
     )
 
 
+def policy_changes(ledger: DataFrame, old: Policy, new: Policy, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """What a change of policy would do; no rows for an empty ledger.
+
+    Each combination of ``was_kept`` and ``is_kept`` that occurs has its ``n_rows`` and ``n_words``, and the
+    names of the ``failed_rules`` that any of those rows fails.
+    """
+    was_kept, is_kept = (policy.keeps(F.col("failures"), rules) for policy in (old, new))
+    fates = _patterns(ledger).groupBy(was_kept.alias("was_kept"), is_kept.alias("is_kept"))
+    totals = fates.agg(
+        F.sum("rows").alias("n_rows"), F.sum("words").alias("n_words"), F.bit_or("failures").alias("failures")
+    )
+    failed = F.filter(F.lit([rule.name for rule in rules]), lambda _, place: F.getbit("failures", place) == 1)
+    return totals.withColumn("failed_rules", failed).drop("failures")
+
+
+def _patterns(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("failures").agg(F.count("*").alias("rows"), F.sum("n_words").alias("words"))
+
+
 def _failures(rules: Sequence[Rule]) -> Column:
     if not 0 < len(rules) < 64:
         raise ValueError("a ledger holds 1 to 63 rules")

@@ -61,6 +61,19 @@ def test_ablations_equal_applying_the_policy_without_each_rule(documents):
         assert ledger.where(dict(rule_ledger.RULES)[row.rule]).count() == row.n_failing
 
 
+def test_policy_changes_equal_applying_both_policies(documents):
+    ledger, policies = rule_ledger.build_ledger(documents), (rule_ledger.BASE, rule_ledger.STRICT)
+    before, after = (dict(rows_of(rule_ledger.apply_policy(ledger, policy), "doc_id", "kept")) for policy in policies)
+    entries, changes = ledger.collect(), rule_ledger.policy_changes(ledger, *policies).collect()
+    assert {change[:2] for change in changes} == {(False, False), (True, False), (True, True)}
+    for change in changes:
+        rows = [row for row in entries if (before[row.doc_id], after[row.doc_id]) == change[:2]]
+        names = (rule.name for rule in rule_ledger.RULES)
+        failed = [name for name in names if any(row.failures & rule_ledger.mask_of([name]) for row in rows)]
+        assert change[2:] == (len(rows), sum(row.n_words for row in rows), failed)
+    assert rule_ledger.policy_changes(ledger.limit(0), *policies).collect() == []
+
+
 def test_the_verdicts_equal_their_statement(spark, sample_folder):
     assert assert_matches_sql(quality_verdicts(spark, sample_folder), QUALITY_VERDICTS_SQL, sample_folder)
 
