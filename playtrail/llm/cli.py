@@ -13,7 +13,7 @@ from playtrail.llm import rule_ledger
 from playtrail.llm.arc_conversion import convert_arc
 from playtrail.llm.archives import archive_files, write_warc
 from playtrail.llm.block_anchors import remove_repeated_words
-from playtrail.llm.jaccard import jaccard_components
+from playtrail.llm.jaccard import jaccard_components, jaccard_pairs
 from playtrail.llm.mixing import mixed_documents, named_weights, plan_mixture
 from playtrail.llm.neighbour_vote import NeighbourVote
 from playtrail.llm.packing import assemble_sequences, pack_documents
@@ -45,7 +45,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _convert(files: DataFrame, options: Namespace) -> DataFrame:
     """convert ARC files to WARC files"""
-    return convert_arc(files)
+    return convert_arc(files, salvage=options.salvage)
 
 
 def _extract(pages: DataFrame, options: Namespace) -> DataFrame:
@@ -58,9 +58,23 @@ def _filter(docs: DataFrame, options: Namespace) -> DataFrame:
     return rule_ledger.keep_documents(docs, _POLICIES[options.policy])
 
 
-def _ablate(docs: DataFrame, options: Namespace) -> DataFrame:
+def _measure(docs: DataFrame, options: Namespace) -> DataFrame:
+    """store the ledger of quality rules, so that policies can be tried without the texts"""
+    return rule_ledger.build_ledger(docs)
+
+
+def _ablate(rows: DataFrame, options: Namespace) -> DataFrame:
     """count what each quality rule removes"""
-    return rule_ledger.ablations(rule_ledger.build_ledger(docs), _POLICIES[options.policy])
+    return rule_ledger.ablations(_as_ledger(rows), _POLICIES[options.policy])
+
+
+def _compare(rows: DataFrame, options: Namespace) -> DataFrame:
+    """count what a change of the quality policy would drop and bring back"""
+    return rule_ledger.policy_changes(_as_ledger(rows), _POLICIES[options.old], _POLICIES[options.new])
+
+
+def _as_ledger(rows: DataFrame) -> DataFrame:
+    return rule_ledger.build_ledger(rows) if "text" in rows.columns else rows
 
 
 def _score(docs: DataFrame, options: Namespace) -> DataFrame:
@@ -74,6 +88,15 @@ def _group(docs: DataFrame, options: Namespace) -> DataFrame:
     return jaccard_components(docs, options.width, options.percent)
 
 
+def _link(docs: DataFrame, options: Namespace) -> DataFrame:
+    """list the similar pairs; a copy is paired only with the first of its kind"""
+    classes, links = jaccard_pairs(docs, options.width, options.percent)
+    copies = classes.where("doc_id != class_id").selectExpr(
+        "class_id AS low", "doc_id AS high", "1D AS similarity", "n_shingles AS n_shared", "n_shingles AS n_union"
+    )
+    return links.unionByName(copies.distinct())
+
+
 def _cut_words(docs: DataFrame, options: Namespace) -> DataFrame:
     """cut out the runs of words that occur earlier"""
     cut = remove_repeated_words(docs, options.window, carry=options.carry)
@@ -132,18 +155,27 @@ def _parser() -> ArgumentParser:
         return added
 
     documents = "Parquet with doc_id and text"
-    command("convert", _convert, "ARC files, plain or gzipped").set_defaults(read=archive_files, write=write_warc)
+    convert = command("convert", _convert, "ARC files, plain or gzipped")
+    convert.add_argument("--salvage", action="store_true", help="report damage in the archive instead of stopping")
+    convert.set_defaults(read=archive_files, write=write_warc)
     command("extract", _extract, "Parquet with html")
-    for name, job in (("filter", _filter), ("ablate", _ablate)):
-        command(name, job, documents).add_argument("--policy", choices=_POLICIES, default="standard")
+
+    measured = f"{documents}, or what measure wrote"
+    command("measure", _measure, documents)
+    for name, job, reads in (("filter", _filter, documents), ("ablate", _ablate, measured)):
+        command(name, job, reads).add_argument("--policy", choices=_POLICIES, default="standard")
+    compare = command("compare", _compare, measured)
+    compare.add_argument("--old", choices=_POLICIES, default="standard")
+    compare.add_argument("--new", choices=_POLICIES, required=True)
 
     score = command("score", _score, documents)
     score.add_argument("--labels", required=True, help="Parquet with doc_id and a label from 0 to 1")
     score.add_argument("--column", default="quality", help="the name of that label")
 
-    group = command("group", _group, documents)
-    group.add_argument("--width", type=int, default=5, help="the words in a shingle")
-    group.add_argument("--percent", type=int, default=80, help="the least similarity of a link")
+    for name, job in (("group", _group), ("link", _link)):
+        join = command(name, job, documents)
+        join.add_argument("--width", type=int, default=5, help="the words in a shingle")
+        join.add_argument("--percent", type=int, default=80, help="the least similarity of a link")
 
     for name, job, window in (("cut-words", _cut_words, 20), ("cut-bytes", _cut_bytes, 50)):
         cut = command(name, job, documents)

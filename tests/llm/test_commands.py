@@ -41,6 +41,20 @@ def test_rules_are_ablated_and_documents_scored(spark, run, tmp_path):
     assert scores[3] > 0.9 > 0.1 > scores[4]
 
 
+def test_a_stored_ledger_answers_without_the_texts(run, tmp_path):
+    assert "text" not in run("measure").columns
+    ablated = run("ablate", source=tmp_path / "measure")
+    assert rows_of(ablated.where("n_rescued > 0"), "rule", "n_rescued") == [("too_short", 1)]
+    changes = run("compare", "--old", "base", "--new", "strict", source=tmp_path / "measure")
+    assert sorted(map(tuple, changes.collect())) == [(False, False, 1, 2, ["too_short"]), (True, True, 3, 180, [])]
+
+
+def test_copies_and_near_copies_are_listed_with_their_similarity(spark, run, tmp_path):
+    docs = spark.createDataFrame([*DOCUMENTS, (5, f"{FIRST} more", "web")], "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "docs"))
+    assert rows_of(run("link", source=tmp_path / "docs")) == [(1, 3, 1.0, 56, 56), (1, 5, 56 / 57, 56, 57)]
+
+
 @pytest.mark.parametrize("name", ["cut-words", "cut-bytes"])
 def test_repeats_are_cut_out_of_the_texts(run, name):
     cut = run(name, "--carry", "source")
