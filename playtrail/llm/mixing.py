@@ -4,6 +4,9 @@ Each source is a stream of its documents in a seeded order, repeated epoch after
 of equally many words. Its target fixes how many blocks it gives. A binary tree over the shards splits
 these quotas: every node draws its left half's share from a multivariate hypergeometric distribution. The
 shards thus get what one global shuffle of all blocks would give them, with exact totals and no global sort.
+
+A task holds a whole node, and sources may be as many as web hosts. They are therefore hashed to a bounded number
+of the urn's colours. Sources that share a colour have their blocks laid end to end, and keep their exact quotas.
 """
 
 from __future__ import annotations
@@ -26,10 +29,10 @@ from playtrail.sources.scratch import Scratch, materialize
 
 # NumPy draws from urns of fewer than a billion balls, so very large mixes get larger blocks.
 _MOST_BLOCKS = 500_000_000
-# A prime above any number of blocks. Multiplying by it permutes the blocks of a source.
+# A prime above any number of blocks. Multiplying by it permutes the blocks of a colour.
 _STRIDE = 2_654_435_761
 _LEVELS_PER_STAGE = 8
-_NODE_SCHEMA = "first_shard long, end_shard long, source string, first_slot long, blocks long"
+_NODE_SCHEMA = "first_shard long, end_shard long, colour long, first_slot long, blocks long"
 
 
 class Mixture(NamedTuple):
@@ -54,6 +57,7 @@ def plan_mixture(
     whole_documents: bool = False,
     block_words: int = 2048,
     shard_blocks: int = 256,
+    colours: int = 1 << 14,
     seed: int = 0,
 ) -> Mixture:
     """Plan a mix of ``share`` times the words of ``docs``, which has ``doc_id``, ``source`` and ``text``.
@@ -61,7 +65,8 @@ def plan_mixture(
     ``weigh`` adds a ``weight`` to a table of ``source`` and ``source_size``. Targets follow the weights,
     but stop at ``max_epochs`` times a source's size, and the excess is shared among the others. A source
     gives its target to the word, by cutting its last draw short; with ``whole_documents`` that draw is
-    taken whole or not at all, whichever is nearer. The same input and seed give the same mix.
+    taken whole or not at all, whichever is nearer. The same input and seed give the same mix. No node
+    of the tree has more than ``colours`` rows, which affects only the shard that a block goes to.
 
     The null source is a source like any other, and a null weight is 0. Null and wordless texts have size
     0 and are never drawn. Every row is a document of its own, also with a null or repeated id. Other
@@ -77,8 +82,10 @@ def plan_mixture(
 
     words = sources.agg(F.sum("quota")).first()[0] or 0
     block_words = max(block_words, math.ceil(words / _MOST_BLOCKS))
-    uses = _uses(streams, max_epochs, whole_documents).withColumn("block", F.expr(f"start div {block_words}"))
-    dealt = lookup(uses, _deal_blocks(sources, block_words, shard_blocks, seed), ["source", "block"], "inner")
+    quotas = materialize(_block_quotas(sources, block_words, colours))
+    uses = lookup(_uses(streams, max_epochs, whole_documents), quotas, ["source"], "inner")
+    uses = uses.withColumn("block", F.expr(f"first_block + start div {block_words}"))
+    dealt = lookup(uses, _deal_blocks(quotas, shard_blocks, seed), ["colour", "block"], "inner")
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source", "start"), "source", "start")
     draws = dealt.withColumn("position", F.row_number().over(in_shard) - 1)
 
@@ -175,30 +182,41 @@ def _uses(streams: DataFrame, max_epochs: int, whole_documents: bool) -> DataFra
     return started.withColumn("words", F.expr(words)).where("words > 0")
 
 
-def _deal_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
-    """The ``shard`` of every ``block`` of every ``source``. Each stage works out eight levels of the tree."""
-    quotas = sources.where("quota > 0").selectExpr("source", f"(quota + {block_words - 1}) div {block_words} AS blocks")
+def _block_quotas(sources: DataFrame, block_words: int, colours: int) -> DataFrame:
+    """How many ``blocks`` each source gives, their ``colour``, and the ``first_block`` that they have in it."""
+    quotas = sources.where("quota > 0").selectExpr(
+        "source",
+        f"pmod(xxhash64(source), {colours}) AS colour",
+        f"(quota + {block_words - 1}) div {block_words} AS blocks",
+    )
+    so_far = F.sum("blocks").over(Window.partitionBy("colour").orderBy("source"))
+    return quotas.withColumn("first_block", so_far - F.col("blocks"))
+
+
+def _deal_blocks(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
+    """The ``shard`` of every ``block`` of every ``colour``. Each stage works out eight levels of the tree."""
+    urn = quotas.groupBy("colour").agg(F.sum("blocks").alias("blocks"))
     total = quotas.agg(F.sum("blocks")).first()[0] or 0
     shards = max(math.ceil(total / shard_blocks), 1)
-    nodes = quotas.selectExpr("0L AS first_shard", f"{shards}L AS end_shard", "source", "0L AS first_slot", "blocks")
+    nodes = urn.selectExpr("0L AS first_shard", f"{shards}L AS end_shard", "colour", "0L AS first_slot", "blocks")
     split = partial(_split_node, total, shards, seed)
     for _ in range(0, (shards - 1).bit_length(), _LEVELS_PER_STAGE):
         nodes = nodes.groupBy("first_shard").applyInArrow(lambda node: split(node), _NODE_SCHEMA)
     each_slot = "explode(sequence(first_slot, first_slot + blocks - 1)) AS slot"
-    slots = nodes.selectExpr("first_shard AS shard", "source", each_slot)
-    block = F.expr(f"pmod(slot * {_STRIDE} + hash({seed}, source), blocks)")
-    return lookup(slots, quotas, ["source"]).select("source", block.alias("block"), "shard")
+    slots = nodes.selectExpr("first_shard AS shard", "colour", each_slot)
+    block = F.expr(f"pmod(slot * {_STRIDE} + hash({seed}, colour), blocks)")
+    return lookup(slots, urn, ["colour"]).select("colour", block.alias("block"), "shard")
 
 
 def _split_node(total: int, shards: int, seed: int, node: pa.Table) -> pa.Table:
-    """The descendants of a node, which owns a range of shards and a range of slots of each source."""
-    node = node.sort_by("source")
+    """The descendants of a node, which owns a range of shards and a range of slots of each colour."""
+    node = node.sort_by("colour")
 
     def descend(first: int, end: int, slots: np.ndarray, blocks: np.ndarray, levels: int) -> Iterator[pa.Table]:
         if not levels or end - first == 1:
             held = np.flatnonzero(blocks)
             span = {"first_shard": np.full(len(held), first), "end_shard": np.full(len(held), end)}
-            quotas = {"source": node["source"].take(held), "first_slot": slots[held], "blocks": blocks[held]}
+            quotas = {"colour": node["colour"].take(held), "first_slot": slots[held], "blocks": blocks[held]}
             yield pa.table(span | quotas)
             return
         middle = (first + end) // 2

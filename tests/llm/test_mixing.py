@@ -89,6 +89,19 @@ def test_shards_are_equally_full_and_vary_like_draws_without_replacement(spark):
     assert rare.var() == pytest.approx(50 * 0.25 * 0.75, rel=0.2)
 
 
+def test_sources_that_share_a_colour_keep_their_quotas_and_spread_over_the_shards(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, NULL, string(id)) AS source", "'word' AS text")
+
+    def by_size(sources):
+        return sources.withColumn("weight", sources.source_size)
+
+    draws = plan_mixture(docs, by_size, block_words=1, shard_blocks=200, colours=7).draws.collect()
+    assert sorted(draw.doc_id for draw in draws) == list(range(6000))
+    assert Counter(draw.shard for draw in draws) == dict.fromkeys(range(30), 200)
+    hot = Counter(draw.shard for draw in draws if draw.source is None)
+    assert all(35 < hot[shard] < 100 for shard in range(30))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_tables_without_words_give_no_draws(spark, rows):
     mixture = plan_mixture(spark.createDataFrame(rows, SCHEMA), IN_TURN)
