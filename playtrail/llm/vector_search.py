@@ -3,6 +3,9 @@
 Only the tree is broadcast. Rows are stored in pages of their leaves, and neighbouring pages share a shelf.
 Queries travel in blocks to the shelves of the leaves that they visit, and a task multiplies each page by the
 queries that came for it. A crowded leaf simply has more pages and shelves, and all of them are searched.
+
+Ties go to the smaller id, so of many equal vectors only the first ``k + 1`` can be anyone's neighbours. Later
+copies lie in an annex of their leaf, which a search opens only if its ``k`` could reach them.
 """
 
 from __future__ import annotations
@@ -25,12 +28,15 @@ from playtrail.llm.arrays import bounds_of, changes, owners, ranges, stable_orde
 from playtrail.llm.kmeans_tree import KMeansTree
 from playtrail.llm.lots import first_by_lot
 from playtrail.llm.parcels import dealt_in_turn
+from playtrail.operators.joins import lookup
 from playtrail.sources.scratch import Scratch, materialize
 
 _MATCH_SCHEMA = "query_id long, vec_id long, score double, leaf long"
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 4096
 _PENDING_MATCHES = 1 << 17
+# How many ids of one vector stay in its leaf. Annexes are numbered like their leaves, after all nodes.
+_COPIES_IN_LEAF = 32
 
 
 class Calibration(NamedTuple):
@@ -74,8 +80,8 @@ class VectorIndex:
         tree = context.broadcast(fitted)
         with Scratch(rows.sparkSession) as scratch:
             filed = usable.mapInArrow(partial(_file_under_leaves, tree, dimension), "leaf long, id long, entry binary")
-            filed = scratch.keep(filed)
-            # There are fewer leaves than sampled rows.
+            filed = _with_annexes(scratch.keep(filed), len(fitted.children), scratch)
+            # There are fewer leaves than sampled rows, and each has at most one annex.
             sizes = dict(filed.groupBy("leaf").agg(F.count_distinct("id")).collect())
             bounds = _page_bounds(_node_sizes(fitted, sizes), page_rows)
             layout = pa.table({"leaf": np.arange(len(bounds) - 1), "first": bounds[:-1], "pages": np.diff(bounds)})
@@ -96,7 +102,7 @@ class VectorIndex:
         truth = _ranked(self.pages.mapInArrow(scan, _MATCH_SCHEMA), k).select("query_id", "leaf").collect()
         homes: dict[int, list[int]] = {}
         for query_id, leaf in truth:
-            homes.setdefault(query_id, []).append(leaf)
+            homes.setdefault(query_id, []).append(leaf % len(self.tree.value.children))
         needed = []
         for query_id, vector in dict(zip(ids.tolist(), vectors)).items():
             turns = {leaf: turn for turn, leaf in enumerate(self.tree.value.best_bins(vector), 1)}
@@ -116,7 +122,8 @@ class VectorIndex:
         visit = partial(_visit_shelves, self.tree, self.leaf_sizes, self.page_rows, shelf_pages, visits, k)
         blocks = _usable(queries).mapInArrow(visit, "first long, last long, block binary, calls binary")
         sent = blocks.selectExpr("explode(sequence(first, last)) AS shelf", "block", "calls")
-        shelved = self.pages.selectExpr(f"page div {shelf_pages} AS shelf", "leaf", "entries")
+        opened = self.pages.where(F.col("leaf") < len(self.tree.value.children)) if k < _COPIES_IN_LEAF else self.pages
+        shelved = opened.selectExpr(f"page div {shelf_pages} AS shelf", "leaf", "entries")
         both = dealt_in_turn(shelved.unionByName(sent, allowMissingColumns=True), "shelf")
         pages_first = both.sortWithinPartitions("shelf", F.asc_nulls_last("leaf"))
 
@@ -172,8 +179,19 @@ def _file_under_leaves(tree: Broadcast, dimension: int, batches: Iterator[pa.Rec
         yield pa.record_batch({"leaf": tree.value.leaves_of(vectors), "id": batch["vec_id"], "entry": entries})
 
 
+def _with_annexes(filed: DataFrame, node_count: int, scratch: Scratch) -> DataFrame:
+    """Move the later copies of a vector to the annex. Spark ranks a group in every partition before the shuffle."""
+    marked = filed.withColumn("digest", F.expr("unhex(md5(substring(entry, 9)))"))
+    copy = F.dense_rank().over(Window.partitionBy("leaf", "digest").orderBy("id"))
+    ranked = marked.select("leaf", "digest", F.col("id").alias("last_in_leaf"), copy.alias("copy"))
+    crowds = scratch.keep(ranked.where(F.col("copy") == _COPIES_IN_LEAF).distinct())
+    place = f"if(id > last_in_leaf, leaf + {node_count}, leaf) AS leaf"
+    return lookup(marked, crowds, ["leaf", "digest"]).selectExpr(place, "id", "entry")
+
+
 def _node_sizes(tree: KMeansTree, leaf_sizes: dict[int, int]) -> np.ndarray:
-    return np.array([leaf_sizes.get(node, 0) for node in range(len(tree.children))], np.int64)
+    """The number of ids in every node, and then in every annex."""
+    return np.array([leaf_sizes.get(node, 0) for node in range(2 * len(tree.children))], np.int64)
 
 
 def _page_bounds(sizes: np.ndarray, page_rows: int) -> np.ndarray:
@@ -194,15 +212,16 @@ def _visit_shelves(
     sizes = _node_sizes(tree.value, leaf_sizes.value)
     bounds = _page_bounds(sizes, page_rows)
     firsts, lasts = bounds[:-1] // shelf_pages, (bounds[1:] - 1) // shelf_pages
+    offsets = (0,) if k < _COPIES_IN_LEAF else (0, len(tree.value.children))
 
     def route(vector: np.ndarray) -> Iterator[int]:
         seen = 0
         for turn, leaf in enumerate(tree.value.best_bins(vector)):
             if turn >= visits and seen > k:
                 return
-            if sizes[leaf]:
-                seen += sizes[leaf]
-                yield leaf
+            for opened in (leaf + offset for offset in offsets if sizes[leaf + offset]):
+                seen += sizes[opened]
+                yield opened
 
     for batch in batches:
         for at in range(0, len(batch), _QUERIES_AT_ONCE):

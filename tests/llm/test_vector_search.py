@@ -61,6 +61,22 @@ def test_visiting_every_leaf_is_exact_with_a_third_of_the_rows_equal(spark):
     assert rows_of(index.search(table.where("vec_id % 10 = 0"), 5, 10_000)) == brute_force(rows, 10)
 
 
+def test_later_copies_of_a_vector_are_indexed_but_only_searched_where_they_can_rank(spark):
+    vectors = np.random.default_rng(5).normal(size=(6000, 6))
+    vectors[200:] = vectors[0]
+    rows = list(enumerate(vectors.tolist()))
+    table, shuffled = spark.createDataFrame(rows, SCHEMA), {}
+    index = VectorIndex.build(table, leaf_rows=32, page_rows=4)
+    assert index.pages.selectExpr("sum(size(entries))").first()[0] == len(rows)
+    queries = table.where("vec_id % 3000 = 0")
+    for k in (31, 32):
+        with watched_tasks(spark) as tasks:
+            assert rows_of(index.search(queries, k, 10_000)) == brute_force(rows, 3000, k)
+        shuffled[k] = sum(task.received for task in tasks)
+    assert 5 * shuffled[31] < shuffled[32]
+    assert index.calibrate(queries, 100) == (1, 1.0)
+
+
 def test_queries_are_shuffled_once_for_a_shelf_of_pages(spark):
     rows = list(enumerate(np.random.default_rng(4).normal(size=(3000, 4)).tolist()))
     table, shuffled = spark.createDataFrame(rows, SCHEMA), {}
