@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each setting in use: the value that the session had, and then that of every open block, oldest first.
+_claims: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_claims_lock = Lock()
+
 
 def build_session(
     app_name: str = "playtrail", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,19 +45,36 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and leave the session as it was found."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    changed = [key for key, value in settings.items() if before[key] != value]
-    for key in changed:
-        spark.conf.set(key, settings[key])
+    """Apply SQL settings inside a ``with`` block and leave the session as it was found.
+
+    Blocks of several threads may overlap. The newest open one decides, and the last to end restores the session.
+    """
+    with ExitStack() as applied:
+        for key, value in settings.items():
+            applied.enter_context(_claimed(spark, key, value))
+        yield
+
+
+@contextmanager
+def _claimed(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _claims_lock:
+        found = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        claims = _claims.setdefault((spark, key), {spark: found})
+        claims[block] = value
     try:
         yield
     finally:
-        for key in changed:
-            if before[key] is None:
+        with _claims_lock:
+            del claims[block]
+            *earlier, newest = claims.values()
+            if not earlier:
+                del _claims[spark, key]
+            if newest is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, before[key])
+                spark.conf.set(key, newest)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

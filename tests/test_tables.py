@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -160,3 +161,13 @@ def test_session_settings_are_restored(spark):
     with session_settings(spark, changes):
         assert {key: spark.conf.get(key) for key in changes} == changes
     assert {key: spark.conf.get(key, None) for key in changes} == before
+
+
+def test_a_job_that_ends_leaves_the_settings_of_an_overlapping_one(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first_job:
+        first_job.enter_context(session_settings(spark, {key: "7"}))
+        with session_settings(spark, {key: "7"}):
+            first_job.close()
+            assert spark.conf.get(key, None) == "7"
+    assert spark.conf.get(key, None) is None
