@@ -47,7 +47,8 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
     """The path, the text and the number of characters in links of each block, in page order.
 
     A path is like ``/div.post.body/p``: the block elements from the root, each with the words of its
-    class, id and role. Broken markup is mended much as browsers do, in time linear in its length.
+    class, id and role. A custom element such as ``ad-slot`` is the step ``/custom.ad.slot``, but starts no
+    block. Broken markup is mended much as browsers do, in time linear in its length.
     """
     page = _OpenElements()
     position = 0
@@ -85,18 +86,20 @@ class _OpenElements:
         is_invisible = _INVISIBLE.search(values.get("style", ""))
         is_hidden = is_invisible or "hidden" in values or values.get("aria-hidden") == "true"
         is_unread = tag in _UNREAD or (bool(is_hidden) and tag not in ("html", "body"))
+        is_custom = "-" in tag
         if tag in _BLOCKS:
             while self._stack[-1][0] == "p" or self._stack[-1][0] in _CLOSES.get(tag, ()):
                 self.close(self._stack[-1][0])
         elif tag == "a":
             self.close("a")
-        elif not is_unread and not self._open[tag]:
+        elif not (is_custom or is_unread or self._open[tag]):
             return
         _, path, in_unread = self._stack[-1]
-        if tag in _BLOCKS and len(self._stack) <= _DEEPEST_PATH:
+        if (tag in _BLOCKS or is_custom and not self._open["p"]) and len(self._stack) <= _DEEPEST_PATH:
             # Numbers in an id tell like elements apart, and those should share a path.
             names = " ".join([values.get("class", ""), values.get("id", "").rstrip(digits), values.get("role", "")])
-            path = ".".join([f"{path}/{tag}", *_NAME_WORD.findall(names)]).lower()
+            step = _NAME_WORD.findall(f"custom {tag}") if is_custom else [tag]
+            path = f"{path}/{'.'.join([*step, *_NAME_WORD.findall(names)])}".lower()
         self._stack.append((tag, path, in_unread or is_unread))
         self._open[tag] += 1
 

@@ -21,9 +21,10 @@ from playtrail.llm.html_blocks import text_blocks
 # Elements, and words of classes, ids and roles, that mark what stands around an article.
 _SURROUNDING_TAGS = "aside dialog footer form menu nav".split()
 _SURROUNDING_WORDS = """
-    ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog foot footer masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
+    ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr masthead menu menubar modal nav
+    navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar
+    sidenav signup social sponsor sponsored subnav subscribe toolbar topbar topnav
     """.split()
 # Words before which such a word describes a layout or a topic instead, as in "has-sidebar".
 _QUALIFIERS = "and category has no tag with without".split()

@@ -57,6 +57,20 @@ PAGES = {
         f"<article class='post comments-open'>{STORY}<div class='share'>Tell a friend.</div></article>",
         STORY_TEXT,
     ),
+    "surroundings named in one word": (
+        f"<div class='topbar'>{CHATTER}</div><div class='post'>{STORY}<div class='signup'><p>Join us, now.</div></div>"
+        f"<ol class='commentlist'><li>{CHATTER}</ol><div id='gdpr'>{CHATTER}</div><div id='sidenav'>{CHATTER}</div>",
+        STORY_TEXT,
+    ),
+    "custom elements": (
+        f"<site-header>{CHATTER}</site-header><story-body>{STORY}</p><ad-slot><p>Buy now, pay later.</ad-slot>"
+        f"</story-body><comment-list>{CHATTER}</comment-list><x-box class='cookie'>{CHATTER}</x-box>",
+        STORY_TEXT,
+    ),
+    "custom element in a sentence": (
+        f"<p><local-time>At noon</local-time>, it rained.<p>{FIRST}",
+        f"At noon, it rained.\n\n{FIRST}",
+    ),
     "notice with a title": (f"<div class='consent'><h1>Cookies</h1>{CHATTER}</div><div>{STORY}</div>", STORY_TEXT),
     "only a masthead": (f"<div class='masthead'><h1>Site</h1><p>All the news, daily.</p></div>{LINKS}", ""),
     "header of the article": (f"<article><header><h1>Flood</h1></header><div><p>{FIRST}</div>", f"Flood\n\n{FIRST}"),
