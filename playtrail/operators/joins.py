@@ -25,6 +25,15 @@ def lookup(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left
     return rows.join(side.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Mark one side of a join, so that neither side is ever gathered for a broadcast.
+
+    Spark judges stored rows by their compressed size and does not count those that ``explode`` adds,
+    so it can take many millions of rows for a small table.
+    """
+    return side.hint("merge")
+
+
 def salted_lookup(rows: DataFrame, side: DataFrame, on: Sequence[str], salts: int) -> DataFrame:
     """A left ``lookup`` for streams with state, whose joins Spark never splits.
 

@@ -7,12 +7,12 @@ segments, so the work grows with the plays plus the periods, not with their prod
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_date
 from playtrail.functions.measures import total, whole_minutes
-from playtrail.operators.joins import lookup
+from playtrail.operators.joins import lookup, shuffled
 from playtrail.operators.ranges import top_entries_of_ranges, with_covering_blocks, with_enclosing_blocks
 from playtrail.plans.catalog import Catalog
 from playtrail.plans.periods import resolve_requests
@@ -23,6 +23,8 @@ _PERIOD_KEY = ["listener_id", "period_start", "period_end"]
 _BLOCK_KEY = ["listener_id", "level", "block"]
 _SEGMENT = ["listener_id", "top_level", "segment"]
 _LONGEST_BLOCK_LEVEL = 5
+# A play looks for its segment among those that touch its stretch of 2**4 days.
+_STRETCH_LEVEL = 4
 
 
 def requested_summaries(
@@ -72,7 +74,7 @@ def requested_summaries(
             total(F.expr(f"if({side}, artists, 0)")).alias(f"{prefix}artist_count"),
         ]
     summaries = totals.groupBy(*_PERIOD_KEY).agg(*measures).where("plays > 0")
-    answered = lookup(resolved, with_changes(summaries, _PERIOD_KEY), _PERIOD_KEY, "inner")
+    answered = lookup(resolved, shuffled(with_changes(summaries, _PERIOD_KEY)), _PERIOD_KEY, "inner")
     return answered.select("request_id", "listener_id", *SUMMARY_COLUMNS)
 
 
@@ -128,14 +130,25 @@ def _count_by_segment(spans: DataFrame, plays: DataFrame, offset_hours: float) -
     )
     firsts = cuts.selectExpr("listener_id", "day AS first", "segment AS first_segment", "top_level")
     lasts = cuts.selectExpr("listener_id", "day - 1 AS last", "segment - 1 AS last_segment")
-    runs = lookup(lookup(spans, firsts, ["listener_id", "first"]), lasts, ["listener_id", "last"])
-    days = cuts.selectExpr(*_SEGMENT, "explode(sequence(day, asked_until)) AS day")
+    runs = lookup(lookup(spans, shuffled(firsts), ["listener_id", "first"]), shuffled(lasts), ["listener_id", "last"])
     return (
         runs.drop("first", "last").withColumnsRenamed({"first_segment": "first", "last_segment": "last"}),
-        lookup(dated, days, ["listener_id", "day"], "inner").groupBy(*_SEGMENT, "track_id").count(),
+        _with_segments(dated, cuts).groupBy(*_SEGMENT, "track_id").count(),
     )
 
 
+def _with_segments(dated: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The plays on days that some period asks for, each with its segment."""
+
+    def stretch(day: str) -> Column:
+        return F.shiftright(F.unix_date(day), _STRETCH_LEVEL)
+
+    asked = cuts.withColumnRenamed("day", "asked_from")
+    touched = asked.withColumn("stretch", F.explode(F.sequence(stretch("asked_from"), stretch("asked_until"))))
+    nearby = dated.withColumn("stretch", stretch("day")).join(shuffled(touched), ["listener_id", "stretch"])
+    return nearby.where("day BETWEEN asked_from AND asked_until")
+
+
 def _as_entries(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Each row twice: as an entry of the ``track`` list and of the ``artist`` list."""
     both = "stack(2, 'track', track_id, track_name, 'artist', artist_id, artist_name)"

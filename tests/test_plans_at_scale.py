@@ -169,3 +169,8 @@ def test_thousands_of_periods_of_one_listener_are_spread_over_tasks(spark, alway
     with session_settings(spark, MANY_TASKS), watched_tasks(spark) as tasks:
         assert assert_matches_sql(query(spark, always_on_folder), sql, always_on_folder) >= 4005
     assert max(task.produced for task in tasks) < 4005 * 20_000 / 500
+
+
+def test_summaries_broadcast_nothing_that_grows_with_the_requests(spark, awkward_folder, final_plan):
+    plan = final_plan(periods.requested_period_summaries(spark, awkward_folder))
+    assert not re.search(r"BroadcastHashJoin .*listener_id", plan)
