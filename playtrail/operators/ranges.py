@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import lookup
+from playtrail.operators.joins import lookup, shuffled
 from playtrail.operators.ranking import top_rows
 from playtrail.sources.scratch import Scratch, materialize
 
@@ -49,12 +49,12 @@ def top_entries_of_ranges(
 ) -> DataFrame:
     """Exactly the ``length`` entries with the most plays in each range, without adding up every entry for each.
 
-    ``counts`` holds ``plays`` per block, ``entry_id`` and ``entry_name``; ``covers`` lists the blocks of
+    ``counts`` holds ``plays`` per block, ``entry_id`` and any name of it; ``covers`` lists the blocks of
     each range. Only the head of every block is read. An entry in no head has at most the sum of the
     counts at which the heads end, so a range is settled once its last place beats that sum. Heads
     grow for the other ranges. This is the threshold algorithm of Fagin, Lotem and Naor (2001).
     """
-    entry, best_first = ["entry_id", "entry_name"], [F.desc("plays"), "entry_id"]
+    entry, best_first = counts.drop(*block, "plays").columns, [F.desc("plays"), "entry_id"]
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*range_key, *entry).agg(F.sum("plays").alias("plays"))
@@ -63,21 +63,22 @@ def top_entries_of_ranges(
         counts, covers = scratch.keep(counts), scratch.keep(covers)
         unsettled, depth, contenders = covers, length * _DEEPENING, []
         while True:
-            heads = unsettled.join(scratch.keep(top_rows(counts, block, best_first, depth + 1)), list(block))
+            heads = unsettled.join(shuffled(scratch.keep(top_rows(counts, block, best_first, depth + 1))), list(block))
             seen = scratch.keep(add_up(heads.where(f"rank_no <= {depth}")))
             unseen = heads.groupBy(*range_key).agg(F.expr(f"sum(if(rank_no > {depth}, plays, 0)) AS unseen"))
             last_places = top_rows(seen, range_key, best_first, length).where(f"rank_no = {length}")
             bounds, ranges = scratch.keep_and_measure(
-                unseen.join(last_places, list(range_key), "left").selectExpr(
+                unseen.join(shuffled(last_places), list(range_key), "left").selectExpr(
                     *range_key, "zeroifnull(plays) - unseen AS needed", "unseen = 0 OR needed > 0 AS is_settled"
                 ),
                 unsettled=F.expr("count_if(NOT is_settled)"),
             )
-            contenders.append(lookup(seen, bounds, range_key).where("is_settled AND plays >= needed"))
+            contenders.append(lookup(seen, shuffled(bounds), range_key).where("is_settled AND plays >= needed"))
             if not ranges["unsettled"]:
                 break
-            unsettled = covers.join(bounds.where("NOT is_settled"), list(range_key), "left_semi")
+            unsettled = covers.join(shuffled(bounds.where("NOT is_settled")), list(range_key), "left_semi")
             depth *= _DEEPENING
 
-        wanted = reduce(DataFrame.union, contenders).select(*range_key, "entry_id").join(covers, list(range_key))
-        return materialize(top_rows(add_up(wanted.join(counts, [*block, "entry_id"])), range_key, best_first, length))
+        wanted = reduce(DataFrame.union, contenders).select(*range_key, "entry_id")
+        found = wanted.join(shuffled(covers), list(range_key)).join(shuffled(counts), [*block, "entry_id"])
+        return materialize(top_rows(add_up(found), range_key, best_first, length))

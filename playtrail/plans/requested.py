@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_date
 from playtrail.functions.measures import total, whole_minutes
+from playtrail.operators.codes import Codes
 from playtrail.operators.joins import lookup, shuffled
 from playtrail.operators.ranges import top_entries_of_ranges, with_covering_blocks, with_enclosing_blocks
 from playtrail.plans.catalog import Catalog
 from playtrail.plans.periods import resolve_requests
 from playtrail.plans.report import SUMMARY_COLUMNS, TOP_LIST_LENGTH, with_changes
-from playtrail.sources.scratch import materialize
+from playtrail.session import tasks_sized_for
+from playtrail.sources.scratch import Scratch, materialize
 
 _PERIOD_KEY = ["listener_id", "period_start", "period_end"]
 _BLOCK_KEY = ["listener_id", "level", "block"]
@@ -88,18 +90,26 @@ def requested_top_lists(
     """The most played named tracks and artists of every request; ties go to the smaller id."""
     resolved = resolve_requests(requests)
     periods = resolved.selectExpr(*_PERIOD_KEY, "period_start AS first", "period_end AS last")
-    spans, per_track = _count_by_segment(periods, plays, offset_hours)
-
     block = [*_BLOCK_KEY, "list_name"]
-    entries = _as_entries(per_track, catalog).where("entry_name IS NOT NULL")
-    counts = with_enclosing_blocks(entries, "segment", "top_level").groupBy(*block, "entry_id", "entry_name")
-    covers = with_covering_blocks(spans, "first", "last", "top_level").selectExpr(
-        *_PERIOD_KEY, "level", "block", "explode(array('track', 'artist')) AS list_name"
-    )
-    plays_per_block = counts.agg(F.sum("count").alias("plays"))
-    lists = top_entries_of_ranges(plays_per_block, covers, block, [*_PERIOD_KEY, "list_name"], length)
-    answered = resolved.join(lists, _PERIOD_KEY)
-    return answered.select("request_id", "list_name", "rank_no", "entry_id", "entry_name", "plays")
+    with tasks_sized_for(plays), Scratch(plays.sparkSession) as scratch:
+        spans, per_track = _count_by_segment(periods, plays, offset_hours)
+        named = _as_entries(catalog.tracks.select("track_id").distinct(), catalog).where("entry_name IS NOT NULL")
+        named = scratch.keep(named.selectExpr("track_id", "list_name", "struct(entry_id, entry_name) AS entry_id"))
+        # An entry is repeated on every level and for every period, so it goes by a number until the lists are made.
+        codes = Codes.of(named, "entry_id", scratch)
+        entries = per_track.join(shuffled(codes.encode(named, "entry_id")), "track_id")
+
+        # A longest block holds all its shorter ones, so rows are only multiplied after they have been shuffled.
+        entries = entries.withColumn("longest", F.expr("shiftright(segment, top_level)"))
+        together = entries.repartition("listener_id", "longest", "entry_id")
+        counts = with_enclosing_blocks(together, "segment", "top_level").groupBy(*block, "longest", "entry_id")
+        covers = with_covering_blocks(spans, "first", "last", "top_level").selectExpr(
+            *_PERIOD_KEY, "level", "block", "explode(array('track', 'artist')) AS list_name"
+        )
+        plays_per_block = counts.agg(F.sum("count").alias("plays")).drop("longest")
+        lists = top_entries_of_ranges(plays_per_block, covers, block, [*_PERIOD_KEY, "list_name"], length)
+        answered = codes.decode(resolved.join(shuffled(lists), _PERIOD_KEY), "entry_id")
+        return materialize(answered.select("request_id", "list_name", "rank_no", "entry_id.*", "plays"))
 
 
 def _count_by_segment(spans: DataFrame, plays: DataFrame, offset_hours: float) -> tuple[DataFrame, DataFrame]:

@@ -174,3 +174,15 @@ def test_thousands_of_periods_of_one_listener_are_spread_over_tasks(spark, alway
 def test_summaries_broadcast_nothing_that_grows_with_the_requests(spark, awkward_folder, final_plan):
     plan = final_plan(periods.requested_period_summaries(spark, awkward_folder))
     assert not re.search(r"BroadcastHashJoin .*listener_id", plan)
+
+
+def test_top_lists_broadcast_nothing_that_grows_with_the_requests(spark, awkward_folder, capsys, monkeypatch):
+    keep_and_measure = Scratch.keep_and_measure
+
+    def explain_and_keep(scratch, rows, **metrics):
+        rows.explain()
+        return keep_and_measure(scratch, rows, **metrics)
+
+    monkeypatch.setattr(Scratch, "keep_and_measure", explain_and_keep)
+    periods.requested_top_lists(spark, awkward_folder).explain()
+    assert set(re.findall(r"(\w+Join) .*listener_id", capsys.readouterr().out)) == {"SortMergeJoin"}
