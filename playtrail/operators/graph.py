@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.measures import total
 from playtrail.operators.joins import lookup
+from playtrail.operators.links import resident_links
 from playtrail.sources.scratch import Scratch, materialize
 
 
@@ -50,13 +51,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         # Scores keep the scale of this first guess, and are brought to a sum of 1 at the end.
         first_guess = nodes.selectExpr("id", "out_weight = 0 AS is_dead_end", "double(in_degree + 1) AS score")
         ranks, state = scratch.keep_and_measure(first_guess, **totals)
-        while state["size"]:
-            jump = ((1 - damping) * state["mass"] + damping * state["stranded"]) / state["size"]
-            ranks, state = scratch.keep_and_measure(
-                _step(ranks, links, damping, jump), change=F.expr("max(abs(score - before) / before)"), **totals
-            )
-            if state["change"] <= _settled_change(state["size"], damping, tolerance):
-                break
+        with resident_links(links, "id") as along_links:
+            while state["size"]:
+                jump = ((1 - damping) * state["mass"] + damping * state["stranded"]) / state["size"]
+                moved = _step(ranks, along_links(ranks), damping, jump)
+                change = F.expr("max(abs(score - before) / before)")
+                ranks, state = scratch.keep_and_measure(moved, change=change, **totals)
+                if state["change"] <= _settled_change(state["size"], damping, tolerance):
+                    break
         score = (F.col("score") / state["mass"]).alias("score")
         return materialize(nodes.join(ranks, "id").select("node", "in_weight", "out_weight", score))
 
@@ -75,9 +77,9 @@ def _numbered_graph(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, Data
     return nodes, scratch.keep(links.selectExpr("id", "target_id", "weight / out_weight AS share"))
 
 
-def _step(ranks: DataFrame, links: DataFrame, damping: float, jump: float) -> DataFrame:
+def _step(ranks: DataFrame, scored_links: DataFrame, damping: float, jump: float) -> DataFrame:
     """Move the scores along the links once, keeping each node's score from ``before``."""
-    flows = lookup(links, ranks, ["id"]).selectExpr("target_id AS id", f"{damping}D * share * score AS score")
+    flows = scored_links.selectExpr("target_id AS id", f"{damping}D * share * score AS score")
     jumps = ranks.selectExpr("id", "is_dead_end", "score AS before", f"{jump}D AS score")
     return (
         jumps.unionByName(flows, allowMissingColumns=True)

@@ -14,10 +14,11 @@ from pyspark.sql import SparkSession
 
 
 class Task(NamedTuple):
-    """The rows that a task read from shuffles, and the most that any of its operators produced."""
+    """The rows that a task read from shuffles, the most that any of its operators produced, and what it sent on."""
 
     received: int
     produced: int
+    bytes_sent: int
 
 
 def event_log_settings(folder: Path) -> dict[str, str]:
@@ -60,4 +61,5 @@ def watched_tasks(spark: SparkSession) -> Iterator[list[Task]]:
             counters, metrics = event["Task Info"]["Accumulables"], event.get("Task Metrics")
             made = [int(counter["Update"]) for counter in counters if counter.get("Name") == "number of output rows"]
             if metrics and event["Task Info"]["Launch Time"] >= began:
-                tasks.append(Task(metrics["Shuffle Read Metrics"]["Total Records Read"], max(made, default=0)))
+                sent = metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                tasks.append(Task(metrics["Shuffle Read Metrics"]["Total Records Read"], max(made, default=0), sent))
