@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 from string import Formatter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from playtrail.functions.clock import LOCAL_OFFSET_HOURS, local_clock, month_start
+from playtrail.functions.clock import LOCAL_OFFSET_HOURS, month_start
 from playtrail.jobs.audit import audited_refresh
 from playtrail.operators.joins import lookup
 from playtrail.plans.catalog import Catalog
-from playtrail.plans.fact import build_fact, changed_tracks, patch_fact
+from playtrail.plans.fact import changed_tracks, fact_in_time_ranges, local_plays, patch_fact
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.plans.periods import Period
 from playtrail.schemas import history_columns
+from playtrail.session import session_settings, tasks_sized_for
 from playtrail.sources.scratch import Scratch
-from playtrail.sources.table import LostHistoryError, Notes, Version, month_name
+from playtrail.sources.table import LostHistoryError, Notes, Part, Table, Version, month_name
 from playtrail.sources.warehouse import Warehouse
 
 FACT = "play_facts"
 
+# An update notes in its files what it did to a row, and in which version. Readers of the table do not see these.
+_MARKS = StructType([StructField("change_type", StringType()), StructField("changed_in", LongType())])
+# A task writes the few months of its time range side by side, since sorting its wide rows by month would spill.
+_WRITER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def refresh_table(warehouse: Warehouse, name: str, query: str | Callable[[Warehouse], DataFrame]) -> int:
     """Create or replace a table with the result of a query, and return its number of rows.
@@ -50,10 +58,26 @@ def replace_fact(warehouse: Warehouse, fact: DataFrame, notes: Notes | None = No
     return warehouse.table(FACT).replace(by_time, month_start("played_at"), notes, sort_by=["played_at"])
 
 
+def _store_fact(
+    table: Table, base: Version, fact: DataFrame, notes: Notes | None = None, keep: Iterable[Part] = ()
+) -> int:
+    """Store a ``fact_in_time_ranges`` by month. Each file covers its own time, so that date filters skip most."""
+    with session_settings(table.spark, _WRITER_SETTINGS):
+        staged = table.stage(fact, month_start("played_at"), in_given_order=True)
+    table.publish(replace(staged, schema=fact.drop(*_MARKS.names).schema), base, keep, notes)
+    return staged.row_count
+
+
+def _read_with_marks(table: Table, version: Version) -> DataFrame:
+    return table.read(replace(version, schema=StructType([*version.schema, *_MARKS])))
+
+
 def _rebuild_fact(warehouse: Warehouse, offset_hours: float) -> int:
-    sources = _Sources(warehouse)
-    fact = build_fact(sources.read("plays"), Catalog.read(sources.read), offset_hours)
-    return replace_fact(warehouse, fact, sources.notes(offset_hours))
+    table, sources = warehouse.table(FACT), _Sources(warehouse)
+    base, plays, catalog = table.current(), sources.read("plays"), Catalog.read(sources.read)
+    with tasks_sized_for(plays):
+        fact = fact_in_time_ranges(local_plays(plays, offset_hours), catalog.describe)
+        return _store_fact(table, base, fact, sources.notes(offset_hours))
 
 
 def update_fact(warehouse: Warehouse, offset_hours: float = LOCAL_OFFSET_HOURS) -> int:
@@ -75,30 +99,25 @@ def update_fact(warehouse: Warehouse, offset_hours: float = LOCAL_OFFSET_HOURS)
 
 def _merge_changes(warehouse: Warehouse, offset_hours: float) -> int:
     table = warehouse.table(FACT)
-    notes = table.current().notes
-    if notes.get("offset_hours") != offset_hours:
+    base = table.current()
+    if base.notes.get("offset_hours") != offset_hours:
         raise LostHistoryError(f"there is no fact with an offset of {offset_hours} hours")
-    before, now = _Sources(warehouse, notes["sources"]), _Sources(warehouse)
-    added, tracks = now.changes_since(before)
-    with Scratch(warehouse.spark) as scratch:
-        tracks, catalog = scratch.keep(tracks), Catalog.read(now.read)
-        of_new_tracks = lookup(now.read("plays"), tracks.where("was_missing"), ["track_id"], "left_semi")
+    now = _Sources(warehouse)
+    added, tracks = now.changes_since(_Sources(warehouse, base.notes["sources"]))
+    plays, month = now.read("plays"), month_start("played_at").alias("month")
+    with tasks_sized_for(plays), Scratch(warehouse.spark) as scratch:
+        tracks = scratch.keep(tracks)
+        of_new_tracks = lookup(plays, scratch.keep(tracks.where("was_missing")), ["track_id"], "left_semi")
         old_plays = of_new_tracks.join(added, [*history_columns(added), "played_at"], "left_anti")
-        found = scratch.keep(build_fact(old_plays, catalog, offset_hours))
-        touched = (
-            lookup(table.read(), tracks, ["track_id"], "left_semi")
-            .select("played_at")
-            .union(found.select("played_at"))
-            .union(added.select(local_clock("played_at", offset_hours)))
-        )
-        per_month = dict(touched.groupBy(month_start("played_at")).count().collect())
-
-        def merge(stored: DataFrame) -> DataFrame:
-            merged = patch_fact(stored, tracks, found).unionByName(build_fact(added, catalog, offset_hours))
-            return merged.repartitionByRange("played_at")
-
-        months, notes = set(map(month_name, per_month)), now.notes(offset_hours, before)
-        table.rewrite_months(months, merge, month_start("played_at"), notes, sort_by=["played_at"])
+        found, added = scratch.keep(local_plays(old_plays, offset_hours)), local_plays(added, offset_hours)
+        altered = lookup(table.read(base).groupBy(month, "track_id").count(), tracks, ["track_id"], "left_semi")
+        touched = altered.drop("track_id").union(found.union(added).groupBy(month).count())
+        per_month = dict(touched.groupBy("month").sum("count").collect())
+
+        months, number = set(map(month_name, per_month)), base.number + 1
+        merged = patch_fact(table.read(base, months), Catalog.read(now.read), tracks, found, added)
+        marked = merged.withColumn("changed_in", F.when(F.isnotnull("change_type"), F.lit(number).cast("long")))
+        _store_fact(table, base, marked, now.notes(offset_hours, number), base.parts_outside(months))
     return sum(per_month.values())
 
 
@@ -107,17 +126,11 @@ def read_fact_changes(warehouse: Warehouse) -> DataFrame:
 
     After a rebuild all rows count as inserted.
     """
-    version = warehouse.table(FACT).current()
-    fact, notes = warehouse.table(FACT).read(version), version.notes
-    if not notes.get("updated_from"):
-        return fact.withColumn("change_type", F.lit("insert"))
-    added, tracks = _Sources(warehouse, notes["sources"]).changes_since(_Sources(warehouse, notes["updated_from"]))
-    keys = [*history_columns(fact), "played_at"]
-    added = added.withColumn("played_at", local_clock("played_at", notes["offset_hours"]))
-    marked = lookup(fact, added.selectExpr(*keys, "'insert' AS inserted"), keys)
-    marked = lookup(marked, tracks.selectExpr("track_id", "'update' AS updated"), ["track_id"])
-    typed = marked.select(*fact.columns, F.coalesce("inserted", "updated").alias("change_type"))
-    return typed.where("change_type IS NOT NULL")
+    table = warehouse.table(FACT)
+    version = table.current()
+    if not (updated_in := version.notes.get("updated_in")):
+        return table.read(version).withColumn("change_type", F.lit("insert"))
+    return _read_with_marks(table, version).where(F.col("changed_in") == updated_in).drop("changed_in")
 
 
 def read_fact(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
@@ -149,5 +162,5 @@ class _Sources:
     def numbers(self) -> dict[str, int]:
         return {name: version.number for name, version in self.versions.items()}
 
-    def notes(self, offset_hours: float, earlier: _Sources | None = None) -> Notes:
-        return {"sources": self.numbers(), "offset_hours": offset_hours, "updated_from": earlier and earlier.numbers()}
+    def notes(self, offset_hours: float, updated_in: int | None = None) -> Notes:
+        return {"sources": self.numbers(), "offset_hours": offset_hours, "updated_in": updated_in}

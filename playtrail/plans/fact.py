@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS, calendar_columns, local_clock, utc_clock
 from playtrail.operators.joins import lookup
 from playtrail.operators.merge import overwrite_rows
-from playtrail.plans.catalog import DETAIL_COLUMNS, Catalog
+from playtrail.operators.time_ranges import describe_in_time_ranges
+from playtrail.plans.catalog import Catalog
 from playtrail.schemas import PER_LISTENER, history_columns
 
 
@@ -17,9 +20,17 @@ def build_fact(plays: DataFrame, catalog: Catalog, offset_hours: float = LOCAL_O
 
     Ids come from the catalog, so a play of an unknown track stays but has a null ``track_id``.
     """
-    described = catalog.describe(plays.select(*history_columns(plays), "played_at", "track_id"))
-    local = described.withColumn("played_at", local_clock("played_at", offset_hours))
-    return local.withColumns(calendar_columns("played_at"))
+    return catalog.describe(local_plays(plays, offset_hours)).withColumns(calendar_columns("played_at"))
+
+
+def local_plays(plays: DataFrame, offset_hours: float = LOCAL_OFFSET_HOURS) -> DataFrame:
+    """What a fact row takes from its play: the history, ``played_at`` as the local wall clock, and the track id."""
+    return plays.select(*history_columns(plays), local_clock("played_at", offset_hours).alias("played_at"), "track_id")
+
+
+def fact_in_time_ranges(local: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The fact of ``local_plays`` as it is stored: in partitions of separate times, each ordered by track."""
+    return describe_in_time_ranges(local, "played_at", "track_id", describe).withColumns(calendar_columns("played_at"))
 
 
 def newest_first(fact: DataFrame) -> DataFrame:
@@ -28,25 +39,32 @@ def newest_first(fact: DataFrame) -> DataFrame:
 
 
 def changed_tracks(old_catalog: Catalog, new_catalog: Catalog) -> DataFrame:
-    """The ``track_id`` and new ``details`` of every track whose fact rows differ, and whether it ``was_missing``."""
+    """The ``track_id`` of every track whose fact rows differ, and whether it ``was_missing``."""
     before, after = (
         catalog.details().select("track_id", F.struct("*").alias(name))
         for name, catalog in (("before", old_catalog), ("details", new_catalog))
     )
     changed = before.join(after, "track_id", "full").where("NOT before <=> details")
-    return changed.select("track_id", "details", F.isnull("before").alias("was_missing"))
+    return changed.select("track_id", F.isnull("before").alias("was_missing"))
 
 
-def patch_fact(fact: DataFrame, tracks: DataFrame, found: DataFrame) -> DataFrame:
-    """Give fact rows the details of their ``changed_tracks``.
+def patch_fact(fact: DataFrame, catalog: Catalog, tracks: DataFrame, found: DataFrame, added: DataFrame) -> DataFrame:
+    """Give fact rows the details of their ``changed_tracks`` and insert the ``added`` local plays.
 
     A row whose track was missing does not say which one that was. ``found`` holds those that are known
-    now, and only the few rows without a track are compared with it.
+    now, and only the few rows without a track are compared with it. The extra column ``change_type``
+    is ``insert``, ``update`` or null.
     """
-    known = lookup(fact.where("track_id IS NOT NULL"), tracks, ["track_id"])
-    patched = {name: F.expr(f"if(was_missing IS NULL, {name}, details.{name})") for name in DETAIL_COLUMNS}
-    unknown = overwrite_rows(fact.where("track_id IS NULL"), found, [*history_columns(fact), "played_at"])
-    return known.withColumns(patched).select(*fact.columns).unionByName(unknown)
+
+    def describe(rows: DataFrame) -> DataFrame:
+        return catalog.describe(lookup(rows, tracks.selectExpr("track_id", "'update' AS updated"), ["track_id"]))
+
+    stored = fact.select(*found.columns)
+    unknown = overwrite_rows(stored.where("track_id IS NULL"), found, [*history_columns(fact), "played_at"])
+    kept = stored.where("track_id IS NOT NULL").unionByName(unknown)
+    merged = kept.unionByName(added.withColumn("inserted", F.lit("insert")), allowMissingColumns=True)
+    patched = fact_in_time_ranges(merged, describe)
+    return patched.select(*fact.columns, F.coalesce("inserted", "updated").alias("change_type"))
 
 
 def enrich_plays(plays: DataFrame, catalog: Catalog, offset_hours: float = LOCAL_OFFSET_HOURS) -> DataFrame:

@@ -175,12 +175,21 @@ class Table:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         return self.spark.read.schema(schema).parquet(*map(self._locate, parts), recursiveFileLookup=True)
 
-    def stage(self, rows: DataFrame, month: Column | None = None, sort_by: Iterable[Column | str] = ()) -> Staged:
-        """Write rows where no reader looks. ``month`` is a date column that files them by month."""
+    def stage(
+        self,
+        rows: DataFrame,
+        month: Column | None = None,
+        sort_by: Iterable[Column | str] = (),
+        in_given_order: bool = False,
+    ) -> Staged:
+        """Write rows where no reader looks. ``month`` is a date column that files them by month.
+
+        Each task sorts its rows by month and ``sort_by``, unless they are to be written ``in_given_order``.
+        """
         folder = f"data/{uuid4().hex}"
         filed_by = {} if month is None else {_MONTH_FOLDER: F.substring_index(month.cast("string"), "-", 2)}
-        order = [*filed_by, *sort_by]
-        laid_out = rows.withColumns(filed_by).sortWithinPartitions(*order) if order else rows
+        filed, order = rows.withColumns(filed_by), [] if in_given_order else [*filed_by, *sort_by]
+        laid_out = filed.sortWithinPartitions(*order) if order else filed
         row_count = write_parquet(laid_out, f"{self.path}/{folder}", list(filed_by), count=F.count("*"))["count"]
         if month is None:
             return Staged(rows.schema, (Part(folder),) if row_count else (), row_count)

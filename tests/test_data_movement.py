@@ -7,9 +7,12 @@ from random import Random
 
 import pytest
 
+from playtrail.jobs.ingest import backfill
+from playtrail.jobs.refresh import read_fact_changes, refresh_fact, update_fact
 from playtrail.operators.graph import page_rank
+from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.session import session_settings
-from tests.builders import utc, write_tables
+from tests.builders import frame, item, page, rows_of, utc, write_tables
 from tests.task_log import watched_tasks
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -55,3 +58,15 @@ def test_page_rank_does_not_shuffle_its_links_in_every_step(spark):
     pairs = spark.range(400 * 400).selectExpr("id DIV 400 AS source", "id % 400 AS target", "1L AS weight")
     edges = pairs.where("source < target")
     assert sum(task.received for task in tasks_of(spark, lambda: page_rank(edges))) < 5 * edges.count()
+
+
+def test_a_fact_update_shuffles_no_whole_fact_rows(spark, warehouse, history):
+    warehouse.import_tables(history, LOAD_ORDER)
+    refresh_fact(warehouse)
+    backfill(warehouse, frame(spark, "feed_pages", [page(1, [item(utc("2024-03-20"), "t1")])]))
+    assert bytes_per_play(spark, lambda: update_fact(warehouse)) < 500
+    assert bytes_per_play(spark, lambda: read_fact_changes(warehouse).collect()) == 0
+
+    warehouse.table("plays").append(frame(spark, "plays", [(1, utc("2024-05-01"), None)]))
+    update_fact(warehouse)
+    assert rows_of(read_fact_changes(warehouse), "played_month", "change_type") == [(5, "insert")]
