@@ -6,9 +6,11 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtrail.jobs.ingest import backfill
 from playtrail.jobs.refresh import read_fact_changes, refresh_fact, update_fact
+from playtrail.models.embeddings import track_vectors
 from playtrail.operators.graph import page_rank
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.session import session_settings
@@ -70,3 +72,12 @@ def test_a_fact_update_shuffles_no_whole_fact_rows(spark, warehouse, history):
     warehouse.table("plays").append(frame(spark, "plays", [(1, utc("2024-05-01"), None)]))
     update_fact(warehouse)
     assert rows_of(read_fact_changes(warehouse), "played_month", "change_type") == [(5, "insert")]
+
+
+def test_a_further_sweep_does_not_shuffle_the_ties_again(spark):
+    plays = many_plays(spark, 30_000).withColumn("track_id", F.expr("hex(pmod(xxhash64(played_at), 150))"))
+
+    def received(sweeps):
+        return sum(task.received for task in tasks_of(spark, lambda: track_vectors(plays, 2, sweeps=sweeps)))
+
+    assert received(2) - received(1) < 150 * 150 / 4
