@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import lookup
+from playtrail.operators.joins import lookup, shuffled
 from playtrail.operators.ranking import top_rows
 from playtrail.operators.sets import SIMILARITY, SLACK, kind_of_set, meet_in_tiles
+from playtrail.session import shuffle_partitions
 from playtrail.sources.scratch import Scratch, materialize
 
 _MASK_BITS = 64
+_BUNDLE_SIZE = 256
+_MATCHES_PER_TASK = 2_000_000
 
 
 def nearest_sets(members: DataFrame, count: int, min_shared: int = 2) -> DataFrame:
@@ -26,13 +29,17 @@ def nearest_sets(members: DataFrame, count: int, min_shared: int = 2) -> DataFra
     that, and a set leaves out its commonest. Every set notes in a bit mask which of the 64 commonest
     elements it has, and the shared ones among those left out are counted from two masks. The pairs
     that remain can still be quadratic in the reach of an element, and are spread in tiles.
+
+    Pairs are never shuffled. The sets of an element travel in bundles to the sets that probe it, and
+    are only spelled out in the task that counts them and keeps the best.
     """
     with Scratch(members.sparkSession) as scratch:
         members = scratch.keep(members)
         reaches = scratch.keep(members.groupBy("element").agg(F.count("*").alias("reach")))
         commonest = top_rows(reaches, [], [F.desc("reach"), "element"], _MASK_BITS)
         bits = commonest.selectExpr("element", "rank_no - 1 AS bit")
-        members = lookup(members, reaches.join(F.broadcast(bits), "element", "left"), ["element"])
+        members = lookup(members, shuffled(reaches.join(F.broadcast(bits), "element", "left")), ["element"])
+        members = scratch.keep(members)
         sets = members.groupBy("set_id").agg(
             F.count("*").alias("size"), kind_of_set(), F.sort_array(F.collect_list("bit")).alias("bits")
         )
@@ -42,17 +49,14 @@ def nearest_sets(members: DataFrame, count: int, min_shared: int = 2) -> DataFra
         )
         # Of equal sets, only the first few can be in a list.
         offered = top_rows(sets, ["kind"], ["set_id"], count + 1).withColumn("mask", _mask(F.col("bits")))
-        others = scratch.keep(
-            lookup(members, offered, ["set_id"], "inner").selectExpr(
-                "element", "reach", "band", "set_id AS other_id", "size AS other_size", "mask"
-            )
-        )
+        bundles = scratch.keep(_bundles(lookup(members, shuffled(offered), ["set_id"], "inner")))
 
         def best_partners(floors: DataFrame, bands: Column) -> DataFrame:
             needed = F.greatest(F.ceil(F.expr("size * floor")), F.lit(min_shared)).cast("int")
             left_out = _mask(F.slice("bits", 1, needed - 1))
             seekers = floors.select("set_id", "size", left_out.alias("left_out"), bands.alias("bands"))
-            return _best(_overlaps(lookup(members, seekers, ["set_id"], "inner"), others), count, min_shared)
+            probes = scratch.keep(_probes(lookup(members, shuffled(seekers), ["set_id"], "inner")))
+            return _best(_overlaps(probes, bundles), count, min_shared)
 
         near_bands = F.expr("sequence(band - 1, band + 1)")
         near = scratch.keep(best_partners(sets.withColumn("floor", F.lit(0.0)), near_bands))
@@ -73,13 +77,33 @@ def _mask(bits: Column) -> Column:
     return F.aggregate(bits, one - 1, lambda mask, bit: mask.bitwiseOR(F.call_function("shiftleft", one, bit)))
 
 
-def _overlaps(members: DataFrame, others: DataFrame) -> DataFrame:
-    """Count the elements that each probing set shares with the sets in its size bands."""
+def _bundles(members: DataFrame) -> DataFrame:
+    """The sets of each element and size band, in lists of bounded length."""
+    bundle = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("reach") / _BUNDLE_SIZE))
+    listed = F.sort_array(F.collect_list(F.struct("size", "set_id", "mask"))).alias("sets")
+    bundles = members.groupBy("element", "reach", "band", bundle).agg(listed)
+    return bundles.selectExpr("element", "reach", "band", "sets.set_id other_id", "sets.size other_size", "sets.mask")
+
+
+def _probes(members: DataFrame) -> DataFrame:
     probing = members.where("bit IS NULL OR getbit(left_out, bit) = 0")
-    probes = probing.select("set_id", "size", "left_out", "element", "reach", F.explode("bands").alias("band"))
-    met = meet_in_tiles(probes, others, ["element", "band"]).where("set_id != other_id")
+    return probing.select("set_id", "size", "left_out", "element", "reach", F.explode("bands").alias("band"))
+
+
+def _overlaps(probes: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Count the elements that each probing set shares with the sets in its size bands."""
+    on = ["element", "band"]
+    probed = bundles.selectExpr(*on, "size(other_size) AS length").join(shuffled(probes.groupBy(*on).count()), on)
+    matches = probed.selectExpr("zeroifnull(sum(length * count))").first()[0]
+    tasks = max(shuffle_partitions(probes.sparkSession), matches // _MATCHES_PER_TASK)
+    met = (
+        meet_in_tiles(probes, bundles, on)
+        .repartition(tasks, "set_id", "band")
+        .selectExpr("set_id", "band", "size", "left_out", "inline(arrays_zip(other_id, other_size, mask))")
+        .where("set_id != other_id")
+    )
     shared = F.expr("count(*) + max(bit_count(left_out & mask)) AS shared")
-    return met.groupBy("set_id", "size", "other_id", "other_size").agg(shared)
+    return met.groupBy("set_id", "band", "size", "other_id", "other_size").agg(shared).drop("band")
 
 
 def _best(pairs: DataFrame, count: int, min_shared: int) -> DataFrame:

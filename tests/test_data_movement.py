@@ -12,6 +12,7 @@ from playtrail.jobs.ingest import backfill
 from playtrail.jobs.refresh import read_fact_changes, refresh_fact, update_fact
 from playtrail.models.embeddings import track_vectors
 from playtrail.operators.graph import page_rank
+from playtrail.operators.nearest import nearest_sets
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.session import session_settings
 from tests.builders import frame, item, page, rows_of, utc, write_tables
@@ -81,3 +82,8 @@ def test_a_further_sweep_does_not_shuffle_the_ties_again(spark):
         return sum(task.received for task in tasks_of(spark, lambda: track_vectors(plays, 2, sweeps=sweeps)))
 
     assert received(2) - received(1) < 150 * 150 / 4
+
+
+def test_nearest_sets_shuffles_no_pairs(spark):
+    members = spark.range(8000).selectExpr("id DIV 8 AS set_id", "pmod(xxhash64(id), 30) AS element").distinct()
+    assert sum(task.received for task in tasks_of(spark, lambda: nearest_sets(members, 5))) < 1000 * 1000 / 4
