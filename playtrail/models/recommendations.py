@@ -8,21 +8,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.operators.codes import Codes
+from playtrail.operators.joins import shuffled
 from playtrail.operators.ranking import number_rows, top_rows
 from playtrail.plans.affinity import listener_tracks
 from playtrail.plans.sessions import neighbouring_tracks
-from playtrail.sources.scratch import materialize
+from playtrail.session import tasks_sized_for
+from playtrail.sources.scratch import Scratch, materialize
 from playtrail.sources.warehouse import Warehouse
 
 _RULES, _POPULARITY = "recommender_rules", "recommender_popularity"
+_KEY = ["listener_id", "track_id"]
 
 # Imagined listeners added to every track, so that a rule seen among very few is trusted less.
 _DOUBT = 5
 
 
+def _best_first() -> list[Column | str]:
+    return [F.desc("score"), "track_id"]
+
+
 @dataclass(frozen=True)
 class Recommender:
     """``rules`` holds the share of a track's listeners who played a neighbour close to it.
@@ -38,17 +46,25 @@ class Recommender:
         cls, plays: DataFrame, context: int = 3, min_listeners: int = 2, min_confidence: float = 0.05
     ) -> Recommender:
         """Learn the rules that enough listeners bear out within ``context`` plays of each other."""
-        audiences = listener_tracks(plays).groupBy("track_id").agg(F.count("*").alias("listeners"))
-        popularity = number_rows(audiences, [F.desc("listeners"), "track_id"], "place")
-        rules = (
-            neighbouring_tracks(plays, context)
-            .groupBy("track_id", "neighbour_id")
-            .agg(F.count_distinct("listener_id").alias("support"))
-            .where(F.col("support") >= min_listeners)
-            .join(popularity, "track_id")
-            .selectExpr("track_id", "neighbour_id", f"support / (listeners + {_DOUBT}) AS confidence")
-        )
-        return cls(rules.where(F.col("confidence") >= min_confidence), popularity)
+        with tasks_sized_for(plays), Scratch(plays.sparkSession) as scratch:
+            codes = Codes.of(plays, "track_id", scratch)
+            plays = scratch.keep(codes.encode(plays, "track_id"))
+            audiences = scratch.keep(listener_tracks(plays).groupBy("track_id").agg(F.count("*").alias("listeners")))
+            popularity = number_rows(codes.decode(audiences, "track_id"), [F.desc("listeners"), "track_id"], "place")
+            # A pair has the same support in both directions, so only one of them is counted.
+            both_ways = "stack(2, track_id, neighbour_id, neighbour_id, track_id) AS (track_id, neighbour_id)"
+            rules = (
+                neighbouring_tracks(plays, context)
+                .where("track_id < neighbour_id")
+                .groupBy("track_id", "neighbour_id")
+                .agg(F.count_distinct("listener_id").alias("support"))
+                .where(F.col("support") >= min_listeners)
+                .selectExpr(both_ways, "support")
+                .join(shuffled(audiences), "track_id")
+                .selectExpr("track_id", "neighbour_id", f"support / (listeners + {_DOUBT}) AS confidence")
+                .where(F.col("confidence") >= min_confidence)
+            )
+            return cls(materialize(codes.decode(rules, "neighbour_id", "track_id")), popularity)
 
     def save(self, warehouse: Warehouse) -> None:
         """Store the model as two tables."""
@@ -65,21 +81,26 @@ class Recommender:
         A track's ``score`` adds up the rules that lead to it, each weighted by how often the listener
         played the track it starts from. Tracks that no rule leads to score below zero, by popularity.
         """
-        key = ["listener_id", "track_id"]
-        best_first = [F.desc("score"), "track_id"]
-        played = materialize(listener_tracks(plays))
+        with tasks_sized_for(plays), Scratch(plays.sparkSession) as scratch:
+            played = scratch.keep(listener_tracks(plays))
+            liked = scratch.keep(self._most_voted(played, count, scratch))
+            return materialize(self._filled_up(played, liked, count))
+
+    def _most_voted(self, played: DataFrame, count: int, scratch: Scratch) -> DataFrame:
+        codes = Codes.of(self.rules, "neighbour_id", scratch)
         # Votes are whole numbers so that their sum, and with it every tie, is the same in any order.
-        votes = played.join(self.rules, "track_id").selectExpr(
+        votes = played.join(shuffled(codes.encode(self.rules, "neighbour_id")), "track_id").selectExpr(
             "listener_id", "neighbour_id AS track_id", "bigint(1e9 * confidence * log1p(plays)) AS vote"
         )
         unheard = (
-            votes.unionByName(played, allowMissingColumns=True)
-            .groupBy(*key)
+            votes.unionByName(codes.encode(played, "track_id"), allowMissingColumns=True)
+            .groupBy(*_KEY)
             .agg(F.expr("sum(vote) / 1e9 AS score"), F.count("plays").alias("heard"))
             .where("heard = 0")
         )
-        liked = materialize(top_rows(unheard, ["listener_id"], best_first, count).select(*key, "score"))
+        return codes.decode(top_rows(unheard, ["listener_id"], _best_first(), count).select(*_KEY, "score"), "track_id")
 
+    def _filled_up(self, played: DataFrame, liked: DataFrame, count: int) -> DataFrame:
         short_lists = (
             played.unionByName(liked, allowMissingColumns=True)
             .groupBy("listener_id")
@@ -89,9 +110,9 @@ class Recommender:
         popular = (
             short_lists.selectExpr("listener_id", f"explode(sequence(1, heard + {count})) AS place")
             .join(self.popularity, "place")
-            .join(played, key, "left_anti")
-            .selectExpr(*key, "-1 / listeners AS score")
+            .join(shuffled(played), _KEY, "left_anti")
+            .selectExpr(*_KEY, "-1 / listeners AS score")
         )
-        offers = liked.unionByName(popular).groupBy(*key).agg(F.max("score").alias("score"))
-        ranked = top_rows(offers, ["listener_id"], best_first, count)
+        offers = liked.unionByName(popular).groupBy(*_KEY).agg(F.max("score").alias("score"))
+        ranked = top_rows(offers, ["listener_id"], _best_first(), count)
         return ranked.select("listener_id", "rank_no", "track_id", "score")

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from playtrail.jobs.ingest import backfill
 from playtrail.jobs.refresh import read_fact_changes, refresh_fact, update_fact
 from playtrail.models.embeddings import track_vectors
+from playtrail.models.recommendations import Recommender
 from playtrail.operators.graph import page_rank
 from playtrail.operators.nearest import nearest_sets
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.session import session_settings
+from playtrail.sources.warehouse import read_table
 from tests.builders import frame, item, page, rows_of, utc, write_tables
 from tests.task_log import watched_tasks
 
@@ -87,3 +89,8 @@ def test_a_further_sweep_does_not_shuffle_the_ties_again(spark):
 def test_nearest_sets_shuffles_no_pairs(spark):
     members = spark.range(8000).selectExpr("id DIV 8 AS set_id", "pmod(xxhash64(id), 30) AS element").distinct()
     assert sum(task.received for task in tasks_of(spark, lambda: nearest_sets(members, 5))) < 1000 * 1000 / 4
+
+
+def test_the_recommender_does_not_repeat_track_ids_in_pairs_and_votes(spark, history):
+    plays = read_table(spark, history, "plays")
+    assert bytes_per_play(spark, lambda: Recommender.train(plays).recommend(plays).collect()) < 550
