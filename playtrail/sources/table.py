@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from playtrail.operators.merge import first_per_key, overwrite_rows
+from playtrail.session import session_settings
 from playtrail.sources.files import Location
 from playtrail.sources.scratch import write_parquet
 
@@ -32,6 +33,8 @@ Notes = Mapping[str, Any]
 # How many small writes a job lets pile up before it folds them in, should no compaction do so first.
 MOST_UNFOLDED = 64
 
+# Spark's default codec only removes repeats, and so hardly shrinks ids, names and times.
+_COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd"}
 _MONTH_FOLDER = "year_month"
 # Stored with updates; it is smaller for later ones.
 _AGE = StructField("update_age", LongType())
@@ -190,7 +193,8 @@ class Table:
         filed_by = {} if month is None else {_MONTH_FOLDER: F.substring_index(month.cast("string"), "-", 2)}
         filed, order = rows.withColumns(filed_by), [] if in_given_order else [*filed_by, *sort_by]
         laid_out = filed.sortWithinPartitions(*order) if order else filed
-        row_count = write_parquet(laid_out, f"{self.path}/{folder}", list(filed_by), count=F.count("*"))["count"]
+        with session_settings(rows.sparkSession, _COMPRESSION):
+            row_count = write_parquet(laid_out, f"{self.path}/{folder}", list(filed_by), count=F.count("*"))["count"]
         if month is None:
             return Staged(rows.schema, (Part(folder),) if row_count else (), row_count)
         names = Location(self.spark, f"{self.path}/{folder}/{_MONTH_FOLDER}=*").matching_names()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrail.jobs.ingest import backfill
-from playtrail.jobs.refresh import read_fact_changes, refresh_fact, update_fact
+from playtrail.jobs.refresh import FACT, read_fact, read_fact_changes, refresh_fact, update_fact
 from playtrail.models.embeddings import track_vectors
 from playtrail.models.recommendations import Recommender
 from playtrail.operators.graph import page_rank
@@ -94,3 +94,13 @@ def test_nearest_sets_shuffles_no_pairs(spark):
 def test_the_recommender_does_not_repeat_track_ids_in_pairs_and_votes(spark, history):
     plays = read_table(spark, history, "plays")
     assert bytes_per_play(spark, lambda: Recommender.train(plays).recommend(plays).collect()) < 550
+
+
+def test_a_restarted_rebuild_keeps_the_plays_of_a_track_together(warehouse, history, broken_table):
+    warehouse.import_tables(history, LOAD_ORDER)
+    with broken_table(FACT), pytest.raises(OSError):
+        refresh_fact(warehouse)
+    assert refresh_fact(warehouse) == PLAY_COUNT
+    for path in read_fact(warehouse).inputFiles():
+        stored = [tuple(row) for row in warehouse.spark.read.parquet(path).select("track_id", "played_at").collect()]
+        assert stored == sorted(stored)
