@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS
 from playtrail.functions.measures import percent_label, relative_change, total, whole_minutes
-from playtrail.operators.joins import lookup
 from playtrail.operators.ordered import running_sum, with_running
 from playtrail.operators.ranking import leaders, number_rows, top_rows
 from playtrail.plans.catalog import Catalog
@@ -152,14 +151,19 @@ def play_history(fact: DataFrame, period: Period, by: Sequence[str] = PER_LISTEN
     ``period_name`` is ``current`` or ``previous``, and ``row_no`` counts from the newest play of each.
     Of the fact's columns only the local ``played_at`` is needed; the others are passed on.
     """
-    active = fact.where(period.holds_clock()).groupBy(*by).count().where("count > 0")
-    rows = lookup(fact.where(period.with_previous.holds_clock()), active, by, "left_semi")
-    numbered = with_running(
-        rows.withColumn("period_name", F.when(period.holds_clock(), "current").otherwise("previous")),
-        [*by, "period_name"],
+    counted = with_running(
+        fact.where(period.with_previous.holds_clock()),
+        by,
         ["played_at"],
         F.expr("unix_date(to_date(played_at)) * 24 + hour(played_at)"),
         descending=True,
-        row_no=running_sum(F.lit(1)),
+        current_no=running_sum(period.holds_clock().cast("int")),
+        previous_no=running_sum(period.previous.holds_clock().cast("int")),
+    )
+    # Going back in time, all plays of the current period are counted before the first of the previous one.
+    return counted.where("current_no > 0").select(
+        *by,
+        F.expr("if(previous_no = 0, 'current', 'previous') AS period_name"),
+        F.expr("if(previous_no = 0, current_no, previous_no) AS row_no"),
+        *(name for name in fact.columns if name not in by),
     )
-    return numbered.select(*by, "period_name", "row_no", *(name for name in fact.columns if name not in by))

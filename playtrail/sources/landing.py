@@ -15,12 +15,14 @@ from playtrail.schemas import SCHEMAS
 _PAGE_SCHEMA = SCHEMAS["feed_pages"]
 _READ_OPTIONS = {"timeZone": "UTC", "mode": "FAILFAST", "recursiveFileLookup": "true"}
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# A compressed file is read by a single task, so files are kept small.
+_FILE_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "5000"}
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
     """Add pages to a landing folder, for example to load an archive again. One account's need no listener."""
     fields = [name for name in _PAGE_SCHEMA.names if name in pages.columns]
-    pages.select(*fields).write.options(**_WRITE_OPTIONS).json(folder, mode="append")
+    pages.select(*fields).write.options(**_WRITE_OPTIONS, **_FILE_OPTIONS).json(folder, mode="append")
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from playtrail.operators.graph import page_rank
 from playtrail.operators.nearest import nearest_sets
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.session import session_settings
+from playtrail.sources.landing import land_pages, read_pages
 from playtrail.sources.warehouse import read_table
 from tests.builders import frame, item, page, rows_of, utc, write_tables
 from tests.task_log import watched_tasks
@@ -104,3 +105,11 @@ def test_a_restarted_rebuild_keeps_the_plays_of_a_track_together(warehouse, hist
     for path in read_fact(warehouse).inputFiles():
         stored = [tuple(row) for row in warehouse.spark.read.parquet(path).select("track_id", "played_at").collect()]
         assert stored == sorted(stored)
+
+
+def test_landed_pages_take_a_fraction_of_their_text(spark, tmp_path):
+    pages = frame(spark, "feed_pages", [page(n, [item(utc("2024-03-20"))] * 20) for n in range(100)])
+    land_pages(pages, str(tmp_path))
+    assert rows_of(read_pages(spark, str(tmp_path))) == rows_of(pages)
+    text = sum(len(body) for (body,) in rows_of(pages, "body"))
+    assert sum(path.stat().st_size for path in tmp_path.iterdir()) < text / 4
