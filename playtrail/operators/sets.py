@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import lookup
+from playtrail.operators.joins import lookup, shuffled
 from playtrail.session import shuffle_partitions
 
 # The Jaccard similarity of two sets.
@@ -54,7 +54,7 @@ def meet_in_tiles(probes: DataFrame, others: DataFrame, on: Sequence[str]) -> Da
 
 def count_shared(pairs: DataFrame, kind_members: DataFrame) -> DataFrame:
     """Add the exact number of ``shared`` elements to distinct pairs of ``kind`` and ``other_kind``."""
-    elements = kind_members.select("kind", "element")
+    elements = shuffled(kind_members.select("kind", "element"))
     return (
         pairs.join(elements, "kind")
         .join(elements.withColumnRenamed("kind", "other_kind"), ["other_kind", "element"], "left_semi")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import lookup
+from playtrail.operators.joins import lookup, shuffled
 from playtrail.operators.ordered import running_sum, with_running
 from playtrail.operators.sets import SIMILARITY, SLACK, count_shared, kind_of_set, meet_in_tiles, members_by_kind
 from playtrail.sources.scratch import Scratch, materialize
@@ -23,8 +23,11 @@ def similar_set_pairs(members: DataFrame, threshold: float, min_size: int) -> Da
         members = scratch.keep(members)
         sets = members.groupBy("set_id").agg(kind_of_set(), F.count("*").alias("size"))
         sets = scratch.keep(sets.where(F.col("size") >= min_size))
+        # Every candidate pair names two kinds, so a kind goes by its first set instead of its long hash.
+        firsts = sets.groupBy("kind").agg(F.min("set_id").alias("first"))
+        sets = scratch.keep(lookup(sets, firsts, ["kind"]).selectExpr("set_id", "first AS kind", "size"))
         kind_members = scratch.keep(members_by_kind(members, sets))
-        candidates = scratch.keep(_meet_on_rare_elements(kind_members, threshold))
+        candidates = scratch.keep(_meet_on_rare_elements(kind_members, threshold, scratch))
 
         copies = sets.selectExpr("kind", "size", "kind AS other_kind", "size AS other_size", "size AS shared")
         checked = count_shared(candidates, kind_members).unionByName(copies.distinct())
@@ -39,7 +42,7 @@ def similar_set_pairs(members: DataFrame, threshold: float, min_size: int) -> Da
         return materialize(pairs)
 
 
-def _meet_on_rare_elements(kind_members: DataFrame, threshold: float) -> DataFrame:
+def _meet_on_rare_elements(kind_members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """Candidates by prefix filtering, after Xiao et al., "Efficient Similarity Joins" (2008).
 
     With elements ordered from rare to common, two similar sets must share one among the first few of
@@ -49,7 +52,7 @@ def _meet_on_rare_elements(kind_members: DataFrame, threshold: float) -> DataFra
     reaches = kind_members.groupBy("element").agg(F.count("*").alias("reach"))
     piece = F.struct("reach", F.pmod(F.xxhash64("element"), _PIECES_PER_SET).alias("piece"))
     placed = with_running(
-        lookup(kind_members, reaches, ["element"]).withColumn("rarity", piece),
+        lookup(kind_members, shuffled(reaches), ["element"]).withColumn("rarity", piece),
         ["kind"],
         ["rarity", "element"],
         F.col("rarity"),
@@ -57,8 +60,8 @@ def _meet_on_rare_elements(kind_members: DataFrame, threshold: float) -> DataFra
         remaining=running_sum(F.lit(1)),
     ).select("element", "reach", "kind", "size", "remaining")
     remaining_share = F.when(F.col("reach") > 1, F.col("remaining") / F.col("size"))
-    as_smaller = placed.where(remaining_share >= SLACK * 2 * threshold / (1 + threshold))
-    as_larger = placed.where(remaining_share >= SLACK * threshold)
+    as_larger = scratch.keep(placed.where(remaining_share >= SLACK * threshold))
+    as_smaller = as_larger.where(remaining_share >= SLACK * 2 * threshold / (1 + threshold))
     others = as_larger.toDF("element", "reach", "other_kind", "other_size", "other_remaining")
     return (
         meet_in_tiles(as_smaller, others, ["element"])

@@ -14,6 +14,7 @@ from playtrail.models.embeddings import track_vectors
 from playtrail.models.recommendations import Recommender
 from playtrail.operators.graph import page_rank
 from playtrail.operators.nearest import nearest_sets
+from playtrail.plans.affinity import similar_listeners
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.session import session_settings
 from playtrail.sources.landing import land_pages, read_pages
@@ -113,3 +114,7 @@ def test_landed_pages_take_a_fraction_of_their_text(spark, tmp_path):
     assert rows_of(read_pages(spark, str(tmp_path))) == rows_of(pages)
     text = sum(len(body) for (body,) in rows_of(pages, "body"))
     assert sum(path.stat().st_size for path in tmp_path.iterdir()) < text / 4
+
+
+def test_similar_listeners_are_paired_by_short_keys(spark, history):
+    assert bytes_per_play(spark, lambda: similar_listeners(read_table(spark, history, "plays"))) < 150
