@@ -118,3 +118,9 @@ def test_landed_pages_take_a_fraction_of_their_text(spark, tmp_path):
 
 def test_similar_listeners_are_paired_by_short_keys(spark, history):
     assert bytes_per_play(spark, lambda: similar_listeners(read_table(spark, history, "plays"))) < 150
+
+
+def test_a_rebuild_shuffles_the_plays_only_once(spark, warehouse, history):
+    warehouse.import_tables(history, LOAD_ORDER)
+    warehouse.table("plays").replace(many_plays(spark, 100_000))
+    assert sum(task.received for task in tasks_of(spark, lambda: refresh_fact(warehouse))) < 120_000
