@@ -13,7 +13,7 @@ from playtrail.functions.measures import total
 from playtrail.jobs.audit import LOAD_LOG
 from playtrail.jobs.ingest import QUARANTINE
 from playtrail.jobs.recovery import FAULTY_ITEMS
-from playtrail.jobs.refresh import FACT, replace_fact
+from playtrail.jobs.refresh import FACT, filter_fact
 from playtrail.operators.joins import lookup
 from playtrail.schemas import PER_LISTENER
 from playtrail.session import run_together
@@ -56,9 +56,11 @@ def _erase_from(warehouse: Warehouse, name: str, linked: DataFrame) -> Erased:
             rows_erased=total(F.expr("if(goes, count, 0)")),
             listeners_erased=F.count_if("goes"),
         )
-        remaining = lookup(rows, accounts.where("goes").select(*PER_LISTENER), PER_LISTENER, "left_anti")
+        # Stored apart from the others, so that Spark plans the join knowing how few they are.
+        unlinked = scratch.keep(accounts.where("goes").select(*PER_LISTENER))
+        remaining = partial(lookup, side=unlinked, on=PER_LISTENER, how="left_anti")
         if figures["rows_erased"] and name == FACT:
-            replace_fact(warehouse, remaining)
+            filter_fact(table, base, remaining)
         elif figures["rows_erased"]:
-            table.publish(table.stage(remaining), base)
+            table.publish(table.stage(remaining(rows)), base)
     return Erased(**figures)

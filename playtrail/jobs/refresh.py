@@ -12,8 +12,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS, month_start
 from playtrail.jobs.audit import audited_refresh
-from playtrail.operators.joins import lookup
-from playtrail.plans.catalog import Catalog
+from playtrail.operators.joins import follow, lookup
+from playtrail.plans.catalog import DETAIL_COLUMNS, Catalog
 from playtrail.plans.fact import changed_tracks, fact_in_time_ranges, local_plays, patch_fact
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.plans.periods import Period
@@ -52,10 +52,14 @@ def refresh_fact(warehouse: Warehouse, offset_hours: float = LOCAL_OFFSET_HOURS)
     return audited_refresh(warehouse, FACT, lambda: _rebuild_fact(warehouse, offset_hours))
 
 
-def replace_fact(warehouse: Warehouse, fact: DataFrame, notes: Notes | None = None) -> int:
-    """Store fact rows by month, in sorted files that each cover a short time, so that date filters skip most."""
-    by_time = fact.repartitionByRange("played_at")
-    return warehouse.table(FACT).replace(by_time, month_start("played_at"), notes, sort_by=["played_at"])
+def filter_fact(table: Table, base: Version, keep: Callable[[DataFrame], DataFrame]) -> None:
+    """Rewrite the fact with only the rows that ``keep`` leaves, judging by their history, time or track id."""
+    fact = _read_with_marks(table, base)
+    details = fact.where("track_id IS NOT NULL").select(*DETAIL_COLUMNS).distinct()
+    plays = keep(fact.select(*history_columns(fact), "played_at", "track_id", *_MARKS.names))
+    with tasks_sized_for(fact):
+        remaining = fact_in_time_ranges(plays, lambda rows: follow(rows, details, "track_id"))
+        _store_fact(table, base, remaining.select(*fact.columns))
 
 
 def _store_fact(

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from playtrail.jobs.erasure import erase_unlinked
 from playtrail.jobs.ingest import backfill
 from playtrail.jobs.refresh import FACT, read_fact, read_fact_changes, refresh_fact, update_fact
 from playtrail.models.embeddings import track_vectors
@@ -124,3 +125,12 @@ def test_a_rebuild_shuffles_the_plays_only_once(spark, warehouse, history):
     warehouse.import_tables(history, LOAD_ORDER)
     warehouse.table("plays").replace(many_plays(spark, 100_000))
     assert sum(task.received for task in tasks_of(spark, lambda: refresh_fact(warehouse))) < 120_000
+
+
+def test_an_erasure_shuffles_no_whole_fact_rows_and_keeps_the_last_changes(spark, warehouse, history):
+    warehouse.import_tables(history, [*LOAD_ORDER, "listeners"])
+    refresh_fact(warehouse)
+    warehouse.table("plays").append(frame(spark, "plays", [(who, utc("2024-03-20"), "t1") for who in (1, 99)]))
+    update_fact(warehouse)
+    assert bytes_per_play(spark, lambda: erase_unlinked(warehouse)) < 500
+    assert rows_of(read_fact_changes(warehouse), "listener_id", "change_type") == [(1, "insert")]
