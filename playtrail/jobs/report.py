@@ -14,6 +14,7 @@ from playtrail.plans import report
 from playtrail.plans.fact import newest_first
 from playtrail.plans.periods import Period
 from playtrail.schemas import history_columns
+from playtrail.session import tasks_sized_for
 from playtrail.sources.scratch import Scratch
 from playtrail.sources.warehouse import Warehouse
 
@@ -46,7 +47,7 @@ def write_report(
     fact = read_fact(warehouse, period.with_previous)
     by = history_columns(fact)
 
-    with Scratch(warehouse.spark) as scratch:
+    with tasks_sized_for(fact), Scratch(warehouse.spark) as scratch:
         totals = scratch.keep(report.track_totals_from_fact(fact, period, by))
         dates = {"period_start": period.start, "period_end": period.end, "prev_start": period.previous.start}
         summary = report.with_labels(report.summarize(totals, by))

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from playtrail.jobs.erasure import erase_unlinked
 from playtrail.jobs.ingest import backfill
 from playtrail.jobs.refresh import FACT, read_fact, read_fact_changes, refresh_fact, update_fact
+from playtrail.jobs.report import PLAYS, write_report
 from playtrail.models.embeddings import track_vectors
 from playtrail.models.recommendations import Recommender
 from playtrail.operators.graph import page_rank
 from playtrail.operators.nearest import nearest_sets
 from playtrail.plans.affinity import similar_listeners
 from playtrail.plans.normalize import LOAD_ORDER
+from playtrail.queries.common import TODAY
 from playtrail.session import session_settings
 from playtrail.sources.landing import land_pages, read_pages
 from playtrail.sources.warehouse import read_table
@@ -134,3 +136,12 @@ def test_an_erasure_shuffles_no_whole_fact_rows_and_keeps_the_last_changes(spark
     update_fact(warehouse)
     assert bytes_per_play(spark, lambda: erase_unlinked(warehouse)) < 500
     assert rows_of(read_fact_changes(warehouse), "listener_id", "change_type") == [(1, "insert")]
+
+
+def test_a_larger_report_takes_more_tasks(spark, warehouse, history):
+    warehouse.import_tables(history, LOAD_ORDER)
+    warehouse.table("plays").replace(many_plays(spark, 510_000))
+    refresh_fact(warehouse)
+    tasks = tasks_of(spark, lambda: write_report(warehouse, today=TODAY), ONE_PARTITION)
+    assert max(task.received for task in tasks) < 400_000
+    assert warehouse.read(PLAYS).count() == 510_000
