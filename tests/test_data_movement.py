@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from playtrail.queries.common import TODAY
 from playtrail.session import session_settings
 from playtrail.sources.landing import land_pages, read_pages
 from playtrail.sources.warehouse import read_table
+from playtrail.streaming.runtime import replay
 from tests.builders import frame, item, page, rows_of, utc, write_tables
 from tests.task_log import watched_tasks
 
@@ -145,3 +147,10 @@ def test_a_larger_report_takes_more_tasks(spark, warehouse, history):
     tasks = tasks_of(spark, lambda: write_report(warehouse, today=TODAY), ONE_PARTITION)
     assert max(task.received for task in tasks) < 400_000
     assert warehouse.read(PLAYS).count() == 510_000
+
+
+def test_a_longer_replay_spreads_its_state_over_more_partitions(spark):
+    ended = SimpleNamespace(awaitTermination=lambda: None)
+    with session_settings(spark, ONE_PARTITION):
+        schedule = replay(spark.range(3_000_000), F.col("id"), lambda *_: None, lambda *_: ended, instalments=1)
+    assert schedule.partitions == 3
