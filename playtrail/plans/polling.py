@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import hour_number, utc_clock
+from playtrail.functions.clock import ONE_DAY, hour_number, time_slot, utc_clock
 from playtrail.operators.joins import lookup
 from playtrail.operators.ordered import running_max, running_sum, with_even_slices, with_running
 from playtrail.plans.cursors import PLAY_KEY, latest_plays
 from playtrail.plans.feed import Feed
 from playtrail.schemas import PER_LISTENER
+from playtrail.session import tasks_sized_for
 from playtrail.sources.scratch import materialize
 
 # The most items that the feed sends in one answer.
@@ -27,7 +28,7 @@ def fastest_overflows(plays: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
         plays.select("listener_id", "played_at"),
         PER_LISTENER,
         ["played_at"],
-        hour_number("played_at"),
+        time_slot("played_at", ONE_DAY),
         play_no=running_sum(F.lit(1)),
     )
     stretches = (
@@ -37,10 +38,12 @@ def fastest_overflows(plays: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
         .where("first < last")
         .withColumn("seconds", F.expr("(unix_micros(last) - unix_micros(first)) / 1e6"))
     )
-    return stretches.groupBy("listener_id").agg(
+    fastest = stretches.groupBy("listener_id").agg(
         F.min("seconds").alias("overflow_seconds"),
         utc_clock(F.min_by("first", F.struct("seconds", "first"))).alias("overflow_started_at"),
     )
+    with tasks_sized_for(plays):
+        return materialize(fastest)
 
 
 def coverage_gaps(feed: Feed, plays: DataFrame, exports: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

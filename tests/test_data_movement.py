@@ -19,6 +19,7 @@ from playtrail.operators.graph import page_rank
 from playtrail.operators.nearest import nearest_sets
 from playtrail.plans.affinity import similar_listeners
 from playtrail.plans.normalize import LOAD_ORDER
+from playtrail.plans.polling import fastest_overflows
 from playtrail.queries.common import TODAY
 from playtrail.session import session_settings
 from playtrail.sources.landing import land_pages, read_pages
@@ -154,3 +155,8 @@ def test_a_longer_replay_spreads_its_state_over_more_partitions(spark):
     with session_settings(spark, ONE_PARTITION):
         schedule = replay(spark.range(3_000_000), F.col("id"), lambda *_: None, lambda *_: ended, instalments=1)
     assert schedule.partitions == 3
+
+
+def test_overflows_in_more_plays_take_more_tasks(spark):
+    tasks = tasks_of(spark, lambda: fastest_overflows(many_plays(spark, 1_000_000)).collect(), ONE_PARTITION)
+    assert max(task.received for task in tasks) < 750_000
