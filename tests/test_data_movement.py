@@ -20,9 +20,11 @@ from playtrail.operators.nearest import nearest_sets
 from playtrail.plans.affinity import similar_listeners
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.plans.polling import fastest_overflows
+from playtrail.queries import streams
 from playtrail.queries.common import TODAY
 from playtrail.session import session_settings
 from playtrail.sources.landing import land_pages, read_pages
+from playtrail.sources.table import Table
 from playtrail.sources.warehouse import read_table
 from playtrail.streaming.runtime import replay
 from tests.builders import frame, item, page, rows_of, utc, write_tables
@@ -160,3 +162,19 @@ def test_a_longer_replay_spreads_its_state_over_more_partitions(spark):
 def test_overflows_in_more_plays_take_more_tasks(spark):
     tasks = tasks_of(spark, lambda: fastest_overflows(many_plays(spark, 1_000_000)).collect(), ONE_PARTITION)
     assert max(task.received for task in tasks) < 750_000
+
+
+def test_a_replayed_stream_is_read_in_small_pieces(spark, tmp_path, monkeypatch):
+    many_plays(spark, 600_000).coalesce(1).write.parquet(str(tmp_path / "plays.parquet"))
+    limits, append, landing = [], Table.append, tmp_path / "landing"
+
+    def note_and_append(table, rows, notes):
+        limits.append(rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+        return append(table, rows, notes)
+
+    monkeypatch.setattr(Table, "append", note_and_append)
+    monkeypatch.setattr("playtrail.streaming.runtime.fresh_folder", lambda _, label: str(tmp_path / label))
+    with session_settings(spark, ONE_PARTITION):
+        assert streams.stream_sessions(spark, str(tmp_path)).count() == 500
+    assert limits[0] == str(16 * 2**20)
+    assert len(list(landing.glob("*.parquet"))) >= 3
