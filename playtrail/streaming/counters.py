@@ -16,15 +16,20 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Counters:
-    """``totals`` maps result columns to aggregates; ``distinct`` maps them to the column to count."""
+    """``totals`` maps result columns to aggregates; ``distinct`` maps them to the column to count.
+
+    The columns named in ``only_for_totals`` are left empty in the far more numerous rows of distinct values.
+    """
 
     totals: Mapping[str, Column]
     distinct: Mapping[str, str]
+    only_for_totals: Sequence[str] = ()
 
     def track(self, stream: DataFrame, groups: Sequence[Column | str]) -> DataFrame:
         """The aggregation, to be written in update mode."""
         members = "".join(f", '{name}', string({column})" for name, column in self.distinct.items())
         rows = stream.selectExpr("*", f"stack({len(self.distinct) + 1}, '', ''{members}) AS (counter, member)")
+        rows = rows.withColumns({name: F.expr(f"if(counter = '', {name}, NULL)") for name in self.only_for_totals})
         # On a stream the current time is that of the batch. It is saved, and the same if the batch is repeated.
         stamped = rows.where("member IS NOT NULL").withColumn("batch_time", F.current_timestamp())
         return stamped.groupBy(*groups, "counter", "member").agg(

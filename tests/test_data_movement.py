@@ -15,6 +15,7 @@ from playtrail.jobs.refresh import FACT, read_fact, read_fact_changes, refresh_f
 from playtrail.jobs.report import PLAYS, write_report
 from playtrail.models.embeddings import track_vectors
 from playtrail.models.recommendations import Recommender
+from playtrail.operators import joins
 from playtrail.operators.graph import page_rank
 from playtrail.operators.nearest import nearest_sets
 from playtrail.plans.affinity import similar_listeners
@@ -178,3 +179,13 @@ def test_a_replayed_stream_is_read_in_small_pieces(spark, tmp_path, monkeypatch)
         assert streams.stream_sessions(spark, str(tmp_path)).count() == 500
     assert limits[0] == str(16 * 2**20)
     assert len(list(landing.glob("*.parquet"))) >= 3
+
+
+def test_salting_copies_only_the_frequent_keys(spark):
+    plays = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 'hit', hex(id)) AS track_id")
+    tracks = plays.selectExpr("track_id", "track_id AS found").distinct()
+    joined = joins.salted_lookup(plays, tracks, ["track_id"], 16, joins.frequent_keys(plays, "track_id"))
+    tasks = tasks_of(spark, joined.collect, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    assert joined.where("found = track_id").count() == 30_000
+    assert sum(task.received for task in tasks) < 100_000
+    assert max(task.received for task in tasks) < 15_000
