@@ -12,9 +12,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from playtrail.functions.clock import LOCAL_OFFSET_HOURS, month_start
 from playtrail.jobs.audit import audited_refresh
-from playtrail.operators.joins import follow, lookup
+from playtrail.operators.joins import lookup
+from playtrail.operators.time_ranges import MONTHS_PER_RANGE
 from playtrail.plans.catalog import DETAIL_COLUMNS, Catalog
-from playtrail.plans.fact import changed_tracks, fact_in_time_ranges, local_plays, patch_fact
+from playtrail.plans.fact import by_track, changed_tracks, fact_in_time_ranges, local_plays, patch_fact
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.plans.periods import Period
 from playtrail.schemas import history_columns
@@ -28,7 +29,8 @@ FACT = "play_facts"
 # An update notes in its files what it did to a row, and in which version. Readers of the table do not see these.
 _MARKS = StructType([StructField("change_type", StringType()), StructField("changed_in", LongType())])
 # A task writes the few months of its time range side by side, since sorting its wide rows by month would spill.
-_WRITER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# Spark starts to sort as soon as this many files are open.
+_WRITER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": str(MONTHS_PER_RANGE + 1)}
 
 
 def refresh_table(warehouse: Warehouse, name: str, query: str | Callable[[Warehouse], DataFrame]) -> int:
@@ -58,14 +60,15 @@ def filter_fact(table: Table, base: Version, keep: Callable[[DataFrame], DataFra
     details = fact.where("track_id IS NOT NULL").select(*DETAIL_COLUMNS).distinct()
     plays = keep(fact.select(*history_columns(fact), "played_at", "track_id", *_MARKS.names))
     with tasks_sized_for(fact):
-        remaining = fact_in_time_ranges(plays, lambda rows: follow(rows, details, "track_id"))
+        track_count = fact.agg(F.approx_count_distinct("track_id")).first()[0]
+        remaining = fact_in_time_ranges(plays, by_track(details), track_count)
         _store_fact(table, base, remaining.select(*fact.columns))
 
 
 def _store_fact(
     table: Table, base: Version, fact: DataFrame, notes: Notes | None = None, keep: Iterable[Part] = ()
 ) -> int:
-    """Store a ``fact_in_time_ranges`` by month. Each file covers its own time, so that date filters skip most."""
+    """Store a ``fact_in_time_ranges`` by month. Date filters skip the files of other months and ranges."""
     with session_settings(table.spark, _WRITER_SETTINGS):
         staged = table.stage(fact, month_start("played_at"), in_given_order=True)
     table.publish(replace(staged, schema=fact.drop(*_MARKS.names).schema), base, keep, notes)
@@ -80,7 +83,8 @@ def _rebuild_fact(warehouse: Warehouse, offset_hours: float) -> int:
     table, sources = warehouse.table(FACT), _Sources(warehouse)
     base, plays, catalog = table.current(), sources.read("plays"), Catalog.read(sources.read)
     with tasks_sized_for(plays):
-        fact = fact_in_time_ranges(local_plays(plays, offset_hours), catalog.describe)
+        local, details = local_plays(plays, offset_hours), by_track(catalog.details())
+        fact = fact_in_time_ranges(local, details, catalog.tracks.count())
         return _store_fact(table, base, fact, sources.notes(offset_hours))
 
 

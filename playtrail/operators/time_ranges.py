@@ -1,39 +1,77 @@
-"""Partitioning rows by time before they are widened, so that wide rows are neither shuffled nor sorted."""
+"""Partitioning rows by time and key before they are widened, so that wide rows are neither shuffled nor sorted."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrail.session import few_partitions
+from playtrail.functions.clock import month_start
+from playtrail.operators.joins import frequent_keys, lookup
+from playtrail.session import few_partitions, sortable_partitions
 
+# No range has rows of more months, so that a task can keep a file open for each of them.
+MONTHS_PER_RANGE = 16
+# A copy of a key's details is about as large as this many keys.
+_KEYS_PER_COPY = 5
+# Spark cannot look for frequent keys below this share.
+_LEAST_SHARE = 1e-4
 
-def describe_in_time_ranges(
-    rows: DataFrame, clock: str, key: str, describe: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``describe(rows)``, in partitions that cover separate ranges of the wall ``clock`` and are ordered by ``key``.
 
-    ``describe`` replaces the key by columns that depend on it alone, and passes the others on. It is
-    applied to one row per key, and what it adds is sent once to each range in which that key occurs.
+def describe_in_time_ranges(rows: DataFrame, clock: str, key: str, details: DataFrame, key_count: int) -> DataFrame:
+    """Replace the rows' ``key`` by the fields of its details, which are null for a key that has none.
+
+    ``details`` has about ``key_count`` rows, each with a key and the struct ``details``.
+
+    A partition holds one group of keys within one range of the wall ``clock``, and is ordered by key.
+    Every range needs its own copy of the details, so more rows make more groups and not more ranges.
+    Time is cut only to keep all cores busy and to limit the months of a range. The rows of frequent
+    keys are dealt over all groups.
     """
-    cuts = _cuts(rows, clock, few_partitions(rows.sparkSession, rows.count()))
-    placed = rows.withColumnRenamed(key, "_key").withColumn("_range", F.expr(_range_of(clock, cuts)))
-    wanted = placed.groupBy("_key").agg(F.collect_set("_range").alias("_ranges"))
-    described = describe(wanted.withColumn(key, F.col("_key")))
-    details = F.struct(*(name for name in described.columns if name not in wanted.columns))
-    copies = described.select("_key", details.alias("_details"), F.explode("_ranges").alias("_range"))
-
-    both = placed.unionByName(copies, allowMissingColumns=True).repartitionById(len(cuts) + 1, "_range")
-    details_first = Window.partitionBy("_key", "_range").orderBy(F.isnull("_details"), clock)
-    filled = F.first("_details").over(details_first.rowsBetween(Window.unboundedPreceding, 0))
+    span_sizes, span_cuts = _spans(rows, clock)
+    largest = max(span_sizes, default=0)
+    # Partitions are filled by half, which leaves room for the details.
+    groups = sortable_partitions(2 * largest)
+    even_cuts = _cuts(rows, clock, math.ceil(few_partitions(rows.sparkSession, largest) / groups))
+    ranges = len(span_cuts) + len(even_cuts) + 1
+    placed = rows.withColumn("_range", F.expr(f"{_range_of(clock, span_cuts)} + {_range_of(clock, even_cuts)}"))
+
+    # Finding the ranges in which each key occurs shuffles up to one key per row, which can cost more than it saves.
+    if ranges * key_count * _KEYS_PER_COPY <= sum(span_sizes):
+        copies = details.withColumn("_range", F.explode(F.sequence(F.lit(0), F.lit(ranges - 1))))
+    else:
+        wanted = placed.groupBy(key).agg(F.collect_set("_range").alias("_range"))
+        copies = lookup(details, wanted, [key], "inner").withColumn("_range", F.explode("_range"))
+
+    share = max(1 / (4 * ranges * groups), _LEAST_SHARE)
+    salts = F.when(frequent_keys(rows, key, share), groups).otherwise(1) if groups > 1 else F.lit(1)
+    placed = placed.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    partition = F.col("_range") * groups + (F.pmod(F.hash(key), groups) + F.col("_salt")) % groups
+    both = placed.unionByName(copies, allowMissingColumns=True).withColumn("_partition", partition)
+    both = both.drop("_range", "_salt").repartitionById(ranges * groups, "_partition")
+
+    details_first = Window.partitionBy(key, "_partition").orderBy(F.isnull("details"), clock)
+    filled = F.first("details").over(details_first.rowsBetween(Window.unboundedPreceding, 0))
     own = [name for name in rows.columns if name != key]
-    return both.withColumn("_filled", filled).where("_details IS NULL").select(*own, "_filled.*")
+    return both.withColumn("_filled", filled).where("details IS NULL").select(*own, "_filled.*")
+
+
+def _spans(rows: DataFrame, clock: str) -> tuple[list[int], list[str]]:
+    """Take the months with rows ``MONTHS_PER_RANGE`` at a time: the rows of each span, and the times between them."""
+    by_month = rows.groupBy(F.unix_date(month_start(clock)).alias("month"))
+    months = by_month.agg(F.count("*").alias("size"), F.max(clock).cast("string").alias("end")).collect()
+    spans = list(batched(sorted(months, key=lambda row: (row.month is not None, row.month)), MONTHS_PER_RANGE))
+    return [sum(month.size for month in span) for span in spans], [span[-1].end for span in spans[:-1]]
 
 
 def _cuts(rows: DataFrame, clock: str, ranges: int) -> list[str]:
     """The rising times that divide the rows evenly, as text, which holds any year."""
+    if ranges == 1:
+        return []
     shares = F.expr(f"array({', '.join(f'{step / ranges}D' for step in range(1, ranges + 1))})")
     ends = rows.agg(F.percentile_approx(clock, shares, 10 * ranges).cast("array<string>")).first()[0]
     return list(dict.fromkeys(ends or []))[:-1]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +26,18 @@ def local_plays(plays: DataFrame, offset_hours: float = LOCAL_OFFSET_HOURS) -> D
     return plays.select(*history_columns(plays), local_clock("played_at", offset_hours).alias("played_at"), "track_id")
 
 
-def fact_in_time_ranges(local: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The fact of ``local_plays`` as it is stored: in partitions of separate times, each ordered by track."""
-    return describe_in_time_ranges(local, "played_at", "track_id", describe).withColumns(calendar_columns("played_at"))
+def by_track(details: DataFrame) -> DataFrame:
+    """Each row's ``track_id``, and the whole row as the struct ``details``."""
+    return details.select("track_id", F.struct("*").alias("details"))
+
+
+def fact_in_time_ranges(local: DataFrame, details: DataFrame, track_count: int) -> DataFrame:
+    """The fact of ``local_plays`` as it is stored: partitioned by time range and group of tracks, ordered by track.
+
+    ``details`` holds those of about ``track_count`` tracks, as ``by_track`` gives them.
+    """
+    described = describe_in_time_ranges(local, "played_at", "track_id", details, track_count)
+    return described.withColumns(calendar_columns("played_at"))
 
 
 def newest_first(fact: DataFrame) -> DataFrame:
@@ -55,15 +62,13 @@ def patch_fact(fact: DataFrame, catalog: Catalog, tracks: DataFrame, found: Data
     now, and only the few rows without a track are compared with it. The extra column ``change_type``
     is ``insert``, ``update`` or null.
     """
-
-    def describe(rows: DataFrame) -> DataFrame:
-        return catalog.describe(lookup(rows, tracks.selectExpr("track_id", "'update' AS updated"), ["track_id"]))
-
+    marked = by_track(catalog.details()).join(tracks.selectExpr("track_id", "'update' AS updated"), "track_id", "full")
+    details = marked.select("track_id", F.struct("details.*", "updated").alias("details"))
     stored = fact.select(*found.columns)
     unknown = overwrite_rows(stored.where("track_id IS NULL"), found, [*history_columns(fact), "played_at"])
     kept = stored.where("track_id IS NOT NULL").unionByName(unknown)
     merged = kept.unionByName(added.withColumn("inserted", F.lit("insert")), allowMissingColumns=True)
-    patched = fact_in_time_ranges(merged, describe)
+    patched = fact_in_time_ranges(merged, details, catalog.tracks.count())
     return patched.select(*fact.columns, F.coalesce("inserted", "updated").alias("change_type"))
 
 

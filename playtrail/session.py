@@ -90,6 +90,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sortable_partitions(row_count: int) -> int:
+    """As few partitions of narrow rows as can each be sorted in memory."""
+    return max(1, math.ceil(row_count / _NARROW_ROWS_PER_PARTITION))
+
+
 def few_partitions(spark: SparkSession, row_count: int) -> int:
     """As few partitions of narrow rows as keep all cores busy and can each be sorted in memory.
 
@@ -98,7 +103,7 @@ def few_partitions(spark: SparkSession, row_count: int) -> int:
     least = shuffle_partitions(spark)
     if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true":
         least = min(least, spark.sparkContext.defaultParallelism)
-    return max(least, math.ceil(row_count / _NARROW_ROWS_PER_PARTITION))
+    return max(least, sortable_partitions(row_count))
 
 
 def small_task_settings(spark: SparkSession) -> dict[str, str]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -18,7 +20,10 @@ from playtrail.models.recommendations import Recommender
 from playtrail.operators import joins
 from playtrail.operators.graph import page_rank
 from playtrail.operators.nearest import nearest_sets
+from playtrail.operators.time_ranges import MONTHS_PER_RANGE
 from playtrail.plans.affinity import similar_listeners
+from playtrail.plans.catalog import Catalog
+from playtrail.plans.fact import build_fact
 from playtrail.plans.normalize import LOAD_ORDER
 from playtrail.plans.polling import fastest_overflows
 from playtrail.queries import streams
@@ -54,6 +59,14 @@ def history(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def small_partitions(spark, monkeypatch):
+    """A few thousand narrow rows fill a partition, and only their number decides how many there are."""
+    monkeypatch.setattr("playtrail.session._NARROW_ROWS_PER_PARTITION", 5000)
+    with session_settings(spark, ONE_PARTITION):
+        yield
+
+
 def tasks_of(spark, work, settings=NO_BROADCAST):
     with session_settings(spark, settings), watched_tasks(spark) as tasks:
         work()
@@ -70,6 +83,11 @@ def many_plays(spark, count):
     return spark.range(count).selectExpr(*columns)
 
 
+def assert_fact_is_current(warehouse):
+    joined = build_fact(warehouse.read("plays"), Catalog.read(warehouse.read))
+    assert rows_of(read_fact(warehouse)) == rows_of(joined)
+
+
 def test_page_rank_does_not_shuffle_its_links_in_every_step(spark):
     pairs = spark.range(400 * 400).selectExpr("id DIV 400 AS source", "id % 400 AS target", "1L AS weight")
     edges = pairs.where("source < target")
@@ -135,6 +153,46 @@ def test_a_rebuild_shuffles_the_plays_only_once(spark, warehouse, history):
     assert sum(task.received for task in tasks_of(spark, lambda: refresh_fact(warehouse))) < 120_000
 
 
+def test_a_rebuild_in_more_tasks_does_not_copy_the_details_more_often(spark, warehouse, history, small_partitions):
+    warehouse.import_tables(history, LOAD_ORDER)
+    tasks = tasks_of(spark, lambda: refresh_fact(warehouse))
+    # Each of the 1,000 tracks is shuffled to its album, to its artist and to its plays.
+    assert sum(task.received for task in tasks) < PLAY_COUNT + 3500
+    assert max(task.received for task in tasks) < 5000
+    assert_fact_is_current(warehouse)
+
+
+@pytest.mark.parametrize("track", ["t1", "unknown", None])
+def test_a_rebuild_spreads_the_plays_of_a_frequent_track(spark, warehouse, history, small_partitions, track):
+    warehouse.import_tables(history, LOAD_ORDER)
+    warehouse.table("plays").append(frame(spark, "plays", [(who, utc("2024-03-20"), track) for who in range(10_000)]))
+    assert max(task.received for task in tasks_of(spark, lambda: refresh_fact(warehouse))) < 5000
+    assert_fact_is_current(warehouse)
+
+
+def test_a_task_writes_only_some_months_of_a_long_history(spark, warehouse, history, small_partitions):
+    warehouse.import_tables(history, LOAD_ORDER)
+    earlier = [(1, utc("2021-01-01") + timedelta(days=day), "t1") for day in range(1100)]
+    warehouse.table("plays").append(frame(spark, "plays", earlier))
+    refresh_fact(warehouse)
+    files_per_task = Counter(Path(path).name.split("-")[1] for path in read_fact(warehouse).inputFiles())
+    assert max(files_per_task.values()) <= MONTHS_PER_RANGE
+    assert_fact_is_current(warehouse)
+
+
+def test_a_fact_in_groups_of_tracks_is_updated_and_erased_exactly(spark, warehouse, history, small_partitions):
+    warehouse.import_tables(history, [*LOAD_ORDER, "listeners"])
+    refresh_fact(warehouse)
+    remaining = warehouse.read("tracks").where("track_id NOT LIKE 'a%'")
+    warehouse.table("tracks").replace(remaining.withColumn("popularity", F.expr("if(track_id LIKE 'b%', 2, 1)")))
+    affected = warehouse.read("plays").where("track_id RLIKE '^[ab]'").count()
+    assert update_fact(warehouse) == affected
+    assert rows_of(read_fact_changes(warehouse), "change_type") == [("update",)] * affected
+    assert_fact_is_current(warehouse)
+    erase_unlinked(warehouse)
+    assert_fact_is_current(warehouse)
+
+
 def test_an_erasure_shuffles_no_whole_fact_rows_and_keeps_the_last_changes(spark, warehouse, history):
     warehouse.import_tables(history, [*LOAD_ORDER, "listeners"])
     refresh_fact(warehouse)
